@@ -1,7 +1,5 @@
 """The city dictionary, prepared for placing points."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +12,14 @@ class Gazetteer:
     """Assigns points to the nearest city, however far away. That city's name is the point's zone.
 
     `cities` are usable dictionary rows as `normalize_cities` returns them. Ties go to the smaller name,
-    then to the smaller time zone, a missing one last. Using an empty dictionary raises `NoSitesError`.
+    then to the smaller time zone, a missing one last. An empty dictionary raises `NoSitesError`.
     """
 
     def __init__(self, cities: DataFrame):
         self.cities = cities
+        zone = F.col("city_timezone")
+        details = [zone.isNull().alias("lacks_timezone"), zone, known_zone(zone).isNotNull().alias("has_clock")]
+        self._nearest = NearestSites(self._sites(*details))
 
     def tag(self, points: DataFrame) -> DataFrame:
         """Add the nearest city's columns to rows with a lat and a lon; all are null for an unlocated point.
@@ -43,11 +44,5 @@ class Gazetteer:
         ranked = NearestSites(self._sites(), count, group_by="city_name").ranked(points)
         return ranked.select(*points.columns, "nth", "site.city_name", "distance_km")
 
-    @cached_property
-    def _nearest(self) -> NearestSites:
-        zone = F.col("city_timezone")
-        details = [zone.isNull().alias("lacks_timezone"), zone, known_zone(zone).isNotNull().alias("has_clock")]
-        return NearestSites(self._sites(*details))
-
     def _sites(self, *details) -> DataFrame:
         return self.cities.select("city_name", *details, F.col("city_lat").alias("lat"), F.col("city_lon").alias("lon"))

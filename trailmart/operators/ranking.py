@@ -1,8 +1,10 @@
-"""Top rows per key."""
+"""Top rows per key, and numbering without a single-partition window."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.columns import ColumnOrName
@@ -20,3 +22,17 @@ def top_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[C
 def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, keys, order, 1).drop("nth")
+
+
+def number_rows(rows: DataFrame, name: str, band: Column, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number all rows from 1, by band and then by order.
+
+    `band` is a non-null number that can take only a few thousand values. Each band is numbered in its
+    own task and shifted by the sizes of the bands before it.
+    """
+    banded = rows.withColumn("_band", band)
+    bands = banded.groupBy("_band").count().toArrow().sort_by("_band")
+    sizes = np.asarray(bands["count"])
+    offsets = rows.sparkSession.createDataFrame(pa.table({"_band": bands["_band"], "_before": sizes.cumsum() - sizes}))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy("_band").orderBy(*order))
+    return banded.join(F.broadcast(offsets), "_band").select(*rows.columns, number.alias(name))

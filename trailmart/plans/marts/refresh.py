@@ -56,7 +56,7 @@ class Refresh:
         sample: float = 1.0,
         record_path: str | None = None,
     ):
-        require_separate(spark, [paths.events, paths.cities, *filter(None, [record_path])], list(paths.marts.values()))
+        require_separate(spark, [paths.events, paths.cities, record_path], list(paths.marts.values()))
         self._spark, self._paths, self._sample = spark, paths, float(sample)
         self._builders = {
             "user": builders.user_mart,

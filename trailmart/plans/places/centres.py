@@ -1,10 +1,11 @@
 """Fitting the dictionary's points to where users are."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.geo import direction, unit_vector
 from trailmart.operators.nearest import NearestSites
+from trailmart.operators.ranking import number_rows
 from trailmart.sources.scratch import materialize
 
 
@@ -16,19 +17,12 @@ def refit_zone_centres(positions: DataFrame, cities: DataFrame, steps: int = 10)
     """
     points = materialize(positions.select("lat", "lon", *unit_vector()))
     spots = cities.groupBy(F.col("city_lat").alias("lat"), F.col("city_lon").alias("lon"))
-    centres = materialize(_numbered(spots.agg(F.min("city_name").alias("city_name"), F.lit(0).cast("long").alias("users"))))
+    spots = spots.agg(F.min("city_name").alias("city_name"), F.lit(0).cast("long").alias("users"))
+    centres = materialize(number_rows(spots, "centre_no", band=F.floor("lat"), order=["lat", "lon"]))
     for _ in range(steps):
         centres = materialize(_move(centres.select("centre_no", "city_name", "lat", "lon"), points))
-    return centres.select("centre_no", "city_name", F.col("lat").alias("centre_lat"), F.col("lon").alias("centre_lon"), "users")
-
-
-def _numbered(centres: DataFrame) -> DataFrame:
-    """Number the centres from south to north, then west to east, one degree of latitude per task."""
-    banded = centres.withColumn("band", F.floor("lat").cast("int") + 90)
-    sizes = dict(banded.groupBy("band").count().collect())
-    before = F.lit([sum(size for other, size in sizes.items() if other < band) for band in range(181)])
-    within = F.row_number().over(Window.partitionBy("band").orderBy("lat", "lon"))
-    return banded.withColumn("centre_no", F.get(before, "band") + within).drop("band")
+    fitted = centres.select(F.col("centre_no").cast("int"), "city_name", "lat", "lon", "users")
+    return fitted.withColumnsRenamed({"lat": "centre_lat", "lon": "centre_lon"})
 
 
 def _move(centres: DataFrame, points: DataFrame) -> DataFrame:

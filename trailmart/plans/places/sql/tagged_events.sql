@@ -1,9 +1,10 @@
--- Every row with its nearest city, found by measuring the distance to all of them.
+-- Every row with its nearest city, found by measuring the distance to all of them. Nulls sort last in a struct.
 WITH nearest AS (
-    SELECT event_id, city_name, city_timezone, KM(lat, lon, city_lat, city_lon) AS city_km,
-           CASE WHEN city_timezone IN (SELECT name FROM pg_timezone_names()) THEN city_timezone END AS city_clock
-    FROM (SELECT DISTINCT event_id, lat, lon FROM @located_events), @usable_cities
-    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY city_km, city_name, city_timezone NULLS LAST) = 1
+    SELECT event_id,
+           unnest(min({city_km: KM(lat, lon, city_lat, city_lon), city_name: city_name, city_timezone: city_timezone}))
+    FROM @located_events, @usable_cities
+    GROUP BY event_id
 )
-SELECT *, timezone(city_clock, timezone('UTC', datetime)) AS local_time
+SELECT *, CASE WHEN city_timezone IN (SELECT name FROM pg_timezone_names()) THEN city_timezone END AS city_clock,
+       timezone(city_clock, timezone('UTC', datetime)) AS local_time
 FROM @flatten_events LEFT JOIN nearest USING (event_id)

@@ -41,9 +41,15 @@ def contact_pairs(events: DataFrame) -> DataFrame:
     )
 
 
+def first_contacts(events: DataFrame) -> DataFrame:
+    """Each two users with a direct message either way, and the time of the first dated one."""
+    pairs = events.where(is_direct_message()).groupBy(*ordered_pair("message_from", "message_to"))
+    return pairs.agg(F.min("datetime").alias("first_message"))
+
+
 def contacts(events: DataFrame) -> DataFrame:
-    """Distinct user_left and user_right with a direct message either way."""
-    return events.where(is_direct_message()).select(*ordered_pair("message_from", "message_to")).distinct()
+    """Distinct user_left and user_right."""
+    return first_contacts(events).select(*PAIR)
 
 
 def contact_graph(events: DataFrame) -> DataFrame:

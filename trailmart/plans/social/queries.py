@@ -56,7 +56,9 @@ def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the recommended pairs into each user's ten best friend suggestions."""
-    return recommendations.ranked_suggestions(recommendations.described_pairs(Dataset(spark, data_dir).events))
+    events = Dataset(spark, data_dir).events
+    pairs = recommendations.described_pairs(user_points(events), edges.subscriptions(events), edges.contacts(events))
+    return recommendations.ranked_suggestions(pairs)
 
 
 def recommendation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """The friend rule: two users share a channel, are close to each other and have never exchanged a message."""
 
 import datetime as dt
-import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.geo import haversine_km
+from trailmart.functions.times import midnight
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.graph import both_directions
 from trailmart.operators.joins import Salted, lookup
@@ -27,8 +27,10 @@ def nearby_co_subscribers(
 
     The join is on grid cell and channel together, so neither a huge channel nor a crowded place lists its
     pairs. With `involving`, a table of user ids, only the pairs with at least one of those users are found.
+    Any further column of the subscriptions is a weight of the channel, and is summed over the common ones.
     """
-    members = materialize(lookup(subscriptions, positions, ["user_id"]).select("user_id", "channel_id", "lat", "lon"))
+    weights = [name for name in subscriptions.columns if name not in ("user_id", "channel_id")]
+    members = materialize(lookup(subscriptions, positions, ["user_id"]).select(*subscriptions.columns, "lat", "lon"))
     if involving is None:
         matches = self_join_within(members, "user_id", radius_km, on=["channel_id"])
     else:
@@ -36,7 +38,8 @@ def nearby_co_subscribers(
         members = lookup(members, chosen, ["user_id"], "left")
         matches = join_within(members.where("chosen"), members, radius_km, on=["channel_id"])
         matches = matches.where(F.col("b_chosen").isNull() | (F.col("a_user_id") < F.col("b_user_id")))
-    return as_user_pairs(matches).groupBy(*PAIR).agg(F.min("distance_km").alias("distance_km"), F.count("*").alias("shared_channels"))
+    evidence = [F.min("distance_km").alias("distance_km"), F.count("*").alias("shared_channels")]
+    return as_user_pairs(matches, *weights).groupBy(*PAIR).agg(*evidence, *[F.sum(name).alias(name) for name in weights])
 
 
 def exclude_contacts(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -74,11 +77,10 @@ def with_mutual_contacts(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     return pairs.join(counts, PAIR, "left").fillna(0, "mutual_contacts")
 
 
-def described_pairs(events: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+def described_pairs(positions: DataFrame, subscriptions: DataFrame, contacts: DataFrame) -> DataFrame:
     """Recommended pairs with the evidence for them: mutual_contacts, shared_channels and distance_km."""
-    contacts = materialize(edges.contacts(events))
-    pairs = nearby_co_subscribers(user_points(events), edges.subscriptions(events), radius_km)
-    return with_mutual_contacts(exclude_contacts(pairs, contacts), contacts)
+    contacts = materialize(contacts)
+    return with_mutual_contacts(exclude_contacts(nearby_co_subscribers(positions, subscriptions), contacts), contacts)
 
 
 def ranked_suggestions(pairs: DataFrame, count: int = 10) -> DataFrame:
@@ -118,13 +120,12 @@ def backtest(events: DataFrame, gazetteer: Gazetteer, cutoff: dt.date, radius_km
     past = dated(events, before=cutoff)
     positions = materialize(gazetteer.zone(user_points(past)))
     sharing = nearby_co_subscribers(positions, edges.subscriptions(past), radius_km)
-    ties = {"shares": sharing, "knew": edges.contacts(past), "talked": edges.contacts(dated(events, since=cutoff))}
-    tied = functools.reduce(DataFrame.union, [pairs.select(*PAIR, F.lit(tie).alias("tie")) for tie, pairs in ties.items()])
-    tied = tied.groupBy(*PAIR).agg(*[F.bool_or(F.col("tie") == tie).alias(tie) for tie in ties])
+    tied = sharing.join(edges.first_contacts(dated(events)), PAIR, "full")
     for side in ("left", "right"):
         tied = lookup(tied, positions.toDF(f"user_{side}", f"{side}_lat", f"{side}_lon", f"{side}_zone"), [f"user_{side}"])
 
-    strangers, shares, talked = ~F.col("knew"), F.col("shares"), F.col("talked")
+    shares, talked = F.col("shared_channels").isNotNull(), F.col("first_message") >= midnight(cutoff)
+    strangers = F.col("first_message").isNull() | talked
     known = (
         tied.where(haversine_km("left_lat", "left_lon", "right_lat", "right_lon") <= radius_km)
         .groupBy(F.col("left_zone").alias("zone_id"))

@@ -19,9 +19,12 @@ def write_mart(mart: DataFrame, path: str) -> DataFrame:
     return write_table(scratch.materialize(mart), path)
 
 
-def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+def require_separate(spark: SparkSession, inputs: Sequence[str | None], outputs: Sequence[str | None]) -> None:
     """Refuse outputs that overlap each other or an input, since replacing one would destroy the other."""
-    inputs, outputs = ([files.qualified(spark, path).rstrip("/") + "/" for path in side] for side in (inputs, outputs))
-    for output, other in [*combinations(outputs, 2), *product(outputs, inputs)]:
+
+    def as_folders(paths: Sequence[str | None]) -> list[str]:
+        return [files.qualified(spark, path).rstrip("/") + "/" for path in paths if path]
+
+    for output, other in [*combinations(as_folders(outputs), 2), *product(as_folders(outputs), as_folders(inputs))]:
         if output.startswith(other) or other.startswith(output):
             raise ValueError(f"the output {output} overlaps {other}")

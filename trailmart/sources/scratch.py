@@ -2,24 +2,30 @@
 
 Writing a table cuts its lineage in a way that survives the loss of any executor. It also gives the
 planner the table's true size, which an estimate carried through joins and aggregations never is.
+Only folders that this module named and this process wrote are ever removed.
 """
 
+import contextlib
+import contextvars
+import functools
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmart.concurrency import run_together
 from trailmart.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Everything this process writes goes below one folder with this name, and nothing else is ever removed.
-_OWN_FOLDER = f"trailmart-{uuid.uuid4().hex}"
 _stored_in: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_made_in_scope: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("scratch_folders", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one gets a temporary folder instead."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
@@ -31,7 +37,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage."""
-    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/trailmart/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextlib.contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends. Write or collect results before then."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,6 +68,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side."""
+    return run_together(tables[0].sparkSession, *[functools.partial(materialize, rows) for rows in tables])
+
+
 def stored_bytes(stored: DataFrame) -> int:
     """Size on disk of a table that `materialize` returned."""
     return files.size_in_bytes(stored.sparkSession, _stored_in[stored])
@@ -56,12 +83,6 @@ def discard(stored: DataFrame) -> None:
     _remove(stored.sparkSession, _stored_in.pop(stored))
 
 
-def release(spark: SparkSession) -> None:
-    """Remove all intermediate tables of this process. Call it when the results are safely written."""
-    _remove(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
-    _stored_in.clear()
-
-
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, path = files.locate(spark, own_folder)
     file_system.delete(path, True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trailmart.plans.incremental.log import MaintainedTable
+from trailmart.sources import scratch
 from trailmart.sources.events import flatten_events
 from trailmart.sources.schemas import RAW_EVENTS
 from trailmart.sources.tables import KeyedTable
@@ -48,7 +49,12 @@ def start(
     After a stop Spark repeats the unfinished batch under the same number, and tables ignore a batch that
     they have committed, so nothing is lost or doubled.
     """
+
+    def apply(batch_rows: DataFrame, batch: int) -> None:
+        with scratch.scope(batch_rows.sparkSession):
+            table.apply(batch, batch_rows)
+
     rows = table.aggregate(events) if isinstance(table, StreamingAggregate) else events
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch_rows, batch: table.apply(batch, batch_rows)).start()
+    return writer.foreachBatch(apply).start()

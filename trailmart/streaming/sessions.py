@@ -7,8 +7,8 @@ from trailmart.functions.events import has_user, in_event_order
 from trailmart.functions.geo import is_located
 from trailmart.functions.times import seconds_between, time_bucket
 from trailmart.operators.gazetteer import Gazetteer
-from trailmart.sources import scratch
 from trailmart.sources.events import dated
+from trailmart.sources.scratch import materialize
 from trailmart.sources.tables import KeyedTable
 
 GAP_SECONDS = 30 * 60
@@ -33,7 +33,7 @@ class LiveSessions:
         """Open and extend sessions, and replace those that a late event joins."""
         if self._sessions.has(batch):
             return
-        new = scratch.materialize(self._fragments(events))
+        new = materialize(self._fragments(events))
         spans = new.groupBy(F.col("user_id").alias("active")).agg(
             F.min("session_start").alias("active_from"), F.max("session_end").alias("active_to")
         )
@@ -44,7 +44,6 @@ class LiveSessions:
         ]
         old = self._sessions.read().join(spans, in_reach, "semi")
         self._sessions.replace(batch, old, merge_sessions(old.unionByName(new)))
-        scratch.discard(new)
 
     def read(self) -> DataFrame:
         """All sessions, those still open included."""
