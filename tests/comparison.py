@@ -24,12 +24,6 @@ def run_sql(name: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def sql_records(name: str, data_dir: Path | str) -> list[dict]:
-    """The rows of a named statement as dictionaries."""
-    columns, rows = run_sql(name, data_dir)
-    return [dict(zip(columns, row)) for row in rows]
-
-
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows, with instants as naive UTC times."""
     columns = [[_naive(value) for value in column.to_pylist()] for column in frame.toArrow().columns]

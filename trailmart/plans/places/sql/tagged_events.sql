@@ -5,6 +5,7 @@ WITH nearest AS (
     FROM @located_events, @usable_cities
     GROUP BY event_id
 )
-SELECT *, CASE WHEN city_timezone IN (SELECT name FROM pg_timezone_names()) THEN city_timezone END AS city_clock,
-       timezone(city_clock, timezone('UTC', datetime)) AS local_time
-FROM @flatten_events LEFT JOIN nearest USING (event_id)
+SELECT *, timezone(city_clock, timezone('UTC', datetime)) AS local_time
+FROM @flatten_events
+LEFT JOIN nearest USING (event_id)
+LEFT JOIN (SELECT name AS city_clock FROM pg_timezone_names()) ON city_clock = city_timezone
