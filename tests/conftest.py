@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import worlds
-from trailmart.operators import joins
+from trailmart.operators import graph, joins, timeline
 from trailmart.operators.gazetteer import Gazetteer
 
 
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -62,8 +63,11 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_huge(monkeypatch, settings):
-    """Make small tables take the paths meant for huge ones: nothing is broadcast, and modest keys are salted."""
+    """Make small tables take the paths meant for huge ones: nothing is broadcast, and modest keys are split."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_TASK", 20)
     monkeypatch.setattr(joins, "PAIRING_ROWS_PER_TASK", 3)
+    monkeypatch.setattr(graph, "MAX_LOCAL_LINKS", 10)
+    monkeypatch.setattr(timeline, "MANY_ROWS", 22)
+    monkeypatch.setattr(timeline, "SAMPLE_FRACTION", 1.0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -58,7 +58,7 @@ def test_structure_matches_sql(spark, graph_dir, name):
 
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
-    assert_same_rows(connected_components(chain), [(node, 0, 2001) for node in range(2001)])
+    assert_same_rows(connected_components(chain), [(node, "0", 2001) for node in range(2001)])
 
 
 def test_influence_is_twenty_steps_of_page_rank(spark, graph_dir):

@@ -17,16 +17,16 @@ def whole_user():
     return Window.partitionBy("user_id").orderBy("datetime", "event_id")
 
 
-@pytest.fixture(scope="module")
-def history(spark):
+@pytest.fixture
+def history(spark, as_if_huge):
     """Events with many time ties, in slices of anything from one event to dozens."""
     rng = random.Random(1)
     rows = [
-        (rng.choice("aaaabbc"), rng.choice([0, 0, 0, 1, -1, rng.randrange(200)]) * 3600 + rng.randrange(3), n, rng.randrange(3))
+        (rng.choice("a" * 30 + "b" * 9 + "c"), rng.choice([0, 0, 0, 1, -1, rng.randrange(200)]) * 3600 + rng.randrange(3), n, rng.randrange(3))
         for n in rng.sample(range(1000), 400)
     ]
     frame = spark.createDataFrame(rows, "user_id string, datetime long, event_id long, value long")
-    return frame.withColumn("datetime", F.timestamp_seconds("datetime"))
+    return timeline.sliced(frame.withColumn("datetime", F.timestamp_seconds("datetime")))
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,21 @@ def skewed(spark):
     return spark.range(300).select("id", F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END").alias("key"))
 
 
+def test_only_busy_users_are_sliced(history):
+    slices = dict(rows_of(history.groupBy("user_id").agg(F.count_distinct(timeline.SLICE))))
+    assert slices["a"] > slices["b"] > slices["c"] == 1
+
+
+def test_masses_of_copies_are_merged_before_they_reach_one_task(spark):
+    events = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS event_id")
+    events = events.selectExpr("string(event_id % 1000) AS user_id", "timestamp_seconds(event_id) AS datetime", "event_id")
+    assert rows_of(timeline.sliced(events).agg(F.count("*"), F.sum(timeline.COPIES))) == [(40_001, 60_000)]
+
+
+def test_a_few_copies_are_dropped_within_their_slice(history):
+    assert_same_rows(timeline.without_copies(history.union(history.limit(50))), history)
+
+
 @pytest.mark.parametrize("offsets", [[-1], [1], [-3, -1, 2, 4]])
 def test_shifts_cross_slices(history, offsets):
     with_gaps = history.withColumn("value", F.nullif("value", F.lit(0)))

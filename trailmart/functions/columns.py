@@ -1,9 +1,30 @@
 """Small helpers shared by the expression modules."""
 
+import functools
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Builder = TypeVar("Builder", bound=Callable)
+
+
+def reusable(build: Builder) -> Builder:
+    """Build an expression only once for the same column names.
+
+    Expressions are immutable, and every operator in one is a call into the JVM. Jobs that plan each
+    batch or step afresh would otherwise spend a noticeable part of their time on that.
+    """
+    cached = functools.lru_cache(maxsize=256)(build)
+
+    @functools.wraps(build)
+    def builder(*args, **kwargs):
+        by_name = not any(isinstance(value, Column) for value in (*args, *kwargs.values()))
+        return (cached if by_name else build)(*args, **kwargs)
+
+    return builder
 
 
 def column(value: ColumnOrName) -> Column:
@@ -11,7 +32,8 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def ordered_pair(a: ColumnOrName, b: ColumnOrName) -> list[Column]:
+@reusable
+def ordered_pair(a: ColumnOrName, b: ColumnOrName) -> tuple[Column, Column]:
     """Two non-null user ids as user_left and user_right, the smaller as text first ("10" before "9")."""
     a, b = column(a).cast("string"), column(b).cast("string")
-    return [F.least(a, b).alias("user_left"), F.greatest(a, b).alias("user_right")]
+    return F.least(a, b).alias("user_left"), F.greatest(a, b).alias("user_right")

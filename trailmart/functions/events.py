@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailmart.functions.columns import ColumnOrName
+from trailmart.functions.columns import ColumnOrName, column, reusable
 from trailmart.functions.geo import is_located
 
 MESSAGE = "message"
@@ -13,15 +13,19 @@ EVENT_TYPES = (MESSAGE, REACTION, SUBSCRIPTION)
 
 # Events are ordered by time, undated ones first; the source's id settles ties.
 EVENT_ORDER = ("datetime", "event_id")
+_BEFORE_ALL_TIME = -(10**17)
 
 
-def unify_user_id(body: Column) -> Column:
+@reusable
+def unify_user_id(body: ColumnOrName = "event") -> Column:
     """Who acted. Which field of the event's body says so varies, and not only by event type."""
+    body = column(body)
     return F.coalesce(
         body["user"], body["reaction_from"], body["subscription_user"], body["message_from"].cast("string")
     )
 
 
+@reusable
 def is_type(event_type: str) -> Column:
     """True for exactly this event type; never null."""
     return F.col("event_type").eqNullSafe(event_type)
@@ -42,9 +46,19 @@ def is_direct_message() -> Column:
     return is_type(MESSAGE) & (F.col("message_from") != F.col("message_to"))
 
 
+@reusable
 def in_event_order(*values: ColumnOrName) -> Column:
     """A struct that sorts in event order, so that `min` and `max` pick the earliest and latest event.
 
     Unlike a ranking window, those aggregates reduce a very active user before the shuffle.
     """
     return F.struct(*EVENT_ORDER, *values)
+
+
+def event_sequence() -> Column:
+    """One number that sorts in event order: the microsecond, shifted left by 64 bits, plus the id.
+
+    Spark aggregates a decimal in a hash table, whereas for a struct it has to sort the input first.
+    """
+    microsecond = f"coalesce(unix_micros(datetime), {_BEFORE_ALL_TIME})"
+    return F.expr(f"CAST({microsecond} AS decimal(18, 0)) * {2**64} + event_id")

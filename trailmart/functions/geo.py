@@ -5,11 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailmart.functions.columns import ColumnOrName, column
+from trailmart.functions.columns import ColumnOrName, column, reusable
 
 EARTH_RADIUS_KM = 6371.0
 
 
+@reusable
 def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """True for a point on the globe. Null for a missing coordinate, so the test reaches the file scan."""
     return column(lat).between(-90.0, 90.0) & column(lon).between(-180.0, 180.0)
@@ -20,6 +21,7 @@ def is_unlocated(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column
     return ~F.coalesce(is_located(lat, lon), F.lit(False))
 
 
+@reusable
 def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
     """Great-circle distance, or null if a coordinate is null or NaN."""
     lat1, lon1, lat2, lon2 = map(column, (lat1, lon1, lat2, lon2))
@@ -31,10 +33,11 @@ def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon
     return F.when(lat1 + lon1 + lat2 + lon2 < math.inf, arc)
 
 
-def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
+@reusable
+def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> tuple[Column, Column, Column]:
     """The point's direction from the Earth's centre, as columns x, y and z."""
     lat, lon = F.radians(lat), F.radians(lon)
-    return [(F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")]
+    return (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")
 
 
 def direction(x: ColumnOrName, y: ColumnOrName, z: ColumnOrName) -> tuple[Column, Column]:

@@ -10,7 +10,7 @@ import zoneinfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailmart.functions.columns import ColumnOrName, column
+from trailmart.functions.columns import ColumnOrName, column, reusable
 
 SECONDS_PER_DAY = 86_400
 
@@ -19,6 +19,7 @@ EVENT_TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?
 ENDS_WITH_OFFSET = r"(?:Z|[+-]\d\d:\d\d)\z"
 
 
+@reusable
 def parse_event_time(text: ColumnOrName) -> Column:
     """Read a time as sent by clients, in UTC unless it has an offset. Anything else gives null.
 
@@ -35,11 +36,13 @@ def parse_event_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(EVENT_TIME_FORMAT), unambiguous.try_cast("timestamp"))
 
 
+@reusable
 def time_bucket(seconds: float, time: ColumnOrName = "datetime") -> Column:
     """Number of whole periods of this length between 1970 and the time."""
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+@reusable
 def day_of(time: ColumnOrName = "datetime") -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(time_bucket(SECONDS_PER_DAY, time).cast("int"))
@@ -55,6 +58,7 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+@reusable
 def midnight(day: ColumnOrName | dt.date) -> Column:
     """The instant at which a UTC day begins."""
     day = F.lit(day) if isinstance(day, dt.date) else day
@@ -66,6 +70,7 @@ def inclusive_days(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.datediff(last, first) + 1
 
 
+@reusable
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Elapsed seconds, fractions included."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
@@ -81,6 +86,7 @@ def _iana_zone_list() -> str:
     return ",".join(sorted(zoneinfo.available_timezones()))
 
 
+@reusable
 def known_zone(name: ColumnOrName) -> Column:
     """The name if it is an IANA time zone that Spark can use, else null."""
     listed = F.find_in_set(name, F.lit(_iana_zone_list())) > 0
@@ -88,6 +94,7 @@ def known_zone(name: ColumnOrName) -> Column:
     return F.when(listed & usable, column(name))
 
 
+@reusable
 def to_local_time(time: ColumnOrName, zone: ColumnOrName) -> Column:
     """The wall-clock reading of an instant. The zone must be null or have passed `known_zone`."""
     shifted = F.unix_micros(F.from_utc_timestamp(time, column(zone)))

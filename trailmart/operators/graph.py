@@ -6,6 +6,7 @@ their hubs salted once. Iterative state is written to shared storage every few s
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from trailmart.sources import scratch
 from trailmart.sources.scratch import materialize
 
 STEPS_PER_WRITE = 5
+# A contracted graph with at most this many links is finished in memory, which saves a dozen tiny passes.
+MAX_LOCAL_LINKS = 20_000
+_POOL = -1
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -36,78 +40,69 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per node: node, component (its smallest node) and size.
+    """One row per node: node, component (its smallest node as text) and size.
 
     Each pass merges the nodes that pick the same leader, the neighbour with the smallest hash. The graph
     shrinks by a constant factor whatever its diameter (Bögeholz, Brand and Todor, "In-database
     Connected Component Analysis", ICDE 2020).
     """
+    src, dst = F.col("src"), F.col("dst")
     links = materialize(both_directions(edges))
     merges = []
-    while not merges or not links.isEmpty():
-        priorities = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), F.col(end).alias("id")) for end in ("src", "dst")]
-        leaders = materialize(links.groupBy("src").agg(F.min(F.least(*priorities))["id"].alias("leader")))
-        merges.append(leaders)
+    while not merges or links.count() > MAX_LOCAL_LINKS:
+        own, other = (F.xxhash64(end, F.lit(len(merges))) for end in (src, dst))
+        leader = F.min_by(F.when(own < other, src).otherwise(dst), F.least(own, other))
+        merges.append(materialize(links.groupBy("src").agg(leader.alias("leader"))))
         # Links run both ways, so renaming the source and turning the link around, twice, renames both ends.
-        half = lookup(links, leaders, ["src"]).select(F.col("dst").alias("src"), F.col("leader").alias("dst"))
-        whole = lookup(half, leaders, ["src"]).select(F.col("dst").alias("src"), F.col("leader").alias("dst"))
-        remaining = materialize(whole.where(F.col("src") != F.col("dst")).distinct())
+        renamed = links
+        for _ in range(2):
+            renamed = lookup(renamed, merges[-1], ["src"]).select("dst", "leader").toDF("src", "dst")
+        remaining = materialize(renamed.where(src != dst).distinct())
         scratch.discard(links)
         links = remaining
 
-    roots = merges.pop()
+    roots = _local_roots(links)
     for leaders in reversed(merges):
         resolved = lookup(leaders.toDF("node", "src"), roots, ["src"], "left")
-        roots = resolved.select(F.col("node").alias("src"), F.coalesce("leader", "src").alias("leader"))
-    components = roots.groupBy("leader").agg(F.min("src").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, ["leader"]).select(F.col("src").alias("node"), "component", "size")
+        roots = resolved.select("node", F.coalesce("leader", "src")).toDF("src", "leader")
+    components = roots.groupBy("leader").agg(F.min(src.cast("string")).alias("component"), F.count("*").alias("size"))
+    return lookup(roots, components, ["leader"]).select(src.alias("node"), "component", "size")
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """node and score after exactly `steps` steps over distinct directed edges with a positive weight.
 
-    The scores of nodes without outgoing edges are shared out evenly. Their total is kept as the score of
-    one extra node, the pool, whose id is null. Each step is then a single join and sum, with no
-    separate pass for that total.
+    The scores of sinks, the nodes without outgoing edges, are shared out evenly. Their total is kept as
+    the score of one extra node, the pool, which receives whatever they receive. Each step is then a
+    single join and sum, with no separate pass for that total.
     """
     edges = materialize(edges)
     ends = F.array(F.struct("src", "weight"), F.struct(F.col("dst").alias("src"), F.lit(None).alias("weight")))
-    nodes = materialize(edges.select(F.inline(ends)).groupBy("src").agg(F.sum("weight").alias("sent")))
+    sent = edges.select(F.inline(ends)).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("sent"))
+    nodes = materialize(sent.withColumn("number", F.monotonically_increasing_id()))
     total, senders = nodes.agg(F.count("*"), F.count("sent")).first()
-    even_share, sink_share = 1 / max(total, 1), 1 - senders / max(total, 1)
-
-    def key(node):
-        return F.struct(node.cast(edges.schema["src"].dataType).alias("id"))
-
-    def flow(rows: DataFrame, src, dst, share, bonus=0.0) -> DataFrame:
-        return rows.select(key(src).alias("src"), key(dst).alias("dst"), F.lit(share).alias("share"), F.lit(bonus).alias("bonus"))
-
-    pool, src, dst = F.lit(None), F.col("src"), F.col("dst")
-    shares = lookup(edges, nodes, ["src"]).withColumn("share", F.col("weight") / F.col("sent"))
-    sinks = nodes.where(F.col("sent").isNull()).select(src.alias("dst"))
-    to_sinks = lookup(shares, sinks, ["dst"], "semi").groupBy("src").agg(F.sum("share").alias("share"))
-    only_pool = edges.sparkSession.range(0, 1, numPartitions=1)
-    flows = (
-        flow(shares, src, dst, F.col("share"))
-        .union(flow(to_sinks, src, pool, F.col("share")))
-        .union(flow(nodes, pool, src, even_share, (1 - damping) * even_share))
-        .union(flow(only_pool, pool, pool, sink_share, (1 - damping) * sink_share))
-    )
-    outgoing = Salted(materialize(flows), ["src"])
+    pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    start = nodes.select("number", F.lit(1 / max(total, 1))).union(pool.select("id", F.lit(1 - senders / max(total, 1))))
+    start = start.toDF("src", "score")
+
+    numbered = lookup(edges, nodes.toDF("src", "sent", "sender"), ["src"])
+    numbered = lookup(numbered, nodes.toDF("dst", "passes_on", "receiver"), ["dst"])
+    receivers = F.when(F.col("passes_on").isNull(), F.array("receiver", F.lit(_POOL))).otherwise(F.array("receiver"))
+    along_edges = numbered.select("sender", F.explode(receivers), F.col("weight") / F.col("sent"), F.lit(0.0))
+    from_pool = start.select(F.lit(_POOL), "src", "score", (1 - damping) * F.col("score"))
+    outgoing = Salted(materialize(along_edges.union(from_pool).toDF("src", "dst", "share", "bonus")), ["src"])
 
     def step(scores: DataFrame) -> DataFrame:
         received = F.sum(damping * F.col("score") * F.col("share") + F.col("bonus"))
-        return outgoing.join(scores).groupBy(dst.alias("src")).agg(received.alias("score"))
+        return outgoing.join(scores).groupBy(F.col("dst").alias("src")).agg(received.alias("score"))
 
-    start = nodes.select(key(src), F.lit(even_share)).union(only_pool.select(key(pool), F.lit(sink_share)))
-    scores = iterate(start.toDF("src", "score"), step, steps)
-    return scores.select(src["id"].alias("node"), "score").where(F.col("node").isNotNull())
+    return iterate(start, step, steps).toDF("number", "score").join(nodes, "number").select("node", "score")
 
 
 def propagate_labels(edges: DataFrame, steps: int = 10) -> DataFrame:
     """node and label after exactly `steps` simultaneous votes among each node and its neighbours.
 
-    Every node starts with its own id, and ties go to the smallest label.
+    Every node starts with its own id as text, and ties go to the smallest label.
     """
     links = both_directions(edges)
     voters = materialize(links.select("src", F.explode(F.array("dst", "src")).alias("dst")).distinct())
@@ -116,7 +111,7 @@ def propagate_labels(edges: DataFrame, steps: int = 10) -> DataFrame:
     def step(labels: DataFrame) -> DataFrame:
         return _vote(outgoing.join(labels)).drop("votes")
 
-    start = voters.where(F.col("src") == F.col("dst")).toDF("src", "label")
+    start = voters.where(F.col("src") == F.col("dst")).select("src", F.col("src").cast("string").alias("label"))
     return iterate(start, step, steps).toDF("node", "label")
 
 
@@ -170,3 +165,20 @@ def _vote(ballots: DataFrame) -> DataFrame:
     tally = ballots.groupBy("dst", "label").agg((-F.count("*")).alias("deficit"))
     winners = tally.groupBy(F.col("dst").alias("src")).agg(F.min(F.struct("deficit", "label")).alias("winner"))
     return winners.select("src", "winner.label", (-F.col("winner.deficit")).alias("votes"))
+
+
+def _local_roots(links: DataFrame) -> DataFrame:
+    """src and leader, one node of its component, by union-find over a graph of at most MAX_LOCAL_LINKS links."""
+    small = links.toArrow()
+    parent = {node: node for node in small["src"].to_pylist()}
+
+    def root(node):
+        while parent[node] != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for one, other in zip(small["src"].to_pylist(), small["dst"].to_pylist()):
+        parent[root(one)] = root(other)
+    roots = pa.table([list(parent), [root(node) for node in parent]], schema=small.schema)
+    return links.sparkSession.createDataFrame(roots).toDF("src", "leader")

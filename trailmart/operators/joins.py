@@ -12,6 +12,8 @@ BROADCAST_BYTES = 16 * 2**20
 # Rows of one key that a task takes on: when each has one match, and when each has very many.
 LOOKUP_ROWS_PER_TASK = 250_000
 PAIRING_ROWS_PER_TASK = 500
+# Keys are sampled so thinly that a task's share of rows leaves this many.
+SAMPLED_ROWS_PER_TASK = 25
 # Only the heaviest keys are split. Any other holds under 1/10,000 of the rows, which hashing balances.
 MAX_SPLIT_KEYS = 10_000
 
@@ -33,14 +35,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 class Salted:
     """A table whose crowded keys are cut into parts, ready to be joined any number of times.
 
-    Making one counts the rows per key. Only crowded keys are salted, each in proportion to its size,
+    Making one samples the keys. Only crowded keys are salted, each in proportion to its size,
     so the other side of a join is replicated for those keys alone.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None):
         rows_per_task = rows_per_task or LOOKUP_ROWS_PER_TASK
-        parts = F.ceil(F.count("*") / rows_per_task).cast("int").alias("_parts")
-        crowded = rows.groupBy(*keys).agg(parts).where(F.col("_parts") > 1)
+        sampled_per_task = min(SAMPLED_ROWS_PER_TASK, rows_per_task)
+        sample = rows.select(*keys).sample(fraction=sampled_per_task / rows_per_task, seed=0)
+        parts = F.ceil(F.count("*") / sampled_per_task).cast("int").alias("_parts")
+        crowded = sample.groupBy(*keys).agg(parts).where(F.col("_parts") > 1)
         heaviest = crowded.orderBy(F.desc("_parts")).limit(MAX_SPLIT_KEYS).toArrow()
         self._natural_keys = list(keys)
         self._parts = F.broadcast(rows.sparkSession.createDataFrame(heaviest)) if len(heaviest) else None

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.functions.columns import reusable
 from trailmart.functions.geo import haversine_km, unit_vector
 from trailmart.operators.kdtree import TIE_TOLERANCE
 from trailmart.operators.ranking import top_per_key
@@ -58,7 +59,7 @@ class NearestSites:
         if not len(head):
             raise NoSitesError("there is no usable site to measure distances to")
         if len(head) <= MAX_CELL_SITES:
-            cells = CellShortlists(head, self._count, self._group_by)
+            cells = CellShortlists(sites.sparkSession, head, self._count, self._group_by)
             if cells.lengths.max() <= MAX_SHORTLIST_LENGTH and cells.lengths.sum() <= MAX_SHORTLIST_ENTRIES:
                 return cells
         depth = self._sites_to_inspect(sites)
@@ -97,6 +98,7 @@ def _with_clear_winner(points: DataFrame) -> DataFrame:
     )
 
 
+@reusable
 def _measured_shortlist() -> Column:
     def measured(site: Column) -> Column:
         return F.struct(haversine_km("lat", "lon", site["lat"], site["lon"]).alias("distance_km"), site.alias("site"))

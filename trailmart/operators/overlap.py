@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trailmart.functions.columns import ordered_pair
 from trailmart.operators.joins import lookup, pair_up, task_count
 from trailmart.operators.ranking import top_per_key
-from trailmart.sources.scratch import materialize
+from trailmart.sources.scratch import materialize, materialize_all
 
 MAX_SUBSETS_PER_USER = 20_000
 
@@ -29,7 +29,7 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, min_jaccard: floa
     memberships = materialize(memberships)
     audiences = memberships.groupBy("item").agg(F.count("*").alias("audience")).where(F.col("audience") > 1)
     sizes = memberships.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    sizes = materialize(sizes)
+    audiences, sizes = materialize_all(audiences, sizes)
     members = lookup(lookup(memberships, audiences, ["item"]), sizes, ["user_id"])
 
     limit = _largest_enumerable_set(min_shared)

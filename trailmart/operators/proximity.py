@@ -22,7 +22,7 @@ class Grid:
     their size towards the poles and wrap at the date line.
     """
 
-    def __init__(self, radius_km: float, cell_size: float = 1.0):
+    def __init__(self, radius_km: float, cell_size: float = 2.0):
         if not radius_km >= 0:
             raise ValueError("the radius must not be negative")
         self._reach = math.degrees((radius_km + 0.001) / EARTH_RADIUS_KM)

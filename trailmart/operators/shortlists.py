@@ -4,16 +4,18 @@ All take points and sites with the columns lat and lon. They add an array of who
 null or empty for an unlocated point, and keep exactly the input's rows.
 """
 
+import functools
 import itertools
 import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from trailmart.functions.columns import reusable
 from trailmart.functions.geo import is_located, unit_vector
 from trailmart.operators import kdtree
 from trailmart.operators.joins import Salted, lookup
@@ -41,11 +43,11 @@ class CellShortlists:
     so most points are placed without any trigonometry, shuffle or Python.
     """
 
-    def __init__(self, sites: pa.Table, count: int, group_by: str | None):
+    def __init__(self, spark: SparkSession, sites: pa.Table, count: int, group_by: str | None):
         if count == 1:
             sites = _first_at_each_spot(sites)
         lat, lon = np.asarray(sites["lat"]), np.asarray(sites["lon"])
-        self._sites, self._count = sites, count
+        self._spark, self._sites, self._count = spark, sites, count
         self._vectors = unit_vectors(lat, lon)
         self._gaps = np.linalg.norm(self._vectors[:, None] - self._vectors, axis=2)
         self._groups = np.unique(sites[group_by], return_inverse=True)[1] if group_by else np.arange(len(sites))
@@ -61,13 +63,8 @@ class CellShortlists:
 
     def attach(self, points: DataFrame) -> DataFrame:
         """Add the shortlist."""
-        north, east = (F.col("lat") + 90) / REGION_DEGREES, (F.col("lon") + 180) / REGION_DEGREES
-        region = F.when(is_located(), F.floor(north) * REGION_COLUMNS + F.floor(east))
-        side = F.col("_side")
-        cell = F.floor(north * side) % side * side + F.floor(east * side) % side
-        regions = F.broadcast(points.sparkSession.createDataFrame(self._table()))
-        joined = points.join(regions, region == F.col("_region"), "left")
-        return joined.select(*points.columns, F.get("_lists", F.get("_slots", cell.cast("int"))).alias(SHORTLIST))
+        region, shortlist = _cell_lookup()
+        return points.join(self._regions, region == F.col("_region"), "left").select(*points.columns, shortlist)
 
     def _divide(self, region: tuple[int, int], side: int, sites: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The distinct shortlists of a region's cells, and which of them each cell has.
@@ -88,11 +85,12 @@ class CellShortlists:
         _, examples, slots = np.unique(listed.view(f"V{len(sites)}").ravel(), return_index=True, return_inverse=True)
         return slots.astype(np.int32), [sites[listed[cell]] for cell in examples]
 
-    def _table(self) -> pa.Table:
+    @functools.cached_property
+    def _regions(self) -> DataFrame:
         listed = np.concatenate([shortlist for lists in self._lists for shortlist in lists])
         rows = self._sites.to_struct_array().combine_chunks().take(listed)
         shortlists = pa.ListArray.from_arrays(np.cumsum([0, *self.lengths]), rows)
-        return pa.table(
+        table = pa.table(
             {
                 "_region": np.arange(len(self._slots)),
                 "_side": [math.isqrt(len(slots)) for slots in self._slots],
@@ -100,6 +98,16 @@ class CellShortlists:
                 "_lists": pa.ListArray.from_arrays(np.cumsum([0, *map(len, self._lists)]), shortlists),
             }
         )
+        return F.broadcast(self._spark.createDataFrame(table))
+
+
+@reusable
+def _cell_lookup() -> tuple[Column, Column]:
+    """A point's region, and its shortlist once the region's row is joined to it."""
+    north, east, side = (F.col("lat") + 90) / REGION_DEGREES, (F.col("lon") + 180) / REGION_DEGREES, F.col("_side")
+    region = F.when(is_located(), F.floor(north) * REGION_COLUMNS + F.floor(east))
+    cell = F.floor(north * side) % side * side + F.floor(east * side) % side
+    return region, F.get("_lists", F.get("_slots", cell.cast("int"))).alias(SHORTLIST)
 
 
 def _first_at_each_spot(sites: pa.Table) -> pa.Table:

@@ -1,10 +1,11 @@
-"""Ordered scans over each user's dated events that never sort one user's history in one task.
+"""Ordered scans over each user's dated events that never sort a busy user's history in one task.
 
 A window partitioned by user would give a service account, with its large share of the log, to a
-single task. These operators work within (user, hour) slices instead. Only the first and last rows
-of each slice then meet in a per-user window, whose size the calendar bounds.
+single task. These operators work within time slices instead: an ordinary user's whole history, or
+one hour of a busy user's. Only the first and last rows of each slice then meet in a per-user window,
+whose size the calendar bounds.
 
-Inputs have the columns user_id, datetime and event_id, none of them null, and each event once.
+Inputs have passed through `sliced` and have the columns user_id, datetime and event_id.
 """
 
 from collections.abc import Mapping
@@ -12,30 +13,72 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trailmart.functions.columns import ColumnOrName
+from trailmart.functions.columns import ColumnOrName, column, reusable
 from trailmart.functions.events import EVENT_ORDER
 from trailmart.functions.times import time_bucket
 
-SLICE_SECONDS = 3600
 SLICE = "time_slice"
+COPIES = "copies"
+SLICE_SECONDS = 3600
+# A user is busy, and an event has too many copies, from about this many rows.
+MANY_ROWS = 5000
+SAMPLE_FRACTION = 0.002
+# Only the busiest users are sliced. Any other holds under 1/10,000 of the rows.
+MAX_BUSY_USERS = 10_000
 
 
 def sliced(events: DataFrame) -> DataFrame:
-    """Add the number of each event's time slice."""
-    return events.withColumn(SLICE, time_bucket(SLICE_SECONDS))
-
+    """Add each event's time slice, after finding the busy users in a small sample. It affects speed, never results.
 
+    Slicing cannot split the copies of one event. If the sample shows masses of them, copies are merged
+    here; otherwise that shuffle is saved, and the few copies end up next to each other in their slice.
+    Either way, the column `copies` says how many input rows a row stands for.
+    """
+    sample = events.select("user_id", "event_id").sample(fraction=SAMPLE_FRACTION, seed=0)
+    users = sample.groupBy("user_id").agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("events"))
+    many = MANY_ROWS * SAMPLE_FRACTION
+    busy = users.where(F.col("rows") >= many).orderBy(F.desc("rows")).take(MAX_BUSY_USERS)
+    if any(user.rows - user.events >= many for user in busy):
+        events = events.groupBy(*events.columns).agg(F.count("*").alias(COPIES))
+    else:
+        events = events.withColumn(COPIES, F.lit(1))
+    is_busy = F.col("user_id").isNull() | F.col("user_id").isin([user.user_id for user in busy])
+    return events.withColumn(SLICE, F.when(is_busy, time_bucket(SLICE_SECONDS)).otherwise(0))
+
+
+@reusable
 def within_slice(time_slice: ColumnOrName = SLICE) -> WindowSpec:
     """One user's events in one time slice, in order."""
     return Window.partitionBy("user_id", time_slice).orderBy(*EVENT_ORDER)
 
 
+def without_copies(events: DataFrame) -> DataFrame:
+    """Each event once, as shifts and totals need it. A following scan reuses the shuffle and the sort."""
+    return _keep(events, changes_in_slice("event_id"))
+
+
 def with_shifted(events: DataFrame, shifts: Mapping[str, tuple[str, int]]) -> DataFrame:
     """Add values from the same user's nearby events, or null where there is no such event.
 
     `shifts` maps each new column to its source column and an offset: -1 is the previous event, 1 the next.
     """
-    return _shift(sliced(events), shifts).drop(SLICE)
+    reach = max(abs(offset) for _, offset in shifts.values())
+    offsets = {offset for _, offset in shifts.values()} | {-reach, reach}
+    leaves_slice = {offset: f"_leaves_{offset + reach}" for offset in offsets}
+
+    def at(source: str, offset: int, window: WindowSpec) -> Column:
+        return (F.lead(source, offset) if offset > 0 else F.lag(source, -offset)).over(window)
+
+    local = events.withColumns(
+        {name: at(source, offset, within_slice()) for name, (source, offset) in shifts.items()}
+        | {flag: at("event_id", offset, within_slice()).isNull() for offset, flag in leaves_slice.items()}
+    )
+    edges = _across_slices(F.col(leaves_slice[-reach]) | F.col(leaves_slice[reach]))
+    stitched = {
+        name: F.when(F.col(leaves_slice[offset]), at(source, offset, edges)).otherwise(F.col(name))
+        for name, (source, offset) in shifts.items()
+    }
+    return local.withColumns(stitched).drop(*leaves_slice.values())
 
 
 def with_previous(events: DataFrame, *columns: str) -> DataFrame:
@@ -43,21 +86,23 @@ def with_previous(events: DataFrame, *columns: str) -> DataFrame:
     return with_shifted(events, {f"previous_{name}": (name, -1) for name in columns})
 
 
-def starts_run_in_slice(value: str) -> Column:
-    """True for the first event of a slice and for one whose non-null value differs from the one before."""
-    return ~F.lag(value).over(within_slice()).eqNullSafe(F.col(value))
+def changes_in_slice(value: ColumnOrName) -> Column:
+    """True where a value differs from that of the event before in the slice; before the first, it is null."""
+    return ~F.lag(value).over(within_slice()).eqNullSafe(column(value))
 
 
 def run_starts(events: DataFrame, value: str, previous: str) -> DataFrame:
-    """Each user's first event and those at which a non-null value changes; `previous` names the old value."""
-    candidates = sliced(events).withColumn("_starts", starts_run_in_slice(value)).where("_starts").drop("_starts")
-    compared = _shift(candidates, {previous: (value, -1)})
-    return compared.where(~F.col(previous).eqNullSafe(F.col(value))).drop(SLICE)
+    """Each user's first event and those at which a non-null value changes; `previous` names the old value.
+
+    A copy of an event changes nothing, so none is left.
+    """
+    compared = with_shifted(_keep(events, changes_in_slice(value)), {previous: (value, -1)})
+    return compared.where(~F.col(previous).eqNullSafe(F.col(value)))
 
 
 def with_running_total(events: DataFrame, name: str, amount: Column) -> DataFrame:
     """Add the sum of a non-null amount over the user's events up to and including each one."""
-    local = sliced(events).withColumns(
+    local = events.withColumns(
         {
             "_local": F.sum(amount).over(within_slice().rowsBetween(Window.unboundedPreceding, 0)),
             "_closes": F.lead("event_id").over(within_slice()).isNull(),
@@ -79,21 +124,5 @@ def _across_slices(is_edge: Column) -> WindowSpec:
     return within_slice(F.when(~is_edge, F.col(SLICE)))
 
 
-def _shift(events: DataFrame, shifts: Mapping[str, tuple[str, int]]) -> DataFrame:
-    reach = max(abs(offset) for _, offset in shifts.values())
-    offsets = {offset for _, offset in shifts.values()} | {-reach, reach}
-    leaves_slice = {offset: f"_leaves_{offset + reach}" for offset in offsets}
-
-    def at(source: str, offset: int, window: WindowSpec) -> Column:
-        return (F.lead(source, offset) if offset > 0 else F.lag(source, -offset)).over(window)
-
-    local = events.withColumns(
-        {name: at(source, offset, within_slice()) for name, (source, offset) in shifts.items()}
-        | {flag: at("event_id", offset, within_slice()).isNull() for offset, flag in leaves_slice.items()}
-    )
-    edges = _across_slices(F.col(leaves_slice[-reach]) | F.col(leaves_slice[reach]))
-    stitched = {
-        name: F.when(F.col(leaves_slice[offset]), at(source, offset, edges)).otherwise(F.col(name))
-        for name, (source, offset) in shifts.items()
-    }
-    return local.withColumns(stitched).drop(*leaves_slice.values())
+def _keep(events: DataFrame, windowed_condition: Column) -> DataFrame:
+    return events.withColumn("_keep", windowed_condition).where("_keep").drop("_keep")

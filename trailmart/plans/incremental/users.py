@@ -1,27 +1,24 @@
 """Per-user tables that are recomputed only for the users whom a batch touches.
 
 Each keeps the few columns it needs of every event, already parsed and placed, so that a touched
-user's past is cheap to read again. No event id may occur in two batches, which the event log ensures.
+user's past is cheap to read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmart.functions.events import MESSAGE, has_user, in_event_order, is_type
-from trailmart.functions.geo import is_located
+from trailmart.functions.events import MESSAGE
 from trailmart.operators import timeline
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.joins import lookup
-from trailmart.plans.marts.builders import assemble_profile
-from trailmart.plans.mobility.trails import city_sightings, trail
+from trailmart.plans.marts.builders import assemble_profile, located_events
+from trailmart.plans.mobility.trails import city_sightings
 from trailmart.sources.events import events_of_type
 from trailmart.sources.schemas import USER_MART
+from trailmart.sources.scratch import materialize
 from trailmart.sources.tables import AppendTable, KeyedTable
 
 PLACED_EVENT = "user_id string, datetime timestamp, event_id bigint, city_name string"
-CITY_HISTORY = """
-    user_id string, version bigint, act_city string, valid_from timestamp, valid_to timestamp, is_current boolean
-"""
 
 
 class StoredUserMart:
@@ -36,11 +33,9 @@ class StoredUserMart:
         """Replace the rows of the users with a new located event."""
         if self._mart.has(batch):
             return
-        tagged = self._gazetteer.tag(events.where(has_user() & is_located())).withColumn("is_message", is_type(MESSAGE))
-        past = _extend_histories(self._placed, batch, trail(tagged, "city_name", "city_clock", "is_message"))
-        act_city = F.max(in_event_order("city_name"))["city_name"].alias("act_city")
-        current = past.where("is_message").groupBy("user_id").agg(act_city)
-        self._mart.upsert(batch, assemble_profile(current, past.where(F.col("datetime").isNotNull())))
+        new = self._placed.append(batch, self._gazetteer.tag(located_events(events)))
+        histories = lookup(self._placed.read(through=batch), new.select("user_id").distinct(), ["user_id"], "semi")
+        self._mart.upsert(batch, assemble_profile(timeline.sliced(histories)))
 
     def read(self) -> DataFrame:
         """The current mart."""
@@ -48,39 +43,46 @@ class StoredUserMart:
 
 
 class StoredCityHistory:
-    """Versions of each user's current city with their validity. A late message may split and renumber them."""
+    """Versions of each user's current city: one per run of messages in one city, valid until the next begins.
+
+    A late message may split a version and renumber the later ones. It never lowers their number, so
+    nothing has to be deleted.
+    """
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
         self._gazetteer = gazetteer
         self._messages = AppendTable(spark, f"{path}/messages", PLACED_EVENT)
-        self._versions = KeyedTable(spark, f"{path}/versions", CITY_HISTORY, ["user_id", "version"])
+        versions = f"{PLACED_EVENT}, version bigint, valid_to timestamp"
+        self._versions = KeyedTable(spark, f"{path}/versions", versions, ["user_id", "version"])
 
     def apply(self, batch: int, events: DataFrame) -> None:
-        """Replace the versions of the users with a new message. A message never removes one, so none is deleted."""
+        """Replace the versions of the users with a new dated, located message."""
         if self._versions.has(batch):
             return
-        messages = trail(city_sightings(events_of_type(events, MESSAGE), self._gazetteer), "city_name")
-        self._versions.upsert(batch, city_versions(_extend_histories(self._messages, batch, messages)))
+        new = self._messages.append(batch, city_sightings(events_of_type(events, MESSAGE), self._gazetteer))
+        trail = reopened_trail(new, self._messages.read(through=batch), self._versions.read())
+        versions = timeline.with_ordinal(timeline.run_starts(trail, "city_name", previous="from_city"), "version")
+        self._versions.upsert(batch, timeline.with_shifted(versions, {"valid_to": ("datetime", 1)}))
 
     def read(self) -> DataFrame:
         """All versions of all users."""
-        return self._versions.read()
-
-
-def city_versions(messages: DataFrame) -> DataFrame:
-    """One numbered version per run of a user's distinct messages in one city, valid until the next begins."""
-    runs = timeline.with_ordinal(timeline.run_starts(messages, "city_name", previous="from_city"), "version")
-    return timeline.with_shifted(runs, {"valid_to": ("datetime", 1)}).select(
-        "user_id",
-        "version",
-        F.col("city_name").alias("act_city"),
-        F.col("datetime").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
-
-
-def _extend_histories(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:
-    """Append rows and return everything stored up to this batch for their users."""
-    touched = table.append(batch, rows).select("user_id").distinct()
-    return lookup(table.read(through=batch), touched, ["user_id"], "semi")
+        return self._versions.read().select(
+            "user_id",
+            "version",
+            F.col("city_name").alias("act_city"),
+            F.col("datetime").alias("valid_from"),
+            "valid_to",
+            F.col("valid_to").isNull().alias("is_current"),
+        )
+
+
+def reopened_trail(new: DataFrame, sightings: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """For the users with new sightings, a short trail that has the same arrivals as their whole one.
+
+    Nothing changes before a user's earliest new sighting, so up to there the stored arrivals stand in for
+    the sightings. `sightings` already includes the new ones.
+    """
+    reopened = materialize(new.groupBy("user_id").agg(F.min("datetime").alias("since")))
+    is_settled = F.col("datetime") < F.col("since")
+    settled, unsettled = (lookup(rows.select(*new.columns), reopened, ["user_id"]) for rows in (arrivals, sightings))
+    return timeline.sliced(materialize(settled.where(is_settled).union(unsettled.where(~is_settled)).drop("since")))

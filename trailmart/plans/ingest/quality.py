@@ -14,7 +14,7 @@ def rejection_reason() -> Column:
     return (
         F.when(F.col("event").isNull(), "no_body")
         .when(F.col("event_type").isNull() | ~F.col("event_type").isin(*EVENT_TYPES), "bad_type")
-        .when(unify_user_id(F.col("event")).isNull(), "no_user")
+        .when(unify_user_id().isNull(), "no_user")
         .when(parse_event_time("event.datetime").isNull(), "bad_time")
         .when(is_unlocated() & F.coalesce("lat", "lon").isNotNull(), "bad_point")
     )

@@ -5,36 +5,48 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmart.functions.events import MESSAGE, has_user, in_event_order, is_type
+from trailmart.functions.geo import is_located
 from trailmart.functions.times import as_utc, midnight, to_local_time
+from trailmart.operators import timeline
 from trailmart.operators.gazetteer import Gazetteer
-from trailmart.plans.mobility.routes import route_legs, travel_routes
+from trailmart.plans.mobility.routes import travel_routes
 from trailmart.plans.mobility.stays import HOME_MIN_DAYS, city_stays, home_city
-from trailmart.plans.mobility.trails import city_sightings, daily_presence, last_event_local_time, trail
-from trailmart.plans.places.positions import current_city, user_points
+from trailmart.plans.mobility.trails import daily_presence
+from trailmart.plans.places.positions import user_points
 from trailmart.plans.social.edges import PAIR
 from trailmart.plans.social.nearby import RADIUS_KM
 from trailmart.plans.social.recommendations import attach_positions, recommended_pairs
 from trailmart.plans.zones.ledger import MEASURES, activity_ledger, resolve_zones, zone_weekly
+from trailmart.sources.events import dated
 from trailmart.sources.scratch import materialize
 
 
 def user_mart(events: DataFrame, gazetteer: Gazetteer, min_days: int = HOME_MIN_DAYS) -> DataFrame:
     """For each user with a position: where they are, where they live, where they have been and their last local time."""
-    current = current_city(events, gazetteer).select("user_id", "act_city")
-    return assemble_profile(current, trail(city_sightings(events, gazetteer), "city_name", "city_clock"), min_days)
+    return assemble_profile(gazetteer.tag(located_events(timeline.sliced(events))), min_days)
 
 
-def assemble_profile(current: DataFrame, city_trail: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
-    """The user mart from user_id and act_city and the same users' trails. Without a trail, the route and time are null.
+def located_events(events: DataFrame) -> DataFrame:
+    """The events that the user mart looks at, marked by is_message."""
+    return events.where(has_user() & is_located()).withColumn("is_message", is_type(MESSAGE))
 
-    All parts end up partitioned by user, so joining them needs no further shuffle.
+
+def assemble_profile(placed: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
+    """The user mart from located events with their time slice and city.
+
+    One shuffle of the events gives the route, the latest event and the latest message. Stays come from
+    daily presence, which shrinks before its shuffle. Both end up partitioned by user for the only join.
     """
-    return (
-        home_city(current, city_stays(daily_presence(city_trail)), min_days)
-        .join(travel_routes(route_legs(city_trail)), "user_id", "left")
-        .join(last_event_local_time(city_trail), "user_id", "left")
-        .select("user_id", "act_city", "home_city", "travel_count", "travel_array", "local_time")
+    profiles = travel_routes(
+        placed,
+        last_event=in_event_order("city_clock"),
+        last_message=F.when(F.col("is_message"), in_event_order("city_name")),
     )
+    writers = profiles.withColumn("act_city", F.col("last_message.city_name")).where(F.col("act_city").isNotNull())
+    local_time = to_local_time("last_event.datetime", "last_event.city_clock").alias("local_time")
+    with_home = home_city(writers, city_stays(daily_presence(dated(placed))), min_days)
+    return with_home.select("user_id", "act_city", "home_city", "travel_count", "travel_array", local_time)
 
 
 def zone_mart(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:

@@ -7,13 +7,12 @@ from trailmart.functions.events import in_event_order
 from trailmart.functions.geo import haversine_km
 from trailmart.functions.times import seconds_between
 from trailmart.operators.joins import lookup
-from trailmart.operators.timeline import with_previous
-from trailmart.plans.mobility.trails import trail
+from trailmart.operators.timeline import with_previous, without_copies
 
 
-def hops(sightings: DataFrame, *columns: str) -> DataFrame:
+def hops(trail: DataFrame) -> DataFrame:
     """Every trail event with distance_km and elapsed_seconds since the one before; null for a user's first."""
-    linked = with_previous(trail(sightings, "lat", "lon", *columns), "event_id", "datetime", "lat", "lon")
+    linked = with_previous(without_copies(trail), "event_id", "datetime", "lat", "lon")
     return linked.withColumns(
         {
             "distance_km": haversine_km("previous_lat", "previous_lon", "lat", "lon"),
@@ -28,23 +27,23 @@ def is_impossible(min_km: float = 100.0, max_kmh: float = 1000.0) -> Column:
     return distance > F.greatest(F.lit(min_km), max_kmh * F.col("elapsed_seconds") / 3600)
 
 
-def impossible_travel(sightings: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0) -> DataFrame:
+def impossible_travel(trail: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0) -> DataFrame:
     """The hops that nobody could have made."""
-    flagged = hops(sightings).where(is_impossible(min_km, max_kmh))
+    flagged = hops(trail).where(is_impossible(min_km, max_kmh))
     return flagged.select("event_id", "user_id", "previous_event_id", "distance_km", "elapsed_seconds")
 
 
-def travel_distance(sightings: DataFrame) -> DataFrame:
+def travel_distance(trail: DataFrame) -> DataFrame:
     """Per user: trail events, the sum and the largest of the hops, and the farthest distance from the first point."""
-    origins = sightings.groupBy("user_id").agg(F.min(in_event_order("lat", "lon")).alias("origin"))
+    origins = trail.groupBy("user_id").agg(F.min(in_event_order("lat", "lon")).alias("origin"))
     origins = origins.select("user_id", F.col("origin.lat").alias("origin_lat"), F.col("origin.lon").alias("origin_lon"))
     ranges = (
-        lookup(sightings, origins, ["user_id"])
+        lookup(trail, origins, ["user_id"])
         .groupBy("user_id")
         .agg(F.max(haversine_km("origin_lat", "origin_lon", "lat", "lon")).alias("range_km"))
     )
     totals = (
-        hops(sightings)
+        hops(trail)
         .fillna(0.0, "distance_km")
         .groupBy("user_id")
         .agg(F.count("*").alias("points"), F.sum("distance_km").alias("total_km"), F.max("distance_km").alias("longest_hop_km"))

@@ -41,39 +41,42 @@ def home_city_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every arrival of a user in a city, with its time and the city they came from."""
-    return routes.city_arrivals(_sightings(Dataset(spark, data_dir)))
+    return routes.city_arrivals(_trail(Dataset(spark, data_dir)))
 
 
 def travel_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cities that each user has passed through, in order, also for users who never write."""
-    city_trail = trails.trail(_sightings(Dataset(spark, data_dir)), "city_name")
-    return routes.travel_routes(routes.route_legs(city_trail))
+    return routes.with_last_arrival(routes.travel_routes(_trail(Dataset(spark, data_dir))))
 
 
 def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly origin and destination table of travel between cities."""
-    return routes.city_flows(routes.arrivals(_sightings(Dataset(spark, data_dir))))
+    return routes.city_flows(routes.arrivals(_trail(Dataset(spark, data_dir))))
 
 
 def trips_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each user's trips away from home, with start, return and the number of cities seen."""
     data = Dataset(spark, data_dir)
-    return routes.trips_from_home(routes.arrivals(_sightings(data)), stays.user_homes(data.events, data.gazetteer))
+    return routes.trips_from_home(routes.arrivals(_trail(data)), stays.user_homes(data.events, data.gazetteer))
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sequences of three to five cities that several users have travelled."""
-    return routes.frequent_routes(routes.arrivals(_sightings(Dataset(spark, data_dir))))
+    return routes.frequent_routes(routes.arrivals(_trail(Dataset(spark, data_dir))))
 
 
 def user_travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each user has travelled and how far they range."""
-    return hops.travel_distance(trails.point_sightings(Dataset(spark, data_dir).events))
+    return hops.travel_distance(trails.point_trail(Dataset(spark, data_dir).events))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str, min_km: float = 100.0, max_kmh: float = 1000.0) -> DataFrame:
     """Flag jumps that are too fast to be real and would distort routes and home cities."""
-    return hops.impossible_travel(trails.point_sightings(Dataset(spark, data_dir).events), min_km, max_kmh)
+    return hops.impossible_travel(trails.point_trail(Dataset(spark, data_dir).events), min_km, max_kmh)
+
+
+def _trail(data: Dataset) -> DataFrame:
+    return trails.city_trail(data.events, data.gazetteer)
 
 
 def _sightings(data: Dataset) -> DataFrame:

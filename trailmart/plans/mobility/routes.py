@@ -1,6 +1,6 @@
 """Arrivals in cities, and the routes, flows and trips that they make up."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.events import in_event_order
@@ -8,17 +8,16 @@ from trailmart.functions.times import day_of, month_of, to_local_time
 from trailmart.operators import timeline
 from trailmart.operators.joins import lookup
 from trailmart.operators.timeline import SLICE
-from trailmart.plans.mobility.trails import trail
 
 
-def arrivals(sightings: DataFrame, *columns: str) -> DataFrame:
+def arrivals(trail: DataFrame) -> DataFrame:
     """Each user's first sighting and every one in another city than the one before, from_city."""
-    return timeline.run_starts(trail(sightings, "city_name", *columns), "city_name", previous="from_city")
+    return timeline.run_starts(trail, "city_name", previous="from_city")
 
 
-def city_arrivals(sightings: DataFrame) -> DataFrame:
+def city_arrivals(trail: DataFrame) -> DataFrame:
     """Arrivals numbered per user, with their local time."""
-    return timeline.with_ordinal(arrivals(sightings, "city_clock"), "arrival_no").select(
+    return timeline.with_ordinal(arrivals(trail), "arrival_no").select(
         "user_id",
         "arrival_no",
         "event_id",
@@ -29,36 +28,49 @@ def city_arrivals(sightings: DataFrame) -> DataFrame:
     )
 
 
-def route_legs(city_trail: DataFrame) -> DataFrame:
-    """Each user's route within each time slice: its cities and the time of arriving in the last one."""
-    starts = timeline.sliced(city_trail).withColumn("arrives", timeline.starts_run_in_slice("city_name"))
-    stops = F.sort_array(F.collect_list(in_event_order("city_name")))
-    legs = starts.where("arrives").groupBy("user_id", SLICE).agg(stops.alias("stops"))
-    last_arrival = F.element_at("stops", -1)["datetime"]
-    return legs.select("user_id", SLICE, F.col("stops.city_name").alias("cities"), last_arrival.alias("last_arrival"))
+def travel_routes(trail: DataFrame, **greatest: Column) -> DataFrame:
+    """Each user's route: travel_count, travel_array, and arrivals, the time and event id of each entry.
 
-
-def travel_routes(legs: DataFrame) -> DataFrame:
-    """Chain each user's legs: travel_count, travel_array and last_arrival.
+    All three are null for a user with only undated rows. Each keyword adds the greatest value of its
+    expression over the user's rows, at no further pass.
 
     A route is one row, so it has to end up in one task. But that task only concatenates legs that were
-    sorted elsewhere, at most one per time slice.
+    sorted elsewhere, one per time slice.
     """
-    left_off_in = F.lag(F.element_at("cities", -1)).over(Window.partitionBy("user_id").orderBy(SLICE))
-    first_new = F.when(left_off_in == F.element_at("cities", 1), 2).otherwise(1)
-    route = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "cities")))["cities"])
+    city = F.when(F.col("datetime").isNotNull(), F.col("city_name"))
+    stop = F.when(timeline.changes_in_slice(city), F.struct(in_event_order().alias("arrival"), "city_name"))
+    legs = (
+        trail.withColumn("stop", stop)
+        .groupBy("user_id", SLICE)
+        .agg(F.sort_array(F.collect_list("stop")).alias("stops"), *[F.max(v).alias(k) for k, v in greatest.items()])
+    )
+
+    def city_at(position: int) -> Column:
+        return F.try_element_at("stops", F.lit(position))["city_name"]
+
+    def chained(field: str) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct(SLICE, F.col("stops")[field].alias("part"))))
+        return F.when(entries > 0, F.flatten(parts["part"]))
+
+    continues = F.lag(city_at(-1)).over(Window.partitionBy("user_id").orderBy(SLICE)) == city_at(1)
+    entries = F.sum(F.size("stops"))
     return (
-        legs.withColumn("cities", F.slice("cities", first_new, F.size("cities")))
-        .where(F.size("cities") > 0)
+        legs.withColumn("stops", F.slice("stops", F.when(continues, 2).otherwise(1), F.size("stops")))
         .groupBy("user_id")
         .agg(
-            F.sum(F.size("cities")).alias("travel_count"),
-            route.alias("travel_array"),
-            F.max("last_arrival").alias("last_arrival"),
+            F.when(entries > 0, entries).alias("travel_count"),
+            chained("city_name").alias("travel_array"),
+            chained("arrival").alias("arrivals"),
+            *[F.max(name).alias(name) for name in greatest],
         )
     )
 
 
+def with_last_arrival(routes: DataFrame) -> DataFrame:
+    """Routes with only the time of their last arrival."""
+    return routes.withColumn("last_arrival", F.element_at("arrivals", -1)["datetime"]).drop("arrivals")
+
+
 def city_flows(arrived: DataFrame) -> DataFrame:
     """Moves and distinct travellers per month, origin and destination."""
     return (

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from trailmart.functions.events import EVENT_ORDER, has_user, in_event_order
 from trailmart.functions.geo import is_located
 from trailmart.functions.times import day_of, to_local_time
+from trailmart.operators import timeline
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.sources.events import dated
 
 
 def point_sightings(events: DataFrame) -> DataFrame:
     """Dated, located events of any type that have a user. Repeated rows stay."""
-    return dated(events.where(has_user() & is_located())).select("user_id", *EVENT_ORDER, "lat", "lon")
+    return dated(events.where(has_user() & is_located()))
 
 
 def city_sightings(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
@@ -23,9 +24,14 @@ def city_sightings(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return gazetteer.tag(point_sightings(events))
 
 
-def trail(sightings: DataFrame, *columns: str) -> DataFrame:
-    """Each sighting once, with only these further columns. Copies collapse before the shuffle, however many."""
-    return sightings.select("user_id", *EVENT_ORDER, *columns).distinct()
+def point_trail(events: DataFrame) -> DataFrame:
+    """Sightings in time slices, ready for ordered scans."""
+    return point_sightings(timeline.sliced(events.select("user_id", *EVENT_ORDER, "lat", "lon")))
+
+
+def city_trail(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """Sightings in time slices, with their nearest city."""
+    return gazetteer.tag(point_trail(events))
 
 
 def daily_presence(sightings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailmart.operators.graph import both_directions
 from trailmart.operators.joins import lookup
 from trailmart.operators.ranking import number_rows, top_per_key
-from trailmart.operators.timeline import with_shifted
+from trailmart.operators.timeline import sliced, with_shifted
 from trailmart.sources.scratch import materialize
 
 # Two channels go together when a user took them up within this many subscriptions of each other.
@@ -42,7 +42,7 @@ def suggest_channels(edges: DataFrame, count: int = 10) -> DataFrame:
 def _related_channels(edges: DataFrame, audiences: DataFrame) -> DataFrame:
     in_order = edges.withColumns({"datetime": F.col("first_subscribed"), "event_id": F.col("channel_id")})
     following = {f"next_{ahead}": ("channel_id", ahead) for ahead in range(1, CONTEXT + 1)}
-    together = with_shifted(in_order, following).select(
+    together = with_shifted(sliced(in_order), following).select(
         F.col("channel_id").alias("src"), F.explode(F.array(*following)).alias("dst")
     )
     counted = both_directions(together.dropna()).toDF("channel_id", "related").groupBy("channel_id", "related").count()

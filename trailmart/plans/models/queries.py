@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.dataset import Dataset
 from trailmart.plans.mobility.routes import arrivals
-from trailmart.plans.mobility.trails import city_sightings
+from trailmart.plans.mobility.trails import city_sightings, city_trail
 from trailmart.plans.models import channels, churn, contacts, forecast, next_city, segments, spoofing
 from trailmart.plans.social.edges import subscription_edges
 from trailmart.plans.zones.population import daily_active_users
@@ -25,7 +25,7 @@ def friend_contact_model(spark: SparkSession, data_dir: str, cutoff: dt.date = C
 def next_city_model(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Learn from past travel where a user goes next when they leave a city."""
     data = Dataset(spark, data_dir)
-    return next_city.predict_moves(arrivals(city_sightings(data.events, data.gazetteer)), data.gazetteer.cities, cutoff)
+    return next_city.predict_moves(arrivals(city_trail(data.events, data.gazetteer)), data.gazetteer.cities, cutoff)
 
 
 def channel_recommendations(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
@@ -47,10 +47,10 @@ def zone_activity_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date =
 def mobility_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users into five kinds by how active they are and how much they travel."""
     data = Dataset(spark, data_dir)
-    return segments.segment_users(segments.mobility_features(city_sightings(data.events, data.gazetteer)))
+    return segments.segment_users(segments.mobility_features(city_trail(data.events, data.gazetteer)))
 
 
 def spoofed_location_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what ordinary movement looks like, and score users whose points seem faked or proxied."""
     data = Dataset(spark, data_dir)
-    return spoofing.spoofing_scores(city_sightings(data.events, data.gazetteer))
+    return spoofing.spoofing_scores(city_trail(data.events, data.gazetteer))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import day_of
+from trailmart.operators.timeline import without_copies
 from trailmart.plans.mobility.routes import arrivals
-from trailmart.plans.mobility.trails import trail
 from trailmart.sources.scratch import materialize
 
 FEATURES = ["points", "active_days", "cities", "travel_count"]
@@ -17,15 +17,15 @@ FEATURES = ["points", "active_days", "cities", "travel_count"]
 MIN_SPREAD = 1e-9
 
 
-def mobility_features(sightings: DataFrame) -> DataFrame:
+def mobility_features(trail: DataFrame) -> DataFrame:
     """Each user's number of trail events, active days, cities and arrivals."""
-    presence = trail(sightings, "city_name").groupBy("user_id", day_of().alias("day"), "city_name").count()
-    activity = presence.repartition("user_id").groupBy("user_id").agg(
+    presence = without_copies(trail).groupBy("user_id", day_of().alias("day"), "city_name").count()
+    activity = presence.groupBy("user_id").agg(
         F.sum("count").alias("points"),
-        F.count_distinct("day").alias("active_days"),
-        F.count_distinct("city_name").alias("cities"),
+        F.size(F.collect_set("day")).cast("long").alias("active_days"),
+        F.size(F.collect_set("city_name")).cast("long").alias("cities"),
     )
-    return activity.join(arrivals(sightings).groupBy("user_id").agg(F.count("*").alias("travel_count")), "user_id")
+    return activity.join(arrivals(trail).groupBy("user_id").agg(F.count("*").alias("travel_count")), "user_id")
 
 
 def segment_users(features: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:

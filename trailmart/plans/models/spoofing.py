@@ -18,7 +18,7 @@ MAX_WEIGHT = 100
 FITTING_PASSES = 3
 
 
-def spoofing_scores(sightings: DataFrame) -> DataFrame:
+def spoofing_scores(trail: DataFrame) -> DataFrame:
     """Per user: the symptom counts, a score from 0 (ordinary) towards 1, and above 0.5 the main symptom."""
     symptoms = {
         "impossible_jumps": is_impossible(),
@@ -26,7 +26,7 @@ def spoofing_scores(sightings: DataFrame) -> DataFrame:
         "placeholder_points": F.col("on_city") | ((F.col("lat") == 0) & (F.col("lon") == 0)),
     }
     users = materialize(
-        hops(sightings.withColumn("on_city", F.col("city_km") == 0), "on_city")
+        hops(trail.withColumn("on_city", F.col("city_km") == 0))
         .groupBy("user_id")
         .agg(F.count("*").alias("points"), *[F.count_if(test).alias(name) for name, test in symptoms.items()])
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.graph import spread_outwards
 from trailmart.plans.places.positions import user_points
-from trailmart.plans.social.edges import contact_graph, subscriptions
+from trailmart.plans.social.edges import contacts, subscriptions
 from trailmart.sources.scratch import materialize
 
 
@@ -16,19 +16,19 @@ def channel_reach(events: DataFrame) -> DataFrame:
     largest = members.groupBy("channel_id").count().orderBy(F.desc("count"), "channel_id").first()
     channel = F.lit(largest.channel_id if largest else None).cast("long")
     seeds = members.where(F.col("channel_id") == channel).toDF("node", "label")
-    reach = _reach(contact_graph(events), seeds).where(channel.isNotNull())
+    reach = _reach(events, seeds).where(channel.isNotNull())
     return reach.select(F.col("node").alias("user_id"), channel.alias("channel_id"), F.col("step").alias("hops"))
 
 
 def infer_cities(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """A city for each user who has contacts but no position, by the vote of their nearest placed contacts."""
     seeds = gazetteer.zone(user_points(events), "label").select(F.col("user_id").alias("node"), "label")
-    unplaced = _reach(contact_graph(events), seeds).where(~F.col("step").eqNullSafe(0))
+    unplaced = _reach(events, seeds).where(~F.col("step").eqNullSafe(0))
     return unplaced.select("node", "label", "step", "votes").toDF("user_id", "inferred_city", "found_in_round", "votes")
 
 
-def _reach(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def _reach(events: DataFrame, seeds: DataFrame) -> DataFrame:
     """The search's result, with a row of nulls for every node that it never reached."""
-    edges = materialize(edges)
+    edges = materialize(contacts(events).toDF("src", "dst"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return nodes.join(spread_outwards(edges, seeds), "node", "full")

@@ -12,25 +12,28 @@ from trailmart.sources.scratch import materialize
 
 def components(events: DataFrame) -> DataFrame:
     """Groups of users linked by chains of contacts, each named after its smallest user id."""
-    return graph.connected_components(contact_graph(events)).toDF("user_id", "component_id", "component_size")
+    return _per_user(graph.connected_components(contact_graph(events)), "component_id", "component_size")
 
 
 def communities(events: DataFrame, steps: int = 10) -> DataFrame:
     """Circles of users who mostly write to each other, by label propagation."""
-    labels = materialize(graph.propagate_labels(contact_graph(events), steps).toDF("user_id", "community_id"))
+    labels = materialize(_per_user(graph.propagate_labels(contact_graph(events), steps), "community_id"))
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return lookup(labels, sizes, ["community_id"]).select("user_id", "community_id", "community_size")
 
 
 def triangles(events: DataFrame) -> DataFrame:
     """Each user's contacts, the pairs of them who know each other, and the share of all their pairs that is."""
-    counted = graph.count_triangles(contact_graph(events)).toDF("user_id", "contacts", "triangles")
+    counted = _per_user(graph.count_triangles(contact_graph(events)), "contacts", "triangles")
     possible = F.col("contacts") * (F.col("contacts") - 1.0) / 2
     return counted.withColumn("clustering", F.when(possible > 0, F.col("triangles") / possible).otherwise(0.0))
 
 
 def influence(events: DataFrame, steps: int = 20) -> DataFrame:
     """PageRank over who writes to whom, weighted by the number of messages."""
-    sent = events.where(is_direct_message()).groupBy(F.col("message_from").alias("src"), F.col("message_to").alias("dst"))
-    ranks = graph.page_rank(sent.agg(F.count_distinct("event_id").alias("weight")), steps)
-    return ranks.select(F.col("node").cast("string").alias("user_id"), "score")
+    sent = events.where(is_direct_message()).groupBy("message_from", "message_to").agg(F.count_distinct("event_id"))
+    return _per_user(graph.page_rank(sent.toDF("src", "dst", "weight"), steps), "score")
+
+
+def _per_user(nodes: DataFrame, *columns: str) -> DataFrame:
+    return nodes.withColumn("node", F.col("node").cast("string")).toDF("user_id", *columns)

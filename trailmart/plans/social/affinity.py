@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.functions.columns import ordered_pair
 from trailmart.operators.graph import both_directions
 from trailmart.operators.joins import lookup, pair_up
 from trailmart.operators.overlap import overlapping_pairs
@@ -32,11 +33,12 @@ def similar_subscribers(subscriptions: DataFrame, min_channels: int = 4, min_jac
     return pairs.select(*PAIR, "jaccard")
 
 
-def friends_of_friends(contacts: DataFrame, min_mutual: int = 2) -> DataFrame:
+def friends_of_friends(contact_graph: DataFrame, min_mutual: int = 2) -> DataFrame:
     """Pairs who have never messaged each other but have several contacts in common."""
-    contacts = materialize(contacts)
-    pairs = overlapping_pairs(both_directions(contacts.toDF("src", "dst")).toDF("user_id", "item"), min_mutual)
-    return pairs.join(contacts, PAIR, "anti").select(*PAIR, F.col("shared").alias("mutual_contacts"))
+    links = materialize(both_directions(contact_graph).toDF("user_id", "item"))
+    contacts = links.where(F.col("user_id") < F.col("item")).select(*ordered_pair("user_id", "item"))
+    strangers = overlapping_pairs(links, min_mutual).join(contacts, PAIR, "anti")
+    return strangers.select(*PAIR, F.col("shared").alias("mutual_contacts"))
 
 
 def audience_overlap(subscriptions: DataFrame) -> DataFrame:

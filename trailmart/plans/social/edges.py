@@ -53,5 +53,6 @@ def contacts(events: DataFrame) -> DataFrame:
 
 
 def contact_graph(events: DataFrame) -> DataFrame:
-    """Contacts as undirected edges."""
-    return contacts(events).toDF("src", "dst")
+    """Contacts as undirected edges between numeric ids, which join and shuffle faster than text."""
+    ends = ["message_from", "message_to"]
+    return events.where(is_direct_message()).select(F.least(*ends), F.greatest(*ends)).toDF("src", "dst").distinct()

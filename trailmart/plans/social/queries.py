@@ -35,7 +35,7 @@ def approx_similar_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find users who have never messaged each other but have at least two contacts in common."""
-    return affinity.friends_of_friends(edges.contacts(Dataset(spark, data_dir).events))
+    return affinity.friends_of_friends(edges.contact_graph(Dataset(spark, data_dir).events))
 
 
 def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from trailmart.operators import timeline
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.joins import lookup
 from trailmart.operators.ranking import top_per_key
-from trailmart.operators.timeline import SLICE
+from trailmart.operators.timeline import COPIES, SLICE
 from trailmart.plans.places.positions import user_points
 from trailmart.plans.social.edges import subscriptions
 from trailmart.sources.events import dated
@@ -28,20 +28,19 @@ def weekly_as_of(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     The as-of match runs within time slices. Events with no such message in their own slice are counted
     first, and only those counts look back through the user's earlier slices.
     """
-    counted = dated(events.where(F.col("event_type").isin(*EVENT_TYPES)))
+    in_slices = timeline.sliced(events.select("user_id", *EVENT_ORDER, "event_type", "lat", "lon"))
+    counted = dated(in_slices.where(F.col("event_type").isin(*EVENT_TYPES)))
     placed = gazetteer.zone(counted.withColumn("lat", F.when(is_type(MESSAGE), F.col("lat"))), "own_zone")
-    once = placed.groupBy("user_id", *EVENT_ORDER, "event_type", "own_zone").count()
 
     last_zone = F.last("own_zone", ignorenulls=True)
     inherits = has_user() & ~is_type(MESSAGE)
     so_far = timeline.within_slice().rowsBetween(Window.unboundedPreceding, 0)
     whole_slice = timeline.within_slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     per_slice = (
-        timeline.sliced(once)
-        .withColumn("zone_id", F.when(inherits, last_zone.over(so_far)).otherwise(F.col("own_zone")))
+        placed.withColumn("zone_id", F.when(inherits, last_zone.over(so_far)).otherwise(F.col("own_zone")))
         .withColumn("closing_zone", last_zone.over(whole_slice))
         .groupBy("user_id", SLICE, week_of(day_of()).alias("week"), "closing_zone", "event_type", "zone_id")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum(COPIES).alias("count"))
     )
 
     earlier_slices = Window.partitionBy("user_id").orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)

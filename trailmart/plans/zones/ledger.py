@@ -9,7 +9,7 @@ Ledgers of separate sets of events can simply be put together.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.functions.events import EVENT_TYPES, MESSAGE, has_user, in_event_order, is_type
+from trailmart.functions.events import EVENT_TYPES, MESSAGE, event_sequence, has_user, is_type
 from trailmart.functions.times import day_of, month_of, week_of
 from trailmart.operators.gazetteer import Gazetteer
 
@@ -19,7 +19,7 @@ MEASURES = (*EVENT_TYPES, "user")
 LEDGER_SCHEMA = """
     user_id string, month date, week date, is_message boolean, own_zone string,
     events bigint, message bigint, reaction bigint, subscription bigint,
-    first_event struct<datetime: timestamp, event_id: bigint>, last_event struct<datetime: timestamp, event_id: bigint>
+    first_event decimal(38, 0), last_event decimal(38, 0)
 """
 
 
@@ -31,13 +31,13 @@ def activity_ledger(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     placed = gazetteer.zone(events.withColumn("lat", F.when(is_type(MESSAGE), F.col("lat"))), "own_zone")
     buckets = [month_of("day").alias("month"), week_of("day").alias("week")]
     return (
-        placed.withColumn("day", day_of())
+        placed.withColumns({"day": day_of(), "sequence": event_sequence()})
         .groupBy("user_id", *buckets, is_type(MESSAGE).alias("is_message"), "own_zone")
         .agg(
             F.count("*").alias("events"),
             *[F.count_if(is_type(event_type)).alias(event_type) for event_type in EVENT_TYPES],
-            F.min(in_event_order()).alias("first_event"),
-            F.max(in_event_order()).alias("last_event"),
+            F.min("sequence").alias("first_event"),
+            F.max("sequence").alias("last_event"),
         )
     )
 

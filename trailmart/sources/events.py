@@ -23,7 +23,7 @@ def flatten_events(raw: DataFrame) -> DataFrame:
         "lat",
         "lon",
         "date",
-        unify_user_id(F.col("event")).alias("user_id"),
+        unify_user_id().alias("user_id"),
         parse_event_time("event.datetime").alias("datetime"),
         "event.channel_id",
         "event.message_from",

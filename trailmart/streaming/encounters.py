@@ -7,7 +7,7 @@ from trailmart.functions.columns import ordered_pair
 from trailmart.functions.events import MESSAGE
 from trailmart.functions.geo import unit_vector
 from trailmart.functions.times import seconds_between, time_bucket
-from trailmart.operators.joins import Salted, pair_up
+from trailmart.operators.joins import lookup, pair_up
 from trailmart.operators.proximity import CELL, Grid, as_side, bounding_box, boxes_within, keep_within
 from trailmart.plans.mobility.trails import point_sightings
 from trailmart.plans.social.edges import PAIR
@@ -19,7 +19,9 @@ WITHIN_SECONDS = 10 * 60
 # Blocks of space and time are a few times the search range, so that a message looks into only about four.
 PERIOD_SECONDS = 2 * WITHIN_SECONDS
 CELL_SIZE = 4
+ROWS_PER_VICINITY = 16
 BLOCK = ["period", *CELL]
+VISIT = [*BLOCK, "b_user_id"]
 ENCOUNTER = "user_left string, user_right string, first_met timestamp, last_met timestamp, closest_km double"
 
 
@@ -34,7 +36,8 @@ class LiveEncounters:
         """Match the batch's messages with each other and with all stored ones."""
         if self._pairs.has(batch):
             return
-        new = self._messages.append(batch, point_sightings(events_of_type(events, MESSAGE)).drop("event_id").distinct())
+        messages = point_sightings(events_of_type(events, MESSAGE)).select("user_id", "datetime", "lat", "lon")
+        new = self._messages.append(batch, messages.distinct())
         stored = self._pairs.read().toDF(*PAIR, "stored_first", "stored_last", "stored_km")
         combined = {
             "first_met": F.least("first_met", "stored_first"),
@@ -56,10 +59,11 @@ def encounters(new: DataFrame, known: DataFrame) -> DataFrame:
     """
     grid = Grid(RADIUS_KM, CELL_SIZE)
     reach = [F.floor((F.unix_seconds("datetime") + shift) / PERIOD_SECONDS) for shift in (-WITHIN_SECONDS, WITHIN_SECONDS)]
-    timed = new.withColumn("period", F.explode(F.sequence(*reach)))
-    probes = as_side(grid.cover(timed), "a", BLOCK)
-    recent = known.withColumn("period", time_bucket(PERIOD_SECONDS)).join(timed.select("period").distinct(), "period", "semi")
-    placed = grid.place(recent)
+    probes = grid.cover(new.withColumn("period", F.explode(F.sequence(*reach))))
+    # Most stored messages are far from every new one in time or latitude, and drop out at the scan.
+    vicinity = F.xxhash64("period", F.floor(F.col("cell_row") / ROWS_PER_VICINITY)).alias("vicinity")
+    placed = grid.place(known.withColumn("period", time_bucket(PERIOD_SECONDS))).select("*", vicinity)
+    placed = lookup(placed, probes.select(vicinity).distinct(), ["vicinity"], "semi")
     visits = (
         placed.select("*", *unit_vector())
         .groupBy(*BLOCK, F.col("user_id").alias("b_user_id"))
@@ -67,11 +71,12 @@ def encounters(new: DataFrame, known: DataFrame) -> DataFrame:
     )
     plausible = (
         pair_up(probes, visits, BLOCK)
-        .withColumn("at", F.struct(*[F.col(f"a_{axis}").alias(axis) for axis in "xyz"]))
-        .where(boxes_within("at", "at", "low", "high", RADIUS_KM) & (F.col("a_user_id") != F.col("b_user_id")))
-        .where(F.greatest(seconds_between("a_datetime", "came"), seconds_between("left", "a_datetime")) <= WITHIN_SECONDS)
+        .where(F.greatest(seconds_between("datetime", "came"), seconds_between("left", "datetime")) <= WITHIN_SECONDS)
+        .withColumn("at", F.struct(*unit_vector()))
+        .where((F.col("user_id") != F.col("b_user_id")) & boxes_within("at", "at", "low", "high", RADIUS_KM))
+        .select(*new.columns, *VISIT)
     )
-    compared = Salted(as_side(placed, "b", BLOCK), [*BLOCK, "b_user_id"]).join(plausible)
+    compared = lookup(as_side(placed, "b", BLOCK), as_side(plausible, "a", VISIT), VISIT)
     met = keep_within(compared.where(F.abs(seconds_between("a_datetime", "b_datetime")) <= WITHIN_SECONDS), RADIUS_KM)
     met_at = F.greatest("a_datetime", "b_datetime")
     return met.groupBy(*ordered_pair("a_user_id", "b_user_id")).agg(

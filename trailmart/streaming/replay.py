@@ -9,6 +9,8 @@ from trailmart.sources import files, scratch
 from trailmart.streaming import runner
 
 FILES_PER_BATCH = 4
+# The files are read once, so building dictionaries for them does not pay.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
 
 
 def replay(raw: DataFrame, table: MaintainedTable | runner.StreamingAggregate, batches: int = 3) -> DataFrame:
@@ -19,7 +21,7 @@ def replay(raw: DataFrame, table: MaintainedTable | runner.StreamingAggregate, b
     spark = raw.sparkSession
     folder = scratch.new_folder(spark, "replay")
     rows_per_file = math.ceil(raw.count() / (batches * FILES_PER_BATCH))
-    raw.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/waiting")
+    raw.write.options(maxRecordsPerFile=rows_per_file, **QUICK_PARQUET).parquet(f"{folder}/waiting")
     names = files.list_names(spark, f"{folder}/waiting")
     per_batch = math.ceil(len(names) / batches)
     for arriving in (names[:per_batch], names[per_batch:]):

@@ -1,43 +1,37 @@
 """Live travel routes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailmart.operators import timeline
 from trailmart.operators.gazetteer import Gazetteer
-from trailmart.operators.timeline import SLICE
-from trailmart.plans.incremental.users import PLACED_EVENT
-from trailmart.plans.mobility.routes import route_legs, travel_routes
-from trailmart.plans.mobility.trails import city_sightings, trail
+from trailmart.plans.incremental.users import PLACED_EVENT, reopened_trail
+from trailmart.plans.mobility.routes import travel_routes, with_last_arrival
+from trailmart.plans.mobility.trails import city_sightings
 from trailmart.sources.tables import AppendTable, KeyedTable
 
-LEG = f"user_id string, {SLICE} bigint, cities array<string>, last_arrival timestamp"
-ROUTE = "user_id string, travel_count bigint, travel_array array<string>, last_arrival timestamp"
+ROUTE = """
+    user_id string, travel_count bigint, travel_array array<string>,
+    arrivals array<struct<datetime: timestamp, event_id: bigint>>
+"""
 
 
 class LiveRoutes:
-    """Each user's route, kept right when an event lands between earlier ones.
-
-    A late event changes only the leg of its own time slice. That leg is rebuilt from the slice's stored
-    sightings, and the route is chained again from the user's stored legs.
-    """
+    """Each user's route, rebuilt from their earliest new sighting on, so that a late one can land between others."""
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
         self._gazetteer = gazetteer
         self._sightings = AppendTable(spark, f"{path}/sightings", PLACED_EVENT)
-        self._legs = KeyedTable(spark, f"{path}/legs", LEG, ["user_id", SLICE])
         self._routes = KeyedTable(spark, f"{path}/routes", ROUTE, ["user_id"])
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Replace the routes of the users with a new sighting."""
         if self._routes.has(batch):
             return
-        new = self._sightings.append(batch, trail(city_sightings(events, self._gazetteer), "city_name"))
-        # A copy from an earlier batch sorts next to its original, in the same city, and so changes no leg.
-        affected = timeline.sliced(self._sightings.read()).join(timeline.sliced(new), ["user_id", SLICE], "semi")
-        self._legs.upsert(batch, route_legs(affected))
-        touched = new.select("user_id").distinct()
-        self._routes.upsert(batch, travel_routes(self._legs.read().join(touched, "user_id", "semi")))
+        new = self._sightings.append(batch, city_sightings(events, self._gazetteer))
+        stops = self._routes.read().select("user_id", F.inline(F.arrays_zip("arrivals", "travel_array")))
+        arrivals = stops.select("user_id", "arrivals.*", F.col("travel_array").alias("city_name"))
+        self._routes.upsert(batch, travel_routes(reopened_trail(new, self._sightings.read(), arrivals)))
 
     def read(self) -> DataFrame:
         """The current routes."""
-        return self._routes.read()
+        return with_last_arrival(self._routes.read())

@@ -9,7 +9,7 @@ from trailmart.functions.times import seconds_between, time_bucket
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.sources.events import dated
 from trailmart.sources.scratch import materialize
-from trailmart.sources.tables import KeyedTable
+from trailmart.sources.tables import DELETED, KeyedTable
 
 GAP_SECONDS = 30 * 60
 SESSION = """
@@ -43,7 +43,7 @@ class LiveSessions:
             seconds_between("active_to", "session_start") <= GAP_SECONDS,
         ]
         old = self._sessions.read().join(spans, in_reach, "semi")
-        self._sessions.replace(batch, old, merge_sessions(old.unionByName(new)))
+        self._sessions.merge(batch, session_changes(old, new))
 
     def read(self) -> DataFrame:
         """All sessions, those still open included."""
@@ -51,30 +51,33 @@ class LiveSessions:
 
     def _fragments(self, events: DataFrame) -> DataFrame:
         """A user's events within one fixed half hour always share a session, so they combine before the shuffle."""
-        singles = self._gazetteer.zone(dated(events.where(has_user())), "city_name").select(
-            "user_id",
-            time_bucket(GAP_SECONDS).alias("session"),
-            F.col("datetime").alias("session_start"),
-            F.col("datetime").alias("session_end"),
-            F.lit(1).alias("event_count"),
-            F.when(is_located(), in_event_order("city_name")).alias("first_located"),
+        placed = self._gazetteer.zone(dated(events.where(has_user())), "city_name")
+        fragments = placed.groupBy(time_bucket(GAP_SECONDS).alias("half_hour"), "user_id").agg(
+            F.min("datetime").alias("session_start"),
+            F.max("datetime").alias("session_end"),
+            F.count("*").alias("event_count"),
+            F.min(F.when(is_located(), in_event_order("city_name"))).alias("first_located"),
         )
-        return _combine(singles)
+        return fragments.drop("half_hour")
 
 
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of sessions that overlap or lie within the gap. The calendar bounds a user's pieces."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = pieces.withColumn("opens", seconds_between(ended, "session_start") > GAP_SECONDS)
-    return _combine(flagged.withColumn("session", F.count_if("opens").over(in_order)))
-
+def session_changes(stored: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The upserts and deletes that merge new fragments into stored sessions.
 
-def _combine(pieces: DataFrame) -> DataFrame:
-    combined = pieces.groupBy("user_id", "session").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("event_count").alias("event_count"),
-        F.min("first_located").alias("first_located"),
+    Pieces that overlap or lie within the gap form a session. Its first piece becomes the whole session,
+    and any later stored piece is deleted. The calendar bounds the number of a user's pieces.
+    """
+    pieces = stored.withColumn("is_new", F.lit(False)).unionByName(fragments.withColumn("is_new", F.lit(True)))
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "is_new")
+    ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ended.isNull() | (seconds_between(ended, "session_start") > GAP_SECONDS)
+    totals = {"session_end": F.max, "event_count": F.sum, "first_located": F.min}
+    session = Window.partitionBy("user_id", "session")
+    return (
+        pieces.withColumn("opens", opens)
+        .withColumn("session", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("has_changed", F.max("is_new").over(session))
+        .withColumns({name: total(name).over(session) for name, total in totals.items()})
+        .where(F.when(F.col("opens"), F.col("has_changed")).otherwise(~F.col("is_new")))
+        .withColumn(DELETED, ~F.col("opens"))
     )
-    return combined.drop("session")
