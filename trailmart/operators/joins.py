@@ -11,7 +11,7 @@ from trailmart.sources import scratch
 BROADCAST_BYTES = 16 * 2**20
 # Rows of one key that a task takes on: when each has one match, and when each has very many.
 LOOKUP_ROWS_PER_TASK = 250_000
-PAIRING_ROWS_PER_TASK = 500
+PAIRING_ROWS_PER_TASK = 250
 # Keys are sampled so thinly that a task's share of rows leaves this many.
 SAMPLED_ROWS_PER_TASK = 25
 # Only the heaviest keys are split. Any other holds under 1/10,000 of the rows, which hashing balances.

@@ -52,6 +52,11 @@ def within_slice(time_slice: ColumnOrName = SLICE) -> WindowSpec:
     return Window.partitionBy("user_id", time_slice).orderBy(*EVENT_ORDER)
 
 
+def across_slices(is_edge: Column) -> WindowSpec:
+    """A user's edge rows together, in order. All other rows stay in their slices, so none has to be joined back."""
+    return within_slice(F.when(~is_edge, F.col(SLICE)))
+
+
 def without_copies(events: DataFrame) -> DataFrame:
     """Each event once, as shifts and totals need it. A following scan reuses the shuffle and the sort."""
     return _keep(events, changes_in_slice("event_id"))
@@ -73,7 +78,7 @@ def with_shifted(events: DataFrame, shifts: Mapping[str, tuple[str, int]]) -> Da
         {name: at(source, offset, within_slice()) for name, (source, offset) in shifts.items()}
         | {flag: at("event_id", offset, within_slice()).isNull() for offset, flag in leaves_slice.items()}
     )
-    edges = _across_slices(F.col(leaves_slice[-reach]) | F.col(leaves_slice[reach]))
+    edges = across_slices(F.col(leaves_slice[-reach]) | F.col(leaves_slice[reach]))
     stitched = {
         name: F.when(F.col(leaves_slice[offset]), at(source, offset, edges)).otherwise(F.col(name))
         for name, (source, offset) in shifts.items()
@@ -108,7 +113,7 @@ def with_running_total(events: DataFrame, name: str, amount: Column) -> DataFram
             "_closes": F.lead("event_id").over(within_slice()).isNull(),
         }
     )
-    earlier_slices = _across_slices(F.col("_closes")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = across_slices(F.col("_closes")).rowsBetween(Window.unboundedPreceding, -1)
     carried = local.withColumn("_carry", F.when(F.col("_closes"), F.sum("_local").over(earlier_slices)))
     carry = F.coalesce(F.max("_carry").over(Window.partitionBy("user_id", SLICE)), F.lit(0))
     return carried.select(*events.columns, (F.col("_local") + carry).alias(name))
@@ -119,10 +124,5 @@ def with_ordinal(events: DataFrame, name: str) -> DataFrame:
     return with_running_total(events, name, F.lit(1))
 
 
-def _across_slices(is_edge: Column) -> WindowSpec:
-    """A user's edge rows together; all other rows stay in their slices, so no second pass and join is needed."""
-    return within_slice(F.when(~is_edge, F.col(SLICE)))
-
-
 def _keep(events: DataFrame, windowed_condition: Column) -> DataFrame:
     return events.withColumn("_keep", windowed_condition).where("_keep").drop("_keep")

@@ -43,7 +43,8 @@ def weekly_as_of(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
         .agg(F.sum(COPIES).alias("count"))
     )
 
-    earlier_slices = Window.partitionBy("user_id").orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+    asks_or_tells = F.col("zone_id").isNull() | (is_type(MESSAGE) & (F.col("zone_id") == F.col("closing_zone")))
+    earlier_slices = timeline.across_slices(asks_or_tells).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
     carried = F.when(inherits, F.last("closing_zone", ignorenulls=True).over(earlier_slices))
     resolved = per_slice.withColumn("zone_id", F.coalesce("zone_id", carried))
     return resolved.groupBy("week", "zone_id").agg(*counts_by_type(F.col("count")))
