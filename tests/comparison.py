@@ -30,6 +30,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A DataFrame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Equal as multisets, with floats equal up to their last few digits."""
     actual, expected = (

@@ -4,9 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import worlds
+from tests.comparison import plan_of
 from trailmart.operators import graph, joins, timeline
 from trailmart.operators.gazetteer import Gazetteer
 
@@ -71,3 +72,16 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(timeline, "MANY_ROWS", 22)
     monkeypatch.setattr(timeline, "SAMPLE_FRACTION", 1.0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of all tables written during the test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

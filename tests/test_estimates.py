@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.comparison import rows_of, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from trailmart.plans.estimates import queries, sketches
 
 
@@ -63,8 +63,10 @@ def test_heavy_senders(spark, data_dir):
 
 def test_sampled_monthly_messages(spark, data_dir):
     exact = by_key(run_sql("exact_monthly_messages", data_dir)[1])
-    found, again = ({row[:2]: row[2:] for row in rows_of(queries.sampled_zone_estimates(spark, data_dir))} for _ in "12")
-    assert found == again and found.keys() <= exact.keys()
+    rows = rows_of(queries.sampled_zone_estimates(spark, data_dir))
+    assert_same_rows(queries.sampled_zone_estimates(spark, data_dir), rows)
+    found = {row[:2]: row[2:] for row in rows}
+    assert found.keys() <= exact.keys()
     for key, messages in exact.items():
         sampled, estimate, error = found.get(key, (0, 0, 0))
         assert sampled <= messages and estimate == 10 * sampled and error == math.sqrt(90 * sampled)

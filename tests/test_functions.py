@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import worlds
 from tests.comparison import rows_of
@@ -25,13 +24,15 @@ READABLE_TIMES = {
 # Deliberately corrupted times, made up for this test.
 UNREADABLE_TIMES = [
     *[None, "", "junk" * 1000, "2024", "2024-1-1", "01.03.2025 10:38", "2024-01-01 10:38", "2024-01-01Z", "epoch"],
-    *["2023-02-29", "0000-00-00 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01\n", "\t2024-01-01"],
+    *["2023-02-29", "0000-00-00 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60"],
+    *["2024-01-01\n", "\t2024-01-01"],
     *["2024-01-01 00:00:00 UTC", "2024-01-01 00:00:00+25:00", "2024-01-01 00:00:00.", "２０２４-01-01"],
 ]
 
 
 def evaluate(spark, schema: str, rows: list[tuple], *expressions) -> list:
-    results = rows_of(spark.createDataFrame(rows, schema).select(*[e.alias(f"c{n}") for n, e in enumerate(expressions)]))
+    columns = [expression.alias(f"c{number}") for number, expression in enumerate(expressions)]
+    results = rows_of(spark.createDataFrame(rows, schema).select(*columns))
     return results if len(expressions) > 1 else [value for (value,) in results]
 
 
@@ -52,7 +53,7 @@ def test_distances(spark):
 
 def test_only_points_on_the_globe_are_located(spark):
     points = [(90.0, -180.0), (0.0, 0.0), (90.1, 0.0), (0.0, 181.0), (NAN, 0.0), (None, 0.0)]
-    assert evaluate(spark, "lat double, lon double", points, geo.is_unlocated()) == [False, False, True, True, True, True]
+    assert evaluate(spark, "lat double, lon double", points, geo.is_unlocated()) == [False] * 2 + [True] * 4
 
 
 @pytest.mark.parametrize("session_zone", ZONES)
@@ -92,6 +93,11 @@ def test_pairs_are_ordered_as_text(spark):
 
 
 def test_the_first_filled_actor_field_names_the_user(spark):
-    bodies = [{"user": "", "message_from": 7}, {"reaction_from": " r", "subscription_user": "s"}, {"message_from": 7}, {}]
+    bodies = [
+        {"user": "", "message_from": 7},
+        {"reaction_from": " r", "subscription_user": "s"},
+        {"message_from": 7},
+        {},
+    ]
     events = worlds.flat(spark, [worlds.event("reaction", None, worlds.A, **body) for body in bodies])
     assert rows_of(events.select("user_id")) == [("",), (" r",), ("7",), (None,)]

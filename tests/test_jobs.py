@@ -13,11 +13,18 @@ from tests.worlds import A, B, message, subscription
 from trailmart import cli
 from trailmart.plans.marts import builders, queries
 from trailmart.plans.marts.refresh import MART_SCHEMAS, Refresh, RefreshPaths
+from trailmart.session import SQL_DEFAULTS
 
 RUN_TIME = dt.datetime(2025, 5, 1)
 EVENTS = [message(1, "2024-01-01", B), message(1, "2024-02-01", A), message(2), subscription(1, 5), subscription(2, 5)]
 
 
+@pytest.fixture(autouse=True)
+def job_settings(settings):
+    """The commands' own settings, made here so that they are undone afterwards."""
+    settings(SQL_DEFAULTS)
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     return worlds.write_world(tmp_path / "data", EVENTS, deliveries=[message(3, event_id=50, date=dt.date(2025, 5, 1))])
@@ -35,7 +42,7 @@ def new_refresh(spark, paths, tmp_path):
 
 
 @pytest.fixture
-def inputs(spark, paths) -> list[str]:
+def inputs(paths) -> list[str]:
     return ["--events", paths.events, "--cities", paths.cities]
 
 
@@ -126,7 +133,8 @@ def test_refresh_command_on_a_date_partitioned_log_without_ids_and_a_city_file(s
     worlds.raw(spark, dated_rows).drop("event_id").write.partitionBy("date").parquet(str(tmp_path / "log"))
     (tmp_path / "cities.csv").write_text("city;lat;lng;timezone\nA;0,0;0,0;UTC\nB;0,0;1,0;Australia/Adelaide\n")
     outputs = [word for mart, path in paths.marts.items() for word in (f"--{mart}-mart", path)]
-    assert cli.main(["refresh", "--events", str(tmp_path / "log"), "--cities", str(tmp_path / "cities.csv"), *outputs]) == 0
+    inputs = ["--events", str(tmp_path / "log"), "--cities", str(tmp_path / "cities.csv")]
+    assert cli.main(["refresh", *inputs, *outputs]) == 0
     assert_matches_sql(spark.read.parquet(paths.user_mart), "user_mart", data_dir)
 
 
@@ -149,10 +157,11 @@ def test_backfilling_one_month_replaces_only_that_month(spark, data_dir, inputs,
 
 def test_deliver_stream_and_query_commands(spark, data_dir, paths, inputs, tmp_path):
     store, export = ["--store", str(tmp_path / "store")], str(tmp_path / "export")
-    worlds.raw(spark, EVENTS).write.parquet(str(tmp_path / "inbox"))
+    inbox, deliveries = str(tmp_path / "inbox"), f"{data_dir}/geo_deliveries.parquet"
+    worlds.raw(spark, EVENTS).write.parquet(inbox)
     commands = {
-        "user_mart_upsert": ["deliver", "user-mart", *inputs, *store, "--deliveries", f"{data_dir}/geo_deliveries.parquet"],
-        "stream_user_sessions": ["stream", "sessions", *store, "--inbox", str(tmp_path / "inbox"), "--cities", paths.cities],
+        "user_mart_upsert": ["deliver", "user-mart", *inputs, *store, "--deliveries", deliveries],
+        "stream_user_sessions": ["stream", "sessions", *store, "--inbox", inbox, "--cities", paths.cities],
         "city_flows": ["query", "city_flows", "--data", data_dir],
     }
     for statement, command in commands.items():

@@ -15,8 +15,8 @@ RUN_TIME = dt.datetime(2024, 1, 31)
 
 def journey(stops: str) -> list[dict]:
     """One user's messages from text like "A 01-27, B 01-27": an hour later at each stop, in 2024."""
-    visits = [stop.split() for stop in stops.split(",")]
-    return [message(1, f"2024-{day} {hour:02}:00:00", {"A": A, "B": B}[city]) for hour, (city, day) in enumerate(visits)]
+    visits, points = [stop.split() for stop in stops.split(",")], {"A": A, "B": B}
+    return [message(1, f"2024-{day} {hour:02}:00:00", points[city]) for hour, (city, day) in enumerate(visits)]
 
 
 def day(text: str) -> dt.datetime:
@@ -92,7 +92,8 @@ def test_a_week_across_two_months_and_events_without_user_or_zone(spark, two_cit
 def test_friends_across_a_zone_border_until_they_talk(spark, two_cities):
     rows = [message(9, point=(0.0, 0.499)), message(10, point=(0.0, 0.501))]
     rows += [subscription(user, channel) for user in (9, 10) for channel in (1, 2)]
-    assert rows_of(friend_mart(flat(spark, rows), two_cities, RUN_TIME)) == [("10", "9", RUN_TIME, "B", day("01-31 10:30"))]
+    strangers = friend_mart(flat(spark, rows), two_cities, RUN_TIME)
+    assert rows_of(strangers) == [("10", "9", RUN_TIME, "B", day("01-31 10:30"))]
     assert friend_mart(flat(spark, [*rows, message(9, None, NOWHERE, to=10)]), two_cities).isEmpty()
 
 

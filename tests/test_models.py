@@ -27,7 +27,7 @@ def data_dir(request, awkward_dir, data_root) -> str:
 
 @pytest.fixture
 def is_large(data_dir, awkward_dir) -> bool:
-    """Whether there is enough signal to judge accuracy."""
+    """Whether there is enough signal to measure accuracy."""
     return data_dir != awkward_dir
 
 
@@ -48,7 +48,8 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_churn(spark, data_dir, is_large):
     scored = queries.churn_model(spark, data_dir).toArrow().to_pandas()
     events = from_sql("flatten_events", data_dir)
-    before, after = (events[events.datetime.between(start, start + MONTH, "left")] for start in (CUTOFF - MONTH, CUTOFF))
+    before = events[events.datetime.between(CUTOFF - MONTH, CUTOFF, "left")]
+    after = events[events.datetime.between(CUTOFF, CUTOFF + MONTH, "left")]
     days, stayed = before.datetime.dt.date.groupby(before.user_id).nunique(), set(after.user_id)
     expected = [(user, count, user not in stayed) for user, count in days.items()]
     assert_same_rows(tuples(scored, "user_id", "active_days", "churned"), expected)
@@ -58,7 +59,8 @@ def test_churn(spark, data_dir, is_large):
 
 def test_friend_contact(spark, data_dir, is_large):
     scored = queries.friend_contact_model(spark, data_dir).toArrow().to_pandas()
-    assert_same_rows(tuples(scored, "user_left", "user_right", "contacted"), run_sql("april_pair_outcomes", data_dir)[1])
+    columns, expected = run_sql("april_pair_outcomes", data_dir)
+    assert_same_rows(tuples(scored, *columns), expected)
     assert scored.score.between(0, 1).all()
     assert not is_large or area_under_roc(scored.score, scored.contacted) >= 0.57
 
@@ -95,9 +97,10 @@ def test_channel_suggestions(spark, data_dir, is_large):
 
 def test_activity_forecast(spark, data_dir, is_large):
     forecast = rows_of(queries.zone_activity_forecast(spark, data_dir))
-    counts = {(zone, (day - queries.FORECAST_CUTOFF).days): n for zone, day, n in run_sql("zone_daily_users", data_dir)[1]}
+    cutoff = queries.FORECAST_CUTOFF
+    counts = {(zone, (day - cutoff).days): users for zone, day, users in run_sql("zone_daily_users", data_dir)[1]}
     cells = [(zone, ahead) for zone in {zone for zone, day in counts if day < 0} for ahead in range(14)]
-    expected = [(zone, queries.FORECAST_CUTOFF + dt.timedelta(ahead), counts.get((zone, ahead), 0)) for zone, ahead in cells]
+    expected = [(zone, cutoff + dt.timedelta(ahead), counts.get((zone, ahead), 0)) for zone, ahead in cells]
     assert_same_rows([(zone, day, actual) for zone, day, _, actual in forecast], expected)
     assert all(0 <= users < np.inf for _, _, users, _ in forecast)
     baseline = sum(abs(counts.get((zone, ahead), 0) - counts.get((zone, ahead % 7 - 7), 0)) for zone, ahead in cells)

@@ -1,14 +1,21 @@
-"""Every named query against its plain SQL statement, and on a log without events."""
+"""Every named query against its plain SQL statement, for flaws in its plans, and on nearly empty logs."""
+
+import re
 
 import pytest
 
 from tests import worlds
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 from trailmart import plain_sql
 from trailmart.catalog import named_queries
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if plain_sql.has_statement(name)]
+FLAWS = {
+    "cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "row-at-a-time Python": r"BatchEvalPython",
+    "window over a single partition": r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))",
+}
 
 
 @pytest.fixture(scope="module")
@@ -16,11 +23,21 @@ def empty_dir(tmp_path_factory) -> str:
     return worlds.write_world(tmp_path_factory.mktemp("empty"), events=[])
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_generated_tables(spark, data_root, name):
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory) -> str:
+    return worlds.extreme_world(tmp_path_factory.mktemp("extreme"))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_plans_scale_and_match_sql_on_generated_tables(spark, data_root, written_plans, name):
     data_dir = str(data_root / "sf0.01")
     result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, name, data_dir)
+    for plan in [*written_plans, plan_of(result)]:
+        assert not [flaw for flaw, pattern in FLAWS.items() if re.search(pattern, plan)], plan
+    if name in WITH_SQL:
+        assert_matches_sql(result, name, data_dir)
+    else:
+        assert not result.isEmpty()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -33,3 +50,12 @@ def test_matches_sql_on_awkward_rows_in_a_foreign_time_zone(spark, awkward_dir,
 def test_runs_on_an_empty_log(spark, empty_dir, name):
     without_events = {"read_cities": 2, "refit_zone_centres": 2, "refresh_marts_restart": 3}
     assert len(QUERIES[name](spark, empty_dir).collect()) == without_events.get(name, 0)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_copes_with_a_handful_of_extreme_rows(spark, extreme_dir, name):
+    result = QUERIES[name](spark, extreme_dir)
+    if name in WITH_SQL:
+        assert_matches_sql(result, name, extreme_dir)
+    else:
+        result.toArrow()

@@ -14,7 +14,7 @@ from trailmart.plans.network import queries
 
 _rng = random.Random(3)
 SENT = [(9, user) for user in range(10, 60)] + [tuple(_rng.sample(range(5, 70), 2)) for _ in range(120)]
-SENT += [*pairwise([69, *range(200, 207)]), (300, 301), (301, 302), (400, 401), *SENT[:20]]
+SENT += [*pairwise([69, *range(200, 210)]), (300, 301), (301, 302), (400, 401), *SENT[:20]]
 PLACED = {5: B, 11: A, 12: B, 30: A, 400: B}
 SUBSCRIBED = {7: ["5", "12", "no contacts"], 8: ["300", "301", "302"], 3: ["9"]}
 
@@ -46,7 +46,8 @@ def winner(votes: list[str]) -> tuple[str, int]:
 def spread(seeds: dict[str, str]) -> dict[str, tuple]:
     reached = {user: (label, 0, None) for user, label in seeds.items()}
     for step in range(1, len(NEIGHBOURS)):
-        ballots = {u: [reached[n][0] for n in near if n in reached] for u, near in NEIGHBOURS.items() if u not in reached}
+        waiting = NEIGHBOURS.keys() - reached.keys()
+        ballots = {user: [reached[voter][0] for voter in NEIGHBOURS[user] & reached.keys()] for user in waiting}
         reached |= {user: (winner(votes)[0], step, winner(votes)[1]) for user, votes in ballots.items() if votes}
     return dict.fromkeys(NEIGHBOURS, (None, None, None)) | reached
 
@@ -77,7 +78,8 @@ def test_communities_are_ten_steps_of_label_propagation(spark, graph_dir):
     for _ in range(10):
         labels = {user: winner([labels[voter] for voter in {user, *near}])[0] for user, near in NEIGHBOURS.items()}
     sizes = Counter(labels.values())
-    assert_same_rows(queries.contact_communities(spark, graph_dir), [(u, label, sizes[label]) for u, label in labels.items()])
+    expected = [(user, label, sizes[label]) for user, label in labels.items()]
+    assert_same_rows(queries.contact_communities(spark, graph_dir), expected)
 
 
 def test_hops_start_at_the_smaller_of_two_largest_channels(spark, graph_dir):

@@ -21,10 +21,9 @@ def whole_user():
 def history(spark, as_if_huge):
     """Events with many time ties, in slices of anything from one event to dozens."""
     rng = random.Random(1)
-    rows = [
-        (rng.choice("a" * 30 + "b" * 9 + "c"), rng.choice([0, 0, 0, 1, -1, rng.randrange(200)]) * 3600 + rng.randrange(3), n, rng.randrange(3))
-        for n in rng.sample(range(1000), 400)
-    ]
+    users = [rng.choice("a" * 30 + "b" * 9 + "c") for _ in range(400)]
+    seconds = [rng.choice([0, 0, 0, 1, -1, rng.randrange(200)]) * 3600 + rng.randrange(3) for _ in users]
+    rows = list(zip(users, seconds, rng.sample(range(1000), len(users)), rng.choices(range(3), k=len(users))))
     frame = spark.createDataFrame(rows, "user_id string, datetime long, event_id long, value long")
     return timeline.sliced(frame.withColumn("datetime", F.timestamp_seconds("datetime")))
 
@@ -42,7 +41,7 @@ def test_only_busy_users_are_sliced(history):
 
 def test_masses_of_copies_are_merged_before_they_reach_one_task(spark):
     events = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS event_id")
-    events = events.selectExpr("string(event_id % 1000) AS user_id", "timestamp_seconds(event_id) AS datetime", "event_id")
+    events = events.selectExpr("*", "string(event_id % 1000) AS user_id", "timestamp_seconds(event_id) AS datetime")
     assert rows_of(timeline.sliced(events).agg(F.count("*"), F.sum(timeline.COPIES))) == [(40_001, 60_000)]
 
 
@@ -104,7 +103,9 @@ def test_overlapping_sets(spark, monkeypatch, subset_budget, min_shared, min_jac
     expected = [
         (a, b, shared, jaccard)
         for a, b in combinations(sorted(sets), 2)
-        if (shared := len(sets[a] & sets[b])) >= min_shared and (jaccard := shared / len(sets[a] | sets[b])) >= min_jaccard
+        if (shared := len(sets[a] & sets[b])) >= min_shared
+        if (jaccard := shared / len(sets[a] | sets[b])) >= min_jaccard
     ]
-    memberships = spark.createDataFrame([(user, item) for user in sets for item in sets[user]], "user_id string, item long")
+    rows = [(user, item) for user in sets for item in sets[user]]
+    memberships = spark.createDataFrame(rows, "user_id string, item long")
     assert_same_rows(overlap.overlapping_pairs(memberships, min_shared, min_jaccard), expected)

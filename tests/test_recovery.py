@@ -34,6 +34,7 @@ SECOND = [
     message(5, "2025-03-01 12:10:01", NEAR_BORDER, event_id=35),
     subscription(5, 7, None, event_id=36),
 ]
+DELIVERED = [row | {"date": dt.date(2025, 5, 1)} for row in SECOND]
 
 
 @pytest.fixture
@@ -69,7 +70,7 @@ def until_it_survives(monkeypatch):
     [("user-mart", "user_mart_upsert"), ("zone-mart", "zone_mart_upsert"), ("city-history", "current_city_history")],
 )
 def test_deliveries_survive_stops(spark, tmp_path, until_it_survives, table_name, statement):
-    data_dir = worlds.write_world(tmp_path / "data", FIRST, deliveries=[r | {"date": dt.date(2025, 5, 1)} for r in SECOND])
+    data_dir = worlds.write_world(tmp_path / "data", FIRST, deliveries=DELIVERED)
     data = Dataset(spark, data_dir)
     table = DELIVERY_TABLES[table_name](spark, str(tmp_path / "store/table"), data.gazetteer)
 
@@ -83,6 +84,16 @@ def test_deliveries_survive_stops(spark, tmp_path, until_it_survives, table_name
     assert set((tmp_path / "store").rglob("*")) == stored
 
 
+def test_a_table_added_later_catches_up_from_the_stored_log(spark, tmp_path):
+    data_dir = worlds.write_world(tmp_path / "data", FIRST, deliveries=DELIVERED)
+    data = Dataset(spark, data_dir)
+    log = EventLog(data.raw_events, str(tmp_path / "log"))
+    apply_deliveries(log, data.deliveries)
+    table = DELIVERY_TABLES["user-mart"](spark, str(tmp_path / "table"), data.gazetteer)
+    apply_deliveries(log, data.deliveries.limit(0), table)
+    assert_matches_sql(table.read(), "user_mart_upsert", data_dir)
+
+
 @pytest.mark.parametrize(
     ("table_name", "statement"),
     [
@@ -128,4 +139,5 @@ def test_the_change_list_turns_the_old_pairs_into_the_new(spark, tmp_path, two_c
         ],
     )
     assert rows_of(stored.changes(2)) == []
-    assert_same_rows(stored.read(), [("2", "3", "B"), ("2", "4", "B"), ("2", "5", "B"), ("3", "5", "A"), ("4", "5", "A")])
+    final = [("2", "3", "B"), ("2", "4", "B"), ("2", "5", "B"), ("3", "5", "A"), ("4", "5", "A")]
+    assert_same_rows(stored.read(), final)

@@ -26,14 +26,16 @@ coordinates = st.tuples(st.floats(-90, 90), st.floats(-180, 180))
 def km(one: tuple, other: tuple) -> float:
     (*_, lat1, lon1), (*_, lat2, lon2) = one, other
     north, east = (math.sin(math.radians(gap) / 2) ** 2 for gap in (lat2 - lat1, lon2 - lon1))
-    return 2 * 6371 * math.asin(math.sqrt(min(1, north + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * east)))
+    haversine = north + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * east
+    return 2 * 6371 * math.asin(math.sqrt(min(1, haversine)))
 
 
 def scatter(count: int, spread: float, seed: int) -> list[tuple]:
     """Named points around both poles, the date line, the origin and a mid latitude; a fifth share one spot."""
     rng, points = random.Random(seed), []
     for number in range(count):
-        lat, lon = rng.choice([(90, rng.uniform(-180, 180)), (-90, rng.uniform(-180, 180)), (-17, 180), (0, 0), (61, 7)])
+        any_lon = rng.uniform(-180, 180)
+        lat, lon = rng.choice([(90, any_lon), (-90, any_lon), (-17, 180), (0, 0), (61, 7)])
         lat += rng.uniform(-spread, spread)
         lat = math.copysign(180, lat) - lat if abs(lat) > 90 else lat
         lon = (lon + rng.uniform(-spread, spread) + 180) % 360 - 180
@@ -51,7 +53,7 @@ def each_method(request, monkeypatch):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(coordinates, min_size=1, max_size=80), st.lists(coordinates, min_size=1, max_size=10), st.integers(1, 4))
+@given(st.lists(coordinates, min_size=1, max_size=80), st.lists(coordinates, min_size=1), st.integers(1, 4))
 def test_the_tree_finds_the_true_nearest_points(sites, queries, count):
     sites, queries = unit_vectors(*zip(*sites)), unit_vectors(*zip(*queries))
     owners, found = KdTree(sites, leaf_size=count).nearest(queries, count)
@@ -62,13 +64,19 @@ def test_the_tree_finds_the_true_nearest_points(sites, queries, count):
 def test_nearest_sites_are_exact_near_and_far(spark, each_method, as_if_huge):
     sites, points = scatter(250, 2, seed=1), scatter(150, 3, seed=2) + scatter(150, 80, seed=3)
     ranking = [sorted((km(point, site), site[0]) for site in sites) for point in points]
-    site_table, point_table = spark.createDataFrame(sites, POINTS), spark.createDataFrame([*points, ("lost", None, 0.0)], POINTS)
+    site_table = spark.createDataFrame(sites, "name string, lat double, lon double")
+    point_table = spark.createDataFrame([*points, ("lost", None, 0.0)], POINTS)
+    expected = [
+        (point[0], nth, name, distance)
+        for point, near in zip(points, ranking)
+        for nth, (distance, name) in enumerate(near[:3], 1)
+    ]
 
-    closest = NearestSites(site_table).closest(point_table, "site").select("user_id", "site.user_id").toDF("point", "site")
-    assert_same_rows(closest, [*[(point[0], near[0][1]) for point, near in zip(points, ranking)], ("lost", None)])
+    ranked = NearestSites(site_table, 3).ranked(point_table)
+    assert_same_rows(ranked.select("user_id", "nth", "site.name", "distance_km"), expected)
 
-    ranked = NearestSites(site_table, 3).ranked(point_table).selectExpr("user_id", "nth", "site.user_id AS id", "distance_km")
-    assert_same_rows(ranked, [(p[0], n + 1, near[n][1], near[n][0]) for p, near in zip(points, ranking) for n in range(3)])
+    closest = NearestSites(site_table).closest(point_table, "site").select("user_id", "site.name")
+    assert_same_rows(closest, [(point, name) for point, nth, name, _ in expected if nth == 1] + [("lost", None)])
 
 
 @pytest.mark.parametrize("name", ["nearest_city", "nearest_three_cities"])
@@ -120,8 +128,8 @@ def test_clusters_of_crowds_that_barely_touch(spark, tmp_path, seed):
 
 def test_refitted_centres_match_plain_k_means(spark):
     users = scatter(200, 6, seed=6)
-    cities = [("Idle", -50.0, -60.0), ("South", -80.0, 0.0), ("Line", -15.0, 178.0), ("Twin", 1.0, 1.0), ("Also", 1.0, 1.0)]
-    cities += [("East", 1.0, 3.0), ("North", 70.0, 0.0)]
+    cities = [("Idle", -50.0, -60.0), ("South", -80.0, 0.0), ("Line", -15.0, 178.0), ("North", 70.0, 0.0)]
+    cities += [("Twin", 1.0, 1.0), ("Also", 1.0, 1.0), ("East", 1.0, 3.0)]
     starts = sorted({city[1:] for city in cities})
     centres = list(starts)
     for _ in range(10):

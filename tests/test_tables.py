@@ -35,7 +35,7 @@ def test_a_half_written_batch_is_invisible_and_gets_replaced(spark, frame, tmp_p
 
 
 @pytest.mark.parametrize("batches_per_snapshot", [2, 100])
-def test_keyed_changes_apply_in_order_with_or_without_compaction(spark, frame, tmp_path, monkeypatch, batches_per_snapshot):
+def test_keyed_changes_apply_in_order(spark, frame, tmp_path, monkeypatch, batches_per_snapshot):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(0, frame(("a", 1), ("b", 1), (None, 1)))

@@ -139,7 +139,7 @@ def awkward_world(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
     users = [*range(1, 61), 2**53 + 1, 2**53 + 2, -5]
     homes = {user: rng.choice(_HAUNTS) for user in [*users, *_ODD_USERS]}
-    busy_days = [dt.datetime(2025, 1, 20) + dt.timedelta(days=n) for n in (0, 11, 12, 26, 27, 39, 40, 53, 70, 71, 75, 90)]
+    busy_days = [dt.datetime(2025, 1, 20) + dt.timedelta(n) for n in (0, 11, 12, 26, 27, 39, 40, 53, 70, 71, 75, 90)]
 
     def near(lat: float, lon: float) -> tuple:
         if rng.random() < 0.3:
@@ -176,3 +176,19 @@ def awkward_world(folder: Path, seed: int = 1) -> str:
     deliveries += rng.choices(deliveries, k=20)
     localities = [(rng.choice(["x", "y", "z", None]), *near(*rng.choice(_HAUNTS[:-1])), "UTC") for _ in range(600)]
     return write_world(folder, log, AWKWARD_CITIES, deliveries, AWKWARD_LINES, localities)
+
+
+def extreme_world(folder: Path) -> str:
+    """A few rows at the limits of ids, coordinates and times, and dictionaries with a single place."""
+    lowest, highest = -(2**63), 2**63 - 1
+    log = [
+        message(lowest, "1582-10-10 23:59:59.999999", (90.0, -180.0), to=highest, event_id=highest),
+        message(lowest, "1969-12-31 23:59:59.5", (-45.0, 180.0), event_id=lowest),
+        message(highest, "1970-01-01", (-45.0, -180.0), event_id=0),
+        message(0, None, (-45.0, 180.0), event_id=1),
+        reaction("", "2400-02-29", (-0.0, -0.0), event_id=2),
+        *[subscription(user, lowest, "2025-01-01", event_id=3 + n) for n, user in enumerate((lowest, highest, 0))],
+        event(None, None, NOWHERE, event_id=6) | {"event": None},
+    ]
+    deliveries = [message(1, "1899-01-01", (-90.0, 0.0), event_id=7, date=dt.date(2025, 5, 1))]
+    return write_world(folder, log, TWO_CITIES[:1], deliveries, ["1;Headless;5;5;UTC"], TWO_CITIES[:1])

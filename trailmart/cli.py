@@ -144,7 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("user-mart", _user_mart, *inputs, "--output", "--sample")
     add("zone-mart", _zone_mart, *inputs, "--output", "--sample")
     add("friend-mart", _friend_mart, *inputs, "--output", "--sample", "--run-time")
-    add("refresh", _refresh, *inputs, "--user-mart", "--zone-mart", "--friend-mart", "--sample", "--run-time", "--records")
+    marts = ("--user-mart", "--zone-mart", "--friend-mart")
+    add("refresh", _refresh, *inputs, *marts, "--sample", "--run-time", "--records")
     add("backfill", _backfill, *inputs, "--output", "--sample", "--month")
     deliver = add("deliver", _deliver, *inputs, "--deliveries", "--store", "--export")
     deliver.add_argument("table", choices=DELIVERY_TABLES)

@@ -35,10 +35,15 @@ class Dataset:
         """Daily loads of nested events that are not yet in the log."""
         return read_events(self.spark, self._path("geo_deliveries"))
 
+    @cached_property
+    def cities(self) -> DataFrame:
+        """The city dictionary in use, as it is kept."""
+        return read_places(self.spark, self.cities_path)
+
     @cached_property
     def gazetteer(self) -> Gazetteer:
-        """The city dictionary in use."""
-        return Gazetteer(normalize_cities(read_places(self.spark, self.cities_path)))
+        """The city dictionary in use, ready to place points."""
+        return Gazetteer(normalize_cities(self.cities))
 
     @cached_property
     def localities(self) -> DataFrame:

@@ -23,14 +23,14 @@ def is_unlocated(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column
 
 @reusable
 def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
-    """Great-circle distance, or null if a coordinate is null or NaN."""
+    """Great-circle distance, or null if a coordinate is null or not finite."""
     lat1, lon1, lat2, lon2 = map(column, (lat1, lon1, lat2, lon2))
     north = F.pow(F.sin(F.radians(lat2 - lat1) * 0.5), 2.0)
     east = F.pow(F.sin(F.radians(lon2 - lon1) * 0.5), 2.0)
     haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
     # Floating-point error can push antipodal points just above 1, where asin is undefined.
     arc = F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
-    return F.when(lat1 + lon1 + lat2 + lon2 < math.inf, arc)
+    return F.when(F.abs(lat1 + lon1 + lat2 + lon2) < math.inf, arc)
 
 
 @reusable

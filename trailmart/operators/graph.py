@@ -17,6 +17,8 @@ from trailmart.sources.scratch import materialize
 STEPS_PER_WRITE = 5
 # A contracted graph with at most this many links is finished in memory, which saves a dozen tiny passes.
 MAX_LOCAL_LINKS = 20_000
+# A search that is still running by then is following thin chains, and drops the links it has passed.
+FIRST_PRUNING_STEP = 8
 _POOL = -1
 
 
@@ -82,7 +84,8 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     nodes = materialize(sent.withColumn("number", F.monotonically_increasing_id()))
     total, senders = nodes.agg(F.count("*"), F.count("sent")).first()
     pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
-    start = nodes.select("number", F.lit(1 / max(total, 1))).union(pool.select("id", F.lit(1 - senders / max(total, 1))))
+    even_share = 1 / max(total, 1)
+    start = nodes.select("number", F.lit(even_share)).union(pool.select("id", F.lit((total - senders) * even_share)))
     start = start.toDF("src", "score")
 
     numbered = lookup(edges, nodes.toDF("src", "sent", "sender"), ["src"])
@@ -122,16 +125,21 @@ def spread_outwards(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     most frequent label among its neighbours one step nearer to the seeds, the smallest on a tie.
     """
     spark = edges.sparkSession
-    outgoing = Salted(materialize(both_directions(edges)), ["src"])
+    links = materialize(both_directions(edges))
+    outgoing = Salted(links, ["src"])
     folder = scratch.new_folder(spark, "layers")
     layer = seeds.select(F.col("node").alias("src"), "label", F.lit(None).cast("long").alias("votes"))
     reader = spark.read.schema(layer.schema)
-    step = 0
+    step, next_pruning = 0, FIRST_PRUNING_STEP
     while True:
         layer.write.parquet(f"{folder}/step={step}")
         frontier = reader.parquet(f"{folder}/step={step}")
         if frontier.isEmpty():
             return reader.parquet(folder).withColumnRenamed("src", "node")
+        if step == next_pruning:
+            reached = reader.parquet(folder).select(F.col("src").alias("dst"))
+            links = materialize(lookup(links, reached, ["dst"], "anti"))
+            outgoing, next_pruning = Salted(links, ["src"]), 2 * step
         # A neighbour of this layer is either new or in one of the last two layers.
         recent = reader.parquet(*[f"{folder}/step={number}" for number in {max(step - 1, 0), step}])
         layer = _vote(outgoing.join(frontier.drop("votes"))).join(recent, "src", "anti")
@@ -153,7 +161,7 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     above = lookup(turned, degrees, ["src"]).where(uphill).groupBy("src").agg(F.collect_list("dst").alias("above"))
     above = materialize(above)
 
-    climbs = above.select(F.col("src").alias("lowest"), F.col("above").alias("above_lowest"), F.explode("above").alias("src"))
+    climbs = above.toDF("lowest", "above_lowest").withColumn("src", F.explode("above_lowest"))
     tops = lookup(climbs, above, ["src"]).withColumn("top", F.explode(F.array_intersect("above", "above_lowest")))
     corners = tops.select(F.explode(F.array("lowest", "src", "top")).alias("src"))
     triangles = corners.groupBy("src").agg(F.count("*").alias("triangles"))

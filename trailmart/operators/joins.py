@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.sources import scratch
@@ -36,10 +36,11 @@ class Salted:
     """A table whose crowded keys are cut into parts, ready to be joined any number of times.
 
     Making one samples the keys. Only crowded keys are salted, each in proportion to its size,
-    so the other side of a join is replicated for those keys alone.
+    so the other side of a join is replicated for those keys alone. A row's part is a hash of the column
+    `salt`, or else of the whole row, so a task that is run again sends it to the same place.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None, salt: str | None = None):
         rows_per_task = rows_per_task or LOOKUP_ROWS_PER_TASK
         sampled_per_task = min(SAMPLED_ROWS_PER_TASK, rows_per_task)
         sample = rows.select(*keys).sample(fraction=sampled_per_task / rows_per_task, seed=0)
@@ -49,7 +50,7 @@ class Salted:
         self._natural_keys = list(keys)
         self._parts = F.broadcast(rows.sparkSession.createDataFrame(heaviest)) if len(heaviest) else None
         self.keys = [*keys, PART] if len(heaviest) else list(keys)
-        self.rows = self._with_part(rows, F.pmod(F.xxhash64(*rows.columns), "_parts").cast("int"))
+        self.rows = self._with_part(rows, F.pmod(F.xxhash64(salt or "*"), "_parts").cast("int"))
 
     def replicate(self, other: DataFrame) -> DataFrame:
         """The other side of a join, with one copy of each row for every part of its key."""
@@ -59,14 +60,16 @@ class Salted:
         """Join with this table on the left: inner, left, semi or anti."""
         return self.rows.join(self.replicate(other), self.keys, how).drop(PART)
 
-    def _with_part(self, rows: DataFrame, part) -> DataFrame:
+    def _with_part(self, rows: DataFrame, part: Column) -> DataFrame:
         if self._parts is None:
             return rows
         counted = join_null_safe(rows, self._parts, self._natural_keys, "left").fillna(1, "_parts")
         return counted.withColumn(PART, part).drop("_parts")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", salt: str | None = None
+) -> DataFrame:
     """Join skewed rows to a table that has few rows per key.
 
     The table is stored and measured. A small one is broadcast; beyond that, crowded keys are salted.
@@ -74,7 +77,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table = scratch.materialize(table)
     if scratch.stored_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return Salted(rows, keys).join(table, how)
+    return Salted(rows, keys, salt=salt).join(table, how)
 
 
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

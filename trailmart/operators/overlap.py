@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.columns import ordered_pair
-from trailmart.operators.joins import lookup, pair_up, task_count
+from trailmart.operators.joins import Salted, lookup, pair_up, task_count
 from trailmart.operators.ranking import top_per_key
 from trailmart.sources.scratch import materialize, materialize_all
 
@@ -42,6 +42,29 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, min_jaccard: floa
     return measured.where(F.col("jaccard") >= min_jaccard) if min_jaccard else measured
 
 
+def common_items(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """user_left, user_right and item for each item that both users of a given pair have.
+
+    Only the items of whichever user has fewer are tried, so a huge set is never listed once per pair.
+    """
+    memberships = materialize(memberships)
+    sizes = materialize(memberships.groupBy("user_id").count())
+    pairs = pairs.select("user_left", "user_right")
+    for side in ("left", "right"):
+        sized = lookup(pairs.withColumn("user_id", F.col(f"user_{side}")), sizes, ["user_id"])
+        pairs = sized.withColumnRenamed("count", f"{side}_size")
+    left_is_smaller = F.col("left_size") <= F.col("right_size")
+    oriented = pairs.select(
+        "user_left",
+        "user_right",
+        F.when(left_is_smaller, F.col("user_left")).otherwise(F.col("user_right")).alias("user_id"),
+        F.when(left_is_smaller, F.col("user_right")).otherwise(F.col("user_left")).alias("partner"),
+    )
+    tried = Salted(memberships, ["user_id"]).join(oriented)
+    shared = tried.join(memberships.withColumnRenamed("user_id", "partner"), ["partner", "item"], "semi")
+    return shared.select("user_left", "user_right", "item")
+
+
 def _largest_enumerable_set(subset_size: int) -> int:
     size = subset_size
     while math.comb(size + 1, subset_size) <= MAX_SUBSETS_PER_USER:

@@ -1,7 +1,7 @@
 """Three ways to attach to each point a short list of sites that is sure to hold its nearest ones.
 
-All take points and sites with the columns lat and lon. They add an array of whole site rows, which is
-null or empty for an unlocated point, and keep exactly the input's rows.
+Points have the columns lat and lon, and sites also their unit vector x, y and z. All three add an array
+of whole site rows, which is null or empty for an unlocated point, and keep exactly the input's rows.
 """
 
 import functools
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from trailmart.functions.columns import reusable
 from trailmart.functions.geo import is_located, unit_vector
@@ -32,7 +32,7 @@ REGION_ROWS, REGION_COLUMNS = 180 // REGION_DEGREES + 1, 360 // REGION_DEGREES +
 CELLS_PER_SIDE = 64
 
 SITES_PER_TILE = 25_000
-SAMPLE_PER_TILE = 128
+SAMPLE_PER_TILE = 48
 MAX_TILES = 8192
 
 
@@ -73,7 +73,8 @@ class CellShortlists:
         """
         step = REGION_DEGREES / side
         north, east = np.divmod(np.arange(side * side), side)
-        centres = unit_vectors((region[0] * side + north + 0.5) * step - 90, (region[1] * side + east + 0.5) * step - 180)
+        rows, columns = region[0] * side + north, region[1] * side + east
+        centres = unit_vectors((rows + 0.5) * step - 90, (columns + 0.5) * step - 180)
         closeness = np.einsum("ci,si->cs", centres, self._vectors[sites])
         cell_radius = math.radians(step) / math.sqrt(2)
         groups, unused, listed = self._groups[sites], closeness.copy(), np.zeros(closeness.shape, dtype=bool)
@@ -129,65 +130,88 @@ class TreeShortlists:
 
     def attach(self, points: DataFrame) -> DataFrame:
         """Add the shortlist."""
-        return points.withColumn(SHORTLIST, self._search(*[F.when(is_located(), F.col(c)) for c in ("lat", "lon")]))
+        return points.withColumn(SHORTLIST, self._search(*_located_point()))
 
 
 class TileShortlists:
     """For any number of sites: both sides are shuffled into tiles with about equally many sites.
 
     The tiles come from a bounded sample. Sampled sites are real ones, so they also bound how far a
-    point has to look, and it visits only the tiles within that distance.
+    point has to look. Each tile borrows from the others the sites that its points can reach, so every
+    point is answered in its own tile.
     """
 
     def __init__(self, sites: DataFrame, total: int, count: int):
         leaf_size = max(SAMPLE_PER_TILE, count)
-        wanted = 2 * leaf_size * min(math.ceil(total / SITES_PER_TILE), MAX_TILES)
+        wanted = 1.25 * leaf_size * min(2 ** (total // SITES_PER_TILE).bit_length(), MAX_TILES)
         sample = sites.select("lat", "lon").sample(fraction=min(wanted / total, 1.0), seed=0).toArrow()
         if len(sample) < count:
             sample = sites.select("lat", "lon").limit(count).toArrow()
-        tiles = KdTree(unit_vectors(sample["lat"], sample["lon"]), leaf_size)
         self._count, self._site_type = count, sites.schema
-        self._sites = materialize(sites.withColumn("tile", self._home_tile(tiles)))
+        self._tiles = KdTree(unit_vectors(sample["lat"], sample["lon"]), leaf_size)
+        self._sites = materialize(sites.withColumn("_tile", self._home_tile()))
         extents = [extreme(axis) for extreme in (F.min, F.max) for axis in "xyz"]
-        boxes = np.array(self._sites.select("tile", *unit_vector()).groupBy("tile").agg(*extents).collect())
-        tiles.widen(boxes[:, 0].astype(int), boxes[:, 1:4], boxes[:, 4:])
-        self._tiles = tiles
+        boxes = np.array(self._sites.groupBy("_tile").agg(*extents).collect())
+        self._tiles.widen(boxes[:, 0].astype(int), boxes[:, 1:4], boxes[:, 4:])
 
     def attach(self, points: DataFrame) -> DataFrame:
         """Add the shortlist."""
-        count, site_columns = self._count, self._site_type.names
+        count, point_columns, site_columns = self._count, points.columns, self._site_type.names
 
         def search(visitors: pa.Table, sites: pa.Table) -> pa.Table:
-            spots, sites = visitors.select(["lat", "lon"]), sites.select(site_columns)
-            list_type = pa.list_(pa.struct(list(sites.schema)))
-            if not len(spots) or not len(sites):
-                return spots.slice(0, 0).append_column(SHORTLIST, pa.array([], list_type))
-            tree = SiteTree(sites, count)
-            lists = [tree.shortlist(*batch.columns) for batch in spots.to_batches(max_chunksize=10_000)]
-            return spots.append_column(SHORTLIST, pa.chunked_array(lists))
-
-        spots = points.where(is_located()).select("lat", "lon").distinct()
-        visits = Salted(materialize(spots.withColumn("tile", F.explode(self._tiles_in_reach()))), ["tile"])
-        hosts = visits.replicate(self._sites)
-        together = visits.rows.groupBy(*visits.keys).cogroup(hosts.groupBy(*visits.keys))
-        found = together.applyInArrow(search, f"lat double, lon double, {SHORTLIST} array<{self._site_type.simpleString()}>")
-        shortlists = found.groupBy("lat", "lon").agg(F.flatten(F.collect_list(SHORTLIST)).alias(SHORTLIST))
-        return lookup(points, shortlists, ["lat", "lon"], "left").select(*points.columns, SHORTLIST)
-
-    @staticmethod
-    def _home_tile(tiles) -> Column:
+            sites = sites.select(site_columns)
+            if len(visitors) and len(sites):
+                tree, batches = SiteTree(sites, count), visitors.to_batches(max_chunksize=10_000)
+                lists = pa.chunked_array([tree.shortlist(batch["lat"], batch["lon"]) for batch in batches])
+            else:
+                lists = pa.nulls(len(visitors), pa.list_(pa.struct(list(sites.schema))))
+            return visitors.select(point_columns).append_column(SHORTLIST, lists)
+
+        # The row number lets salting separate identical rows, so that no group outgrows a task's memory.
+        routed = points.withColumn("_route", self._route()).withColumn("_row", F.monotonically_increasing_id())
+        routed = materialize(routed.select(*point_columns, "_row", "_route.*"))
+        visitors = Salted(routed.drop("_reach", "_other_tiles"), ["_tile"], salt="_row")
+        hosts = visitors.replicate(self._sites.unionByName(self._borrowed_sites(routed)))
+        together = visitors.rows.groupBy(*visitors.keys).cogroup(hosts.groupBy(*visitors.keys))
+        schema = StructType([*points.schema, StructField(SHORTLIST, ArrayType(self._site_type))])
+        return together.applyInArrow(search, schema)
+
+    def _borrowed_sites(self, routed: DataFrame) -> DataFrame:
+        """For each tile, the other tiles' sites that lie in the box around its points' search ranges."""
+        reach = F.col("_reach")
+        ranges = [F.array(F.min(F.col(axis) - reach), F.max(F.col(axis) + reach)).alias(f"_{axis}") for axis in "xyz"]
+        needs = routed.select(F.col("_tile").alias("_borrower"), reach, *unit_vector(), "_other_tiles")
+        boxes = needs.withColumn("_tile", F.explode("_other_tiles")).groupBy("_borrower", "_tile").agg(*ranges)
+        offers = lookup(self._sites, boxes, ["_tile"])
+        for axis in "xyz":
+            offers = offers.where(F.col(axis).between(F.col(f"_{axis}")[0], F.col(f"_{axis}")[1]))
+        return offers.select(*self._site_type.names, F.col("_borrower").alias("_tile"))
+
+    def _home_tile(self) -> Column:
+        tiles = self._tiles
+
         @F.arrow_udf("long")
         def home_tile(lat: pa.Array, lon: pa.Array) -> pa.Array:
             return pa.array(tiles.leaf_of(unit_vectors(lat, lon)))
 
         return home_tile("lat", "lon")
 
-    def _tiles_in_reach(self) -> Column:
+    def _route(self) -> Column:
+        """A located point's own tile, its search range as a chord, and the other tiles within that range."""
         tiles, count = self._tiles, self._count
 
-        @F.arrow_udf("array<long>")
-        def tiles_in_reach(lat: pa.Array, lon: pa.Array) -> pa.Array:
-            owners, leaves, _ = tiles.leaves_near(unit_vectors(lat, lon), count)
-            return as_lists(owners, pa.array(leaves), len(lat))
+        @F.arrow_udf("_tile long, _reach double, _other_tiles array<long>")
+        def route(lat: pa.Array, lon: pa.Array) -> pa.Array:
+            queries = unit_vectors(lat.fill_null(0), lon.fill_null(0))
+            home = tiles.leaf_of(queries)
+            owners, leaves, reach = tiles.leaves_near(queries, count)
+            away = leaves != home[owners]
+            fields = [pa.array(home), pa.array(reach), as_lists(owners[away], pa.array(leaves[away]), len(lat))]
+            return pa.StructArray.from_arrays(fields, ["_tile", "_reach", "_other_tiles"], mask=lat.is_null())
+
+        return route(*_located_point())
+
 
-        return tiles_in_reach("lat", "lon")
+def _located_point() -> list[Column]:
+    """lat and lon, both null unless the point is located."""
+    return [F.when(is_located(), F.col(name)) for name in ("lat", "lon")]

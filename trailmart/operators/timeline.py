@@ -59,7 +59,7 @@ def across_slices(is_edge: Column) -> WindowSpec:
 
 def without_copies(events: DataFrame) -> DataFrame:
     """Each event once, as shifts and totals need it. A following scan reuses the shuffle and the sort."""
-    return _keep(events, changes_in_slice("event_id"))
+    return keep(events, changes_in_slice("event_id"))
 
 
 def with_shifted(events: DataFrame, shifts: Mapping[str, tuple[str, int]]) -> DataFrame:
@@ -101,7 +101,7 @@ def run_starts(events: DataFrame, value: str, previous: str) -> DataFrame:
 
     A copy of an event changes nothing, so none is left.
     """
-    compared = with_shifted(_keep(events, changes_in_slice(value)), {previous: (value, -1)})
+    compared = with_shifted(keep(events, changes_in_slice(value)), {previous: (value, -1)})
     return compared.where(~F.col(previous).eqNullSafe(F.col(value)))
 
 
@@ -124,5 +124,6 @@ def with_ordinal(events: DataFrame, name: str) -> DataFrame:
     return with_running_total(events, name, F.lit(1))
 
 
-def _keep(events: DataFrame, windowed_condition: Column) -> DataFrame:
-    return events.withColumn("_keep", windowed_condition).where("_keep").drop("_keep")
+def keep(events: DataFrame, condition: Column) -> DataFrame:
+    """Filter by a condition that contains window functions."""
+    return events.withColumn("_keep", condition).where("_keep").drop("_keep")

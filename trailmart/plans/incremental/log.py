@@ -47,20 +47,23 @@ class EventLog:
         return self._stored.read() if self._stored.has(HISTORY_BATCH) else self.history.unionByName(self._stored.read())
 
     def deliver(self, deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-        """Add one delivery day after another, oldest first, yielding each one's batch number and new rows.
+        """Yield the batch number and the new rows of every delivery day, oldest first, storing days as they come up.
 
-        The log's ids are scanned once for all days. A day that is already stored is yielded as it was stored.
+        A day is delivered whole, so one that is already stored is yielded as it was stored. The log's ids
+        are scanned once for all new days.
         """
-        days = sorted(row.date for row in deliveries.select("date").distinct().collect())
-        batches = {day: int(f"{day:%Y%m%d}") for day in days}
-        pending = deliveries.where(F.col("date").isin([day for day in days if not self._stored.has(batches[day])]))
-        unseen = unseen_events(pending, self.read())
-        for day, batch in batches.items():
-            yield batch, self._stored.append(batch, unseen.where(F.col("date") == day))
+        stored = set(self._stored.batches()) - {HISTORY_BATCH}
+        days = {int(f"{row.date:%Y%m%d}"): row.date for row in deliveries.select("date").distinct().collect()}
+        pending = {batch: day for batch, day in days.items() if batch not in stored}
+        unseen = unseen_events(deliveries.where(F.col("date").isin(list(pending.values()))), self.read())
+        for batch in sorted(stored | pending.keys()):
+            if batch in pending:
+                self._stored.append(batch, unseen.where(F.col("date") == pending[batch]))
+            yield batch, self._stored.read_batch(batch)
 
 
 def apply_deliveries(log: EventLog, deliveries: DataFrame, *tables: MaintainedTable) -> None:
-    """Merge deliveries into the log and the tables, first building from the history any table that is new."""
+    """Merge deliveries into the log and the tables, letting any table that is new or behind catch up."""
     for table in tables:
         table.apply(HISTORY_BATCH, flatten_events(log.history))
     for batch, added in log.deliver(deliveries):

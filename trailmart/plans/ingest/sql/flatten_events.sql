@@ -2,7 +2,8 @@
 WITH split AS (
     SELECT *, regexp_extract(
         trim(event.datetime, ' '),
-        '^(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.(\d+))?(?:Z|([+-])((?:0\d|1[0-7]):[0-5]\d|18:00))?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.(\d+))?'
+        || '(?:Z|([+-])((?:0\d|1[0-7]):[0-5]\d|18:00))?)?$',
         ['day', 'clock', 'fraction', 'sign', 'shift']) AS part
     FROM geo_events
 )

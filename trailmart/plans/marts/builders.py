@@ -23,7 +23,7 @@ from trailmart.sources.scratch import materialize
 
 
 def user_mart(events: DataFrame, gazetteer: Gazetteer, min_days: int = HOME_MIN_DAYS) -> DataFrame:
-    """For each user with a position: where they are, where they live, where they have been and their last local time."""
+    """Per user with a position: where they are, where they live, where they have been and their last local time."""
     return assemble_profile(gazetteer.tag(located_events(timeline.sliced(events))), min_days)
 
 
@@ -70,7 +70,7 @@ def attach_month_totals(weekly: DataFrame) -> DataFrame:
 def friend_mart(
     events: DataFrame, gazetteer: Gazetteer, run_time: dt.datetime | None = None, radius_km: float = RADIUS_KM
 ) -> DataFrame:
-    """Recommended pairs, with the zone of user_left and the run time, by default now, as an instant and on its clocks."""
+    """Recommended pairs with the zone of user_left, and the run time (by default now) in UTC and on its clocks."""
     positions = materialize(stamp_processing_time(gazetteer.tag(user_points(events)), run_time))
     return attach_positions(recommended_pairs(events, positions, radius_km), positions).select(
         *PAIR,

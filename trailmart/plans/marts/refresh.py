@@ -71,7 +71,8 @@ class Refresh:
         """Make one attempt: the user mart first, then the other two side by side, except those to `skip` for now."""
         attempt = self._record.begin_attempt()
         self._publish("user", attempt)
-        run_together(self._spark, *[functools.partial(self._publish, m, attempt) for m in ("zone", "friend") if m not in skip])
+        others = [functools.partial(self._publish, mart, attempt) for mart in ("zone", "friend") if mart not in skip]
+        run_together(self._spark, *others)
 
     def control_totals(self) -> DataFrame:
         """Per mart and zone, the published rows and a total: cities travelled, events counted or users advised."""

@@ -10,9 +10,12 @@ from trailmart.operators.joins import lookup
 from trailmart.operators.timeline import with_previous, without_copies
 
 
-def hops(trail: DataFrame) -> DataFrame:
-    """Every trail event with distance_km and elapsed_seconds since the one before; null for a user's first."""
-    linked = with_previous(without_copies(trail), "event_id", "datetime", "lat", "lon")
+def hops(trail: DataFrame, *columns: str) -> DataFrame:
+    """Every trail event with distance_km and elapsed_seconds since the one before; null for a user's first.
+
+    Any further columns of the event before are added as previous_<column>.
+    """
+    linked = with_previous(without_copies(trail), "event_id", "datetime", "lat", "lon", *columns)
     return linked.withColumns(
         {
             "distance_km": haversine_km("previous_lat", "previous_lon", "lat", "lon"),
@@ -33,10 +36,31 @@ def impossible_travel(trail: DataFrame, min_km: float = 100.0, max_kmh: float =
     return flagged.select("event_id", "user_id", "previous_event_id", "distance_km", "elapsed_seconds")
 
 
+def border_crossings(city_trail: DataFrame, max_km: float = 5.0) -> DataFrame:
+    """For each two cities, the moves between them that were only a short hop over the zone border.
+
+    People who live on a border look like constant travellers. A high short_share marks the borders that
+    inflate travel counts and keep their residents from ever completing a long stay.
+    """
+    ends = ["previous_city_name", "city_name"]
+    is_short = F.col("distance_km") <= max_km
+    return (
+        hops(city_trail, "city_name")
+        .where(F.col("previous_city_name") != F.col("city_name"))
+        .groupBy(F.least(*ends).alias("city_left"), F.greatest(*ends).alias("city_right"))
+        .agg(
+            F.count_if(is_short).alias("short_moves"),
+            F.count_distinct(F.when(is_short, F.col("user_id"))).alias("users"),
+            F.avg(is_short.cast("int")).alias("short_share"),
+        )
+        .where(F.col("short_moves") > 0)
+    )
+
+
 def travel_distance(trail: DataFrame) -> DataFrame:
     """Per user: trail events, the sum and the largest of the hops, and the farthest distance from the first point."""
     origins = trail.groupBy("user_id").agg(F.min(in_event_order("lat", "lon")).alias("origin"))
-    origins = origins.select("user_id", F.col("origin.lat").alias("origin_lat"), F.col("origin.lon").alias("origin_lon"))
+    origins = origins.select("user_id", "origin.lat", "origin.lon").toDF("user_id", "origin_lat", "origin_lon")
     ranges = (
         lookup(trail, origins, ["user_id"])
         .groupBy("user_id")
@@ -46,6 +70,10 @@ def travel_distance(trail: DataFrame) -> DataFrame:
         hops(trail)
         .fillna(0.0, "distance_km")
         .groupBy("user_id")
-        .agg(F.count("*").alias("points"), F.sum("distance_km").alias("total_km"), F.max("distance_km").alias("longest_hop_km"))
+        .agg(
+            F.count("*").alias("points"),
+            F.sum("distance_km").alias("total_km"),
+            F.max("distance_km").alias("longest_hop_km"),
+        )
     )
     return totals.join(ranges, "user_id")

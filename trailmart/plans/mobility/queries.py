@@ -75,6 +75,11 @@ def impossible_travel(spark: SparkSession, data_dir: str, min_km: float = 100.0,
     return hops.impossible_travel(trails.point_trail(Dataset(spark, data_dir).events), min_km, max_kmh)
 
 
+def border_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the zone borders that run through settled areas and turn short walks into travel."""
+    return hops.border_crossings(_trail(Dataset(spark, data_dir)))
+
+
 def _trail(data: Dataset) -> DataFrame:
     return trails.city_trail(data.events, data.gazetteer)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.functions.events import in_event_order
+from trailmart.functions.events import EVENT_ORDER, in_event_order
 from trailmart.functions.times import day_of, month_of, to_local_time
 from trailmart.operators import timeline
 from trailmart.operators.joins import lookup
@@ -12,7 +12,8 @@ from trailmart.operators.timeline import SLICE
 
 def arrivals(trail: DataFrame) -> DataFrame:
     """Each user's first sighting and every one in another city than the one before, from_city."""
-    return timeline.run_starts(trail, "city_name", previous="from_city")
+    cities = trail.select("user_id", SLICE, *EVENT_ORDER, "city_name", "city_clock")
+    return timeline.run_starts(cities, "city_name", previous="from_city")
 
 
 def city_arrivals(trail: DataFrame) -> DataFrame:

@@ -11,5 +11,6 @@ WITH flagged AS (
     FROM numbered
     GROUP BY user_id, city_name, changes
 )
-SELECT *, duration_days >= 27 AND end_date = max(end_date) FILTER (duration_days >= 27) OVER (PARTITION BY user_id) AS is_home
+SELECT *, duration_days >= 27
+          AND end_date = max(end_date) FILTER (duration_days >= 27) OVER (PARTITION BY user_id) AS is_home
 FROM stays

@@ -36,7 +36,8 @@ def suggest_channels(edges: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.sum(F.col("score").cast("decimal(8, 7)")).cast("double").alias("score"))
         .join(edges, ["user_id", "channel_id"], "anti")
     )
-    return top_per_key(scored, ["user_id"], [F.desc("score"), "channel_id"], count).select("user_id", "nth", "channel_id", "score")
+    best = top_per_key(scored, ["user_id"], [F.desc("score"), "channel_id"], count)
+    return best.select("user_id", "nth", "channel_id", "score")
 
 
 def _related_channels(edges: DataFrame, audiences: DataFrame) -> DataFrame:
@@ -58,4 +59,5 @@ def _by_popularity(edges: DataFrame, audiences: DataFrame, count: int) -> DataFr
     chart = number_rows(audiences, "place", band, order=["channel_id"])
     places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
     wanted = edges.groupBy("user_id").count().select("user_id", places)
-    return lookup(wanted, chart, ["place"]).select("user_id", "channel_id", (POPULARITY_WEIGHT * popularity).alias("score"))
+    score = (POPULARITY_WEIGHT * popularity).alias("score")
+    return lookup(wanted, chart, ["place"]).select("user_id", "channel_id", score)

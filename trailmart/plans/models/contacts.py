@@ -24,7 +24,8 @@ def contact_scores(events: DataFrame, cutoff: dt.date) -> DataFrame:
 
     The model learns from the pairs recommended one horizon earlier, whose outcomes are known by the cutoff.
     """
-    history = materialize_all(subscription_edges(events).drop("subscriptions"), first_contacts(events), user_days(events))
+    subscribed = subscription_edges(events).drop("subscriptions")
+    history = materialize_all(subscribed, first_contacts(events), user_days(events))
     score, pairs = run_together(
         events.sparkSession,
         lambda: learn_chance(_pairs_at(cutoff - HORIZON, events, *history), FEATURES, "contacted"),
@@ -33,7 +34,9 @@ def contact_scores(events: DataFrame, cutoff: dt.date) -> DataFrame:
     return pairs.select(*PAIR, score.alias("score"), "contacted")
 
 
-def _pairs_at(day: dt.date, events: DataFrame, subscribed: DataFrame, contacted: DataFrame, days: DataFrame) -> DataFrame:
+def _pairs_at(
+    day: dt.date, events: DataFrame, subscribed: DataFrame, contacted: DataFrame, days: DataFrame
+) -> DataFrame:
     """The pairs recommended at the start of a day, with their features and their outcome."""
     subscriptions = subscribed.where(F.col("first_subscribed") < midnight(day)).select("user_id", "channel_id")
     # A small channel says more about two of its subscribers than a large one (the Adamic-Adar weight).
@@ -45,7 +48,8 @@ def _pairs_at(day: dt.date, events: DataFrame, subscribed: DataFrame, contacted:
     )
     activity = recent_users(days, day).select("user_id", "active_days")
     for side in ("left", "right"):
-        pairs = pairs.join(activity.toDF(f"user_{side}", f"{side}_days"), f"user_{side}", "left").fillna(0, f"{side}_days")
+        user, active_days = f"user_{side}", f"{side}_days"
+        pairs = pairs.join(activity.toDF(user, active_days), user, "left").fillna(0, active_days)
     talked = contacted.where(F.col("first_message") < midnight(day + HORIZON))
     return pairs.join(talked, PAIR, "left").withColumns(
         {

@@ -24,5 +24,6 @@ def learn_chance(examples: DataFrame, features: Sequence[str], outcome: str) ->
         return F.lit((positive + 1) / (total + 2))
     vectors = examples.select(array_to_vector(F.array(*logarithms)).alias("features"), F.col(outcome).cast("double"))
     model = LogisticRegression(labelCol=outcome, regParam=REGULARIZATION).fit(vectors)
-    log_odds = model.intercept + sum(value * float(weight) for value, weight in zip(logarithms, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(value * weight for value, weight in zip(logarithms, weights))
     return 1 / (1 + F.exp(-log_odds))

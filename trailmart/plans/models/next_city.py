@@ -34,12 +34,14 @@ def predict_moves(arrivals: DataFrame, cities: DataFrame, cutoff: dt.date) -> Da
     first, last = cities.agg(F.min("city_name"), F.max("city_name")).first()
     anywhere_else = F.when(F.col("from_city") != first, first).otherwise(last)
     predicted = F.coalesce(F.get(F.array(*ADVISERS), "adviser"), *ADVISERS, anywhere_else).alias("predicted_city")
-    return lookup(advised, trusted, ["situation"], "left").select("event_id", "user_id", "from_city", "to_city", predicted)
+    decided = lookup(advised, trusted, ["situation"], "left")
+    return decided.select("event_id", "user_id", "from_city", "to_city", predicted)
 
 
 def _advise(moves: DataFrame, day: dt.date) -> DataFrame:
     """The moves from a day on, with the advice that the moves before it give."""
-    past, advised = (moves.where(test) for test in (F.col("datetime") < midnight(day), F.col("datetime") >= midnight(day)))
+    is_past = F.col("datetime") < midnight(day)
+    past, advised = moves.where(is_past), moves.where(~is_past)
     for adviser, keys in (("own_habit", ["user_id", "from_city"]), ("common_habit", ["from_city"])):
         usual = first_per_key(past.groupBy(*keys, "to_city").count(), keys, [F.desc("count"), "to_city"])
         advised = lookup(advised, usual.toDF(*keys, adviser, f"{adviser}_moves"), keys, "left")

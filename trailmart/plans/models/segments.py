@@ -32,7 +32,11 @@ def segment_users(features: DataFrame, segments: int = 5, seed: int = 42) -> Dat
     """Add a segment by k-means on the standardised logarithms of the features, numbered from quietest to busiest."""
     features = materialize(features)
     moments = features.agg(*[F.array(F.avg(F.log(name)), F.stddev_pop(F.log(name))) for name in FEATURES]).first()
-    scaled = [(F.log(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if (spread or 0) > MIN_SPREAD]
+    scaled = [
+        (F.log(name) - mean) / spread
+        for name, (mean, spread) in zip(FEATURES, moments)
+        if spread is not None and spread > MIN_SPREAD
+    ]
     if not scaled:
         return features.withColumn("segment", F.lit(0))
     vectors = features.withColumn("features", array_to_vector(F.array(*scaled)))

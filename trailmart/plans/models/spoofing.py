@@ -36,16 +36,16 @@ def spoofing_scores(trail: DataFrame) -> DataFrame:
         evidence = {name: _evidence(name, rate) for name, rate in _rates(ordinary, list(symptoms)).items()}
         total = sum(evidence.values())
         ordinary = users.where(total <= SUSPICIOUS_EVIDENCE)
-    strongest = F.greatest(*[F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in evidence.items()])
-    return users.withColumns(
-        {"score": total / (total + SUSPICIOUS_EVIDENCE), "main_symptom": F.when(total > SUSPICIOUS_EVIDENCE, strongest["name"])}
-    )
+    named = [F.struct(value.alias("evidence"), F.lit(name).alias("symptom")) for name, value in evidence.items()]
+    main_symptom = F.when(total > SUSPICIOUS_EVIDENCE, F.greatest(*named)["symptom"])
+    return users.withColumns({"score": total / (total + SUSPICIOUS_EVIDENCE), "main_symptom": main_symptom})
 
 
 def _rates(users: DataFrame, symptoms: list[str]) -> dict[str, float]:
     """Each symptom's chance per event, smoothed so that it lies strictly between 0 and 1."""
     weight = F.least("points", F.lit(MAX_WEIGHT))
-    events, *counts = users.agg(F.sum(weight), *[F.sum(weight * F.col(name) / F.col("points")) for name in symptoms]).first()
+    weighted = [F.sum(weight * F.col(name) / F.col("points")) for name in symptoms]
+    events, *counts = users.agg(F.sum(weight), *weighted).first()
     return {name: ((count or 0) + 1) / ((events or 0) + 2) for name, count in zip(symptoms, counts)}
 
 

@@ -11,7 +11,7 @@ from trailmart.sources.scratch import materialize
 
 
 def channel_reach(events: DataFrame) -> DataFrame:
-    """Each user's number of contacts to pass through to a subscriber of the largest channel; null if there is no way."""
+    """The length of each user's shortest chain of contacts to a subscriber of the largest channel, or null."""
     members = materialize(subscriptions(events))
     largest = members.groupBy("channel_id").count().orderBy(F.desc("count"), "channel_id").first()
     channel = F.lit(largest.channel_id if largest else None).cast("long")

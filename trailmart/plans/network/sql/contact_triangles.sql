@@ -6,5 +6,6 @@ WITH links AS (SELECT * FROM @contact_links), closed AS (
     JOIN links c ON c.user_id = a.contact AND c.contact = b.contact
     GROUP BY ALL
 )
-SELECT user_id, contacts, coalesce(pairs, 0) AS triangles, coalesce(pairs / (contacts * (contacts - 1) / 2), 0) AS clustering
+SELECT user_id, contacts, coalesce(pairs, 0) AS triangles,
+       coalesce(pairs / (contacts * (contacts - 1) / 2), 0) AS clustering
 FROM (SELECT user_id, count(*) AS contacts FROM links GROUP BY ALL) LEFT JOIN closed USING (user_id)

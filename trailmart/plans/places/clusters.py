@@ -51,7 +51,8 @@ def position_clusters(positions: DataFrame, radius_km: float = 1.0, min_neighbou
 
     cube_clusters = named.select(F.col("cube").alias("core_cube"), "cluster_id").distinct()
     nearby = core_links.join(cube_clusters, "core_cube").groupBy("user_id").agg(F.min("cluster_id").alias("nearby"))
-    kind = F.when(F.col("cluster_id").isNotNull(), "core").when(F.col("nearby").isNotNull(), "border").otherwise("noise")
+    is_core, is_near_core = F.col("cluster_id").isNotNull(), F.col("nearby").isNotNull()
+    kind = F.when(is_core, "core").when(is_near_core, "border").otherwise("noise")
     return (
         users.join(named.select("user_id", "cluster_id"), "user_id", "left")
         .join(nearby, "user_id", "left")
@@ -87,7 +88,9 @@ def _group_cubes(users: DataFrame, dense: DataFrame, sparse_edges: DataFrame, ra
     groups = _components(sparse_edges.union(quick_edges))
 
     anchors = _with_group(dense, groups).select("*", F.inline(F.slice("outermost", 1, 1)))
-    doubtful = self_join_within(anchors.select("cube", "group", "low", "high", "lat", "lon"), "cube", 3 * radius_km).where(
+    # No user is farther than the radius from any other in their cube.
+    nearby = self_join_within(anchors.select("cube", "group", "low", "high", "lat", "lon"), "cube", 3 * radius_km)
+    doubtful = nearby.where(
         (F.col("a_group") != F.col("b_group")) & boxes_within("a_low", "a_high", "b_low", "b_high", radius_km)
     )
     doubtful = materialize(doubtful.select(F.col("a_cube").alias("src"), F.col("b_cube").alias("dst")))

@@ -32,4 +32,5 @@ def inherit_coordinates(events: DataFrame) -> DataFrame:
     """Replace the point of every non-message by its user's position, even if that was reported later."""
     positions = user_points(events).toDF("user_id", "position_lat", "position_lon")
     inherited = {c: F.when(is_type(MESSAGE), F.col(c)).otherwise(F.col(f"position_{c}")) for c in ("lat", "lon")}
-    return lookup(events, positions, ["user_id"], "left").withColumns(inherited).select(*events.columns)
+    joined = lookup(events, positions, ["user_id"], "left", salt="event_id")
+    return joined.withColumns(inherited).select(*events.columns)

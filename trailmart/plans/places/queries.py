@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.dataset import Dataset
-from trailmart.plans.places import centres, clusters, heatmap, positions, tagging
+from trailmart.plans.places import centres, clusters, dictionary, heatmap, positions, tagging
 
 
 def nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,15 @@ def refit_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose better zone centres by moving the dictionary's points towards the users."""
     data = Dataset(spark, data_dir)
     return centres.refit_zone_centres(positions.user_points(data.events), data.gazetteer.cities)
+
+
+def city_dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what to mend in the city dictionary, with the number of events that each entry affects."""
+    data = Dataset(spark, data_dir)
+    return dictionary.audit_cities(data.cities, data.events, data.gazetteer)
+
+
+def missing_city_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose places for new dictionary entries, where several users are far from every city."""
+    data = Dataset(spark, data_dir)
+    return dictionary.missing_cities(positions.user_points(data.events), data.gazetteer)

@@ -9,6 +9,7 @@ from trailmart.operators.ranking import top_per_key
 from trailmart.sources.scratch import materialize
 
 RADIUS_KM = 1.0
+NEIGHBOUR_SCHEMA = "user_id string, nth int, neighbour_id string, distance_km double"
 
 
 def pairs_within_radius(positions: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
@@ -20,7 +21,7 @@ def nearest_users(positions: DataFrame, count: int = 5) -> DataFrame:
     """Each user's nearest other users, however far away. Ties go to the smaller id."""
     positions = materialize(positions.select("user_id", "lat", "lon"))
     if positions.isEmpty():
-        return positions.sparkSession.createDataFrame([], "user_id string, nth int, neighbour_id string, distance_km double")
+        return positions.sparkSession.createDataFrame([], NEIGHBOUR_SCHEMA)
     # One more than wanted, because users find themselves.
     near = NearestSites(positions, count + 1).ranked(positions)
     others = near.select("user_id", "nth", F.col("site.user_id").alias("neighbour_id"), "distance_km")

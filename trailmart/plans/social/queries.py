@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.dataset import Dataset
+from trailmart.plans.mobility.routes import arrivals
+from trailmart.plans.mobility.trails import city_trail
 from trailmart.plans.places.positions import user_points
-from trailmart.plans.social import affinity, edges, nearby, recommendations
+from trailmart.plans.social import affinity, edges, geography, nearby, recommendations
 
 BACKTEST_CUTOFF = dt.date(2025, 4, 1)
 
@@ -71,3 +73,15 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: dt.date
     """Test on the past whether nearby strangers start talking more often if they share a channel."""
     data = Dataset(spark, data_dir)
     return recommendations.backtest(data.events, data.gazetteer, cutoff)
+
+
+def contact_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count contacts by how far apart they are, to show how many the friend rule's radius could ever find."""
+    events = Dataset(spark, data_dir).events
+    return geography.contact_distances(edges.contact_pairs(events), user_points(events))
+
+
+def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find contacts who travelled between the same two cities on the same day."""
+    data = Dataset(spark, data_dir)
+    return geography.travel_companions(edges.contacts(data.events), arrivals(city_trail(data.events, data.gazetteer)))

@@ -9,7 +9,8 @@ from trailmart.functions.geo import haversine_km
 from trailmart.functions.times import midnight
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.graph import both_directions
-from trailmart.operators.joins import Salted, lookup
+from trailmart.operators.joins import lookup
+from trailmart.operators.overlap import common_items
 from trailmart.operators.proximity import as_user_pairs, join_within, self_join_within
 from trailmart.operators.ranking import top_per_key
 from trailmart.plans.places.positions import user_points
@@ -39,7 +40,8 @@ def nearby_co_subscribers(
         matches = join_within(members.where("chosen"), members, radius_km, on=["channel_id"])
         matches = matches.where(F.col("b_chosen").isNull() | (F.col("a_user_id") < F.col("b_user_id")))
     evidence = [F.min("distance_km").alias("distance_km"), F.count("*").alias("shared_channels")]
-    return as_user_pairs(matches, *weights).groupBy(*PAIR).agg(*evidence, *[F.sum(name).alias(name) for name in weights])
+    evidence += [F.sum(name).alias(name) for name in weights]
+    return as_user_pairs(matches, *weights).groupBy(*PAIR).agg(*evidence)
 
 
 def exclude_contacts(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -48,31 +50,23 @@ def exclude_contacts(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def attach_positions(pairs: DataFrame, positions: DataFrame, side: str = "left") -> DataFrame:
-    """Add the columns of one side's position to pairs, prefixed with the side's name."""
-    names = [f"user_{side}" if name == "user_id" else f"{side}_{name}" for name in positions.columns]
-    return pairs.join(positions.toDF(*names), f"user_{side}")
+    """Add the columns of one side's position to nearby pairs, prefixed with the side's name.
+
+    No user can dominate nearby pairs, since most of their neighbours are near each other too.
+    """
+    return pairs.join(_for_side(positions, side), f"user_{side}")
 
 
 def recommended_pairs(events: DataFrame, positions: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """The pairs that meet the whole friend rule."""
-    return exclude_contacts(nearby_co_subscribers(positions, edges.subscriptions(events), radius_km), edges.contacts(events))
+    sharing = nearby_co_subscribers(positions, edges.subscriptions(events), radius_km)
+    return exclude_contacts(sharing, edges.contacts(events))
 
 
 def with_mutual_contacts(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add each pair's number of common contacts.
-
-    Only the contacts of whichever user has fewer are tried, so a hub's contacts are never listed per pair.
-    """
+    """Add each pair's number of common contacts, very busy accounts included."""
     pairs = materialize(pairs)
-    links = materialize(both_directions(contacts.toDF("src", "dst")))
-    degrees = materialize(links.groupBy(F.col("src").alias("user_id")).agg(F.count("*").alias("degree")))
-    left_is_quieter = F.col("left_degree") <= F.col("right_degree")
-    oriented = attach_positions(attach_positions(pairs, degrees, "left"), degrees, "right").select(
-        *PAIR,
-        F.when(left_is_quieter, F.col("user_left")).otherwise(F.col("user_right")).alias("src"),
-        F.when(left_is_quieter, F.col("user_right")).otherwise(F.col("user_left")).alias("busier"),
-    )
-    mutual = Salted(links, ["src"]).join(oriented).join(links.toDF("busier", "dst"), ["busier", "dst"], "semi")
+    mutual = common_items(pairs, both_directions(contacts.toDF("src", "dst")).toDF("user_id", "item"))
     counts = mutual.groupBy(*PAIR).agg(F.count("*").alias("mutual_contacts"))
     return pairs.join(counts, PAIR, "left").fillna(0, "mutual_contacts")
 
@@ -122,13 +116,13 @@ def backtest(events: DataFrame, gazetteer: Gazetteer, cutoff: dt.date, radius_km
     sharing = nearby_co_subscribers(positions, edges.subscriptions(past), radius_km)
     tied = sharing.join(edges.first_contacts(dated(events)), PAIR, "full")
     for side in ("left", "right"):
-        tied = lookup(tied, positions.toDF(f"user_{side}", f"{side}_lat", f"{side}_lon", f"{side}_zone"), [f"user_{side}"])
+        tied = lookup(tied, _for_side(positions, side), [f"user_{side}"])
 
     shares, talked = F.col("shared_channels").isNotNull(), F.col("first_message") >= midnight(cutoff)
     strangers = F.col("first_message").isNull() | talked
     known = (
         tied.where(haversine_km("left_lat", "left_lon", "right_lat", "right_lon") <= radius_km)
-        .groupBy(F.col("left_zone").alias("zone_id"))
+        .groupBy(F.col("left_zone_id").alias("zone_id"))
         .agg(
             F.count_if(strangers & shares).alias("sharing"),
             F.count_if(strangers & shares & talked).alias("sharing_talked"),
@@ -139,7 +133,12 @@ def backtest(events: DataFrame, gazetteer: Gazetteer, cutoff: dt.date, radius_km
     counts = _nearby_pairs_per_zone(positions, radius_km).join(known, "zone_id", "left").fillna(0)
     others = F.col("nearby_pairs") - F.col("not_others")
     groups = F.stack(F.lit(2), F.lit(True), "sharing", "sharing_talked", F.lit(False), others, "others_talked")
-    return counts.select("zone_id", groups.alias("shares_channel", "pairs", "contacted_pairs")).where(F.col("pairs") > 0)
+    grouped = counts.select("zone_id", groups.alias("shares_channel", "pairs", "contacted_pairs"))
+    return grouped.where(F.col("pairs") > 0)
+
+
+def _for_side(users: DataFrame, side: str) -> DataFrame:
+    return users.toDF(*[f"user_{side}" if name == "user_id" else f"{side}_{name}" for name in users.columns])
 
 
 def _nearby_pairs_per_zone(positions: DataFrame, radius_km: float) -> DataFrame:

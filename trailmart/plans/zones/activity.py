@@ -87,5 +87,9 @@ def message_flows(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return (
         gazetteer.zone(lookup(sent, recipients, ["recipient"], "left"), "from_zone")
         .groupBy("from_zone", "to_zone")
-        .agg(F.count("*").alias("messages"), F.count_distinct("message_from").alias("senders"), F.avg(distance).alias("mean_km"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_distinct("message_from").alias("senders"),
+            F.avg(distance).alias("mean_km"),
+        )
     )

@@ -59,7 +59,8 @@ def resolve_zones(ledger: DataFrame) -> DataFrame:
 
 def zone_weekly(resolved: DataFrame) -> DataFrame:
     """Events of any type and the measures per month, zone and week. A week across two months has a row in each."""
-    return resolved.groupBy("month", "zone_id", "week").agg(*[F.sum(name).alias(name) for name in ("events", *MEASURES)])
+    totals = [F.sum(name).alias(name) for name in ("events", *MEASURES)]
+    return resolved.groupBy("month", "zone_id", "week").agg(*totals)
 
 
 def zone_monthly(resolved: DataFrame) -> DataFrame:

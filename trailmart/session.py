@@ -15,7 +15,8 @@ SQL_DEFAULTS = {
 
 def get_session(app_name: str) -> SparkSession:
     """The running session, or a new one configured by spark-submit."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    # Batch after batch runs the same plans, which generate more classes than Spark keeps by default.
+    spark = SparkSession.builder.appName(app_name).config("spark.sql.codegen.cache.maxEntries", 2000).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -26,6 +26,7 @@ class _Batches:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
+        self._known_committed: set[int] = set()
 
     def numbers(self, through: int | None = None) -> list[int]:
         names = files.list_names(self._spark, self._path)
@@ -33,7 +34,9 @@ class _Batches:
         return [number for number in found if (through is None or number <= through) and self.has(number)]
 
     def has(self, number: int) -> bool:
-        return files.exists(self._spark, f"{self.folder(number)}/{COMMIT_MARKER}")
+        if number not in self._known_committed and files.exists(self._spark, self._marker(number)):
+            self._known_committed.add(number)
+        return number in self._known_committed
 
     def write(self, number: int, rows: DataFrame) -> None:
         if self.has(number):
@@ -41,15 +44,20 @@ class _Batches:
         if any(later > number for later in self.numbers()):
             raise ValueError(f"batch {number} is older than the newest batch of {self._path}")
         rows.write.mode("overwrite").parquet(self.folder(number))
-        files.write_text(self._spark, f"{self.folder(number)}/{COMMIT_MARKER}", "")
+        files.write_text(self._spark, self._marker(number), "")
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, batch bigint")
-        return reader.option("basePath", self._path).parquet(*map(self.folder, numbers)) if numbers else reader.parquet()
+        if not numbers:
+            return reader.parquet()
+        return reader.option("basePath", self._path).parquet(*map(self.folder, numbers))
 
     def folder(self, number: int) -> str:
         return f"{self._path}/batch={number}"
 
+    def _marker(self, number: int) -> str:
+        return f"{self.folder(number)}/{COMMIT_MARKER}"
+
 
 class AppendTable:
     """A table that only gains rows. Its folder is an ordinary Parquet table partitioned by batch."""
@@ -62,6 +70,10 @@ class AppendTable:
         """Whether this batch is committed."""
         return self._batches.has(batch)
 
+    def batches(self) -> list[int]:
+        """The numbers of the committed batches, in order."""
+        return self._batches.numbers()
+
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add rows as this batch, unless it is already there, and return the batch as stored."""
         self._batches.write(batch, rows.select(*self._columns))

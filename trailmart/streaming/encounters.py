@@ -22,6 +22,7 @@ CELL_SIZE = 4
 ROWS_PER_VICINITY = 16
 BLOCK = ["period", *CELL]
 VISIT = [*BLOCK, "b_user_id"]
+LOCATED_MESSAGE = "user_id string, datetime timestamp, lat double, lon double"
 ENCOUNTER = "user_left string, user_right string, first_met timestamp, last_met timestamp, closest_km double"
 
 
@@ -29,7 +30,7 @@ class LiveEncounters:
     """Pairs of users who wrote within a kilometre and ten minutes: when first, when last and how close."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._messages = AppendTable(spark, f"{path}/messages", "user_id string, datetime timestamp, lat double, lon double")
+        self._messages = AppendTable(spark, f"{path}/messages", LOCATED_MESSAGE)
         self._pairs = KeyedTable(spark, f"{path}/pairs", ENCOUNTER, PAIR)
 
     def apply(self, batch: int, events: DataFrame) -> None:
@@ -44,7 +45,8 @@ class LiveEncounters:
             "last_met": F.greatest("last_met", "stored_last"),
             "closest_km": F.least("closest_km", "stored_km"),
         }
-        self._pairs.upsert(batch, encounters(new, self._messages.read()).join(stored, PAIR, "left").withColumns(combined))
+        found = encounters(new, self._messages.read())
+        self._pairs.upsert(batch, found.join(stored, PAIR, "left").withColumns(combined))
 
     def read(self) -> DataFrame:
         """All pairs so far."""
@@ -58,7 +60,7 @@ def encounters(new: DataFrame, known: DataFrame) -> DataFrame:
     user's messages. A busy account's messages are thus never paired with each other.
     """
     grid = Grid(RADIUS_KM, CELL_SIZE)
-    reach = [F.floor((F.unix_seconds("datetime") + shift) / PERIOD_SECONDS) for shift in (-WITHIN_SECONDS, WITHIN_SECONDS)]
+    reach = [F.floor((F.unix_seconds("datetime") + side * WITHIN_SECONDS) / PERIOD_SECONDS) for side in (-1, 1)]
     probes = grid.cover(new.withColumn("period", F.explode(F.sequence(*reach))))
     # Most stored messages are far from every new one in time or latitude, and drop out at the scan.
     vicinity = F.xxhash64("period", F.floor(F.col("cell_row") / ROWS_PER_VICINITY)).alias("vicinity")

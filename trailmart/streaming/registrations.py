@@ -10,6 +10,7 @@ from trailmart.operators.joins import join_null_safe
 from trailmart.sources.events import dated
 from trailmart.sources.tables import DELETED, KeyedTable
 
+DAILY_COUNT = "event_date date, zone_id string, new_users bigint"
 COUNT_KEY = ["event_date", "zone_id"]
 FIRST_EVENT = """
     user_id string, datetime timestamp, event_id bigint, zone_id string,
@@ -23,7 +24,7 @@ class LiveRegistrations:
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
         self._gazetteer = gazetteer
         self._firsts = KeyedTable(spark, f"{path}/first-events", FIRST_EVENT, ["user_id"])
-        self._counts = KeyedTable(spark, f"{path}/counts", "event_date date, zone_id string, new_users bigint", COUNT_KEY)
+        self._counts = KeyedTable(spark, f"{path}/counts", DAILY_COUNT, COUNT_KEY)
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Count new registrations, take back those they replace, and delete counts that fall to zero."""
@@ -46,7 +47,8 @@ class LiveRegistrations:
 
     def _update_first_events(self, batch: int, events: DataFrame) -> DataFrame:
         """Store and return the users whose earliest event is in this batch."""
-        earliest = dated(events.where(has_user())).groupBy("user_id").agg(F.min(in_event_order("lat", "lon")).alias("first"))
+        first = F.min(in_event_order("lat", "lon")).alias("first")
+        earliest = dated(events.where(has_user())).groupBy("user_id").agg(first)
         stored = self._firsts.read(through=batch - 1).select("user_id", in_event_order("zone_id").alias("replaces"))
         is_earlier = F.col("replaces").isNull() | (in_event_order() < F.col("replaces").dropFields("zone_id"))
         earlier = earliest.select("user_id", "first.*").join(stored, "user_id", "left").where(is_earlier)
