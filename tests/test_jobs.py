@@ -169,6 +169,16 @@ def test_deliver_stream_and_query_commands(spark, data_dir, paths, inputs, tmp_p
         assert_matches_sql(spark.read.parquet(export), statement, data_dir)
 
 
+def test_validation_commands(spark, paths, tmp_path):
+    accepted, quarantine = str(tmp_path / "accepted"), str(tmp_path / "quarantine")
+    outputs = ["--output", accepted, "--quarantine", quarantine]
+    assert cli.main(["validate-events", "--events", paths.events, *outputs]) == 0
+    assert spark.read.parquet(accepted).count() == len(EVENTS)
+    (tmp_path / "cities.csv").write_text("city;lat;lng\nA;0;0\nB;north;1\n")
+    assert cli.main(["validate-cities", "--cities", str(tmp_path / "cities.csv"), "--quarantine", quarantine]) == 0
+    assert rows_of(spark.read.parquet(quarantine)) == [("B;north;1", "bad_point")]
+
+
 def test_list_command(capsys):
     assert cli.main(["list"]) == 0
     assert "zone_mart: Publish the zone mart" in capsys.readouterr().out

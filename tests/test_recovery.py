@@ -1,6 +1,7 @@
 """Stored and live tables when the job dies around a commit."""
 
 import datetime as dt
+import os
 import threading
 
 import pyarrow.parquet as pq
@@ -121,6 +122,18 @@ def test_streams_survive_stops(spark, tmp_path, two_cities, until_it_survives, t
     assert_matches_sql(table.read(), statement, worlds.write_world(tmp_path / "data", FIRST + SECOND))
 
 
+def test_a_file_written_long_ago_is_still_read_when_it_arrives(spark, tmp_path, two_cities):
+    table = LIVE_TABLES["events"](spark, str(tmp_path / "table"), two_cities)
+    (tmp_path / "inbox").mkdir()
+    for event_id, written_at in enumerate([1_700_000_000, 1_600_000_000]):
+        file = tmp_path / "inbox" / f"{event_id}.parquet"
+        pq.write_table(worlds.event_table([message(1, event_id=event_id)]), file)
+        os.utime(file, (written_at, written_at))
+        events = runner.read_event_stream(spark, str(tmp_path / "inbox"))
+        runner.start(events, table, str(tmp_path / "checkpoint")).awaitTermination()
+    assert table.read().count() == 2
+
+
 def test_the_change_list_turns_the_old_pairs_into_the_new(spark, tmp_path, two_cities):
     stored = StoredRecommendations(spark, str(tmp_path), two_cities)
     stored.apply(0, worlds.flat(spark, FIRST))

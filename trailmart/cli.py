@@ -13,6 +13,7 @@ from trailmart.plans.incremental.friends import StoredRecommendations
 from trailmart.plans.incremental.log import EventLog, apply_deliveries
 from trailmart.plans.incremental.users import StoredCityHistory, StoredUserMart
 from trailmart.plans.incremental.zones import StoredZoneMart
+from trailmart.plans.ingest import quality
 from trailmart.plans.marts import jobs
 from trailmart.plans.marts.refresh import RefreshPaths, refresh_marts
 from trailmart.plans.mobility.snapshots import backfill
@@ -58,6 +59,7 @@ OPTIONS = {
     "--zone-mart": {"required": True, "help": "folder of the zone mart"},
     "--friend-mart": {"required": True, "help": "folder of the friend mart"},
     "--records": {"help": "folder of run records; repeating a run with the same --run-time then resumes it"},
+    "--quarantine": {"required": True, "help": "Parquet folder to replace with the rejected rows"},
     "--month": {"type": dt.date.fromisoformat, "help": "any day of the only month to replace (default: all)"},
     "--deliveries": {"required": True, "help": "Parquet table of daily deliveries"},
     "--store": {"required": True, "help": "folder in which the job keeps its tables between runs"},
@@ -91,6 +93,18 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     totals.groupBy("mart").sum("row_count", "total").show()
 
 
+def _validate_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the event log into accepted and quarantined rows."""
+    require_separate(spark, [args.events], [args.output, args.quarantine])
+    quality.quarantine(read_events(spark, args.events), args.output, args.quarantine).groupBy("reason").count().show()
+
+
+def _validate_cities(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set aside the lines of a city file that cannot place an event."""
+    require_separate(spark, [args.cities], [args.quarantine])
+    log.info("%s has %d usable rows", args.cities, quality.checked_cities(spark, args.cities, args.quarantine).count())
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write month-end snapshots of current and home cities."""
     require_separate(spark, [args.events, args.cities], [args.output])
@@ -146,6 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("friend-mart", _friend_mart, *inputs, "--output", "--sample", "--run-time")
     marts = ("--user-mart", "--zone-mart", "--friend-mart")
     add("refresh", _refresh, *inputs, *marts, "--sample", "--run-time", "--records")
+    add("validate-events", _validate_events, "--events", "--output", "--quarantine")
+    add("validate-cities", _validate_cities, "--cities", "--quarantine")
     add("backfill", _backfill, *inputs, "--output", "--sample", "--month")
     deliver = add("deliver", _deliver, *inputs, "--deliveries", "--store", "--export")
     deliver.add_argument("table", choices=DELIVERY_TABLES)

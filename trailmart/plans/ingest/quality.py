@@ -1,11 +1,12 @@
-"""Checks on the event log."""
+"""Checks on the event log and the city file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.events import EVENT_TYPES, has_user, unify_user_id
 from trailmart.functions.geo import is_unlocated
 from trailmart.functions.times import day_of, parse_event_time
+from trailmart.sources.cities import read_city_file
 from trailmart.sources.publish import write_table
 
 
@@ -27,6 +28,13 @@ def quarantine(raw: DataFrame, accepted_path: str, quarantine_path: str) -> Data
     return write_table(judged.where(F.col("reason").isNotNull()), quarantine_path)
 
 
+def checked_cities(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """The usable rows of a city file. Its other lines, except headers and blank ones, go to the quarantine."""
+    city_file = read_city_file(spark, path)
+    write_table(city_file.rejected, quarantine_path)
+    return city_file.cities
+
+
 def quality_by_day(events: DataFrame) -> DataFrame:
     """Per load day, the rows that are repeated, late, or lack a user, a time or a point.
 

@@ -5,15 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmart.dataset import Dataset
 from trailmart.plans.ingest import quality
 from trailmart.sources import events, scratch
-from trailmart.sources.cities import read_city_file
 from trailmart.sources.publish import write_table
 
 
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hand-kept city file, setting aside the lines that cannot place an event."""
-    city_file = read_city_file(spark, Dataset(spark, data_dir).city_file_path)
-    write_table(city_file.rejected, scratch.new_folder(spark, "rejected-cities"))
-    return city_file.cities
+    quarantine = scratch.new_folder(spark, "rejected-cities")
+    return quality.checked_cities(spark, Dataset(spark, data_dir).city_file_path, quarantine)
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import day_of
+from trailmart.operators.joins import task_count
 from trailmart.operators.timeline import without_copies
 from trailmart.plans.mobility.routes import arrivals
 from trailmart.sources.scratch import materialize
@@ -40,7 +41,9 @@ def segment_users(features: DataFrame, segments: int = 5, seed: int = 42) -> Dat
     if not scaled:
         return features.withColumn("segment", F.lit(0))
     vectors = features.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(vectors)
+    # The seed picks rows by their place, so a fixed order makes the segments depend on the features alone.
+    in_order = vectors.repartition(task_count(features.sparkSession), "user_id").sortWithinPartitions("user_id")
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(in_order)
     busyness = [(statistics.fmean(centre), index) for index, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(busyness).index(entry) for entry in busyness])
     return model.transform(vectors).select(*features.columns, F.get(numbers, "prediction").alias("segment"))

@@ -42,7 +42,7 @@ def position_clusters(positions: DataFrame, radius_km: float = 1.0, min_neighbou
     # A user's links include the one to themself.
     sparse_cores = links.groupBy("user_id", "cube").count().where(F.col("count") > min_neighbours).drop("count")
     cores = materialize(users.where("dense").select("user_id", "cube").union(sparse_cores))
-    core_links = links.join(cores.toDF("neighbour", "core_cube"), "neighbour")
+    core_links = links.join(cores.toDF("neighbour", "core_cube"), "neighbour").drop("neighbour").distinct()
 
     sparse_edges = core_links.join(cores, "user_id", "semi").select("cube", "core_cube")
     groups = _group_cubes(users, cubes.where("dense"), sparse_edges, radius_km)

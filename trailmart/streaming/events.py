@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.operators.gazetteer import Gazetteer
+from trailmart.operators.joins import not_yet_in
 from trailmart.plans.places.tagging import nearest_city
+from trailmart.sources.scratch import materialize
 from trailmart.sources.tables import AppendTable
 
 ENRICHED_EVENT = """
@@ -27,11 +29,11 @@ class EnrichedEvents:
         """Append the events that the table lacks."""
         if self._table.has(batch):
             return
-        # Ids follow arrival, so this range lets Parquet skip nearly all earlier batches.
-        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
+        once = materialize(events.select("event_id", "event_type", "user_id", "datetime", "lat", "lon").distinct())
+        # Ids follow arrival, so this range usually lets Parquet skip most earlier batches.
+        lowest, highest = once.agg(F.min("event_id"), F.max("event_id")).first()
         known = self._table.read().where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
-        once = events.select("event_id", "event_type", "user_id", "datetime", "lat", "lon").distinct()
-        self._table.append(batch, nearest_city(once.join(known, "event_id", "anti"), self._gazetteer))
+        self._table.append(batch, nearest_city(not_yet_in(once, known, ["event_id"]), self._gazetteer))
 
     def read(self) -> DataFrame:
         """All events so far."""

@@ -35,7 +35,8 @@ class StreamingAggregate:
 
 def read_event_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """Flat events from the nested Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(RAW_EVENTS)
+    # By default Spark silently skips a file that was written a week before the newest one.
+    reader = spark.readStream.schema(RAW_EVENTS).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return flatten_events(reader.parquet(inbox))
