@@ -17,9 +17,10 @@ def whole_user():
     return Window.partitionBy("user_id").orderBy("datetime", "event_id")
 
 
-@pytest.fixture
-def history(spark, as_if_huge):
+@pytest.fixture(params=["by hour", "at random events"])
+def history(request, spark, as_if_huge, monkeypatch):
     """Events with many time ties, in slices of anything from one event to dozens."""
+    monkeypatch.setattr(timeline, "task_count", lambda spark: 1 if request.param == "by hour" else 8)
     rng = random.Random(1)
     users = [rng.choice("a" * 30 + "b" * 9 + "c") for _ in range(400)]
     seconds = [rng.choice([0, 0, 0, 1, -1, rng.randrange(200)]) * 3600 + rng.randrange(3) for _ in users]
@@ -45,6 +46,13 @@ def test_masses_of_copies_are_merged_before_they_reach_one_task(spark):
     assert rows_of(timeline.sliced(events).agg(F.count("*"), F.sum(timeline.COPIES))) == [(40_001, 60_000)]
 
 
+def test_a_burst_with_one_timestamp_is_split(spark):
+    events = spark.range(90_000).selectExpr("id AS event_id", "CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS n")
+    events = events.selectExpr("event_id", "string(n % 1000) AS user_id", "timestamp_seconds(n) AS datetime")
+    sizes = timeline.sliced(events).groupBy("user_id", timeline.SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 90_000 / 8
+
+
 def test_a_few_copies_are_dropped_within_their_slice(history):
     assert_same_rows(timeline.without_copies(history.union(history.limit(50))), history)
 

@@ -1,49 +1,58 @@
 """Ordered scans over each user's dated events that never sort a busy user's history in one task.
 
 A window partitioned by user would give a service account, with its large share of the log, to a
-single task. These operators work within time slices instead: an ordinary user's whole history, or
-one hour of a busy user's. Only the first and last rows of each slice then meet in a per-user window,
-whose size the calendar bounds.
+single task. These operators work within time slices instead: an ordinary user's whole history, or a
+small stretch of a busy user's. Only the first and last rows of each slice then meet in a per-user window.
 
 Inputs have passed through `sliced` and have the columns user_id, datetime and event_id.
 """
 
 from collections.abc import Mapping
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmart.functions.columns import ColumnOrName, column, reusable
-from trailmart.functions.events import EVENT_ORDER
+from trailmart.functions.events import EVENT_ORDER, event_sequence
 from trailmart.functions.times import time_bucket
+from trailmart.operators.joins import task_count
 
 SLICE = "time_slice"
 COPIES = "copies"
-SLICE_SECONDS = 3600
+HOUR = 3600
 # A user is busy, and an event has too many copies, from about this many rows.
 MANY_ROWS = 5000
 SAMPLE_FRACTION = 0.002
 # Only the busiest users are sliced. Any other holds under 1/10,000 of the rows.
 MAX_BUSY_USERS = 10_000
+SLICES_PER_TASK = 8
+MAX_SLICES = 10_000
 
 
 def sliced(events: DataFrame) -> DataFrame:
-    """Add each event's time slice, after finding the busy users in a small sample. It affects speed, never results.
+    """Add each event's time slice. A small sample decides the slices; it affects speed, never results.
 
-    Slicing cannot split the copies of one event. If the sample shows masses of them, copies are merged
+    A busy user's history is cut at every full hour. If that would leave too much of it in one slice, as
+    with a burst or a frozen clock, it is cut at randomly chosen events instead, which costs more per row.
+
+    No cut can split the copies of one event. If the sample shows masses of them, copies are merged
     here; otherwise that shuffle is saved, and the few copies end up next to each other in their slice.
     Either way, the column `copies` says how many input rows a row stands for.
     """
-    sample = events.select("user_id", "event_id").sample(fraction=SAMPLE_FRACTION, seed=0)
-    users = sample.groupBy("user_id").agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("events"))
-    many = MANY_ROWS * SAMPLE_FRACTION
-    busy = users.where(F.col("rows") >= many).orderBy(F.desc("rows")).take(MAX_BUSY_USERS)
+    sample = events.select("user_id", *EVENT_ORDER).sample(fraction=SAMPLE_FRACTION, seed=0)
+    many, tasks = MANY_ROWS * SAMPLE_FRACTION, task_count(events.sparkSession)
+    busy = _busy_users(sample, many)
     if any(user.rows - user.events >= many for user in busy):
         events = events.groupBy(*events.columns).agg(F.count("*").alias(COPIES))
     else:
         events = events.withColumn(COPIES, F.lit(1))
     is_busy = F.col("user_id").isNull() | F.col("user_id").isin([user.user_id for user in busy])
-    return events.withColumn(SLICE, F.when(is_busy, time_bucket(SLICE_SECONDS)).otherwise(0))
+    if all(user.peak_hour < max(many, user.rows / tasks) for user in busy):
+        return events.withColumn(SLICE, F.when(is_busy, time_bucket(HOUR)).otherwise(0))
+    cuts = _random_cuts(sample, min(SLICES_PER_TASK * tasks, MAX_SLICES))
+    sequenced = events.withColumn("_sequence", F.when(is_busy, event_sequence()))
+    return sequenced.withColumn(SLICE, _cuts_before(F.col("_sequence"), cuts)).drop("_sequence")
 
 
 @reusable
@@ -127,3 +136,34 @@ def with_ordinal(events: DataFrame, name: str) -> DataFrame:
 def keep(events: DataFrame, condition: Column) -> DataFrame:
     """Filter by a condition that contains window functions."""
     return events.withColumn("_keep", condition).where("_keep").drop("_keep")
+
+
+def _busy_users(sample: DataFrame, min_rows: float) -> list[Row]:
+    """user_id with the sampled rows, the distinct events among them, and the rows of the user's fullest hour."""
+    return (
+        sample.groupBy("user_id", time_bucket(HOUR))
+        .agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("events"))
+        .groupBy("user_id")
+        .agg(F.sum("rows").alias("rows"), F.sum("events").alias("events"), F.max("rows").alias("peak_hour"))
+        .where(F.col("rows") >= min_rows)
+        .orderBy(F.desc("rows"))
+        .take(MAX_BUSY_USERS)
+    )
+
+
+def _random_cuts(sample: DataFrame, lots: int) -> list[Decimal]:
+    """The sequence numbers, in order, of one event drawn from each lot."""
+    ticket = F.xxhash64(*EVENT_ORDER)
+    drawn = sample.groupBy(F.pmod(ticket, lots)).agg(F.min_by(event_sequence(), ticket).alias("cut"))
+    return sorted(row.cut for row in drawn.collect())
+
+
+def _cuts_before(sequence: Column, cuts: list[Decimal]) -> Column:
+    """How many cuts lie before a sequence number, by binary search; 0 for null."""
+    table = F.expr(f"CAST(array({', '.join(map(str, cuts))}) AS array<decimal(38, 0)>)")
+    strides = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) < sequence, passed + stride).otherwise(passed)
+
+    return F.when(sequence.isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
