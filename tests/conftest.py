@@ -1,14 +1,13 @@
 """Fixtures shared by all tests."""
 
+import contextlib
 import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
-from tests import worlds
-from tests.comparison import plan_of
-from trailmart.operators import graph, joins, timeline
+from tests import conditions, worlds
 from trailmart.operators.gazetteer import Gazetteer
 
 
@@ -50,38 +49,11 @@ def two_cities(spark) -> Gazetteer:
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with contextlib.ExitStack() as changes:
+        yield lambda values: changes.enter_context(conditions.session_settings(spark, values))
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, settings):
-    """Make small tables take the paths meant for huge ones: nothing is broadcast, and modest keys are split."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_TASK", 20)
-    monkeypatch.setattr(joins, "PAIRING_ROWS_PER_TASK", 3)
-    monkeypatch.setattr(graph, "MAX_LOCAL_LINKS", 10)
-    monkeypatch.setattr(timeline, "MANY_ROWS", 22)
-    monkeypatch.setattr(timeline, "SAMPLE_FRACTION", 1.0)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-
-
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The physical plans of all tables written during the test, intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        return write(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
+def as_if_huge(spark):
+    with conditions.as_if_huge(spark):
+        yield

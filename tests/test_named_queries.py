@@ -1,16 +1,18 @@
 """Every named query against its plain SQL statement, for flaws in its plans, and on nearly empty logs."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests import worlds
-from tests.comparison import assert_matches_sql, plan_of
+from tests import conditions, worlds
+from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
 from trailmart import plain_sql
 from trailmart.catalog import named_queries
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if plain_sql.has_statement(name)]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 FLAWS = {
     "cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
     "row-at-a-time Python": r"BatchEvalPython",
@@ -18,44 +20,88 @@ FLAWS = {
 }
 
 
+class Results:
+    """The results, over one folder, of the queries that the selected tests need.
+
+    On small tables a query keeps few cores busy, so several are run at a time.
+    """
+
+    def __init__(self, request, data_dir: str):
+        self._spark, self._data_dir = request.getfixturevalue("spark"), data_dir
+        tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        names = [test.callspec.params["name"] for test in tests if "name" in test.callspec.params] or QUERIES
+        with conditions.recording_plans() as self.plans, ThreadPoolExecutor(max_workers=4) as pool:
+            self._outcomes: dict[str, Future] = {name: pool.submit(self._run, name) for name in names}
+
+    def rows(self, name: str) -> list[tuple]:
+        return self._outcomes[name].result()[1]
+
+    def assert_matches_sql(self, name: str) -> None:
+        columns, rows = self._outcomes[name].result()
+        expected_columns, expected_rows = run_sql(name, self._data_dir)
+        assert columns == expected_columns
+        assert_same_rows(rows, expected_rows)
+
+    def _run(self, name: str) -> tuple[list[str], list[tuple]]:
+        result = QUERIES[name](self._spark, self._data_dir)
+        self.plans.append(plan_of(result))
+        return result.columns, rows_of(result)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return worlds.write_world(tmp_path_factory.mktemp("empty"), events=[])
+def generated(request, data_root) -> Results:
+    return Results(request, str(data_root / "sf0.01"))
 
 
 @pytest.fixture(scope="module")
-def extreme_dir(tmp_path_factory) -> str:
-    return worlds.extreme_world(tmp_path_factory.mktemp("extreme"))
+def awkward(request, spark, awkward_dir) -> Results:
+    foreign_zone = {"spark.sql.session.timeZone": "America/St_Johns"}
+    with conditions.as_if_huge(spark), conditions.session_settings(spark, foreign_zone):
+        return Results(request, awkward_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_plans_scale_and_match_sql_on_generated_tables(spark, data_root, written_plans, name):
-    data_dir = str(data_root / "sf0.01")
-    result = QUERIES[name](spark, data_dir)
-    for plan in [*written_plans, plan_of(result)]:
-        assert not [flaw for flaw, pattern in FLAWS.items() if re.search(pattern, plan)], plan
-    if name in WITH_SQL:
-        assert_matches_sql(result, name, data_dir)
-    else:
-        assert not result.isEmpty()
+@pytest.fixture(scope="module")
+def extreme(request, tmp_path_factory) -> Results:
+    return Results(request, worlds.extreme_world(tmp_path_factory.mktemp("extreme")))
+
+
+@pytest.fixture(scope="module")
+def empty(request, tmp_path_factory) -> Results:
+    return Results(request, worlds.write_world(tmp_path_factory.mktemp("empty"), events=[]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows_in_a_foreign_time_zone(spark, awkward_dir, as_if_huge, settings, name):
-    settings({"spark.sql.session.timeZone": "America/St_Johns"})
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_matches_sql_on_generated_tables(generated, name):
+    generated.assert_matches_sql(name)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_an_empty_log(spark, empty_dir, name):
-    without_events = {"read_cities": 2, "refit_zone_centres": 2, "refresh_marts_restart": 3}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == without_events.get(name, 0)
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_has_rows_on_generated_tables(generated, name):
+    assert generated.rows(name)
+
+
+@pytest.mark.parametrize("flaw", FLAWS)
+def test_no_plan_has_a_flaw_that_stops_it_from_scaling(generated, flaw):
+    assert generated.plans
+    assert not [plan for plan in generated.plans if re.search(FLAWS[flaw], plan)]
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_matches_sql_on_awkward_rows_as_if_huge_in_a_foreign_time_zone(awkward, name):
+    awkward.assert_matches_sql(name)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_matches_sql_on_a_few_extreme_rows(extreme, name):
+    extreme.assert_matches_sql(name)
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_runs_on_a_few_extreme_rows(extreme, name):
+    extreme.rows(name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_a_handful_of_extreme_rows(spark, extreme_dir, name):
-    result = QUERIES[name](spark, extreme_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, name, extreme_dir)
-    else:
-        result.toArrow()
+def test_runs_on_an_empty_log(empty, name):
+    without_events = {"read_cities": 2, "refit_zone_centres": 2, "city_dictionary_audit": 2, "refresh_marts_restart": 3}
+    assert len(empty.rows(name)) == without_events.get(name, 0)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.comparison import plan_of
+from tests.conditions import recording_plans
 from trailmart.catalog import named_queries
 
 
@@ -40,6 +41,7 @@ def test_times_are_not_read_where_they_play_no_role(plan):
 
 
 @pytest.mark.parametrize(("name", "scans"), [("zone_mart", 1), ("user_mart", 2), ("friend_recommendations", 3)])
-def test_passes_over_the_log(plan, written_plans, name, scans):
-    plan(name)
+def test_passes_over_the_log(plan, name, scans):
+    with recording_plans() as written_plans:
+        plan(name)
     assert sum(text.count("geo_events.parquet") for text in written_plans) == scans
