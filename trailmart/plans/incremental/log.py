@@ -1,5 +1,6 @@
 """The stored event log, and the loop that feeds each day's new events to the tables derived from it."""
 
+import itertools
 from collections.abc import Iterator
 from typing import Protocol
 
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from trailmart.operators.joins import not_yet_in
 from trailmart.operators.ranking import first_per_key
+from trailmart.sources import scratch
 from trailmart.sources.events import flatten_events
 from trailmart.sources.schemas import RAW_EVENTS
-from trailmart.sources.scratch import materialize
 from trailmart.sources.tables import AppendTable
 
 HISTORY_BATCH = 0
@@ -28,8 +29,8 @@ class MaintainedTable(Protocol):
 
 def unseen_events(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     """The earliest delivered row of each event id that the log lacks. Replays are skipped whatever they contain."""
-    earliest = materialize(first_per_key(deliveries, ["event_id"], ["date"]))
-    return materialize(not_yet_in(earliest, log, ["event_id"]))
+    earliest = scratch.materialize(first_per_key(deliveries, ["event_id"], ["date"]))
+    return scratch.materialize(not_yet_in(earliest, log, ["event_id"]))
 
 
 class EventLog:
@@ -64,8 +65,7 @@ class EventLog:
 
 def apply_deliveries(log: EventLog, deliveries: DataFrame, *tables: MaintainedTable) -> None:
     """Merge deliveries into the log and the tables, letting any table that is new or behind catch up."""
-    for table in tables:
-        table.apply(HISTORY_BATCH, flatten_events(log.history))
-    for batch, added in log.deliver(deliveries):
-        for table in tables:
-            table.apply(batch, flatten_events(added))
+    with scratch.scope(deliveries.sparkSession):
+        for batch, added in itertools.chain([(HISTORY_BATCH, log.history)], log.deliver(deliveries)):
+            for table in tables:
+                table.apply(batch, flatten_events(added))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.plans.marts import builders
+from trailmart.sources import scratch
 from trailmart.sources.cities import read_cities
 from trailmart.sources.events import assign_event_id, flatten_events, read_events, sample_events
 from trailmart.sources.publish import require_separate, write_mart
-from trailmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +26,9 @@ def load_inputs(spark: SparkSession, events_path: str, cities_path: str, sample:
     """
     raw = sample_events(read_events(spark, events_path), sample)
     if "event_id" not in spark.read.parquet(events_path).columns:
-        raw = materialize(assign_event_id(raw))
+        raw = scratch.materialize(assign_event_id(raw))
     elif sample < 1:
-        raw = materialize(raw)
+        raw = scratch.materialize(raw)
     return flatten_events(raw), Gazetteer(read_cities(spark, cities_path))
 
 
@@ -65,7 +65,8 @@ def _publish(
     log.info("Building %s from %s (sample %s)", output_path, events_path, sample)
     try:
         require_separate(spark, [events_path, cities_path], [output_path])
-        published = write_mart(build(*load_inputs(spark, events_path, cities_path, sample)), output_path)
+        with scratch.scope(spark):
+            published = write_mart(build(*load_inputs(spark, events_path, cities_path, sample)), output_path)
     except Exception:
         log.exception("Could not publish %s", output_path)
         raise

@@ -4,7 +4,7 @@ import datetime as dt
 import functools
 import hashlib
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +70,11 @@ class Refresh:
     def run(self, skip: Collection[str] = ()) -> None:
         """Make one attempt: the user mart first, then the other two side by side, except those to `skip` for now."""
         attempt = self._record.begin_attempt()
-        self._publish("user", attempt)
-        others = [functools.partial(self._publish, mart, attempt) for mart in ("zone", "friend") if mart not in skip]
-        run_together(self._spark, *others)
+        inputs = functools.cache(lambda: load_inputs(self._spark, self._paths.events, self._paths.cities, self._sample))
+        steps = {mart: functools.partial(self._publish, mart, inputs, attempt) for mart in MART_SCHEMAS}
+        with scratch.scope(self._spark):
+            steps.pop("user")()
+            run_together(self._spark, *[step for mart, step in steps.items() if mart not in skip])
 
     def control_totals(self) -> DataFrame:
         """Per mart and zone, the published rows and a total: cities travelled, events counted or users advised."""
@@ -101,18 +103,14 @@ class Refresh:
         ]
         return functools.reduce(DataFrame.union, counts)
 
-    @functools.cached_property
-    def _inputs(self) -> tuple[DataFrame, Gazetteer]:
-        return load_inputs(self._spark, self._paths.events, self._paths.cities, self._sample)
-
-    def _publish(self, mart: str, attempt: int) -> None:
+    def _publish(self, mart: str, inputs: Callable[[], tuple[DataFrame, Gazetteer]], attempt: int) -> None:
         path = self._paths.marts[mart]
         if self._record.published_by(mart, path):
             log.info("The %s mart of this run is already published", mart)
             return
         for tries_left in reversed(range(TRIES_PER_MART)):
             try:
-                write_mart(self._builders[mart](*self._inputs), path)
+                write_mart(self._builders[mart](*inputs()), path)
                 break
             except Exception:
                 log.exception("The %s mart failed; %s", mart, "trying again" if tries_left else "giving up")

@@ -1,4 +1,4 @@
-"""Playing a stored log through a live table, to fill the table from history."""
+"""Playing a stored log through a live table, to see what the stream would have made of it."""
 
 import math
 
@@ -19,14 +19,19 @@ def replay(raw: DataFrame, table: MaintainedTable | runner.StreamingAggregate, b
     The stream ends after the first batch and then resumes from its checkpoint, as a scheduled job would.
     """
     spark = raw.sparkSession
-    folder = scratch.new_folder(spark, "replay")
-    rows_per_file = math.ceil(raw.count() / (batches * FILES_PER_BATCH))
-    raw.write.options(maxRecordsPerFile=rows_per_file, **QUICK_PARQUET).parquet(f"{folder}/waiting")
-    names = files.list_names(spark, f"{folder}/waiting")
-    per_batch = math.ceil(len(names) / batches)
-    for arriving in (names[:per_batch], names[per_batch:]):
-        for name in arriving:
-            files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
-        events = runner.read_event_stream(spark, f"{folder}/inbox", per_batch)
-        runner.start(events, table, f"{folder}/checkpoint").awaitTermination()
+    with scratch.scope(spark):
+        folder = scratch.new_folder(spark, "replay")
+        names = _split_into_files(raw, f"{folder}/waiting", batches * FILES_PER_BATCH)
+        per_batch = math.ceil(len(names) / batches)
+        for arriving in (names[:per_batch], names[per_batch:]):
+            for name in arriving:
+                files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
+            events = runner.read_event_stream(spark, f"{folder}/inbox", per_batch)
+            runner.start(events, table, f"{folder}/checkpoint").awaitTermination()
     return table.read()
+
+
+def _split_into_files(raw: DataFrame, folder: str, at_least: int) -> list[str]:
+    """Copy the rows unchanged, without a shuffle, into several files, and return their names in the log's order."""
+    raw.write.options(maxRecordsPerFile=math.ceil(raw.count() / at_least), **QUICK_PARQUET).parquet(folder)
+    return files.list_names(raw.sparkSession, folder)
