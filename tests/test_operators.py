@@ -63,6 +63,8 @@ def test_shifts_cross_slices(history, offsets):
     shifts = {f"shift_{n}": ("value", offset) for n, offset in enumerate(offsets)}
     expected = with_gaps.withColumns({name: F.lead(*shift).over(whole_user()) for name, shift in shifts.items()})
     assert_same_rows(timeline.with_shifted(with_gaps, shifts), expected)
+    wanted = F.col("shift_0") == 1
+    assert_same_rows(timeline.with_shifted(with_gaps, shifts, where=wanted), expected.where(wanted))
 
 
 def test_runs_cross_slices(history):

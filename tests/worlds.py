@@ -169,7 +169,7 @@ def awkward_world(folder: Path, seed: int = 1) -> str:
 
     ids = rng.sample(range(-1000, 100_000), 2300)
     log = [some_event(event_id, rng.choice([None, *[day.date() for day in busy_days]])) for event_id in ids[:2000]]
-    log += rng.choices(log, k=100) + [log[0]] * 60
+    log += rng.choices(log, k=100) + [message(9, "2025-03-01 15:00:00", B, to=10, event_id=-2000)] * 400
     rng.shuffle(log)
     days = [dt.date(2025, 5, day) for day in (1, 2, 4)]
     deliveries = [some_event(event_id, day) for day in days for event_id in rng.sample(ids[1980:], 120)]

@@ -35,9 +35,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 class Salted:
     """A table whose crowded keys are cut into parts, ready to be joined any number of times.
 
-    Making one samples the keys. Only crowded keys are salted, each in proportion to its size,
-    so the other side of a join is replicated for those keys alone. A row's part is a hash of the column
-    `salt`, or else of the whole row, so a task that is run again sends it to the same place.
+    Making one samples the keys. Only crowded keys are salted, each in proportion to its size, so the
+    other side of a join is replicated for those keys alone. A row's part is a hash of the column `salt`,
+    or else of the whole row, so a task that is run again sends it to the same place.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None, salt: str | None = None):
@@ -85,7 +85,8 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     salted = Salted(left, keys, PAIRING_ROWS_PER_TASK)
     tasks = task_count(left.sparkSession)
     left, right = (side.repartition(tasks, *salted.keys) for side in (salted.rows, salted.replicate(right)))
-    return left.join(right, salted.keys).drop(PART)
+    # Spark takes exploded rows to be as small as their source, and might otherwise broadcast them.
+    return left.join(right.hint("merge"), salted.keys).drop(PART)
 
 
 def not_yet_in(new: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from trailmart.operators.joins import task_count
 SLICE = "time_slice"
 COPIES = "copies"
 HOUR = 3600
-# A user is busy, and an event has too many copies, from about this many rows.
+# A user is busy from about this many rows.
 MANY_ROWS = 5000
 SAMPLE_FRACTION = 0.002
 # Only the busiest users are sliced. Any other holds under 1/10,000 of the rows.
@@ -43,12 +43,13 @@ def sliced(events: DataFrame) -> DataFrame:
     sample = events.select("user_id", *EVENT_ORDER).sample(fraction=SAMPLE_FRACTION, seed=0)
     many, tasks = MANY_ROWS * SAMPLE_FRACTION, task_count(events.sparkSession)
     busy = _busy_users(sample, many)
-    if any(user.rows - user.events >= many for user in busy):
+    too_many = max(many, sum(user.rows for user in busy) / tasks)
+    if any(user.most_copies >= too_many for user in busy):
         events = events.groupBy(*events.columns).agg(F.count("*").alias(COPIES))
     else:
         events = events.withColumn(COPIES, F.lit(1))
     is_busy = F.col("user_id").isNull() | F.col("user_id").isin([user.user_id for user in busy])
-    if all(user.peak_hour < max(many, user.rows / tasks) for user in busy):
+    if all(user.peak_hour < too_many for user in busy):
         return events.withColumn(SLICE, F.when(is_busy, time_bucket(HOUR)).otherwise(0))
     cuts = _random_cuts(sample, min(SLICES_PER_TASK * tasks, MAX_SLICES))
     sequenced = events.withColumn("_sequence", F.when(is_busy, event_sequence()))
@@ -71,10 +72,11 @@ def without_copies(events: DataFrame) -> DataFrame:
     return keep(events, changes_in_slice("event_id"))
 
 
-def with_shifted(events: DataFrame, shifts: Mapping[str, tuple[str, int]]) -> DataFrame:
+def with_shifted(events: DataFrame, shifts: Mapping[str, tuple[str, int]], where: Column | None = None) -> DataFrame:
     """Add values from the same user's nearby events, or null where there is no such event.
 
     `shifts` maps each new column to its source column and an offset: -1 is the previous event, 1 the next.
+    `where` filters the result, early enough to keep the rejected rows out of the second shuffle.
     """
     reach = max(abs(offset) for _, offset in shifts.values())
     offsets = {offset for _, offset in shifts.values()} | {-reach, reach}
@@ -87,17 +89,18 @@ def with_shifted(events: DataFrame, shifts: Mapping[str, tuple[str, int]]) -> Da
         {name: at(source, offset, within_slice()) for name, (source, offset) in shifts.items()}
         | {flag: at("event_id", offset, within_slice()).isNull() for offset, flag in leaves_slice.items()}
     )
-    edges = across_slices(F.col(leaves_slice[-reach]) | F.col(leaves_slice[reach]))
+    is_edge = F.col(leaves_slice[-reach]) | F.col(leaves_slice[reach])
     stitched = {
-        name: F.when(F.col(leaves_slice[offset]), at(source, offset, edges)).otherwise(F.col(name))
+        name: F.when(F.col(leaves_slice[offset]), at(source, offset, across_slices(is_edge))).otherwise(F.col(name))
         for name, (source, offset) in shifts.items()
     }
-    return local.withColumns(stitched).drop(*leaves_slice.values())
+    wanted = F.lit(True) if where is None else where
+    return local.where(is_edge | wanted).withColumns(stitched).where(wanted).drop(*leaves_slice.values())
 
 
-def with_previous(events: DataFrame, *columns: str) -> DataFrame:
+def with_previous(events: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
     """Add these columns of the user's previous event, named previous_<column>."""
-    return with_shifted(events, {f"previous_{name}": (name, -1) for name in columns})
+    return with_shifted(events, {f"previous_{name}": (name, -1) for name in columns}, where)
 
 
 def changes_in_slice(value: ColumnOrName) -> Column:
@@ -139,12 +142,14 @@ def keep(events: DataFrame, condition: Column) -> DataFrame:
 
 
 def _busy_users(sample: DataFrame, min_rows: float) -> list[Row]:
-    """user_id with the sampled rows, the distinct events among them, and the rows of the user's fullest hour."""
+    """user_id with the sampled rows: in all, in the fullest hour and of the most repeated event."""
     return (
-        sample.groupBy("user_id", time_bucket(HOUR))
-        .agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("events"))
+        sample.groupBy("user_id", time_bucket(HOUR).alias("hour"), "event_id")
+        .count()
+        .groupBy("user_id", "hour")
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("copies"))
         .groupBy("user_id")
-        .agg(F.sum("rows").alias("rows"), F.sum("events").alias("events"), F.max("rows").alias("peak_hour"))
+        .agg(F.sum("rows").alias("rows"), F.max("rows").alias("peak_hour"), F.max("copies").alias("most_copies"))
         .where(F.col("rows") >= min_rows)
         .orderBy(F.desc("rows"))
         .take(MAX_BUSY_USERS)

@@ -10,8 +10,8 @@ from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.joins import lookup, task_count
 from trailmart.sources.scratch import materialize
 
-# HyperLogLog with 2^13 registers: at most 4 KB and a standard error of about 1.1%.
-HLL_PRECISION = 13
+# HyperLogLog with 2^12 registers: about 2 KB at most, and a standard error of 1.6%.
+HLL_PRECISION = 12
 # Quantiles are within 1/2000 of the rows of their true rank.
 QUANTILE_ACCURACY = 2000
 # Counters per frequent-items sketch; a count is then off by less than 0.1% of the rows.

@@ -34,8 +34,9 @@ class StoredUserMart:
         if self._mart.has(batch):
             return
         new = self._placed.append(batch, self._gazetteer.tag(located_events(events)))
-        histories = lookup(self._placed.read(through=batch), new.select("user_id").distinct(), ["user_id"], "semi")
-        self._mart.upsert(batch, assemble_profile(timeline.sliced(histories)))
+        everyone = timeline.sliced(self._placed.read(through=batch))
+        touched = lookup(everyone, new.select("user_id").distinct(), ["user_id"], "semi", salt="event_id")
+        self._mart.upsert(batch, assemble_profile(touched))
 
     def read(self) -> DataFrame:
         """The current mart."""

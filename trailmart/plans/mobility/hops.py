@@ -10,29 +10,33 @@ from trailmart.operators.joins import lookup
 from trailmart.operators.timeline import with_previous, without_copies
 
 
-def hops(trail: DataFrame, *columns: str) -> DataFrame:
-    """Every trail event with distance_km and elapsed_seconds since the one before; null for a user's first.
+def hop_km() -> Column:
+    """A hop's length."""
+    return haversine_km("previous_lat", "previous_lon", "lat", "lon")
 
-    Any further columns of the event before are added as previous_<column>.
+
+def hop_seconds() -> Column:
+    """A hop's duration."""
+    return seconds_between("previous_datetime", "datetime")
+
+
+def hops(trail: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
+    """Trail events with distance_km and elapsed_seconds since the one before; null for a user's first.
+
+    That event's id, time, point and any further `columns` are added as previous_<column>, for `where` to use.
     """
-    linked = with_previous(without_copies(trail), "event_id", "datetime", "lat", "lon", *columns)
-    return linked.withColumns(
-        {
-            "distance_km": haversine_km("previous_lat", "previous_lon", "lat", "lon"),
-            "elapsed_seconds": seconds_between("previous_datetime", "datetime"),
-        }
-    )
+    linked = with_previous(without_copies(trail), "event_id", "datetime", "lat", "lon", *columns, where=where)
+    return linked.withColumns({"distance_km": hop_km(), "elapsed_seconds": hop_seconds()})
 
 
 def is_impossible(min_km: float = 100.0, max_kmh: float = 1000.0) -> Column:
     """True for a hop that is too long to be a positioning error and too fast for an airliner."""
-    distance = F.col("distance_km")
-    return distance > F.greatest(F.lit(min_km), max_kmh * F.col("elapsed_seconds") / 3600)
+    return hop_km() > F.greatest(F.lit(min_km), max_kmh * hop_seconds() / 3600)
 
 
 def impossible_travel(trail: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0) -> DataFrame:
     """The hops that nobody could have made."""
-    flagged = hops(trail).where(is_impossible(min_km, max_kmh))
+    flagged = hops(trail, where=is_impossible(min_km, max_kmh))
     return flagged.select("event_id", "user_id", "previous_event_id", "distance_km", "elapsed_seconds")
 
 
@@ -45,8 +49,7 @@ def border_crossings(city_trail: DataFrame, max_km: float = 5.0) -> DataFrame:
     ends = ["previous_city_name", "city_name"]
     is_short = F.col("distance_km") <= max_km
     return (
-        hops(city_trail, "city_name")
-        .where(F.col("previous_city_name") != F.col("city_name"))
+        hops(city_trail, "city_name", where=F.col("previous_city_name") != F.col("city_name"))
         .groupBy(F.least(*ends).alias("city_left"), F.greatest(*ends).alias("city_right"))
         .agg(
             F.count_if(is_short).alias("short_moves"),
