@@ -143,3 +143,9 @@ def test_refitted_centres_match_plain_k_means(spark):
         refit_zone_centres(spark.createDataFrame(users, POINTS), dictionary),
         [(n + 1, names[n], *centre, int(sum(chosen == n))) for n, centre in enumerate(centres)],
     )
+
+
+def test_a_centre_whose_users_cancel_out_stays(spark):
+    users = spark.createDataFrame([("here", 0.0, 0.0), ("opposite", 0.0, 180.0)], POINTS)
+    only_city = worlds.gazetteer(spark, [("Only", 10.0, 20.0, "UTC")]).cities
+    assert rows_of(refit_zone_centres(users, only_city, steps=1)) == [(1, "Only", 10.0, 20.0, 2)]

@@ -38,32 +38,18 @@ def travel_routes(trail: DataFrame, **greatest: Column) -> DataFrame:
     A route is one row, so it has to end up in one task. But that task only concatenates legs that were
     sorted elsewhere, one per time slice.
     """
-    city = F.when(F.col("datetime").isNotNull(), F.col("city_name"))
-    stop = F.when(timeline.changes_in_slice(city), F.struct(in_event_order().alias("arrival"), "city_name"))
-    legs = (
-        trail.withColumn("stop", stop)
-        .groupBy("user_id", SLICE)
-        .agg(F.sort_array(F.collect_list("stop")).alias("stops"), *[F.max(v).alias(k) for k, v in greatest.items()])
-    )
-
-    def city_at(position: int) -> Column:
-        return F.try_element_at("stops", F.lit(position))["city_name"]
+    entries = F.sum(F.size("stops"))
 
     def chained(field: str) -> Column:
         parts = F.sort_array(F.collect_list(F.struct(SLICE, F.col("stops")[field].alias("part"))))
         return F.when(entries > 0, F.flatten(parts["part"]))
 
-    continues = F.lag(city_at(-1)).over(Window.partitionBy("user_id").orderBy(SLICE)) == city_at(1)
-    entries = F.sum(F.size("stops"))
-    return (
-        legs.withColumn("stops", F.slice("stops", F.when(continues, 2).otherwise(1), F.size("stops")))
-        .groupBy("user_id")
-        .agg(
-            F.when(entries > 0, entries).alias("travel_count"),
-            chained("city_name").alias("travel_array"),
-            chained("arrival").alias("arrivals"),
-            *[F.max(name).alias(name) for name in greatest],
-        )
+    users = _legs(trail, greatest).groupBy("user_id")
+    return users.agg(
+        F.when(entries > 0, entries).alias("travel_count"),
+        chained("city_name").alias("travel_array"),
+        chained("arrival").alias("arrivals"),
+        *[F.max(name).alias(name) for name in greatest],
     )
 
 
@@ -112,3 +98,17 @@ def frequent_routes(arrived: DataFrame, min_stops: int = 3, max_stops: int = 5,
         .where(F.col("users") >= min_users)
         .select("route", F.size("route").alias("stops"), "users", "occurrences")
     )
+
+
+def _legs(trail: DataFrame, greatest: dict[str, Column]) -> DataFrame:
+    """One row per user and time slice, with the arrivals in that slice as the array `stops`."""
+    city = F.when(F.col("datetime").isNotNull(), F.col("city_name"))
+    stop = F.when(timeline.changes_in_slice(city), F.struct(in_event_order().alias("arrival"), "city_name"))
+    extremes = [F.max(value).alias(name) for name, value in greatest.items()]
+    slices = trail.withColumn("stop", stop).groupBy("user_id", SLICE)
+    legs = slices.agg(F.sort_array(F.collect_list("stop")).alias("stops"), *extremes)
+
+    # A slice's first stop is no arrival if the slice before ended in the same city.
+    first_city, last_city = (F.try_element_at("stops", F.lit(end))["city_name"] for end in (1, -1))
+    continues = F.lag(last_city).over(Window.partitionBy("user_id").orderBy(SLICE)) == first_city
+    return legs.withColumn("stops", F.slice("stops", F.when(continues, 2).otherwise(1), F.size("stops")))

@@ -8,12 +8,15 @@ from trailmart.operators.nearest import NearestSites
 from trailmart.operators.ranking import number_rows
 from trailmart.sources.scratch import materialize
 
+# A mean vector shorter than this is zero but for floating-point error, and has no direction.
+MIN_PULL = 1e-14
+
 
 def refit_zone_centres(positions: DataFrame, cities: DataFrame, steps: int = 10) -> DataFrame:
     """Spherical k-means over user positions, started from the distinct points of the city dictionary.
 
     Each step assigns positions without a shuffle and sums one vector per centre and partition. A centre
-    that attracts nobody stays where it is.
+    that attracts nobody, or whose users cancel out, stays where it is.
     """
     points = materialize(positions.select("lat", "lon", *unit_vector()))
     spots = cities.groupBy(F.col("city_lat").alias("lat"), F.col("city_lon").alias("lon"))
@@ -32,6 +35,6 @@ def _move(centres: DataFrame, points: DataFrame) -> DataFrame:
         .groupBy(*centres.columns)
         .agg(F.count("x").alias("users"), *[F.sum(axis).alias(axis) for axis in "xyz"])
     )
-    pulled = (F.col("x") != 0) | (F.col("y") != 0) | (F.col("z") != 0)
+    pulled = F.hypot(F.hypot("x", "y"), "z") > MIN_PULL * F.col("users")
     moved = zip(("lat", "lon"), direction("x", "y", "z"))
     return sums.withColumns({name: F.when(pulled, value).otherwise(F.col(name)) for name, value in moved}).drop(*"xyz")
