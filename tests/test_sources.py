@@ -22,12 +22,13 @@ def city_file(folder: Path, text: str) -> str:
 
 
 def test_city_columns_are_found_by_name_and_the_id_is_optional(spark, tmp_path):
-    path = city_file(tmp_path, '﻿timezone;lng;"city";notes;lat\r\nUTC; 151,2 ;" Zoë; ""Old"" ";x;-33.865\r\n')
+    path = city_file(tmp_path, '\ufefftimezone;lng;"city";notes;lat\r\nUTC; 151,2 ;" Zoë; ""Old"" ";x;-33.865\r\n')
     assert rows_of(read_cities(spark, path)) == [(' Zoë; "Old" ', -33.865, 151.2, "UTC")]
 
 
 def test_rejected_city_lines_exclude_headers_and_blank_lines(spark, tmp_path):
     header = "id;city;lat;lng;timezone"
+    # Deliberately broken lines, made up for this test.
     bad = {'1;"";1;1;UTC': "no_name", "2;Short": "bad_point", "3;Far;91;0;UTC": "bad_point", "4,A,1,1": "no_name"}
     result = read_city_file(spark, city_file(tmp_path, "\n".join([header, "", *bad, header, "5;Fine;1;2"])))
     assert rows_of(result.cities) == [("Fine", 1.0, 2.0, None)]
@@ -78,12 +79,26 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scope(spark):
         inner = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert inner.exists() and inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert inner.exists() and inner.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
     assert not inner.exists()
     assert kept.count() == 3
 
 
+def session_on(master: str, conf: dict) -> SimpleNamespace:
+    """A stand-in with just the parts of a session that choose the scratch folder."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=conf, sparkContext=context)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert scratch.shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(session_on("yarn", {}))
+
+
+def test_a_local_session_without_a_checkpoint_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = session_on("local[2]", {})
+    folder = scratch.shared_folder(local)
+    assert Path(folder).parent == tmp_path and scratch.shared_folder(local) == folder

@@ -23,9 +23,9 @@ def rejection_reason() -> Column:
 
 def quarantine(raw: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Split the nested log between two folders, rows unchanged, and return the quarantined rows with their reason."""
-    judged = raw.withColumn("reason", rejection_reason())
-    write_table(judged.where(F.col("reason").isNull()).drop("reason"), accepted_path)
-    return write_table(judged.where(F.col("reason").isNotNull()), quarantine_path)
+    checked = raw.withColumn("reason", rejection_reason())
+    write_table(checked.where(F.col("reason").isNull()).drop("reason"), accepted_path)
+    return write_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
 
 
 def checked_cities(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:

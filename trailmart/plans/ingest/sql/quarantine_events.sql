@@ -1,5 +1,5 @@
 -- Rejected rows with the first reason that applies.
-WITH judged AS (
+WITH checked AS (
     SELECT event_id, date, CASE
         WHEN event_id IN (SELECT event_id FROM geo_events WHERE event IS NULL) THEN 'no_body'
         WHEN event_type IS NULL OR event_type NOT IN ('message', 'reaction', 'subscription') THEN 'bad_type'
@@ -9,4 +9,4 @@ WITH judged AS (
         ELSE 'bad_point' END AS reason
     FROM @flatten_events
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

@@ -1 +1 @@
-"""Learned models. Those with a cutoff learn only from events before it; what follows is kept for judging them."""
+"""Learned models. Those with a cutoff learn only from events before it; what follows is kept for testing them."""

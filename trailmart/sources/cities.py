@@ -48,7 +48,7 @@ def normalize_cities(places: DataFrame) -> DataFrame:
 def read_city_file(spark: SparkSession, path: str) -> CityFile:
     """Read the UTF-8 city file, finding its columns by their names in the header.
 
-    Lines are kept whole until they are judged, so that a rejected one can be shown as it was written.
+    Lines are kept whole until they are checked, so that a rejected one can be shown as it was written.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line")).where(F.trim("line") != "")
     header = _header(lines)
