@@ -1,6 +1,7 @@
 """The refresh and the command line: publishing, failing and resuming."""
 
 import datetime as dt
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from tests import worlds
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.worlds import A, B, message, subscription
 from trailmart import cli
+from trailmart.catalog import named_queries
 from trailmart.plans.marts import builders, queries
 from trailmart.plans.marts.refresh import MART_SCHEMAS, Refresh, RefreshPaths
 from trailmart.session import SQL_DEFAULTS
@@ -179,6 +181,11 @@ def test_validation_commands(spark, paths, tmp_path):
     assert rows_of(spark.read.parquet(quarantine)) == [("B;north;1", "bad_point")]
 
 
+def test_every_named_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(named_queries())
+
+
 def test_list_command(capsys):
     assert cli.main(["list"]) == 0
     assert "zone_mart: Publish the zone mart" in capsys.readouterr().out

@@ -74,8 +74,8 @@ def read_city_file(spark: SparkSession, path: str) -> CityFile:
 
 
 def read_cities(spark: SparkSession, path: str) -> DataFrame:
-    """Usable cities from either kind of dictionary; Parquet is recognised by its file names."""
-    if any(name.endswith(".parquet") for name in files.list_names(spark, path)):
+    """Usable cities from either kind of dictionary; Parquet is recognised by its name or its files'."""
+    if any(name.endswith(".parquet") for name in [path, *files.list_names(spark, path)]):
         return normalize_cities(read_places(spark, path))
     return read_city_file(spark, path).cities
 
