@@ -4,13 +4,13 @@ import statistics
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmart.functions.events import in_event_order
 from trailmart.functions.times import day_of
 from trailmart.operators.joins import task_count
-from trailmart.operators.timeline import without_copies
-from trailmart.plans.mobility.routes import arrivals
+from trailmart.operators.timeline import SLICE, changes_in_slice, without_copies
 from trailmart.sources.scratch import materialize
 
 FEATURES = ["points", "active_days", "cities", "travel_count"]
@@ -19,14 +19,38 @@ MIN_SPREAD = 1e-9
 
 
 def mobility_features(trail: DataFrame) -> DataFrame:
-    """Each user's number of trail events, active days, cities and arrivals."""
-    presence = without_copies(trail).groupBy("user_id", day_of().alias("day"), "city_name").count()
-    activity = presence.groupBy("user_id").agg(
-        F.sum("count").alias("points"),
-        F.size(F.collect_set("day")).cast("long").alias("active_days"),
-        F.size(F.collect_set("city_name")).cast("long").alias("cities"),
+    """Each user's number of trail events, active days, cities and arrivals, from one shuffle of the trail.
+
+    The sets of days and cities are bounded by the calendar and the dictionary.
+    """
+    slices = (
+        without_copies(trail)
+        .withColumn("arrives", changes_in_slice("city_name"))
+        .groupBy("user_id", SLICE)
+        .agg(
+            F.count("*").alias("points"),
+            F.collect_set(day_of()).alias("active_days"),
+            F.collect_set("city_name").alias("cities"),
+            F.count_if("arrives").alias("stops"),
+            F.min_by("city_name", in_event_order()).alias("first_city"),
+            F.max_by("city_name", in_event_order()).alias("last_city"),
+        )
+    )
+    left_off_in = F.lag("last_city").over(Window.partitionBy("user_id").orderBy(SLICE))
+
+    def distinct_in_all(name: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(name)))).cast("long").alias(name)
+
+    return (
+        slices.withColumn("continues", left_off_in.eqNullSafe(F.col("first_city")).cast("int"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("points").alias("points"),
+            distinct_in_all("active_days"),
+            distinct_in_all("cities"),
+            F.sum(F.col("stops") - F.col("continues")).alias("travel_count"),
+        )
     )
-    return activity.join(arrivals(trail).groupBy("user_id").agg(F.count("*").alias("travel_count")), "user_id")
 
 
 def segment_users(features: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
