@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,6 +80,17 @@ def test_nearest_sites_are_exact_near_and_far(spark, each_method, as_if_huge):
     assert_same_rows(closest, [(point, name) for point, nth, name, _ in expected if nth == 1] + [("lost", None)])
 
 
+def test_cities_are_exact_all_over_the_globe_and_on_cell_edges(spark, data_root, tmp_path):
+    rng = random.Random(7)
+    cities = pq.read_table(data_root / "sf0.001" / "geo_cities.parquet", columns=worlds.PLACE_SCHEMA.names[1:])
+    points = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(20_000)]
+    points += [(row * 2.25, column * 2.25) for row in range(-39, 40) for column in range(-80, 81)]
+    events = [worlds.message(1, point=point) for point in points]
+    data_dir = worlds.write_world(tmp_path, events, [tuple(city.values()) for city in cities.to_pylist()])
+    for name in ("nearest_city", "nearest_three_cities"):
+        assert_matches_sql(getattr(queries, name)(spark, data_dir), name, data_dir)
+
+
 @pytest.mark.parametrize("name", ["nearest_city", "nearest_three_cities"])
 def test_every_method_breaks_ties_between_cities_alike(spark, awkward_dir, each_method, name):
     assert_matches_sql(getattr(queries, name)(spark, awkward_dir), name, awkward_dir)

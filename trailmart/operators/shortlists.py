@@ -29,7 +29,8 @@ SHORTLIST = "_shortlist"
 
 REGION_DEGREES = 18
 REGION_ROWS, REGION_COLUMNS = 180 // REGION_DEGREES + 1, 360 // REGION_DEGREES + 1
-CELLS_PER_SIDE = 64
+# Cells along the side of a region with sites, and of one without.
+FINE_CELLS, COARSE_CELLS = 64, 8
 
 SITES_PER_TILE = 25_000
 SAMPLE_PER_TILE = 48
@@ -39,7 +40,7 @@ MAX_TILES = 8192
 class CellShortlists:
     """For a few hundred sites: a map of the globe with a shortlist per cell, joined by broadcast.
 
-    Regions that hold a site are divided finely, the others not at all. Most cells list a single site,
+    Regions that hold a site are divided finely, the others coarsely. Most cells list a single site,
     so most points are placed without any trigonometry, shuffle or Python.
     """
 
@@ -55,8 +56,8 @@ class CellShortlists:
         self._slots, self._lists = [], []
         for region in itertools.product(range(REGION_ROWS), range(REGION_COLUMNS)):
             slots, lists = self._divide(region, 1, np.arange(len(sites)))
-            if region in settled:
-                slots, lists = self._divide(region, CELLS_PER_SIDE, lists[0])
+            if len(lists[0]) > count:
+                slots, lists = self._divide(region, FINE_CELLS if region in settled else COARSE_CELLS, lists[0])
             self._slots.append(slots)
             self._lists.append(lists)
         self.lengths = np.array([len(shortlist) for lists in self._lists for shortlist in lists])
