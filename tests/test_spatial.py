@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests import worlds
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from trailmart.operators import nearest, shortlists
+from trailmart.operators import kdtree, nearest, shortlists
 from trailmart.operators.kdtree import KdTree, unit_vectors
 from trailmart.operators.nearest import NearestSites, NoSitesError
 from trailmart.operators.proximity import join_within
@@ -62,6 +62,18 @@ def test_the_tree_finds_the_true_nearest_points(sites, queries, count):
         assert set(np.linalg.norm(sites - query, axis=1).argsort()[:count]) <= set(found[owners == number])
 
 
+@pytest.mark.parametrize("max_visits", [50, kdtree.MAX_VISITS])
+def test_the_tree_prunes_from_the_antipode_of_a_crowd_and_may_split_its_search(monkeypatch, max_visits):
+    monkeypatch.setattr(kdtree, "MAX_VISITS", max_visits)
+    rng = np.random.default_rng(0)
+    sites = unit_vectors(rng.normal(-30, 0.05, 5000), rng.normal(140, 0.05, 5000))
+    queries = unit_vectors(rng.normal(30, 0.05, 200), rng.normal(-40, 0.05, 200))
+    tree = KdTree(sites, leaf_size=8)
+    owners, found = tree.nearest(queries, 1)
+    assert set(enumerate((queries @ sites.T).argmax(axis=1))) <= set(zip(owners, found))
+    assert len(tree.leaves_near(queries, 1)[0]) < 10 * len(queries)
+
+
 def test_nearest_sites_are_exact_near_and_far(spark, each_method, as_if_huge):
     sites, points = scatter(250, 2, seed=1), scatter(150, 3, seed=2) + scatter(150, 80, seed=3)
     ranking = [sorted((km(point, site), site[0]) for site in sites) for point in points]

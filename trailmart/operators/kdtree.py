@@ -3,11 +3,15 @@
 This module is sent to executors by value, so it must import nothing else from the package.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 # Chords closer than this count as tied; Spark then decides between the tied sites.
 TIE_TOLERANCE = 1e-12
+# A search that would visit more boxes at once is split, which bounds its memory whatever the geometry.
+MAX_VISITS = 200_000
 
 
 def unit_vectors(lat, lon) -> np.ndarray:
@@ -25,6 +29,23 @@ def _length(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("...i,...i->...", vectors, vectors))
 
 
+def _chord_range(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest chord that a point of each box can have to its query.
+
+    On the far side of the globe all chords are nearly equal, and the box alone tells nothing. There, the
+    distance to the query's antipode does: the two chords are the legs of a right triangle on a diameter.
+    """
+
+    def seen_from(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        below, above = low - points, points - high
+        return _length(np.maximum(np.maximum(below, above), 0)), _length(np.minimum(below, above))
+
+    (least, greatest), (least_opposite, greatest_opposite) = seen_from(queries), seen_from(-queries)
+    far = greatest_opposite < 1
+    least[far], greatest[far] = np.sqrt(4 - greatest_opposite[far] ** 2), np.sqrt(4 - least_opposite[far] ** 2)
+    return least, greatest
+
+
 class KdTree:
     """A balanced tree whose leaves hold at least `leaf_size` points, and so can bound that many neighbours."""
 
@@ -63,36 +84,56 @@ class KdTree:
 
     def leaves_near(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, leaf) pairs that cover each query's `count` nearest points, and each query's search radius."""
+        parts = [(start + owners, leaves, radius) for start, owners, leaves, radius in self._search(queries, count)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def nearest(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """(query, point) pairs, sorted by query: the `count` nearest points and all that tie with them."""
+        parts = []
+        for start, owners, leaves, radius in self._search(queries, count):
+            chords = _length(self._leaf_points[leaves] - queries[start + owners, None])
+            visit, slot = np.nonzero(chords <= radius[owners, None])
+            owners, found, chords = owners[visit], self._members[leaves[visit], slot], chords[visit, slot]
+            edges = np.searchsorted(owners, np.arange(len(radius) + 1))
+            cutoff = chords[np.lexsort((chords, owners))][np.minimum(edges[:-1] + count, edges[1:]) - 1]
+            kept = chords <= cutoff[owners] + TIE_TOLERANCE
+            parts.append((start + owners[kept], found[kept]))
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _search(self, queries: np.ndarray, count: int, start: int = 0) -> Iterator[tuple]:
+        """For consecutive groups of the queries: where the group starts, its (query, leaf) pairs and its radii."""
         everyone, home = np.arange(len(queries)), self.leaf_of(queries)
-        at_home = _length(self._leaf_points[home] - queries[:, None])
-        last = min(count, at_home.shape[1]) - 1
-        radius = np.partition(at_home, last, axis=1)[:, last] + TIE_TOLERANCE
-        owners = nodes = np.empty(0, dtype=np.int64)
+        radius = self._radius_by_leaf(queries, home, count)
+        owners = nodes = least = np.empty(0, dtype=np.int64)
         for level, (axes, cuts) in enumerate(self._splits):
             taken = home >> (self.depth - level - 1)
             crosses = np.abs(queries[everyone, axes[taken >> 1]] - cuts[taken >> 1]) <= radius
             owners = np.concatenate([owners, owners, everyone[crosses]])
             nodes = np.concatenate([2 * nodes, 2 * nodes + 1, taken[crosses] ^ 1])
+            if len(owners) > MAX_VISITS and (half := len(queries) // 2):
+                yield from self._search(queries[:half], count, start)
+                yield from self._search(queries[half:], count, start + half)
+                return
             low, high = self._boxes[level + 1]
-            below, above = low[nodes] - queries[owners], queries[owners] - high[nodes]
-            # Every box holds enough points, so its far corner also limits the radius.
-            np.minimum.at(radius, owners, _length(np.minimum(below, above)) + TIE_TOLERANCE)
-            reached = _length(np.maximum(np.maximum(below, above), 0)) <= radius[owners]
-            owners, nodes = owners[reached], nodes[reached]
-        owners, nodes = np.concatenate([everyone, owners]), np.concatenate([home, nodes])
+            least, greatest = _chord_range(queries[owners], low[nodes], high[nodes])
+            # Every box holds enough points, so its far end also limits the radius.
+            np.minimum.at(radius, owners, greatest + TIE_TOLERANCE)
+            reached = least <= radius[owners]
+            owners, nodes, least = owners[reached], nodes[reached], least[reached]
+        # For a remote query the home leaf is a poor guess. The nearest other leaf usually rules out most of the rest.
+        nearest_first = np.argsort(least)
+        askers, first = np.unique(owners[nearest_first], return_index=True)
+        np.minimum.at(radius, askers, self._radius_by_leaf(queries[askers], nodes[nearest_first[first]], count))
+        reached = least <= radius[owners]
+        owners, nodes = np.concatenate([everyone, owners[reached]]), np.concatenate([home, nodes[reached]])
         order = np.argsort(owners, kind="stable")
-        return owners[order], nodes[order], radius
+        yield start, owners[order], nodes[order], radius
 
-    def nearest(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, point) pairs, sorted by query: the `count` nearest points and all that tie with them."""
-        owners, leaves, radius = self.leaves_near(queries, count)
-        chords = _length(self._leaf_points[leaves] - queries[owners, None])
-        visit, slot = np.nonzero(chords <= radius[owners, None])
-        owners, found, chords = owners[visit], self._members[leaves[visit], slot], chords[visit, slot]
-        edges = np.searchsorted(owners, np.arange(len(queries) + 1))
-        cutoff = chords[np.lexsort((chords, owners))][np.minimum(edges[:-1] + count, edges[1:]) - 1]
-        kept = chords <= cutoff[owners] + TIE_TOLERANCE
-        return owners[kept], found[kept]
+    def _radius_by_leaf(self, queries: np.ndarray, leaves: np.ndarray, count: int) -> np.ndarray:
+        """The radius within which each query has `count` points of the given leaf."""
+        chords = _length(self._leaf_points[leaves] - queries[:, None])
+        last = min(count, chords.shape[1]) - 1
+        return np.partition(chords, last, axis=1)[:, last] + TIE_TOLERANCE
 
     def _set_boxes(self, low: np.ndarray, high: np.ndarray) -> None:
         self._boxes = [
@@ -110,8 +151,9 @@ class SiteTree:
         self._count = count
 
     def shortlist(self, lat: pa.Array, lon: pa.Array) -> pa.ListArray:
-        """The nearest rows for each point, ties included; none for a null point."""
-        queries = unit_vectors(lat.to_numpy(zero_copy_only=False), lon.to_numpy(zero_copy_only=False))
-        known = np.flatnonzero(~np.isnan(queries[:, 0]))
-        owners, found = self._tree.nearest(queries[known], self._count)
-        return as_lists(known[owners], self._rows.take(found), len(queries))
+        """The nearest rows for each point, ties included; none for a null point. Repeated points are searched once."""
+        points = lat.to_numpy(zero_copy_only=False) + 1j * lon.to_numpy(zero_copy_only=False)
+        spots, spot_of = np.unique(points, return_inverse=True)
+        known = np.flatnonzero(~np.isnan(spots))
+        owners, found = self._tree.nearest(unit_vectors(spots[known].real, spots[known].imag), self._count)
+        return as_lists(known[owners], self._rows.take(found), len(spots)).take(spot_of)
