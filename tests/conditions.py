@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.comparison import plan_of
-from trailmart.operators import graph, joins, timeline
+from trailmart.operators import joins, timeline
 
 
 @contextmanager
@@ -30,7 +30,6 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "BROADCAST_BYTES", 0)
         patch.setattr(joins, "LOOKUP_ROWS_PER_TASK", 20)
         patch.setattr(joins, "PAIRING_ROWS_PER_TASK", 3)
-        patch.setattr(graph, "MAX_LOCAL_LINKS", 10)
         patch.setattr(timeline, "MANY_ROWS", 22)
         patch.setattr(timeline, "SAMPLE_FRACTION", 1.0)
         yield

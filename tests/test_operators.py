@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from trailmart.operators import overlap, timeline
 from trailmart.operators.joins import PART, Salted, lookup, not_yet_in, pair_up
 from trailmart.operators.ranking import number_rows
@@ -119,3 +119,10 @@ def test_overlapping_sets(spark, monkeypatch, subset_budget, min_shared, min_jac
     rows = [(user, item) for user in sets for item in sets[user]]
     memberships = spark.createDataFrame(rows, "user_id string, item long")
     assert_same_rows(overlap.overlapping_pairs(memberships, min_shared, min_jaccard), expected)
+
+
+def test_a_wide_table_that_compresses_well_is_not_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    padded = spark.range(200_000).select(F.lpad("id", 500, " ").alias("key"))
+    assert "Broadcast" not in plan_of(lookup(padded, padded, ["key"]))
+    assert "Broadcast" in plan_of(lookup(padded, padded.limit(1000), ["key"]))

@@ -1,6 +1,8 @@
 """Readers, scratch space and published folders."""
 
 import math
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -86,9 +88,7 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
 
 def session_on(master: str, conf: dict) -> SimpleNamespace:
     """A stand-in with just the parts of a session that choose the scratch folder."""
-    folders = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    return SimpleNamespace(conf=conf, sparkContext=context)
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
@@ -97,8 +97,17 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch.shared_folder(session_on("yarn", {}))
 
 
-def test_a_local_session_without_a_checkpoint_folder_gets_one(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+def test_a_local_session_without_a_checkpoint_folder_gets_one_until_the_process_ends():
+    program = "from tests.test_sources import *; print(scratch.shared_folder(session_on('local[2]', {})), end='')"
+    folder = subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[1], text=True)
+    assert "trailmart-" in folder and not Path(folder).exists()
     local = session_on("local[2]", {})
-    folder = scratch.shared_folder(local)
-    assert Path(folder).parent == tmp_path and scratch.shared_folder(local) == folder
+    assert Path(scratch.shared_folder(local)).is_dir() and scratch.shared_folder(local) == scratch.shared_folder(local)
+
+
+def test_stored_tables_know_their_size_in_memory(spark):
+    nested = "named_struct('tags', array(repeat('x', 100), NULL), 'counts', map('ab', array(1, 2))) AS `odd.name`"
+    stored = scratch.materialize(spark.range(10).selectExpr("id", nested))
+    assert scratch.stored_rows(stored) == 10
+    assert 10 * (8 + 100 + 2 + 16) < scratch.stored_bytes(stored) < 10 * 250
+    assert scratch.stored_bytes(scratch.materialize(stored.where("false"))) == 0

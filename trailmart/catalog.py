@@ -7,15 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import trailmart
+from trailmart import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of the package's `queries` modules, by name."""
-    found = pkgutil.walk_packages(trailmart.__path__, prefix="trailmart.")
-    modules = [importlib.import_module(module.name) for module in found if module.name.endswith(".queries")]
+    """Every public function of the `queries` modules on events, by name."""
+    subjects = [f"plans.{package.name}" for package in pkgutil.iter_modules(plans.__path__)]
+    modules = [importlib.import_module(f"trailmart.{subject}.queries") for subject in (*subjects, "streaming")]
     return {
         name: function
         for module in modules

@@ -32,6 +32,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL and `select` read it, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 @reusable
 def ordered_pair(a: ColumnOrName, b: ColumnOrName) -> tuple[Column, Column]:
     """Two non-null user ids as user_left and user_right, the smaller as text first ("10" before "9")."""

@@ -6,7 +6,6 @@ their hubs salted once. Iterative state is written to shared storage every few s
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +14,6 @@ from trailmart.sources import scratch
 from trailmart.sources.scratch import materialize
 
 STEPS_PER_WRITE = 5
-# A contracted graph with at most this many links is finished in memory, which saves a dozen tiny passes.
-MAX_LOCAL_LINKS = 20_000
 # A search that is still running by then is following thin chains, and drops the links it has passed.
 FIRST_PRUNING_STEP = 8
 _POOL = -1
@@ -41,17 +38,17 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int
     return state
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per node: node, component (its smallest node as text) and size.
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """One row per node: node, and leader, an arbitrary node that stands for its connected component.
 
-    Each pass merges the nodes that pick the same leader, the neighbour with the smallest hash. The graph
-    shrinks by a constant factor whatever its diameter (Bögeholz, Brand and Todor, "In-database
-    Connected Component Analysis", ICDE 2020).
+    Each pass merges the nodes that pick the same leader, the neighbour with the smallest hash, until no
+    link is left. The graph shrinks by a constant factor whatever its diameter (Bögeholz, Brand and Todor,
+    "In-database Connected Component Analysis", ICDE 2020).
     """
     src, dst = F.col("src"), F.col("dst")
     links = materialize(both_directions(edges))
     merges = []
-    while not merges or links.count() > MAX_LOCAL_LINKS:
+    while not merges or scratch.stored_rows(links):
         own, other = (F.xxhash64(end, F.lit(len(merges))) for end in (src, dst))
         leader = F.min_by(F.when(own < other, src).otherwise(dst), F.least(own, other))
         merges.append(materialize(links.groupBy("src").agg(leader.alias("leader"))))
@@ -63,12 +60,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         scratch.discard(links)
         links = remaining
 
-    roots = _local_roots(links)
+    roots = merges.pop()
     for leaders in reversed(merges):
         resolved = lookup(leaders.toDF("node", "src"), roots, ["src"], "left")
         roots = resolved.select("node", F.coalesce("leader", "src")).toDF("src", "leader")
-    components = roots.groupBy("leader").agg(F.min(src.cast("string")).alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, ["leader"]).select(src.alias("node"), "component", "size")
+    return materialize(roots.toDF("node", "leader"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row per node: node, component (its smallest node as text) and size."""
+    leaders = component_leaders(edges)
+    name = F.min(F.col("node").cast("string")).alias("component")
+    components = leaders.groupBy("leader").agg(name, F.count("*").alias("size"))
+    return lookup(leaders, components, ["leader"]).select("node", "component", "size")
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -173,20 +177,3 @@ def _vote(ballots: DataFrame) -> DataFrame:
     tally = ballots.groupBy("dst", "label").agg((-F.count("*")).alias("deficit"))
     winners = tally.groupBy(F.col("dst").alias("src")).agg(F.min(F.struct("deficit", "label")).alias("winner"))
     return winners.select("src", "winner.label", (-F.col("winner.deficit")).alias("votes"))
-
-
-def _local_roots(links: DataFrame) -> DataFrame:
-    """src and leader, one node of its component, by union-find over a graph of at most MAX_LOCAL_LINKS links."""
-    small = links.toArrow()
-    parent = {node: node for node in small["src"].to_pylist()}
-
-    def root(node):
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for one, other in zip(small["src"].to_pylist(), small["dst"].to_pylist()):
-        parent[root(one)] = root(other)
-    roots = pa.table([list(parent), [root(node) for node in parent]], schema=small.schema)
-    return links.sparkSession.createDataFrame(roots).toDF("src", "leader")

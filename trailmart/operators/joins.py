@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when a few keys hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from trailmart.sources import scratch
 
-# Largest stored table, in bytes on disk, that `lookup` sends to every executor.
-BROADCAST_BYTES = 16 * 2**20
+# Largest hash table, in bytes of memory, that `lookup` sends to every executor, and its overhead for each row.
+BROADCAST_BYTES = 64 * 2**20
+HASH_ENTRY_BYTES = 48
 # Rows of one key that a task takes on: when each has one match, and when each has very many.
 LOOKUP_ROWS_PER_TASK = 250_000
 PAIRING_ROWS_PER_TASK = 250
@@ -18,6 +20,7 @@ SAMPLED_ROWS_PER_TASK = 25
 MAX_SPLIT_KEYS = 10_000
 
 PART = "_part"
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|Sort|Re(partition|balance)|\w*(Arrow|Python|Pandas))", re.M)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -67,17 +70,29 @@ class Salted:
         return counted.withColumn(PART, part).drop("_parts")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is small enough, uncompressed and hashed, to be sent to every executor."""
+    return scratch.stored_bytes(stored) + HASH_ENTRY_BYTES * scratch.stored_rows(stored) < BROADCAST_BYTES
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice: a plain scan as it is, and anything else stored."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return scratch.materialize(rows) if _COSTLY_STEP.search(plan) else rows
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", salt: str | None = None
 ) -> DataFrame:
     """Join skewed rows to a table that has few rows per key.
 
-    The table is stored and measured. A small one is broadcast; beyond that, crowded keys are salted.
+    The table is stored and measured. A small one is broadcast. Beyond that, crowded keys are salted,
+    and rows that are costly to compute are stored first, so that sampling their keys does not repeat the work.
     """
     table = scratch.materialize(table)
-    if scratch.stored_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return Salted(rows, keys, salt=salt).join(table, how)
+    return Salted(rereadable(rows), keys, salt=salt).join(table, how)
 
 
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

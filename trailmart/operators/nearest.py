@@ -14,7 +14,7 @@ from trailmart.sources import scratch
 MAX_CELL_SITES = 400
 MAX_SHORTLIST_LENGTH = 64
 MAX_SHORTLIST_ENTRIES = 200_000
-# Limits of the broadcast tree: sites, and their size on disk.
+# Limits of the broadcast tree: sites, and their size in memory.
 MAX_TREE_SITES = 250_000
 MAX_TREE_BYTES = 32 * 2**20
 

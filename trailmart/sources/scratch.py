@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-Writing a table cuts its lineage in a way that survives the loss of any executor. It also gives the
-planner the table's true size, which an estimate carried through joins and aggregations never is.
+Writing a table cuts its lineage in a way that survives the loss of any executor. It also tells the
+table's true size, which an estimate carried through joins and aggregations never is.
 Only folders that this module named and this process wrote are ever removed.
 """
 
@@ -9,19 +9,31 @@ import contextlib
 import contextvars
 import functools
 import tempfile
+import threading
 import uuid
 import weakref
 from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from trailmart.concurrency import run_together
+from trailmart.functions.columns import quoted
 from trailmart.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_stored_in: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+class _Stored(NamedTuple):
+    folder: str
+    size: Observation
+
+
+_stored: weakref.WeakKeyDictionary[DataFrame, _Stored] = weakref.WeakKeyDictionary()
 _made_in_scope: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("scratch_folders", default=None)
+_making_local_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +43,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trailmart-"))
-    return spark.sparkContext.getCheckpointDir()
+    with _making_local_folder:
+        return _local_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -58,13 +70,15 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a stored table. A stored table is returned as it is."""
-    if rows in _stored_in:
+    if rows in _stored:
         return rows
     spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    _stored_in[stored] = folder
+    table = _Stored(new_folder(spark, "table"), Observation())
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    measures = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+    rows.observe(table.size, *measures).write.parquet(table.folder)
+    stored = spark.read.schema(rows.schema).parquet(table.folder)
+    _stored[stored] = table
     return stored
 
 
@@ -73,14 +87,44 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, *[functools.partial(materialize, rows) for rows in tables])
 
 
+def stored_rows(stored: DataFrame) -> int:
+    """Number of rows of a table that `materialize` returned, as counted while it was written."""
+    return _stored[stored].size.get["rows"]
+
+
 def stored_bytes(stored: DataFrame) -> int:
-    """Size on disk of a table that `materialize` returned."""
-    return files.size_in_bytes(stored.sparkSession, _stored_in[stored])
+    """What a table that `materialize` returned takes in memory, which can be a hundred times its size on disk."""
+    return _stored[stored].size.get["bytes"]
 
 
 def discard(stored: DataFrame) -> None:
     """Remove a table that `materialize` returned, once nothing will read it again."""
-    _remove(stored.sparkSession, _stored_in.pop(stored))
+    _remove(stored.sparkSession, _stored.pop(stored).folder)
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """This process's own folder, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="trailmart-", ignore_cleanup_errors=True)
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for the size of a value in Spark's row format: a slot of eight bytes, and whatever that points to."""
+    match data_type:
+        case StringType() | BinaryType():
+            contents = f"octet_length({value})"
+        case StructType():
+            contents = " + ".join(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+        case ArrayType(elementType=StringType() | BinaryType() | StructType() | ArrayType() | MapType() as element):
+            contents = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', element)})"
+        case ArrayType():
+            contents = f"8L * array_size({value})"
+        case MapType():
+            entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+            return _bytes_of(f"map_entries({value})", ArrayType(entry))
+        case _:
+            return "8L"
+    return f"8L + coalesce({contents}, 0)"
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
