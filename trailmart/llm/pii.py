@@ -144,14 +144,19 @@ def _mentions_and_terms(corpus: DataFrame, entities: Sequence[Entity]) -> DataFr
     )
 
 
+def _entity() -> Column:
+    """What a mention refers to, as a hash. The match itself may be long, and is copied to every word around it."""
+    return F.xxhash64("value").alias("entity")
+
+
 def _in_context(pieces: DataFrame, context_chars: int) -> DataFrame:
     """Drop the words that overlap a mention, and add to the others the entities that they are `near`."""
     is_term = F.col("kind") == TERM
     by_text = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.max(F.when(~is_term, F.struct("end", "value"))).over(by_text.orderBy("start", "rank"))
-    after = F.min(F.when(~is_term, F.struct("start", "value"))).over(by_text.orderBy(F.desc("start"), "rank"))
+    before = F.max(F.when(~is_term, F.struct("end", _entity()))).over(by_text.orderBy("start", "rank"))
+    after = F.min(F.when(~is_term, F.struct("start", _entity()))).over(by_text.orderBy(F.desc("start"), "rank"))
     gaps = {"before": F.col("start") - F.col("before.end"), "after": F.col("after.start") - F.col("end")}
-    near = F.array(*[F.when(is_term & (gap <= context_chars), F.col(side)["value"]) for side, gap in gaps.items()])
+    near = F.array(*[F.when(is_term & (gap <= context_chars), F.col(side)["entity"]) for side, gap in gaps.items()])
     placed = pieces.withColumns({"before": before, "after": after}).where(~is_term | (F.least(*gaps.values()) >= 0))
     return placed.select(*pieces.columns, F.array_compact(near).alias("near"))
 
@@ -164,7 +169,7 @@ def _disclosing_terms(
     contexts = materialize(contexts.distinct())
     pairs = contexts.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
     pairs = materialize(pairs.where(F.col("support") >= min_support))
-    mentions = pieces.where(F.col("kind") != TERM).select("key", "copies", F.col("value").alias("entity")).distinct()
+    mentions = pieces.where(F.col("kind") != TERM).select("key", "copies", _entity()).distinct()
     taxonomy = taxonomy.select(F.lower("term").alias("term"), "broader").dropna().distinct()
     wanted = pairs.select("term").union(taxonomy.select(F.lower("broader")))
     frequencies = _document_frequencies(corpus, materialize(wanted.distinct()))
