@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.llm.batches import BatchFunction, as_objects, list_array, map_values, with_values
-from trailmart.llm.columns import text_of
+from trailmart.llm.columns import text_of, with_fields
 
 # Contractions, then runs of letters, digits or other signs with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -127,32 +127,42 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     A null or empty text has no tokens. Each row is encoded alone, so repeated rows get equal ids and an
     empty table stays empty.
     """
+    return docs.withColumn("token_ids", map_values(text_of(text), "array<int>", lambda: _encoder(vocabulary)))
+
+
+def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
+    """Add `decoded`, the bytes that the ids stand for. Null ids give no bytes, and an unknown id is an error."""
+    ids, tokens = F.coalesce(F.col(token_ids).cast("array<int>"), F.array()), vocabulary.tokens
+    return docs.withColumn("decoded", map_values(ids, "binary", lambda: _decoder(tokens)))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Like `encode` followed by `decode`, but with one Python worker for each task instead of two."""
 
     def start_task() -> BatchFunction:
-        split, known, held = regex.compile(vocabulary.pattern).findall, {}, 0
+        to_ids, to_bytes = _encoder(vocabulary), _decoder(vocabulary.tokens)
+        return lambda texts: pa.StructArray.from_arrays([ids := to_ids(texts), to_bytes(ids)], ["token_ids", "decoded"])
 
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            nonlocal held
-            if held > CACHE_BYTES:
-                known.clear()
-                held = 0
-            pieces = [split(one, concurrent=False) for one in as_objects(texts)]
-            new = vocabulary.encode_pieces(set().union(*pieces).difference(known))
-            known.update(new)
-            held += CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
-            return list_array([np.frombuffer(b"".join(map(known.get, own)), np.int32) for own in pieces], np.int32)
+    return with_fields(docs, map_values(text_of(text), "token_ids array<int>, decoded binary", start_task))
 
-        return encode_texts
 
-    return docs.withColumn("token_ids", map_values(text_of(text), "array<int>", start_task))
+def _encoder(vocabulary: Vocabulary) -> BatchFunction:
+    split, known, held = regex.compile(vocabulary.pattern).findall, {}, 0
 
+    def to_ids(texts: pa.Array) -> pa.Array:
+        nonlocal held
+        if held > CACHE_BYTES:
+            known.clear()
+            held = 0
+        pieces = [split(text, concurrent=False) for text in as_objects(texts)]
+        new = vocabulary.encode_pieces(set().union(*pieces).difference(known))
+        known.update(new)
+        held += CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
+        return list_array([np.frombuffer(b"".join(map(known.get, own)), np.int32) for own in pieces], np.int32)
 
-def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
-    """Add `decoded`, the bytes that the ids stand for. Null ids give no bytes, and an unknown id is an error."""
-    tokens = pa.array(vocabulary.tokens, pa.binary())
+    return to_ids
 
-    def join(lists: pa.ListArray) -> pa.Array:
-        return pc.binary_join(with_values(lists, tokens.take(lists.flatten()).fill_null(b"")), b"")
 
-    ids = F.coalesce(F.col(token_ids).cast("array<int>"), F.array())
-    return docs.withColumn("decoded", map_values(ids, "binary", lambda: join))
+def _decoder(tokens: list[bytes]) -> BatchFunction:
+    by_id = pa.array(tokens, pa.binary())
+    return lambda ids: pc.binary_join(with_values(ids, by_id.take(ids.flatten()).fill_null(b"")), b"")

@@ -131,7 +131,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document and decode it again, with hashes of the ids and of the decoded bytes."""
     vocabulary = bpe.Vocabulary.from_rank_file(VOCABULARY)
-    return bpe.decode(bpe.encode(_texts(spark, folder), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(_texts(spark, folder), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256"),
