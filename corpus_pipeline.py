@@ -43,8 +43,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text with token_ids and n_tokens. `round_trip` says that the ids decode to the text again."""
     vocabulary = bpe.Vocabulary.from_rank_file(VOCABULARY)
-    tokens = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    tokens = tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    tokens = bpe.encode_and_decode(docs, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
     return tokens.withColumn("round_trip", F.col("decoded") == text_of("text").cast("binary")).drop("text", "decoded")
 
 
