@@ -1,6 +1,6 @@
 """Work on Arrow batches of texts inside tasks, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -37,7 +37,7 @@ def as_objects(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
-def list_array(lists: list[np.ndarray], element_type: type) -> pa.ListArray:
+def list_array(lists: Sequence[np.ndarray], element_type: type) -> pa.ListArray:
     """NumPy arrays as one Arrow list each."""
     offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, element_type), *lists]))

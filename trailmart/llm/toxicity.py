@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams scaled by their naive Bayes log-count ratios.
 
-A text is the set of its hashed n-grams. Each is weighted by the logarithm of how much likelier it is in a
-toxic text, and logistic regression is fitted to those features (Wang and Manning, "Baselines and Bigrams",
-ACL 2012). Presence, not frequency, is what counts, so an insult weighs as much in a book as in a remark.
+A text's features are the hashed n-grams within its words. Each is scaled by the logarithm of how much likelier
+it is in a toxic text, and logistic regression is fitted to them (Wang and Manning, "Baselines and Bigrams", ACL
+2012). An n-gram counts by the logarithm of its excess over what a clean text of that length would have. So a book
+is not toxic for holding every harmless syllable of an insult, but one real insult weighs as much as in a remark.
 """
 
 import math
@@ -17,21 +18,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailmart.llm.batches import BatchFunction, as_objects, list_array, map_values, sorted_set, with_values
+from trailmart.llm.batches import BatchFunction, as_objects, list_array, map_values, with_values
 from trailmart.llm.columns import text_of, unused_name
 from trailmart.sources import scratch
 
-SHORTEST_NGRAM, LONGEST_NGRAM = 3, 5
+# N-grams have three characters or more. Short ones catch variants of a word, and long ones tell it from its kin.
+LONGEST_NGRAM = 10
 HASH_BITS = 22
 # The odd number nearest to 2**32 over the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B9)
+# Line ends and all other characters below the space count as spaces.
+_SPACE = np.uint32(ord(" "))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed n-grams and what each adds to the log-odds of a text. There are at most 2**HASH_BITS of them."""
+    """At most 2**HASH_BITS hashed n-grams, their rate per character of clean text, and their weight in the log-odds."""
 
     ngrams: np.ndarray
+    clean_rates: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -50,11 +55,11 @@ class ToxicityModel:
         return docs.withColumn(name, self._chance(text_of(text))).where(F.col(name) < toxic_from).drop(name)
 
     def _chance(self, text: Column) -> Column:
-        ngrams, weights = self.ngrams, self.weights
+        ngrams, clean_rates, weights = self.ngrams, self.clean_rates, self.weights
 
         def start_task() -> BatchFunction:
-            present = _feature_finder(ngrams)
-            return lambda texts: pa.array([weights[present(one)].sum() for one in as_objects(texts)], pa.float64())
+            features = _feature_finder(ngrams, clean_rates)
+            return lambda texts: pa.array([(weights[places] * amounts).sum() for places, amounts in features(texts)])
 
         return 1 / (1 + F.exp(-(map_values(text, "double", start_task) + self.bias)))
 
@@ -78,40 +83,47 @@ def train_toxicity(
     """
     is_toxic = F.col(label).cast("double") != 0
     examples = scratch.materialize(examples.select(text_of(text), is_toxic).toDF("text", "toxic").dropna().distinct())
-    total, toxic = scratch.stored_rows(examples), examples.where("toxic").count()
-    model = ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log((toxic + 1) / (total - toxic + 1)))
+    total = scratch.stored_rows(examples)
+    toxic, clean_chars = examples.selectExpr("count_if(toxic)", "sum(if(toxic, 0, length(text) + 1))").first()
+    model = ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), math.log((toxic + 1) / (total - toxic + 1)))
     if 0 < toxic < total:
-        ngrams, ratios = _log_count_ratios(examples, toxic, total - toxic, min_evidence)
+        ngrams, ratios, in_clean = _log_count_ratios(examples, toxic, total - toxic, min_evidence)
         if len(ngrams):
+            clean_rates = in_clean / clean_chars
             # Standardization would undo the scaling by the ratios.
             learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=max_steps)
-            fitted = learner.fit(_scaled_features(examples, ngrams, ratios))
-            model = ToxicityModel(ngrams, fitted.coefficients.toArray() * ratios, fitted.intercept)
+            fitted = learner.fit(_scaled_features(examples, ngrams, clean_rates, ratios))
+            model = ToxicityModel(ngrams, clean_rates, fitted.coefficients.toArray() * ratios, fitted.intercept)
     scratch.discard(examples)
     return model
 
 
 def _hashed_ngrams(text: str) -> np.ndarray:
-    """Every n-gram of the lower-cased text with a space at each end, repeats included."""
-    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    hashes, by_length = characters * _MULTIPLIER, []
-    for length in range(2, LONGEST_NGRAM + 1):
-        hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
-        if length >= SHORTEST_NGRAM:
-            by_length.append(hashes)
+    """Every n-gram of each lower-cased word with a space at both ends, repeats included."""
+    characters = np.maximum(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32), _SPACE)
+    ends = np.flatnonzero(characters != _SPACE)
+    hashes, by_length = (characters[ends - 1] * _MULTIPLIER ^ characters[ends]) * _MULTIPLIER, []
+    for _ in range(3, LONGEST_NGRAM + 1):
+        ends += 1
+        last = characters.take(ends)
+        by_length.append((hashes ^ hashes >> np.uint32(15) ^ last) * _MULTIPLIER)
+        growing = np.flatnonzero(last != _SPACE)
+        ends, hashes = ends.take(growing), by_length[-1].take(growing)
     return np.concatenate(by_length) >> np.uint32(32 - HASH_BITS)
 
 
-def _feature_finder(ngrams: np.ndarray) -> Callable[[str], np.ndarray]:
-    """A function that gives the places in `ngrams` of those that a text has."""
-    places = np.full(2**HASH_BITS, -1, np.int32)
-    places[ngrams] = np.arange(len(ngrams))
+def _feature_finder(ngrams: np.ndarray, clean_rates: np.ndarray) -> Callable[[pa.Array], Iterator[tuple]]:
+    """A function that gives, for each text, the places in `ngrams` of those that it has, and how much of each."""
+    place_of = np.full(2**HASH_BITS, -1, np.int32)
+    place_of[ngrams] = np.arange(len(ngrams))
 
-    def present(text: str) -> np.ndarray:
-        found = places.take(_hashed_ngrams(text))
-        return sorted_set(found[found >= 0])
+    def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for text in as_objects(texts):
+            found = place_of.take(_hashed_ngrams(text))
+            places, repeats = np.unique(found[found >= 0], return_counts=True)
+            yield places, np.maximum(np.log2((1 + repeats) / (1 + clean_rates[places] * len(text))), 0)
 
-    return present
+    return features
 
 
 def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +136,8 @@ def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.record_batch({"ngram": seen, "toxic": toxic[seen], "clean": clean[seen]})
 
 
-def _log_count_ratios(
-    examples: DataFrame, toxic: int, clean: int, min_evidence: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The telling n-grams, and for each the logarithm of its share of toxic texts over its share of clean ones."""
+def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, min_evidence: float) -> list[np.ndarray]:
+    """The telling n-grams, the log of their share of toxic texts over that of clean ones, and the latter's count."""
 
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / sum(counts))).otherwise(0.0) for count in counts)
@@ -140,19 +150,20 @@ def _log_count_ratios(
     # One imaginary text is shared between the labels in their proportion, which leaves a neutral n-gram at 0.
     smoothing = 1 / (toxic + clean)
     ratio = F.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
-    telling = counts.where(evidence >= min_evidence).select("ngram", ratio.alias("ratio")).toArrow().sort_by("ngram")
-    return telling["ngram"].to_numpy(), telling["ratio"].to_numpy()
+    telling = counts.where(evidence >= min_evidence).select("ngram", ratio.alias("ratio"), "clean")
+    return [values.to_numpy() for values in telling.toArrow().sort_by("ngram").columns]
 
 
-def _scaled_features(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """label, and a sparse vector of `features` that holds the ratio of each n-gram that the text has."""
+def _scaled_features(examples: DataFrame, ngrams: np.ndarray, clean_rates: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    """label, and a sparse vector of `features` that holds each n-gram's amount times its ratio."""
 
     def start_task() -> BatchFunction:
-        present = _feature_finder(ngrams)
+        features = _feature_finder(ngrams, clean_rates)
 
         def entries(texts: pa.Array) -> pa.Array:
-            indices = list_array([present(text) for text in as_objects(texts)], np.int32)
-            values = with_values(indices, ratios[np.asarray(indices.values)])
+            places, amounts = zip(*features(texts))
+            indices = list_array(places, np.int32)
+            values = with_values(indices, ratios[np.concatenate(places)] * np.concatenate(amounts))
             return pa.StructArray.from_arrays([indices, values], ["indices", "values"])
 
         return entries
