@@ -1,63 +1,68 @@
-"""Channel suggestions by item-to-item collaborative filtering."""
+"""Channel suggestions from a fixed number of tastes: groups of users who follow much the same channels.
+
+Users and channels never meet in pairs. Both are described by their share in each taste, so every
+subscription counts, at a cost that is linear however many channels a user has.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.operators.graph import both_directions
 from trailmart.operators.joins import lookup
 from trailmart.operators.ranking import number_rows, top_per_key
-from trailmart.operators.timeline import sliced, with_shifted
-from trailmart.sources.scratch import materialize
+from trailmart.sources.scratch import materialize, materialize_all
 
-# Two channels go together when a user took them up within this many subscriptions of each other.
-CONTEXT = 8
-# The model keeps this many related channels for each channel.
-RELATED_CHANNELS = 20
-# Imagined further subscribers, so that a tiny channel's few coincidences count for little.
-SHRINKAGE = 10
-# Weight of sheer popularity: enough to order the channels about which nothing else is known.
-POPULARITY_WEIGHT = 1e-4
+# The group of all users, whose chart fills up the suggestions when a taste has too few channels.
+_EVERYONE = -1
 
 
-def suggest_channels(edges: DataFrame, count: int = 10) -> DataFrame:
-    """Each subscriber's best channels among those they lack, from dated subscription edges.
+def suggest_channels(edges: DataFrame, count: int = 10, tastes: int = 32, steps: int = 3) -> DataFrame:
+    """Each subscriber's best channels among those they lack, from distinct subscription edges.
 
-    A channel's score adds up, over the user's channels, the share of their subscribers who also took it.
+    A channel's score is the share of the users with the same taste who follow it. If none does, it is the share
+    of all users, less 1. The first places of two charts are therefore sure to hold a user's best channels.
     """
-    edges = materialize(edges.select("user_id", "channel_id", "first_subscribed"))
-    audiences = materialize(edges.groupBy("channel_id").agg(F.count("*").alias("audience")))
-    by_taste = lookup(edges, _related_channels(edges, audiences), ["channel_id"]).select(
-        "user_id", F.col("related").alias("channel_id"), "score"
-    )
-    scored = (
-        by_taste.unionByName(_by_popularity(edges, audiences, count))
-        .groupBy("user_id", "channel_id")
-        # Decimal sums do not depend on the order of addition, so equal scores tie the same way in every run.
-        .agg(F.sum(F.col("score").cast("decimal(8, 7)")).cast("double").alias("score"))
-        .join(edges, ["user_id", "channel_id"], "anti")
-    )
-    best = top_per_key(scored, ["user_id"], [F.desc("score"), "channel_id"], count)
+    edges = materialize(edges.select("user_id", "channel_id"))
+    users = _learn_tastes(edges, tastes, steps)
+    groups = users.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    followers, sizes = materialize_all(_followers(edges, groups), groups.groupBy("taste").count())
+    charts = materialize(_charts(followers))
+    tops = charts.groupBy("taste").agg(F.min("place").alias("top")).join(sizes, "taste")
+
+    places = F.sequence("top", F.col("top") + F.col("channels") + count - 1)
+    wanted = lookup(groups, tops, ["taste"]).withColumn("place", F.explode(places))
+    score = F.col("followers") / F.col("count") - (F.col("taste") == _EVERYONE).cast("int")
+    scored = lookup(wanted, charts, ["taste", "place"]).groupBy(*edges.columns).agg(F.max(score).alias("score"))
+    best = top_per_key(scored.join(edges, edges.columns, "anti"), ["user_id"], [F.desc("score"), "channel_id"], count)
     return best.select("user_id", "nth", "channel_id", "score")
 
 
-def _related_channels(edges: DataFrame, audiences: DataFrame) -> DataFrame:
-    in_order = edges.withColumns({"datetime": F.col("first_subscribed"), "event_id": F.col("channel_id")})
-    following = {f"next_{ahead}": ("channel_id", ahead) for ahead in range(1, CONTEXT + 1)}
-    together = with_shifted(sliced(in_order), following).select(
-        F.col("channel_id").alias("src"), F.explode(F.array(*following)).alias("dst")
-    )
-    counted = both_directions(together.dropna()).toDF("channel_id", "related").groupBy("channel_id", "related").count()
-    strongest = top_per_key(counted, ["channel_id"], [F.desc("count"), "related"], RELATED_CHANNELS)
-    score = F.col("count") / (F.col("audience") + SHRINKAGE)
-    return strongest.join(audiences, "channel_id").select("channel_id", "related", score.alias("score"))
-
-
-def _by_popularity(edges: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
-    """So many of the popular channels for each user that `count` of them are new, if that many exist."""
-    popularity = F.log1p("audience")
-    band = F.floor(-8 * popularity) * 16 + F.pmod(F.xxhash64("channel_id"), 16)
-    chart = number_rows(audiences, "place", band, order=["channel_id"])
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    wanted = edges.groupBy("user_id").count().select("user_id", places)
-    score = (POPULARITY_WEIGHT * popularity).alias("score")
-    return lookup(wanted, chart, ["place"]).select("user_id", "channel_id", score)
+def _learn_tastes(edges: DataFrame, tastes: int, steps: int) -> DataFrame:
+    """user_id, their number of channels and their taste.
+
+    Users start in the taste that one of their channels hashes to. In each step they move to the taste that is
+    strongest among their channels' followers, allowing for its size so that no taste swallows the others.
+    """
+    first_taste = F.pmod(F.min(F.xxhash64("channel_id")), F.lit(tastes)).alias("taste")
+    users = materialize(edges.groupBy("user_id").agg(first_taste))
+    for _ in range(steps):
+        followers = materialize(_followers(edges, users))
+        audiences = followers.groupBy("channel_id").agg(F.sum("followers").alias("audience"))
+        volumes = followers.groupBy("taste").agg(F.sum("followers").alias("volume"))
+        # Decimal sums do not depend on the order of addition, so ties fall the same way in every run.
+        pull = (F.col("followers") / F.col("audience") / F.sqrt("volume")).cast("decimal(18, 17)").alias("pull")
+        pulls = lookup(followers.join(audiences, "channel_id"), volumes, ["taste"]).select("channel_id", "taste", pull)
+        felt = lookup(edges, pulls, ["channel_id"]).groupBy("user_id", "taste").agg(F.sum("pull").alias("pull"))
+        users = materialize(felt.groupBy("user_id").agg(F.max(F.struct("pull", "taste"))["taste"].alias("taste")))
+    return materialize(users.join(edges.groupBy("user_id").agg(F.count("*").alias("channels")), "user_id"))
+
+
+def _followers(edges: DataFrame, users: DataFrame) -> DataFrame:
+    return lookup(edges, users, ["user_id"]).groupBy("taste", "channel_id").agg(F.count("*").alias("followers"))
+
+
+def _charts(followers: DataFrame) -> DataFrame:
+    """Add `place`, which counts through one taste after another and in each from the most followed channel down."""
+    # A band spans a power of two. The many channels with a single follower tie, so their band can be split at will.
+    lot = F.when(F.col("followers") == 1, F.pmod(F.xxhash64("channel_id"), 16)).otherwise(0)
+    band = 128 * F.col("taste") - F.floor(F.log2("followers")) + lot
+    return number_rows(followers, "place", band, order=[F.desc("followers"), "channel_id"])

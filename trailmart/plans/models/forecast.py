@@ -1,55 +1,59 @@
-"""Each city's daily active users, forecast as level times growth times weekday factor.
+"""Each city's daily active users, forecast as level times trend times weekday factor.
 
-The level is the city's own median, which one-day surges do not move. Growth and the weekly rhythm are
-learned from all cities together, because most cities are too small to show them reliably.
+All history counts, with weights that halve as it ages. The level is the city's own weighted median, which
+one-day surges do not move. Trend and weekly rhythm are learned from all cities together, because most cities
+are too small to show them reliably.
 """
 
 import datetime as dt
-import statistics
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.sources.scratch import materialize
 
-LEVEL_DAYS = 28
-# Growth between two spans of LEVEL_DAYS is believed up to this factor, either way.
-MAX_GROWTH = 1.5
 
+def forecast_daily_users(
+    daily: DataFrame, cutoff: dt.date, days_ahead: int = 14, half_life_days: float = 21.0, damping: float = 0.99
+) -> DataFrame:
+    """forecast_users beside actual_users for each city seen before the cutoff and each day from it.
 
-def forecast_daily_users(daily: DataFrame, cutoff: dt.date, days_ahead: int = 14) -> DataFrame:
-    """forecast_users beside actual_users for each city seen before the cutoff and each day from it."""
+    Each day away from the last known one adds only `damping` times the growth of the day before, so the trend
+    levels off. Days on which nobody at all was seen are taken for gaps in the log, not for empty cities.
+    """
     daily = materialize(daily.select("zone_id", F.datediff("event_date", F.lit(cutoff)).alias("day"), "users"))
     past = daily.where(F.col("day") < 0)
-    totals = dict(past.where(F.col("day") >= -2 * LEVEL_DAYS).groupBy("day").agg(F.sum("users")).collect())
-    first_day = max(min(totals, default=-1), -LEVEL_DAYS)
-    factor = F.get(F.lit(_weekday_factors(totals)), F.pmod("day", F.lit(7)))
-
-    def each_day(zones: DataFrame, first: int, last: int) -> DataFrame:
-        days = zones.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        return days.join(daily, ["zone_id", "day"], "left").fillna(0, "users")
-
-    recent = each_day(past.select("zone_id").distinct(), first_day, -1)
-    levels = recent.groupBy("zone_id").agg(F.median(F.col("users") / factor).alias("level"))
-    growth = F.pow(_growth(totals), (F.col("day") - (first_day - 1) / 2) / LEVEL_DAYS)
-    return each_day(levels, 0, days_ahead - 1).select(
+    days, totals = (np.asarray(values) for values in past.groupBy("day").sum("users").toArrow().sort_by("day").columns)
+    last_day = int(days[-1]) if len(days) else -1
+    weights = 0.5 ** ((last_day - days) / half_life_days)
+    growth, weekdays = _fit(days, np.log(totals), weights, (damping ** (last_day - days) - 1) / (1 - damping))
+
+    offset = F.col("day") - last_day
+    elapsed = F.signum(offset) * (1 - F.pow(damping, F.abs(offset))) / (1 - damping)
+    factor = F.exp(growth * elapsed + F.get(F.lit(weekdays), F.pmod("day", F.lit(7))))
+    adjusted = past.withColumns({"level": F.col("users") / factor, "weight": F.pow(2.0, offset / half_life_days)})
+    # Counted from the top, the days without a row are the rest of the weight. If they are over half, the level is 0.
+    at_least_as_high = F.sum("weight").over(Window.partitionBy("zone_id").orderBy(F.desc("level")))
+    in_lower_half = F.when(at_least_as_high >= float(weights.sum()) / 2, F.col("level")).otherwise(0.0)
+    levels = adjusted.withColumn("level", in_lower_half).groupBy("zone_id").agg(F.max("level").alias("level"))
+
+    ahead = levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days_ahead - 1))))
+    return ahead.join(daily, ["zone_id", "day"], "left").select(
         "zone_id",
         F.date_add(F.lit(cutoff), "day").alias("event_date"),
-        (F.col("level") * growth * factor).alias("forecast_users"),
-        F.col("users").alias("actual_users"),
+        (F.col("level") * factor).alias("forecast_users"),
+        F.zeroifnull("users").alias("actual_users"),
     )
 
 
-def _weekday_factors(totals: dict[int, int]) -> list[float]:
-    """How busy each weekday is compared with the mean day, starting with the cutoff's weekday."""
-    by_weekday = [[users for day, users in totals.items() if day % 7 == weekday] for weekday in range(7)]
-    return [statistics.fmean(seen) / statistics.fmean(totals.values()) if seen else 1.0 for seen in by_weekday]
+def _fit(days: np.ndarray, logarithms: np.ndarray, weights: np.ndarray, elapsed: np.ndarray) -> tuple[float, list]:
+    """Daily growth and the effect of each weekday from the cutoff's on, by weighted least squares.
 
-
-def _growth(totals: dict[int, int]) -> float:
-    """The factor by which the last span's mean day exceeds that of the span before."""
-    recent = [users for day, users in totals.items() if day >= -LEVEL_DAYS]
-    earlier = [users for day, users in totals.items() if day < -LEVEL_DAYS]
-    if min(len(recent), len(earlier)) < 7:
-        return 1.0
-    return min(max(statistics.fmean(recent) / statistics.fmean(earlier), 1 / MAX_GROWTH), MAX_GROWTH)
+    Both are drawn towards 0 by one imagined observation, of an ordinary weekday and of a month without growth.
+    """
+    design = np.column_stack([np.ones(len(days)), elapsed, np.eye(7)[days % 7]]) * np.sqrt(weights)[:, None]
+    imagined = np.diag([0, 30, *[1] * 7])
+    observed = np.concatenate([logarithms * np.sqrt(weights), np.zeros(len(imagined))])
+    _, growth, *weekdays = np.linalg.lstsq(np.vstack([design, imagined]), observed)[0].tolist()
+    return growth, weekdays

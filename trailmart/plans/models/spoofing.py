@@ -13,8 +13,6 @@ from trailmart.sources.scratch import materialize
 
 # Evidence at which the score is 0.5: the counts are then about 3,000 times likelier for a spoofer.
 SUSPICIOUS_EVIDENCE = 8.0
-# No user weighs more than this many events in the ordinary rates, so a service account cannot set them.
-MAX_WEIGHT = 100
 FITTING_PASSES = 3
 
 
@@ -42,11 +40,13 @@ def spoofing_scores(trail: DataFrame) -> DataFrame:
 
 
 def _rates(users: DataFrame, symptoms: list[str]) -> dict[str, float]:
-    """Each symptom's chance per event, smoothed so that it lies strictly between 0 and 1."""
-    weight = F.least("points", F.lit(MAX_WEIGHT))
-    weighted = [F.sum(weight * F.col(name) / F.col("points")) for name in symptoms]
-    events, *counts = users.agg(F.sum(weight), *weighted).first()
-    return {name: ((count or 0) + 1) / ((events or 0) + 2) for name, count in zip(symptoms, counts)}
+    """Each symptom's chance per event: the mean of the users' own shares, so that a service account has one vote.
+
+    Two imagined events, one with the symptom and one without, keep the chance strictly between 0 and 1.
+    """
+    shares = [F.avg(F.col(name) / F.col("points")) for name in symptoms]
+    events, *means = (value or 0 for value in users.agg(F.sum("points"), *shares).first())
+    return {name: (mean * events + 1) / (events + 2) for name, mean in zip(symptoms, means)}
 
 
 def _evidence(symptom: str, rate: float) -> Column:
