@@ -85,6 +85,12 @@ def boxes_within(low: str, high: str, other_low: str, other_high: str, radius_km
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) <= (chord(radius_km) + CHORD_TOLERANCE) ** 2
 
 
+def boxes_wholly_within(low: str, high: str, other_low: str, other_high: str, radius_km: float) -> Column:
+    """Whether every point of one box is sure to be within the radius of every point of the other."""
+    spans = [f"greatest({high}.{axis} - {other_low}.{axis}, {other_high}.{axis} - {low}.{axis})" for axis in "xyz"]
+    return F.expr(" + ".join(f"{span} * {span}" for span in spans)) < max(chord(radius_km) - CHORD_TOLERANCE, 0) ** 2
+
+
 def join_within(probes: DataFrame, points: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
     """Match located probes (columns a_*) with the located points (b_*) within the radius and equal in `on`."""
     return keep_within(_in_common_cells(probes, points, radius_km, on, north_only=False), radius_km)

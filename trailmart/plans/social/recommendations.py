@@ -11,6 +11,7 @@ from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.graph import both_directions
 from trailmart.operators.joins import lookup
 from trailmart.operators.overlap import common_items
+from trailmart.operators.pair_counts import nearby_pairs_per_zone
 from trailmart.operators.proximity import as_user_pairs, join_within, self_join_within
 from trailmart.operators.ranking import top_per_key
 from trailmart.plans.places.positions import user_points
@@ -99,7 +100,7 @@ def funnel(events: DataFrame, gazetteer: Gazetteer, radius_km: float = RADIUS_KM
     return (
         positions.groupBy("zone_id")
         .agg(F.count("*").alias("users"))
-        .join(_nearby_pairs_per_zone(positions, radius_km), "zone_id", "left")
+        .join(nearby_pairs_per_zone(positions, radius_km), "zone_id", "left")
         .join(later_steps, "zone_id", "left")
         .fillna(0)
     )
@@ -108,7 +109,7 @@ def funnel(events: DataFrame, gazetteer: Gazetteer, radius_km: float = RADIUS_KM
 def backtest(events: DataFrame, gazetteer: Gazetteer, cutoff: dt.date, radius_km: float = RADIUS_KM) -> DataFrame:
     """Nearby strangers at the cutoff, by zone and by whether they shared a channel, and how many talked afterwards.
 
-    Strangers without a common channel are most of all nearby pairs. They are never shuffled: their
+    Strangers without a common channel are most of all nearby pairs. They are never listed: their
     number is what remains of the nearby pairs after taking away contacts and co-subscribers.
     """
     past = dated(events, before=cutoff)
@@ -130,7 +131,7 @@ def backtest(events: DataFrame, gazetteer: Gazetteer, cutoff: dt.date, radius_km
             F.count_if(~strangers | shares).alias("not_others"),
         )
     )
-    counts = _nearby_pairs_per_zone(positions, radius_km).join(known, "zone_id", "left").fillna(0)
+    counts = nearby_pairs_per_zone(positions, radius_km).join(known, "zone_id", "left").fillna(0)
     others = F.col("nearby_pairs") - F.col("not_others")
     groups = F.stack(F.lit(2), F.lit(True), "sharing", "sharing_talked", F.lit(False), others, "others_talked")
     grouped = counts.select("zone_id", groups.alias("shares_channel", "pairs", "contacted_pairs"))
@@ -139,9 +140,3 @@ def backtest(events: DataFrame, gazetteer: Gazetteer, cutoff: dt.date, radius_km
 
 def _for_side(users: DataFrame, side: str) -> DataFrame:
     return users.toDF(*[f"user_{side}" if name == "user_id" else f"{side}_{name}" for name in users.columns])
-
-
-def _nearby_pairs_per_zone(positions: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs are counted in the tasks that find them, so none is ever written or shuffled."""
-    pairs = as_user_pairs(self_join_within(positions, "user_id", radius_km), "zone_id")
-    return pairs.groupBy("zone_id").agg(F.count("*").alias("nearby_pairs"))
