@@ -1,47 +1,63 @@
 """How well the hand-kept city dictionary serves the marts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.functions.geo import direction, is_located, unit_vector
+from trailmart.functions.geo import direction, is_located, is_unlocated, unit_vector
 from trailmart.functions.times import known_zone
 from trailmart.operators.gazetteer import Gazetteer
+from trailmart.operators.nearest import NearestSites
+from trailmart.plans.places.clusters import position_clusters
+from trailmart.sources.scratch import materialize
 
 
-def audit_cities(places: DataFrame, events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Each name in the raw dictionary with the events that it takes, and the first thing to mend about it.
+def audit_cities(places: DataFrame, events: DataFrame) -> DataFrame:
+    """Each row of the raw dictionary once for every issue that it has, with the events nearest to its point.
 
-    The issues are no_point (no row of it is located), no_events (it is shadowed or far from everyone),
-    no_clock (a missing or unknown time zone) and several_points (distinct places count as one zone).
+    The issues are no_name, no_point, no_clock (a missing or unknown time zone), repeated (another row says the
+    same), shared_point (another says something else about the point), several_points (distinct places count as
+    one zone) and no_events. A nameless row takes no event in the marts; its count is what a name would give it.
     """
-    located = is_located("lat", "lng")
-    names = places.where(F.col("city").isNotNull()).groupBy(F.col("city").alias("city_name"))
-    entries = names.agg(
-        F.count_distinct(F.when(located, F.struct("lat", "lng"))).alias("points"),
-        F.count_if(located & known_zone("timezone").isNull()).alias("clockless_rows"),
-    )
-    zones = gazetteer.tag(events.where(is_located())).groupBy("city_name")
-    use = zones.agg(F.count("*").alias("events"), F.count_if(F.col("city_clock").isNull()).alias("clockless_events"))
-    issue = (
-        F.when(F.col("points") == 0, "no_point")
-        .when(F.col("events") == 0, "no_events")
-        .when(F.col("clockless_rows") > 0, "no_clock")
-        .when(F.col("points") > 1, "several_points")
-    )
-    return entries.join(use, "city_name", "left").fillna(0).withColumn("issue", issue).drop("clockless_rows")
+    points = places.where(is_located("lat", "lng")).select("lat", F.col("lng").alias("lon")).distinct()
+    if points.isEmpty():
+        rows = places.withColumn("events", F.lit(0).cast("long"))
+    else:
+        nearest = NearestSites(points).closest(events.where(is_located()).select("lat", "lon"), "site")
+        taken = nearest.groupBy("site.lat", "site.lon").count().toDF("lat", "lng", "events")
+        rows = places.join(taken, ["lat", "lng"], "left").fillna(0, "events")
+
+    def differ(values, *among: str):
+        return F.min(values).over(Window.partitionBy(*among)) != F.max(values).over(Window.partitionBy(*among))
+
+    located, named = ~is_unlocated("lat", "lng"), F.col("city").isNotNull()
+    issues = {
+        "no_name": ~named,
+        "no_point": ~located,
+        "no_clock": known_zone("timezone").isNull(),
+        "repeated": F.count("*").over(Window.partitionBy("city", "lat", "lng", "timezone")) > 1,
+        "shared_point": located & differ(F.struct("city", "timezone"), "lat", "lng"),
+        "several_points": named & located & differ(F.when(located, F.struct("lat", "lng")), "city"),
+        "no_events": located & (F.col("events") == 0),
+    }
+    checked = rows.withColumn("issues", F.array_compact(F.array(*[F.when(has, name) for name, has in issues.items()])))
+    return checked.select(*places.columns, F.explode("issues").alias("issue"), "events")
 
 
 def missing_cities(
-    positions: DataFrame, gazetteer: Gazetteer, min_km: float = 25.0, min_users: int = 2, cells_per_degree: int = 4
+    positions: DataFrame, gazetteer: Gazetteer, min_km: float = 50.0, radius_km: float = 25.0, min_users: int = 3
 ) -> DataFrame:
-    """Grid cells in which several users are far from every city, with the point where a new entry would belong."""
-    cell = [F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in ("lat", "lon")]
+    """One proposal for each settlement of users who are far from every city: its centre, size and remoteness.
+
+    A settlement is a cluster of such users in which `min_users` lie within the radius of one of them. The point
+    (0, 0) is what a device without a fix reports, and is left out.
+    """
+    tagged = gazetteer.tag(positions.where((F.col("lat") != 0) | (F.col("lon") != 0)))
+    remote = materialize(tagged.where(F.col("city_km") > min_km).select("user_id", "lat", "lon", "city_km"))
+    settlers = position_clusters(remote, radius_km, min_users - 1).dropna(subset="cluster_id")
     lat, lon = direction(*[F.sum(axis) for axis in "xyz"])
     return (
-        gazetteer.tag(positions)
-        .where(F.col("city_km") > min_km)
-        .select(cell[0].alias("cell_y"), cell[1].alias("cell_x"), "city_km", *unit_vector())
-        .groupBy("cell_y", "cell_x")
+        remote.join(settlers, "user_id")
+        .select("cluster_id", "city_km", *unit_vector())
+        .groupBy("cluster_id")
         .agg(lat.alias("lat"), lon.alias("lon"), F.count("*").alias("users"), F.avg("city_km").alias("mean_city_km"))
-        .where(F.col("users") >= min_users)
     )

@@ -56,10 +56,10 @@ def refit_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what to mend in the city dictionary, with the number of events that each entry affects."""
     data = Dataset(spark, data_dir)
-    return dictionary.audit_cities(data.cities, data.events, data.gazetteer)
+    return dictionary.audit_cities(data.cities, data.events)
 
 
 def missing_city_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose places for new dictionary entries, where several users are far from every city."""
+    """Propose a new dictionary entry for each settlement of users who are far from every city."""
     data = Dataset(spark, data_dir)
     return dictionary.missing_cities(positions.user_points(data.events), data.gazetteer)

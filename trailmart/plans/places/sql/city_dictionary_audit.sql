@@ -1,17 +1,27 @@
--- Each city name with its distinct points, the events that it takes and its first issue.
-WITH usable AS (
-    SELECT city_name, count(DISTINCT (city_lat, city_lon)) AS spots, bool_or(name IS NULL) AS lacks_clock
-    FROM @usable_cities LEFT JOIN pg_timezone_names() ON name = city_timezone
-    GROUP BY ALL
-), taken AS (
-    SELECT city_name, count(*) AS tagged, count(*) - count(city_clock) AS clockless FROM @tagged_events GROUP BY ALL
+-- Each dictionary row with each of its issues, by comparing it with all other rows.
+WITH entries AS (
+    SELECT *, coalesce(lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180, false) AS located FROM geo_cities
+), nearest AS (
+    SELECT event_id, min({km: KM(e.lat, e.lon, c.lat, c.lng), lat: c.lat, lng: c.lng}) AS site
+    FROM @located_events e, entries c WHERE located GROUP BY event_id
+), counted AS (
+    SELECT *, (SELECT count(*) FROM geo_events JOIN nearest USING (event_id)
+               WHERE site.lat = a.lat AND site.lng = a.lng) AS events
+    FROM entries a
+), checked AS (
+    SELECT id, city, lat, lng, timezone, unnest([
+        if(city IS NULL, 'no_name', NULL),
+        if(located, NULL, 'no_point'),
+        if(timezone IN (SELECT name FROM pg_timezone_names()), NULL, 'no_clock'),
+        (SELECT 'repeated' FROM entries b
+         WHERE (b.city, b.lat, b.lng, b.timezone) IS NOT DISTINCT FROM (a.city, a.lat, a.lng, a.timezone)
+         HAVING count(*) > 1),
+        (SELECT DISTINCT 'shared_point' FROM entries b
+         WHERE a.located AND b.lat = a.lat AND b.lng = a.lng
+           AND (b.city, b.timezone) IS DISTINCT FROM (a.city, a.timezone)),
+        (SELECT DISTINCT 'several_points' FROM entries b
+         WHERE a.located AND b.located AND b.city = a.city AND (b.lat <> a.lat OR b.lng <> a.lng)),
+        if(located AND events = 0, 'no_events', NULL)]) AS issue, events
+    FROM counted a
 )
-SELECT city_name, coalesce(spots, 0) AS points, coalesce(tagged, 0) AS events,
-       coalesce(clockless, 0) AS clockless_events,
-       CASE WHEN points = 0 THEN 'no_point'
-            WHEN events = 0 THEN 'no_events'
-            WHEN lacks_clock THEN 'no_clock'
-            WHEN points > 1 THEN 'several_points' END AS issue
-FROM (SELECT DISTINCT city AS city_name FROM geo_cities WHERE city IS NOT NULL)
-LEFT JOIN usable USING (city_name)
-LEFT JOIN taken USING (city_name)
+SELECT * FROM checked WHERE issue IS NOT NULL
