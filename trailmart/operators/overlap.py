@@ -81,7 +81,7 @@ def _among_ordinary_sets(members: DataFrame, min_shared: int, min_jaccard: float
     prefix = F.slice("items", 1, F.greatest(F.size("items") - spare, F.lit(0)))
     spread = sets.repartition(task_count(sets.sparkSession), "user_id").select("user_id", prefix.alias("rest"))
     keys = [f"item_{i}" for i in range(min_shared)]
-    signatures = _signatures(spread, keys)
+    signatures = materialize(_signatures(spread, keys))
 
     partners = signatures.withColumnRenamed("user_id", "partner")
     candidates = pair_up(signatures, partners, keys).where(F.col("user_id") < F.col("partner"))

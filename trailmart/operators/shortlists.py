@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from trailmart.functions.columns import reusable
 from trailmart.functions.geo import is_located, unit_vector
 from trailmart.operators import kdtree
-from trailmart.operators.joins import Salted, lookup
+from trailmart.operators.joins import PART, Salted, lookup
 from trailmart.operators.kdtree import TIE_TOLERANCE, KdTree, SiteTree, as_lists, unit_vectors
 from trailmart.sources.scratch import materialize
 
@@ -35,6 +35,8 @@ FINE_CELLS, COARSE_CELLS = 64, 8
 SITES_PER_TILE = 25_000
 SAMPLE_PER_TILE = 48
 MAX_TILES = 8192
+# A tile that holds or borrows the sites of more than so many ordinary tiles is searched in shards.
+TILES_PER_SHARD = 10
 
 
 class CellShortlists:
@@ -139,7 +141,7 @@ class TileShortlists:
 
     The tiles come from a bounded sample. Sampled sites are real ones, so they also bound how far a
     point has to look. Each tile borrows from the others the sites that its points can reach, so every
-    point is answered in its own tile.
+    point is answered in its own tile. The sites of an oversized tile are dealt into shards, whose lists are joined up.
     """
 
     def __init__(self, sites: DataFrame, total: int, count: int):
@@ -157,7 +159,7 @@ class TileShortlists:
 
     def attach(self, points: DataFrame) -> DataFrame:
         """Add the shortlist."""
-        count, point_columns, site_columns = self._count, points.columns, self._site_type.names
+        count, point_columns, site_columns = self._count, [*points.columns, "_row"], self._site_type.names
 
         def search(visitors: pa.Table, sites: pa.Table) -> pa.Table:
             sites = sites.select(site_columns)
@@ -170,12 +172,20 @@ class TileShortlists:
 
         # The row number lets salting separate identical rows, so that no group outgrows a task's memory.
         routed = points.withColumn("_route", self._route()).withColumn("_row", F.monotonically_increasing_id())
-        routed = materialize(routed.select(*point_columns, "_row", "_route.*"))
-        visitors = Salted(routed.drop("_reach", "_other_tiles"), ["_tile"], salt="_row")
-        hosts = visitors.replicate(self._sites.unionByName(self._borrowed_sites(routed)))
+        routed = materialize(routed.select(*point_columns, "_route.*"))
+        held = self._sites.unionByName(materialize(self._borrowed_sites(routed)))
+        shards = Salted(held, ["_tile"], rows_per_task=TILES_PER_SHARD * SITES_PER_TILE)
+        is_sharded = PART in shards.keys
+        asking = shards.replicate(routed.drop("_reach", "_other_tiles")).withColumnRenamed(PART, "_shard")
+        visitors = Salted(asking, ["_tile", "_shard"] if is_sharded else ["_tile"], salt="_row")
+        hosts = visitors.replicate(shards.rows.withColumnRenamed(PART, "_shard"))
         together = visitors.rows.groupBy(*visitors.keys).cogroup(hosts.groupBy(*visitors.keys))
-        schema = StructType([*points.schema, StructField(SHORTLIST, ArrayType(self._site_type))])
-        return together.applyInArrow(search, schema)
+        schema = StructType([*routed.select(*point_columns).schema, StructField(SHORTLIST, ArrayType(self._site_type))])
+        found = together.applyInArrow(search, schema)
+        if is_sharded:
+            own = [F.first(name).alias(name) for name in points.columns]
+            found = found.groupBy("_row").agg(*own, F.flatten(F.collect_list(SHORTLIST)).alias(SHORTLIST))
+        return found.drop("_row")
 
     def _borrowed_sites(self, routed: DataFrame) -> DataFrame:
         """For each tile, the other tiles' sites that lie in the box around its points' search ranges."""
