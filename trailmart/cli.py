@@ -15,7 +15,7 @@ from trailmart.plans.incremental.users import StoredCityHistory, StoredUserMart
 from trailmart.plans.incremental.zones import StoredZoneMart
 from trailmart.plans.ingest import quality
 from trailmart.plans.marts import jobs
-from trailmart.plans.marts.refresh import RefreshPaths, refresh_marts
+from trailmart.plans.marts.refresh import RETRY_WAIT_SECONDS, RefreshPaths, refresh_marts
 from trailmart.plans.mobility.snapshots import backfill
 from trailmart.session import get_session
 from trailmart.sources import scratch
@@ -54,6 +54,8 @@ OPTIONS = {
     "--cities": {"required": True, "help": "city dictionary: the ;-separated file or a Parquet table"},
     "--output": {"required": True, "help": "Parquet folder to replace"},
     "--sample": {"type": float, "default": 1.0, "help": "fraction of the events to use (default: all)"},
+    "--seed": {"type": int, "help": "seed of the sample (default: another in each run)"},
+    "--retry-wait": {"type": float, "default": RETRY_WAIT_SECONDS, "help": "seconds before a failed mart's second try"},
     "--run-time": {"type": dt.datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset (default: now)"},
     "--user-mart": {"required": True, "help": "folder of the user mart"},
     "--zone-mart": {"required": True, "help": "folder of the zone mart"},
@@ -73,23 +75,24 @@ OPTIONS = {
 
 def _user_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the user mart."""
-    jobs.publish_user_mart(spark, args.events, args.cities, args.output, args.sample)
+    jobs.publish_user_mart(spark, args.events, args.cities, args.output, args.sample, args.seed)
 
 
 def _zone_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the zone mart."""
-    jobs.publish_zone_mart(spark, args.events, args.cities, args.output, args.sample)
+    jobs.publish_zone_mart(spark, args.events, args.cities, args.output, args.sample, args.seed)
 
 
 def _friend_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the friend mart."""
-    jobs.publish_friend_mart(spark, args.events, args.cities, args.output, args.sample, args.run_time)
+    jobs.publish_friend_mart(spark, args.events, args.cities, args.output, args.sample, args.run_time, args.seed)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace all three marts and print control totals."""
     paths = RefreshPaths(args.events, args.cities, args.user_mart, args.zone_mart, args.friend_mart)
-    totals = refresh_marts(spark, paths, args.run_time or dt.datetime.now(dt.timezone.utc), args.sample, args.records)
+    options = {"record_path": args.records, "seed": args.seed, "retry_wait_seconds": args.retry_wait}
+    totals = refresh_marts(spark, paths, args.run_time or dt.datetime.now(dt.timezone.utc), args.sample, **options)
     totals.groupBy("mart").sum("row_count", "total").show()
 
 
@@ -108,7 +111,7 @@ def _validate_cities(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write month-end snapshots of current and home cities."""
     require_separate(spark, [args.events, args.cities], [args.output])
-    backfill(*jobs.load_inputs(spark, args.events, args.cities, args.sample), args.output, args.month)
+    backfill(*jobs.load_inputs(spark, args.events, args.cities, args.sample, args.seed), args.output, args.month)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,15 +157,15 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         return command
 
-    inputs = ("--events", "--cities")
-    add("user-mart", _user_mart, *inputs, "--output", "--sample")
-    add("zone-mart", _zone_mart, *inputs, "--output", "--sample")
-    add("friend-mart", _friend_mart, *inputs, "--output", "--sample", "--run-time")
+    inputs, sampling = ("--events", "--cities"), ("--sample", "--seed")
+    add("user-mart", _user_mart, *inputs, "--output", *sampling)
+    add("zone-mart", _zone_mart, *inputs, "--output", *sampling)
+    add("friend-mart", _friend_mart, *inputs, "--output", *sampling, "--run-time")
     marts = ("--user-mart", "--zone-mart", "--friend-mart")
-    add("refresh", _refresh, *inputs, *marts, "--sample", "--run-time", "--records")
+    add("refresh", _refresh, *inputs, *marts, *sampling, "--run-time", "--records", "--retry-wait")
     add("validate-events", _validate_events, "--events", "--output", "--quarantine")
     add("validate-cities", _validate_cities, "--cities", "--quarantine")
-    add("backfill", _backfill, *inputs, "--output", "--sample", "--month")
+    add("backfill", _backfill, *inputs, "--output", *sampling, "--month")
     deliver = add("deliver", _deliver, *inputs, "--deliveries", "--store", "--export")
     deliver.add_argument("table", choices=DELIVERY_TABLES)
     stream = add("stream", _stream, "--inbox", "--cities", "--store", "--every", "--files-per-batch", "--export")

@@ -1,11 +1,15 @@
 """The city dictionary, prepared for placing points."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from trailmart.functions.columns import quoted
 from trailmart.functions.geo import haversine_km
 from trailmart.functions.times import known_zone
+from trailmart.operators.joins import lookup
 from trailmart.operators.nearest import NearestSites
+from trailmart.sources.scratch import materialize
 
 
 class Gazetteer:
@@ -39,6 +43,24 @@ class Gazetteer:
         """Add only the nearest city's name."""
         return self._nearest.closest(points, "_city").select(*points.columns, F.col("_city.city_name").alias(name))
 
+    def describe(self, points: DataFrame) -> DataFrame:
+        """Add city_name, city_timezone and all further columns of the dictionary, from the nearest city's own row.
+
+        Rows that tie in every other way are ordered by their further values, nulls last.
+        """
+        added = [field for field in self.cities.schema if field.name not in ("city_lat", "city_lon")]
+        if clashes := {field.name.lower() for field in added} & {name.lower() for name in points.columns}:
+            raise ValueError(f"the dictionary's columns {sorted(clashes)} would hide those of the points")
+        order = [F.asc_nulls_last(quoted(field.name)) for field in added if isinstance(field.dataType, AtomicType)]
+        entry = F.row_number().over(Window.partitionBy("city_name").orderBy(*order))
+        details = F.struct(*[quoted(field.name) for field in added])
+        rows = self.cities.select("city_name", entry, "city_lat", "city_lon", details)
+        rows = materialize(rows.toDF("_name", "_entry", "lat", "lon", "_details"))
+        matched = NearestSites(rows.drop("_details")).closest(points, "_city")
+        matched = matched.select(*points.columns, "_city._name", "_city._entry")
+        described = lookup(matched, rows.drop("lat", "lon"), ["_name", "_entry"], "left")
+        return described.select(*points.columns, "_details.*")
+
     def rank(self, points: DataFrame, count: int) -> DataFrame:
         """The nearest `count` differently named cities of each located point: nth, city_name and distance_km."""
         ranked = NearestSites(self._sites(), count, group_by="city_name").ranked(points)

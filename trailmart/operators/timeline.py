@@ -17,12 +17,15 @@ from trailmart.functions.columns import ColumnOrName, column, reusable
 from trailmart.functions.events import EVENT_ORDER, event_sequence
 from trailmart.functions.times import time_bucket
 from trailmart.operators.joins import task_count
+from trailmart.sources import scratch
 
 SLICE = "time_slice"
 COPIES = "copies"
 HOUR = 3600
 # A user is busy from about this many rows.
 MANY_ROWS = 5000
+# A table known to have fewer rows than so many busy users is no strain for one task, and is not sampled.
+BUSY_USERS_PER_TASK = 20
 SAMPLE_FRACTION = 0.002
 # Only the busiest users are sliced. Any other holds under 1/10,000 of the rows.
 MAX_BUSY_USERS = 10_000
@@ -40,6 +43,8 @@ def sliced(events: DataFrame) -> DataFrame:
     here; otherwise that shuffle is saved, and the few copies end up next to each other in their slice.
     Either way, the column `copies` says how many input rows a row stands for.
     """
+    if scratch.is_stored(events) and scratch.stored_rows(events) < BUSY_USERS_PER_TASK * MANY_ROWS:
+        return events.withColumns({COPIES: F.lit(1), SLICE: F.lit(0)})
     sample = events.select("user_id", *EVENT_ORDER).sample(fraction=SAMPLE_FRACTION, seed=0)
     many, tasks = MANY_ROWS * SAMPLE_FRACTION, task_count(events.sparkSession)
     busy = _busy_users(sample, many)

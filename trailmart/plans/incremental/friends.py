@@ -7,46 +7,58 @@ from trailmart.concurrency import run_together
 from trailmart.functions.events import in_event_order
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.joins import not_yet_in
+from trailmart.operators.proximity import CELL, Grid
 from trailmart.plans.places.positions import POSITION_SCHEMA, last_message_position
 from trailmart.plans.social import edges
 from trailmart.plans.social.edges import PAIR
+from trailmart.plans.social.nearby import RADIUS_KM
 from trailmart.plans.social.recommendations import attach_positions, exclude_contacts, nearby_co_subscribers
+from trailmart.sources.clustering import Clusters, bucket_of, clusters_of
 from trailmart.sources.scratch import materialize
 from trailmart.sources.tables import DELETED, AppendTable, KeyedTable
 
 PAIR_SCHEMA = "user_left string, user_right string"
+RESIDENT = "cell_row bigint, cell_column bigint, user_id string"
+# Cells one radius wide cover a circle closely, so that few users outside it are read.
+GRID = Grid(RADIUS_KM, cell_size=1.0)
 
 
 class StoredRecommendations:
     """Recommended pairs with the zone of user_left, and the list of changes that each batch made to them.
 
-    The rule's three ingredients are stored, so the log is never read again. Pairs are searched only around
-    the users who moved or subscribed. Batches may come in any order of event time and may repeat events.
+    The rule's three ingredients are stored by user, and a further table tells who is in each cell of the map. A
+    batch reads only the rows of the users who moved or subscribed, and of those around them. Batches may come
+    in any order of event time and may repeat events.
     """
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        self._gazetteer = gazetteer
-        self._positions = KeyedTable(spark, f"{path}/positions", f"{POSITION_SCHEMA}, zone_id string", ["user_id"])
-        self._subscriptions = AppendTable(spark, f"{path}/subscriptions", "user_id string, channel_id bigint")
-        self._contacts = AppendTable(spark, f"{path}/contacts", PAIR_SCHEMA)
+        self.path, self._gazetteer = path, gazetteer
+        by_user, by_left = bucket_of("user_id"), bucket_of("user_left")
+        zoned_position = f"{POSITION_SCHEMA}, zone_id string"
+        self._positions = KeyedTable(spark, f"{path}/positions", zoned_position, ["user_id"], by_user)
+        self._residents = KeyedTable(spark, f"{path}/residents", RESIDENT, [*CELL, "user_id"], bucket_of(*CELL))
+        self._subscriptions = AppendTable(spark, f"{path}/subscriptions", "user_id string, channel_id bigint", by_user)
+        self._contacts = AppendTable(spark, f"{path}/contacts", PAIR_SCHEMA, by_left)
         self._changes = AppendTable(
             spark, f"{path}/changes", f"{PAIR_SCHEMA}, change_type string, old_zone_id string, new_zone_id string"
         )
-        self._pairs = KeyedTable(spark, f"{path}/pairs", f"{PAIR_SCHEMA}, zone_id string", PAIR)
+        self._pairs = KeyedTable(spark, f"{path}/pairs", f"{PAIR_SCHEMA}, zone_id string", PAIR, by_left)
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Write the batch's change list and merge it into the pairs."""
         if self._pairs.has(batch):
             return
-        known = self._subscriptions.read(through=batch - 1)
+        active = clusters_of(events, bucket_of("user_id")) if self._pairs.batches() else None
+        known = self._subscriptions.read(batch - 1, active)
         moved, subscribed, talked = run_together(
             events.sparkSession,
-            lambda: self._update_positions(batch, events),
+            lambda: self._update_positions(batch, events, active),
             lambda: self._subscriptions.append(batch, not_yet_in(edges.subscriptions(events), known, known.columns)),
             lambda: self._contacts.append(batch, edges.contacts(events)),
         )
         touched = moved.select("user_id").union(subscribed.select("user_id"))
-        changes = self._changes.append(batch, self._find_changes(batch, touched, talked))
+        concerned = None if active is None else self._concerned(batch, touched, talked, active)
+        changes = self._changes.append(batch, self._find_changes(batch, touched, talked, concerned))
         withdrawn = (F.col("change_type") == "withdrawn").alias(DELETED)
         self._pairs.merge(batch, changes.select(*PAIR, F.col("new_zone_id").alias("zone_id"), withdrawn))
 
@@ -58,20 +70,30 @@ class StoredRecommendations:
         """The pairs that a batch added, withdrew or rezoned, with their old and new zone."""
         return self._changes.read_batch(batch)
 
-    def _update_positions(self, batch: int, events: DataFrame) -> DataFrame:
+    def _update_positions(self, batch: int, events: DataFrame, active: Clusters) -> DataFrame:
         """Store and return the positions that the batch changes."""
-        before = self._positions.read(through=batch - 1).select("user_id", in_event_order().alias("stored"))
-        compared = last_message_position(events).join(before, "user_id", "left")
+        before = self._positions.read(batch - 1, active)
+        stored = before.select("user_id", in_event_order().alias("stored"))
+        compared = last_message_position(events).join(stored, "user_id", "left")
         newer = compared.where(F.col("stored").isNull() | (in_event_order() > F.col("stored")))
         self._positions.upsert(batch, self._gazetteer.zone(newer))
-        return self._positions.upserted_in(batch)
+        moved = self._positions.upserted_in(batch)
+        self._residents.replace(batch, GRID.place(before.join(moved, "user_id", "semi")), GRID.place(moved))
+        return moved
 
-    def _find_changes(self, batch: int, touched: DataFrame, talked: DataFrame) -> DataFrame:
-        positions = materialize(self._positions.read(through=batch))
-        nearby = nearby_co_subscribers(positions, self._subscriptions.read(through=batch), involving=touched)
-        new = attach_positions(exclude_contacts(nearby, self._contacts.read(through=batch)), positions)
+    def _concerned(self, batch: int, touched: DataFrame, talked: DataFrame, active: Clusters) -> Clusters:
+        """The buckets of all users whose pairs may change: new contacts, and those near a touched user then or now."""
+        spots = self._positions.read(batch - 1, active).union(self._positions.upserted_in(batch))
+        cells = GRID.cover(spots.join(touched, "user_id", "semi").select("lat", "lon"))
+        neighbours = self._residents.read(batch, clusters_of(cells, bucket_of(*CELL)))
+        return clusters_of(neighbours.select("user_id").union(talked.select("user_left")), bucket_of("user_id"))
 
-        stored = self._pairs.read(through=batch - 1)
+    def _find_changes(self, batch: int, touched: DataFrame, talked: DataFrame, concerned: Clusters) -> DataFrame:
+        positions = materialize(self._positions.read(batch, concerned))
+        nearby = nearby_co_subscribers(positions, self._subscriptions.read(batch, concerned), involving=touched)
+        new = attach_positions(exclude_contacts(nearby, self._contacts.read(batch, concerned)), positions)
+
+        stored = self._pairs.read(batch - 1, concerned)
         old = (
             stored.join(talked, PAIR, "semi")
             .unionByName(stored.join(touched.toDF("user_left"), "user_left", "semi"))

@@ -4,13 +4,14 @@ import itertools
 from collections.abc import Iterator
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.operators.joins import not_yet_in
 from trailmart.operators.ranking import first_per_key
 from trailmart.sources import scratch
 from trailmart.sources.events import flatten_events
+from trailmart.sources.manifest import Manifest
 from trailmart.sources.schemas import RAW_EVENTS
 from trailmart.sources.tables import AppendTable
 
@@ -20,6 +21,8 @@ HISTORY_BATCH = 0
 class MaintainedTable(Protocol):
     """A stored result that is brought up to date one numbered batch of flat events at a time."""
 
+    path: str
+
     def apply(self, batch: int, events: DataFrame) -> None:
         """Take in a batch. Repeating one, also after a stop midway, must change nothing."""
 
@@ -27,6 +30,19 @@ class MaintainedTable(Protocol):
         """The result over all batches so far."""
 
 
+def claim(spark: SparkSession, path: str, feed: str, batch: int) -> None:
+    """Tie a table to the one feed that numbers its batches, and refuse any other.
+
+    Another feed would count from 0 again, and the table would skip its batches as already done. A feed that is
+    past its first batch cannot fill a new table either.
+    """
+    record = Manifest(spark, f"{path}/_feed", feed=None)
+    if record["feed"] is None and batch == HISTORY_BATCH:
+        record.commit(feed=feed)
+    elif record["feed"] != feed:
+        raise ValueError(f"the table {path} was filled by {record['feed'] or 'nothing so far'}, not by {feed}")
+
+
 def unseen_events(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     """The earliest delivered row of each event id that the log lacks. Replays are skipped whatever they contain."""
     earliest = scratch.materialize(first_per_key(deliveries, ["event_id"], ["date"]))
@@ -65,6 +81,8 @@ class EventLog:
 
 def apply_deliveries(log: EventLog, deliveries: DataFrame, *tables: MaintainedTable) -> None:
     """Merge deliveries into the log and the tables, letting any table that is new or behind catch up."""
+    for table in tables:
+        claim(deliveries.sparkSession, table.path, "daily deliveries", HISTORY_BATCH)
     with scratch.scope(deliveries.sparkSession):
         for batch, added in itertools.chain([(HISTORY_BATCH, log.history)], log.deliver(deliveries)):
             for table in tables:

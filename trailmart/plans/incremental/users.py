@@ -1,46 +1,92 @@
-"""Per-user tables that are recomputed only for the users whom a batch touches.
+"""Per-user tables in which a batch costs about what it touches.
 
-Each keeps the few columns it needs of every event, already parsed and placed, so that a touched
-user's past is cheap to read again.
+Each keeps the few columns it needs of every event, already parsed and placed, and clustered by user. A
+user's past is read again only when one of their events comes late.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailmart.functions.events import MESSAGE
 from trailmart.operators import timeline
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.joins import lookup
-from trailmart.plans.marts.builders import assemble_profile, located_events
+from trailmart.plans.marts.builders import last_local_time, latest_events, located_events
+from trailmart.plans.mobility.routes import continued_routes
+from trailmart.plans.mobility.stays import home_so_far
 from trailmart.plans.mobility.trails import city_sightings
+from trailmart.sources.clustering import bucket_of, clusters_of
 from trailmart.sources.events import events_of_type
 from trailmart.sources.schemas import USER_MART
 from trailmart.sources.scratch import materialize
 from trailmart.sources.tables import AppendTable, KeyedTable
 
 PLACED_EVENT = "user_id string, datetime timestamp, event_id bigint, city_name string"
+PROFILE = f"""
+    {USER_MART}, last_seen timestamp, last_arrival timestamp, earlier_home string,
+    last_event struct<datetime: timestamp, event_id: bigint, city_clock: string>,
+    last_message struct<datetime: timestamp, event_id: bigint, city_name: string>,
+    open_stays array<struct<datetime: timestamp, city_name: string>>
+"""
+
+
+class UserSummaries:
+    """One row per user that sums up their placed events, the last of which was at `last_seen`.
+
+    `summarize` gets a trail and stored rows. It continues the row of a user who has one, and else starts anew.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        event_schema: str,
+        summary_schema: str,
+        summarize: Callable[[DataFrame, DataFrame], DataFrame],
+    ):
+        self._events = AppendTable(spark, f"{path}/events", event_schema, bucket_of("user_id"))
+        self._summaries = KeyedTable(spark, f"{path}/users", summary_schema, ["user_id"], bucket_of("user_id"))
+        self._summarize = summarize
+
+    def apply(self, batch: int, placed: DataFrame) -> None:
+        """Continue the rows of the users whose events came in order, and rebuild those of the others."""
+        if self._summaries.has(batch):
+            return
+        trail = new = self._events.append(batch, placed)
+        continued = self._summaries.read(clusters=[])
+        if self._summaries.batches():
+            stored = self._summaries.read(clusters=clusters_of(new, bucket_of("user_id")))
+            touched = materialize(stored.join(new.groupBy("user_id").agg(F.min("datetime").alias("since")), "user_id"))
+            is_late = F.coalesce(F.col("since") <= F.col("last_seen"), F.lit(False))
+            late, continued = touched.where(is_late).select("user_id"), touched.where(~is_late)
+            if (reopened := clusters_of(late, bucket_of("user_id"))) != []:
+                past = lookup(self._events.read(batch - 1, reopened), late, ["user_id"], "semi", salt="event_id")
+                trail = materialize(new.union(past))
+        self._summaries.upsert(batch, self._summarize(timeline.sliced(trail), continued))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._summaries.read()
 
 
 class StoredUserMart:
     """The user mart, equal after every batch to a full rebuild."""
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        self._gazetteer = gazetteer
-        self._placed = AppendTable(spark, f"{path}/events", f"{PLACED_EVENT}, city_clock string, is_message boolean")
-        self._mart = KeyedTable(spark, f"{path}/mart", USER_MART, ["user_id"])
+        self.path, self._gazetteer = path, gazetteer
+        event_schema = f"{PLACED_EVENT}, city_clock string, is_message boolean"
+        self._profiles = UserSummaries(spark, path, event_schema, PROFILE, _continued_profiles)
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Replace the rows of the users with a new located event."""
-        if self._mart.has(batch):
-            return
-        new = self._placed.append(batch, self._gazetteer.tag(located_events(events)))
-        everyone = timeline.sliced(self._placed.read(through=batch))
-        touched = lookup(everyone, new.select("user_id").distinct(), ["user_id"], "semi", salt="event_id")
-        self._mart.upsert(batch, assemble_profile(touched))
+        self._profiles.apply(batch, self._gazetteer.tag(located_events(events)))
 
     def read(self) -> DataFrame:
-        """The current mart."""
-        return self._mart.read()
+        """The current mart. Users who have yet to write from anywhere have a profile, but are no part of it."""
+        return self._profiles.read().dropna(subset="act_city").select(*StructType.fromDDL(USER_MART).names)
 
 
 class StoredCityHistory:
@@ -51,17 +97,17 @@ class StoredCityHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        self._gazetteer = gazetteer
-        self._messages = AppendTable(spark, f"{path}/messages", PLACED_EVENT)
+        self.path, self._gazetteer = path, gazetteer
+        self._messages = AppendTable(spark, f"{path}/messages", PLACED_EVENT, bucket_of("user_id"))
         versions = f"{PLACED_EVENT}, version bigint, valid_to timestamp"
-        self._versions = KeyedTable(spark, f"{path}/versions", versions, ["user_id", "version"])
+        self._versions = KeyedTable(spark, f"{path}/versions", versions, ["user_id", "version"], bucket_of("user_id"))
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Replace the versions of the users with a new dated, located message."""
         if self._versions.has(batch):
             return
         new = self._messages.append(batch, city_sightings(events_of_type(events, MESSAGE), self._gazetteer))
-        trail = reopened_trail(new, self._messages.read(through=batch), self._versions.read())
+        trail = timeline.sliced(self._reopened_trail(new) if self._versions.batches() else new)
         versions = timeline.with_ordinal(timeline.run_starts(trail, "city_name", previous="from_city"), "version")
         self._versions.upsert(batch, timeline.with_shifted(versions, {"valid_to": ("datetime", 1)}))
 
@@ -76,14 +122,33 @@ class StoredCityHistory:
             F.col("valid_to").isNull().alias("is_current"),
         )
 
+    def _reopened_trail(self, new: DataFrame) -> DataFrame:
+        """For the users with new messages, a short trail that has the same versions as their whole one.
 
-def reopened_trail(new: DataFrame, sightings: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """For the users with new sightings, a short trail that has the same arrivals as their whole one.
-
-    Nothing changes before a user's earliest new sighting, so up to there the stored arrivals stand in for
-    the sightings. `sightings` already includes the new ones.
-    """
-    reopened = materialize(new.groupBy("user_id").agg(F.min("datetime").alias("since")))
-    is_settled = F.col("datetime") < F.col("since")
-    settled, unsettled = (lookup(rows.select(*new.columns), reopened, ["user_id"]) for rows in (arrivals, sightings))
-    return timeline.sliced(materialize(settled.where(is_settled).union(unsettled.where(~is_settled)).drop("since")))
+        Nothing changes before a user's earliest new message, so up to there the versions stand in for the messages.
+        """
+        reopened = materialize(new.groupBy("user_id").agg(F.min("datetime").alias("since")))
+        buckets, is_settled = clusters_of(reopened, bucket_of("user_id")), F.col("datetime") < F.col("since")
+        settled, unsettled = (
+            lookup(table.read(clusters=buckets).select(*new.columns), reopened, ["user_id"])
+            for table in (self._versions, self._messages)
+        )
+        return materialize(settled.where(is_settled).union(unsettled.where(~is_settled)).drop("since"))
+
+
+def _continued_profiles(trail: DataFrame, before: DataFrame) -> DataFrame:
+    sightings = trail.select("user_id", "datetime", "city_name").dropna(subset="datetime")
+    homes = home_so_far(sightings.union(before.select("user_id", F.inline("open_stays"))))
+    act_city, home_before = F.col("last_message.city_name"), F.col("before.earlier_home")
+    return (
+        continued_routes(trail, before, **latest_events())
+        .join(homes, "user_id", "left")
+        .withColumns(
+            {
+                "act_city": act_city,
+                "home_city": F.coalesce("home_city", home_before, act_city),
+                "earlier_home": F.coalesce("earlier_home", home_before),
+                "local_time": last_local_time(),
+            }
+        )
+    )

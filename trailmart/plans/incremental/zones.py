@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.functions.times import day_of
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.plans.marts.builders import attach_month_totals
 from trailmart.plans.zones.ledger import LEDGER_SCHEMA, MEASURES, activity_ledger, resolve_zones, zone_weekly
+from trailmart.sources.clustering import bucket_of, clusters_of
 from trailmart.sources.schemas import ZONE_MART
 from trailmart.sources.tables import AppendTable, KeyedTable
 
 COUNTS = ("events", *MEASURES)
-CORRECTIONS_SCHEMA = "month date, zone_id string, week date, " + ", ".join(f"`{name}` bigint" for name in COUNTS)
 
 
 class StoredZoneMart:
@@ -18,26 +19,28 @@ class StoredZoneMart:
 
     A new position moves a user's past reactions to another zone, and a late event can move their
     registration. So a batch takes back all that its users have contributed and adds their new
-    contribution. Both come from the stored activity ledger; the log itself is not read again.
+    contribution. Both come from those users' part of the stored activity ledger; the log is not read again.
     """
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        self._gazetteer = gazetteer
-        self._ledger = AppendTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
-        self._corrections = AppendTable(spark, f"{path}/corrections", CORRECTIONS_SCHEMA)
-        self._mart = KeyedTable(spark, f"{path}/mart", ZONE_MART, ["month", "zone_id", "week"])
+        self.path, self._gazetteer = path, gazetteer
+        self._ledger = AppendTable(spark, f"{path}/ledger", LEDGER_SCHEMA, bucket_of("user_id"))
+        self._mart = KeyedTable(spark, f"{path}/mart", f"{ZONE_MART}, events bigint", ["month", "zone_id", "week"])
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Insert and restate the weeks that the batch changes, and delete those left without events."""
         if self._mart.has(batch):
             return
         added = self._ledger.append(batch, activity_ledger(events, self._gazetteer))
-        before = self._ledger.read(through=batch - 1).join(added, "user_id", "semi")
+        before = self._ledger.read(batch - 1, clusters_of(added, bucket_of("user_id"))).join(added, "user_id", "semi")
         taken_back = resolve_zones(before).withColumns({name: -F.col(name) for name in COUNTS})
-        self._corrections.append(batch, zone_weekly(resolve_zones(before.unionByName(added)).unionByName(taken_back)))
-        weekly = zone_weekly(self._corrections.read(through=batch)).where(F.col("events") > 0)
-        self._mart.replace(batch, self._mart.read(), attach_month_totals(weekly))
+        corrections = resolve_zones(before.unionByName(added)).unionByName(taken_back)
+        mart = self._mart.read()
+        counts = ["events", *[f"week_{name}" for name in MEASURES]]
+        weeks = mart.select(day_of("month"), "zone_id", day_of("week"), *counts)
+        weekly = zone_weekly(corrections.select("month", "zone_id", "week", *COUNTS).union(weeks))
+        self._mart.replace(batch, mart, attach_month_totals(weekly.where(F.col("events") > 0), "events"))
 
     def read(self) -> DataFrame:
         """The current mart."""
-        return self._mart.read()
+        return self._mart.read().drop("events")

@@ -1,11 +1,14 @@
-"""The user mart, the zone mart and the friend mart, as functions of the flat event log."""
+"""The user mart, the zone mart and the friend mart, as functions of the flat event log.
+
+To build several, pass them the result of `prepare_events`, which parses and places each event only once.
+"""
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.functions.events import MESSAGE, has_user, in_event_order, is_type
+from trailmart.functions.events import EVENT_TYPES, MESSAGE, has_user, in_event_order, is_type
 from trailmart.functions.geo import is_located
 from trailmart.functions.times import as_utc, midnight, to_local_time
 from trailmart.operators import timeline
@@ -17,19 +20,31 @@ from trailmart.plans.places.positions import user_points
 from trailmart.plans.social.edges import PAIR
 from trailmart.plans.social.nearby import RADIUS_KM
 from trailmart.plans.social.recommendations import attach_positions, recommended_pairs
-from trailmart.plans.zones.ledger import MEASURES, activity_ledger, resolve_zones, zone_weekly
+from trailmart.plans.zones.ledger import MEASURES, activity_ledger, ledger_of_placed, resolve_zones, zone_weekly
 from trailmart.sources.events import dated
 from trailmart.sources.scratch import materialize
 
 
+def prepare_events(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """A narrow stored table, partitioned by type, of events with their city. Only messages keep their point."""
+    point = [F.when(is_type(MESSAGE), F.col(axis)).alias(axis) for axis in ("lat", "lon")]
+    known_type = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type")).alias("event_type")
+    needed = "event_id", "user_id", "datetime", "message_from", "message_to", "subscription_channel"
+    placed = gazetteer.tag(events).select(*needed, *point, "city_name", "city_clock", known_type)
+    return materialize(placed, partition_by="event_type")
+
+
 def user_mart(events: DataFrame, gazetteer: Gazetteer, min_days: int = HOME_MIN_DAYS) -> DataFrame:
     """Per user with a position: where they are, where they live, where they have been and their last local time."""
-    return assemble_profile(gazetteer.tag(located_events(timeline.sliced(events))), min_days)
+    sliced = timeline.sliced(events)
+    if _is_prepared(events):
+        return assemble_profile(_of_users(sliced.dropna(subset="city_name")), min_days)
+    return assemble_profile(gazetteer.tag(located_events(sliced)), min_days)
 
 
 def located_events(events: DataFrame) -> DataFrame:
     """The events that the user mart looks at, marked by is_message."""
-    return events.where(has_user() & is_located()).withColumn("is_message", is_type(MESSAGE))
+    return _of_users(events.where(is_located()))
 
 
 def assemble_profile(placed: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
@@ -38,23 +53,30 @@ def assemble_profile(placed: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFr
     One shuffle of the events gives the route, the latest event and the latest message. Stays come from
     daily presence, which shrinks before its shuffle. Both end up partitioned by user for the only join.
     """
-    profiles = travel_routes(
-        placed,
-        last_event=in_event_order("city_clock"),
-        last_message=F.when(F.col("is_message"), in_event_order("city_name")),
-    )
+    profiles = travel_routes(placed, **latest_events())
     writers = profiles.withColumn("act_city", F.col("last_message.city_name")).where(F.col("act_city").isNotNull())
-    local_time = to_local_time("last_event.datetime", "last_event.city_clock").alias("local_time")
     with_home = home_city(writers, city_stays(daily_presence(dated(placed))), min_days)
-    return with_home.select("user_id", "act_city", "home_city", "travel_count", "travel_array", local_time)
+    return with_home.select("user_id", "act_city", "home_city", "travel_count", "travel_array", last_local_time())
+
+
+def latest_events() -> dict[str, Column]:
+    """Values of placed events whose greatest are a user's last_event and last_message."""
+    message = F.when(F.col("is_message"), in_event_order("city_name"))
+    return {"last_event": in_event_order("city_clock"), "last_message": message}
+
+
+def last_local_time() -> Column:
+    """What the clocks showed at a user's last_event."""
+    return to_local_time("last_event.datetime", "last_event.city_clock").alias("local_time")
 
 
 def zone_mart(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Messages, reactions, subscriptions and registrations per zone, by week and by month."""
-    return attach_month_totals(zone_weekly(resolve_zones(activity_ledger(events, gazetteer))))
+    ledger = ledger_of_placed(events) if _is_prepared(events) else activity_ledger(events, gazetteer)
+    return attach_month_totals(zone_weekly(resolve_zones(ledger)))
 
 
-def attach_month_totals(weekly: DataFrame) -> DataFrame:
+def attach_month_totals(weekly: DataFrame, *further_columns: str) -> DataFrame:
     """The zone mart from its weekly rows. Every measure is additive, so a month is the sum of its weeks."""
     whole_month = Window.partitionBy("month", "zone_id")
     counted = weekly.select(
@@ -63,6 +85,7 @@ def attach_month_totals(weekly: DataFrame) -> DataFrame:
         "week",
         *[F.col(name).alias(f"week_{name}") for name in MEASURES],
         *[F.sum(name).over(whole_month).alias(f"month_{name}") for name in MEASURES],
+        *further_columns,
     )
     return counted.withColumns({"month": midnight("month"), "week": midnight("week")})
 
@@ -84,3 +107,11 @@ def stamp_processing_time(tagged: DataFrame, run_time: dt.datetime | None = None
     """Add the run time to rows with a city, as processed_dttm and as that city's local_time."""
     instant = F.lit(as_utc(run_time or dt.datetime.now(dt.timezone.utc)))
     return tagged.withColumns({"processed_dttm": instant, "local_time": to_local_time(instant, "city_clock")})
+
+
+def _is_prepared(events: DataFrame) -> bool:
+    return "city_name" in events.columns
+
+
+def _of_users(events: DataFrame) -> DataFrame:
+    return events.where(has_user()).withColumn("is_message", is_type(MESSAGE))

@@ -3,6 +3,7 @@
 import datetime as dt
 import functools
 import logging
+import random
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,25 @@ from trailmart.plans.marts import builders
 from trailmart.sources import scratch
 from trailmart.sources.cities import read_cities
 from trailmart.sources.events import assign_event_id, flatten_events, read_events, sample_events
-from trailmart.sources.publish import require_separate, write_mart
+from trailmart.sources.publish import require_separate, write_table
 
 log = logging.getLogger(__name__)
 
 Builder = Callable[[DataFrame, Gazetteer], DataFrame]
 
 
-def load_inputs(spark: SparkSession, events_path: str, cities_path: str, sample: float) -> tuple[DataFrame, Gazetteer]:
+def load_inputs(
+    spark: SparkSession, events_path: str, cities_path: str, sample: float, seed: int | None = None
+) -> tuple[DataFrame, Gazetteer]:
     """The flat log, or a sample of it, and the city dictionary, which may be a Parquet table or the city file.
 
-    A log without ids gets surrogate ones. Those and a sample are stored, so that every pass sees the same rows.
+    Without a seed, every run draws a new sample and logs how to draw it again. A log without ids gets surrogate
+    ones. Those and a sample are stored, so that every pass sees the same rows.
     """
-    raw = sample_events(read_events(spark, events_path), sample)
+    if sample < 1:
+        seed = random.randrange(2**31) if seed is None else seed
+        log.info("Sampling %s of the events with seed %d", sample, seed)
+    raw = sample_events(read_events(spark, events_path), sample, seed)
     if "event_id" not in spark.read.parquet(events_path).columns:
         raw = scratch.materialize(assign_event_id(raw))
     elif sample < 1:
@@ -33,17 +40,27 @@ def load_inputs(spark: SparkSession, events_path: str, cities_path: str, sample:
 
 
 def publish_user_mart(
-    spark: SparkSession, events_path: str, cities_path: str, output_path: str, sample: float = 1.0
+    spark: SparkSession,
+    events_path: str,
+    cities_path: str,
+    output_path: str,
+    sample: float = 1.0,
+    seed: int | None = None,
 ) -> DataFrame:
     """Replace the user mart and return it as read back."""
-    return _publish(spark, builders.user_mart, events_path, cities_path, output_path, sample)
+    return _publish(spark, builders.user_mart, events_path, cities_path, output_path, sample, seed)
 
 
 def publish_zone_mart(
-    spark: SparkSession, events_path: str, cities_path: str, output_path: str, sample: float = 1.0
+    spark: SparkSession,
+    events_path: str,
+    cities_path: str,
+    output_path: str,
+    sample: float = 1.0,
+    seed: int | None = None,
 ) -> DataFrame:
     """Replace the zone mart and return it as read back."""
-    return _publish(spark, builders.zone_mart, events_path, cities_path, output_path, sample)
+    return _publish(spark, builders.zone_mart, events_path, cities_path, output_path, sample, seed)
 
 
 def publish_friend_mart(
@@ -53,20 +70,27 @@ def publish_friend_mart(
     output_path: str,
     sample: float = 1.0,
     run_time: dt.datetime | None = None,
+    seed: int | None = None,
 ) -> DataFrame:
     """Replace the friend mart, stamped with the run time or else the present, and return it as read back."""
     build = functools.partial(builders.friend_mart, run_time=run_time)
-    return _publish(spark, build, events_path, cities_path, output_path, sample)
+    return _publish(spark, build, events_path, cities_path, output_path, sample, seed)
 
 
 def _publish(
-    spark: SparkSession, build: Builder, events_path: str, cities_path: str, output_path: str, sample: float
+    spark: SparkSession,
+    build: Builder,
+    events_path: str,
+    cities_path: str,
+    output_path: str,
+    sample: float,
+    seed: int | None,
 ) -> DataFrame:
     log.info("Building %s from %s (sample %s)", output_path, events_path, sample)
     try:
         require_separate(spark, [events_path, cities_path], [output_path])
         with scratch.scope(spark):
-            published = write_mart(build(*load_inputs(spark, events_path, cities_path, sample)), output_path)
+            published = write_table(build(*load_inputs(spark, events_path, cities_path, sample, seed)), output_path)
     except Exception:
         log.exception("Could not publish %s", output_path)
         raise

@@ -10,6 +10,8 @@ from trailmart.sources import scratch
 
 # A fixed run time makes the named queries repeatable.
 RUN_TIME = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+# Someone is waiting for the result of a named query, so a failed mart is soon tried again.
+SHORT_WAIT = {"retry_wait_seconds": 5}
 
 
 def user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,21 +35,21 @@ def friend_recommendations(spark: SparkSession, data_dir: str, run_time: dt.date
 def refresh_marts(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Rebuild all three marts from the log and the raw city file, and report control totals."""
     data = Dataset(spark, data_dir)
-    return refresh.refresh_marts(spark, _paths(data, data.city_file_path), run_time)
+    return refresh.refresh_marts(spark, _paths(data, data.city_file_path), run_time, **SHORT_WAIT)
 
 
 def refresh_marts_sampled(spark: SparkSession, data_dir: str, sample: float = 0.1) -> DataFrame:
     """Make a trial run of all three marts on a random tenth of the events, and report control totals."""
     data = Dataset(spark, data_dir)
-    return refresh.refresh_marts(spark, _paths(data, data.cities_path), RUN_TIME, sample)
+    return refresh.refresh_marts(spark, _paths(data, data.cities_path), RUN_TIME, sample, **SHORT_WAIT)
 
 
 def refresh_marts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh after the user mart, resume it from its record, and report which attempt published what."""
     data = Dataset(spark, data_dir)
     paths, records = _paths(data, data.cities_path), scratch.new_folder(spark, "runs")
-    refresh.Refresh(spark, paths, RUN_TIME, record_path=records).run(skip=("zone", "friend"))
-    resumed = refresh.Refresh(spark, paths, RUN_TIME, record_path=records)
+    refresh.Refresh(spark, paths, RUN_TIME, record_path=records, **SHORT_WAIT).run(skip=("zone", "friend"))
+    resumed = refresh.Refresh(spark, paths, RUN_TIME, record_path=records, **SHORT_WAIT)
     resumed.run()
     return resumed.report()
 

@@ -4,7 +4,9 @@ import datetime as dt
 import functools
 import hashlib
 import logging
-from collections.abc import Callable, Collection
+import threading
+import time
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,14 @@ from trailmart.plans.marts import builders
 from trailmart.plans.marts.jobs import load_inputs
 from trailmart.plans.marts.record import RunRecord
 from trailmart.sources import schemas, scratch
-from trailmart.sources.publish import require_separate, write_mart
+from trailmart.sources.publish import require_separate, write_table
 
 log = logging.getLogger(__name__)
 
 MART_SCHEMAS = {"user": schemas.USER_MART, "zone": schemas.ZONE_MART, "friend": schemas.FRIEND_MART}
 TRIES_PER_MART = 2
+# Long enough for a short outage to pass, so that it does not use up both tries.
+RETRY_WAIT_SECONDS = 300.0
 
 
 @dataclass(frozen=True)
@@ -42,10 +46,11 @@ class RefreshPaths:
 
 
 class Refresh:
-    """One run of the refresh, identified by its run time, paths and sample fraction.
+    """One run of the refresh, identified by its run time, paths and sample.
 
     Running it again with the same `record_path` resumes it: marts that the record shows as published are
-    left untouched. Without a `record_path` the record is private to this object.
+    left untouched. Without a `record_path` the record is private to this object. Without a `seed`, the run time
+    decides the sample, so that each run has its own and a resumed one keeps it.
     """
 
     def __init__(
@@ -55,41 +60,38 @@ class Refresh:
         run_time: dt.datetime,
         sample: float = 1.0,
         record_path: str | None = None,
+        seed: int | None = None,
+        retry_wait_seconds: float = RETRY_WAIT_SECONDS,
     ):
         require_separate(spark, [paths.events, paths.cities, record_path], list(paths.marts.values()))
         self._spark, self._paths, self._sample = spark, paths, float(sample)
+        self._seed = int(as_utc(run_time).timestamp()) if seed is None else seed
+        self._retry_wait_seconds = retry_wait_seconds
         self._builders = {
             "user": builders.user_mart,
             "zone": builders.zone_mart,
             "friend": functools.partial(builders.friend_mart, run_time=run_time),
         }
-        settings = hashlib.sha256(repr((paths, self._sample)).encode()).hexdigest()[:12]
+        settings = hashlib.sha256(repr((paths, self._sample, self._seed)).encode()).hexdigest()[:12]
         records = record_path or scratch.new_folder(spark, "runs")
         self._record = RunRecord(spark, f"{records}/{as_utc(run_time):%Y%m%dT%H%M%S.%f}-{settings}")
 
     def run(self, skip: Collection[str] = ()) -> None:
         """Make one attempt: the user mart first, then the other two side by side, except those to `skip` for now."""
-        attempt = self._record.begin_attempt()
-        inputs = functools.cache(lambda: load_inputs(self._spark, self._paths.events, self._paths.cities, self._sample))
+        attempt, prepare, preparing = self._record.begin_attempt(), functools.cache(self._prepare), threading.Lock()
+
+        def inputs() -> tuple[DataFrame, Gazetteer]:
+            with preparing:
+                return prepare()
+
         steps = {mart: functools.partial(self._publish, mart, inputs, attempt) for mart in MART_SCHEMAS}
         with scratch.scope(self._spark):
             steps.pop("user")()
             run_together(self._spark, *[step for mart, step in steps.items() if mart not in skip])
 
     def control_totals(self) -> DataFrame:
-        """Per mart and zone, the published rows and a total: cities travelled, events counted or users advised."""
-        measures = {
-            "user": ("act_city", F.sum(F.coalesce("travel_count", F.lit(0)))),
-            "zone": ("zone_id", F.sum(F.col("week_message") + F.col("week_reaction") + F.col("week_subscription"))),
-            "friend": ("zone_id", F.count_distinct("user_left")),
-        }
-        totals = [
-            self._read(mart)
-            .groupBy(F.lit(mart).alias("mart"), F.col(zone).alias("zone_id"))
-            .agg(F.count("*").alias("row_count"), total.alias("total"))
-            for mart, (zone, total) in measures.items()
-        ]
-        return functools.reduce(DataFrame.union, totals)
+        """The control totals of the published folders."""
+        return control_totals({mart: self._read(mart) for mart in MART_SCHEMAS})
 
     def report(self) -> DataFrame:
         """Each mart's row count and the attempt that published it, once the run is finished."""
@@ -103,6 +105,11 @@ class Refresh:
         ]
         return functools.reduce(DataFrame.union, counts)
 
+    def _prepare(self) -> tuple[DataFrame, Gazetteer]:
+        """The attempt's only pass over the log."""
+        events, gazetteer = load_inputs(self._spark, self._paths.events, self._paths.cities, self._sample, self._seed)
+        return builders.prepare_events(events, gazetteer), gazetteer
+
     def _publish(self, mart: str, inputs: Callable[[], tuple[DataFrame, Gazetteer]], attempt: int) -> None:
         path = self._paths.marts[mart]
         if self._record.published_by(mart, path):
@@ -110,12 +117,13 @@ class Refresh:
             return
         for tries_left in reversed(range(TRIES_PER_MART)):
             try:
-                write_mart(self._builders[mart](*inputs()), path)
+                write_table(self._builders[mart](*inputs()), path)
                 break
             except Exception:
                 log.exception("The %s mart failed; %s", mart, "trying again" if tries_left else "giving up")
                 if not tries_left:
                     raise
+                time.sleep(self._retry_wait_seconds)
         self._record.mark_published(mart, path, attempt)
         log.info("Published the %s mart to %s", mart, path)
 
@@ -123,10 +131,26 @@ class Refresh:
         return self._spark.read.schema(MART_SCHEMAS[mart]).parquet(self._paths.marts[mart])
 
 
+def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mart and zone, the rows and a total: cities travelled, events counted or users advised."""
+    measures = {
+        "user": ("act_city", F.sum(F.coalesce("travel_count", F.lit(0)))),
+        "zone": ("zone_id", F.sum(F.col("week_message") + F.col("week_reaction") + F.col("week_subscription"))),
+        "friend": ("zone_id", F.count_distinct("user_left")),
+    }
+    totals = [
+        marts[mart]
+        .groupBy(F.lit(mart).alias("mart"), F.col(zone).alias("zone_id"))
+        .agg(F.count("*").alias("row_count"), total.alias("total"))
+        for mart, (zone, total) in measures.items()
+    ]
+    return functools.reduce(DataFrame.union, totals)
+
+
 def refresh_marts(
-    spark: SparkSession, paths: RefreshPaths, run_time: dt.datetime, sample: float = 1.0, record_path: str | None = None
+    spark: SparkSession, paths: RefreshPaths, run_time: dt.datetime, sample: float = 1.0, **options
 ) -> DataFrame:
-    """Run or resume the refresh and return the control totals of the published folders."""
-    refresh = Refresh(spark, paths, run_time, sample, record_path)
+    """Run or resume a `Refresh`, which takes the further options, and return the control totals of its folders."""
+    refresh = Refresh(spark, paths, run_time, sample, **options)
     refresh.run()
     return refresh.control_totals()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.dataset import Dataset
-from trailmart.plans.mobility import hops, routes, snapshots, stays, trails
+from trailmart.plans.mobility import dwell, hops, routes, snapshots, stays, trails
 from trailmart.sources import scratch
 
 
@@ -46,7 +46,7 @@ def city_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cities that each user has passed through, in order, also for users who never write."""
-    return routes.with_last_arrival(routes.travel_routes(_trail(Dataset(spark, data_dir))))
+    return routes.travel_routes(_trail(Dataset(spark, data_dir)))
 
 
 def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,12 @@ def border_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     return hops.border_crossings(_trail(Dataset(spark, data_dir)))
 
 
+def dwell_stops(spark: SparkSession, data_dir: str, radius_km: float = 1.0, min_minutes: float = 30.0) -> DataFrame:
+    """Find where and for how long each user lingered, from the points themselves rather than from zone borders."""
+    data = Dataset(spark, data_dir)
+    return dwell.dwell_stops(trails.point_trail(data.events), data.gazetteer, radius_km, min_minutes)
+
+
 def _trail(data: Dataset) -> DataFrame:
     return trails.city_trail(data.events, data.gazetteer)
 

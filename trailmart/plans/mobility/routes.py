@@ -30,7 +30,7 @@ def city_arrivals(trail: DataFrame) -> DataFrame:
 
 
 def travel_routes(trail: DataFrame, **greatest: Column) -> DataFrame:
-    """Each user's route: travel_count, travel_array, and arrivals, the time and event id of each entry.
+    """Each user's route: travel_count, travel_array and the time of the last_arrival.
 
     All three are null for a user with only undated rows. Each keyword adds the greatest value of its
     expression over the user's rows, at no further pass.
@@ -38,24 +38,36 @@ def travel_routes(trail: DataFrame, **greatest: Column) -> DataFrame:
     A route is one row, so it has to end up in one task. But that task only concatenates legs that were
     sorted elsewhere, one per time slice.
     """
-    entries = F.sum(F.size("stops"))
-
-    def chained(field: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct(SLICE, F.col("stops")[field].alias("part"))))
-        return F.when(entries > 0, F.flatten(parts["part"]))
-
-    users = _legs(trail, greatest).groupBy("user_id")
-    return users.agg(
-        F.when(entries > 0, entries).alias("travel_count"),
-        chained("city_name").alias("travel_array"),
-        chained("arrival").alias("arrivals"),
-        *[F.max(name).alias(name) for name in greatest],
+    entries = F.sum(F.size("cities"))
+    route = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "cities")))["cities"])
+    return (
+        _legs(trail, greatest)
+        .groupBy("user_id")
+        .agg(
+            F.when(entries > 0, entries).alias("travel_count"),
+            F.when(entries > 0, route).alias("travel_array"),
+            *[F.max(name).alias(name) for name in ("last_arrival", *greatest)],
+        )
     )
 
 
-def with_last_arrival(routes: DataFrame) -> DataFrame:
-    """Routes with only the time of their last arrival."""
-    return routes.withColumn("last_arrival", F.element_at("arrivals", -1)["datetime"]).drop("arrivals")
+def continued_routes(trail: DataFrame, before: DataFrame, **greatest: Column) -> DataFrame:
+    """`travel_routes` with last_seen, each carrying on from the user's row in `before`, which is added as a struct.
+
+    Those rows are earlier results of this function, over events that all precede the trail.
+    """
+    greatest |= {"last_seen": F.col("datetime")}
+    earlier = before.select("user_id", F.struct("*").alias("before"))
+    old, new = F.col("before.travel_array"), F.col("travel_array")
+    added = F.when(F.element_at(old, -1) == new[0], F.slice(new, 2, F.size(new))).otherwise(new)
+    route = F.coalesce(F.concat(old, added), old, added)
+    continued = {
+        "travel_count": F.array_size(route).cast("long"),
+        "travel_array": route,
+        "last_arrival": F.when(F.array_size(added) > 0, F.col("last_arrival")).otherwise(F.col("before.last_arrival")),
+    }
+    extremes = {name: F.greatest(name, f"before.{name}") for name in greatest}
+    return travel_routes(trail, **greatest).join(earlier, "user_id", "left").withColumns(continued | extremes)
 
 
 def city_flows(arrived: DataFrame) -> DataFrame:
@@ -101,14 +113,15 @@ def frequent_routes(arrived: DataFrame, min_stops: int = 3, max_stops: int = 5,
 
 
 def _legs(trail: DataFrame, greatest: dict[str, Column]) -> DataFrame:
-    """One row per user and time slice, with the arrivals in that slice as the array `stops`."""
+    """One row per user and time slice, with the `cities` arrived at in that slice and the last_arrival."""
     city = F.when(F.col("datetime").isNotNull(), F.col("city_name"))
-    stop = F.when(timeline.changes_in_slice(city), F.struct(in_event_order().alias("arrival"), "city_name"))
-    extremes = [F.max(value).alias(name) for name, value in greatest.items()]
+    stop = F.when(timeline.changes_in_slice(city), in_event_order("city_name"))
+    extremes = [F.max(value).alias(name) for name, value in {"last_arrival": "stop.datetime", **greatest}.items()]
     slices = trail.withColumn("stop", stop).groupBy("user_id", SLICE)
-    legs = slices.agg(F.sort_array(F.collect_list("stop")).alias("stops"), *extremes)
+    legs = slices.agg(F.sort_array(F.collect_list("stop"))["city_name"].alias("cities"), *extremes)
 
     # A slice's first stop is no arrival if the slice before ended in the same city.
-    first_city, last_city = (F.try_element_at("stops", F.lit(end))["city_name"] for end in (1, -1))
+    first_city, last_city = (F.try_element_at("cities", F.lit(end)) for end in (1, -1))
     continues = F.lag(last_city).over(Window.partitionBy("user_id").orderBy(SLICE)) == first_city
-    return legs.withColumn("stops", F.slice("stops", F.when(continues, 2).otherwise(1), F.size("stops")))
+    legs = legs.withColumn("cities", F.slice("cities", F.when(continues, 2).otherwise(1), F.size("cities")))
+    return legs.withColumn("last_arrival", F.when(F.size("cities") > 0, F.col("last_arrival")))

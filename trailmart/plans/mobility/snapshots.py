@@ -51,10 +51,11 @@ def month_end_snapshots(events: DataFrame, gazetteer: Gazetteer, min_days: int =
 
 def backfill(events: DataFrame, gazetteer: Gazetteer, path: str, month: dt.date | None = None) -> DataFrame:
     """Write the snapshots, one folder per month, and return the table. Given a month, replace only that one."""
-    snapshots = month_end_snapshots(events, gazetteer)
     if month:
         first_day = month.replace(day=1)
+        next_month = (first_day + dt.timedelta(days=31)).replace(day=1)
+        snapshots = month_end_snapshots(dated(events, before=next_month), gazetteer)
         write_table(snapshots.where(F.col("month") == first_day).drop("month"), f"{path}/month={first_day}")
     else:
-        snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+        write_table(snapshots := month_end_snapshots(events, gazetteer), path, partition_by="month")
     return events.sparkSession.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*snapshots.columns)

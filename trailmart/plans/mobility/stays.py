@@ -7,7 +7,7 @@ therefore small, however many events the user has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.functions.times import inclusive_days
+from trailmart.functions.times import day_of, inclusive_days
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.plans.mobility.trails import city_sightings, daily_presence
 from trailmart.plans.places.positions import current_city
@@ -59,6 +59,29 @@ def home_city(current: DataFrame, stays: DataFrame, min_days: int = HOME_MIN_DAY
     return current.join(homes, "user_id", "left").withColumn("home_city", F.coalesce("home_city", "act_city"))
 
 
+def home_so_far(sightings: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
+    """Per user, the city of the last long stay as home_city, and all that is needed to go on with later sightings.
+
+    Those can only change the user's last day and lengthen the stay before it. So earlier_home, the home
+    without the last day, is final, and a few sightings, open_stays, can stand in for all the others.
+    """
+    days = sightings.groupBy("user_id", day_of().alias("event_date"), "city_name")
+    days = number_stays(flag_city_changes(days.agg(F.max("datetime").alias("last_seen")))).withColumns(
+        {
+            "came": F.min("last_seen").over(Window.partitionBy("user_id", "city_name", "stay_no")),
+            "is_past": F.col("event_date") < F.max("event_date").over(Window.partitionBy("user_id")),
+        }
+    )
+    is_past, is_long = F.col("is_past"), inclusive_days(day_of("came"), "event_date") >= min_days
+    seen, came = (F.struct(F.col(time).alias("datetime"), "city_name") for time in ("last_seen", "came"))
+    stay_before = F.coalesce(F.max(F.when(is_past, F.array(seen, came))), F.array())
+    return days.groupBy("user_id").agg(
+        F.max(F.when(is_long, seen))["city_name"].alias("home_city"),
+        F.max(F.when(is_long & is_past, seen))["city_name"].alias("earlier_home"),
+        F.concat(stay_before, F.collect_list(F.when(~is_past, seen))).alias("open_stays"),
+    )
+
+
 def user_homes(events: DataFrame, gazetteer: Gazetteer, min_days: int = HOME_MIN_DAYS) -> DataFrame:
     """user_id, act_city and home_city of every user with a position."""
     stays = city_stays(daily_presence(city_sightings(events, gazetteer)))

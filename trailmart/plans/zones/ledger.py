@@ -28,10 +28,16 @@ def activity_ledger(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
     Undated events stay, under a null month and week, because an undated message can still be a position.
     """
-    placed = gazetteer.zone(events.withColumn("lat", F.when(is_type(MESSAGE), F.col("lat"))), "own_zone")
+    only_messages_located = events.withColumn("lat", F.when(is_type(MESSAGE), F.col("lat")))
+    return ledger_of_placed(gazetteer.zone(only_messages_located, "city_name"))
+
+
+def ledger_of_placed(placed: DataFrame) -> DataFrame:
+    """The ledger of events whose messages already have their city_name."""
     buckets = [month_of("day").alias("month"), week_of("day").alias("week")]
+    own_zone = F.when(is_type(MESSAGE), F.col("city_name"))
     return (
-        placed.withColumns({"day": day_of(), "sequence": event_sequence()})
+        placed.withColumns({"day": day_of(), "sequence": event_sequence(), "own_zone": own_zone})
         .groupBy("user_id", *buckets, is_type(MESSAGE).alias("is_message"), "own_zone")
         .agg(
             F.count("*").alias("events"),

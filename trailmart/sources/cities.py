@@ -1,11 +1,14 @@
 """Dictionaries of places: typed Parquet tables and the hand-kept, semicolon-separated city file."""
 
 import csv
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trailmart.functions.columns import quoted
 from trailmart.functions.geo import is_unlocated
 from trailmart.sources import files
 from trailmart.sources.schemas import PLACES
@@ -25,9 +28,11 @@ class CityFile(NamedTuple):
     rejected: DataFrame
 
 
-def read_places(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet dictionary with its declared schema."""
-    return spark.read.schema(PLACES).parquet(path)
+def read_places(spark: SparkSession, path: str, further_columns: bool = False) -> DataFrame:
+    """Read a Parquet dictionary with its declared schema, and on request with whatever else it has."""
+    schema = StructType.fromDDL(PLACES)
+    further = [field for field in spark.read.parquet(path).schema if _is_further(field.name)] if further_columns else []
+    return spark.read.schema(StructType([*schema, *further])).parquet(path)
 
 
 def usable_places(places: DataFrame) -> DataFrame:
@@ -35,20 +40,22 @@ def usable_places(places: DataFrame) -> DataFrame:
     return places.where(_rejection().isNull())
 
 
-def normalize_cities(places: DataFrame) -> DataFrame:
-    """Usable rows under names that cannot clash with an event's columns."""
+def normalize_cities(places: DataFrame, further_columns: bool = False) -> DataFrame:
+    """Usable rows under names that cannot clash with an event's columns. Further columns, if kept, keep theirs."""
     return usable_places(places).select(
         F.col("city").alias("city_name"),
         F.col("lat").alias("city_lat"),
         F.col("lng").alias("city_lon"),
         F.col("timezone").alias("city_timezone"),
+        *[quoted(name) for name in places.columns if further_columns and _is_further(name)],
     )
 
 
-def read_city_file(spark: SparkSession, path: str) -> CityFile:
+def read_city_file(spark: SparkSession, path: str, further_columns: bool = False) -> CityFile:
     """Read the UTF-8 city file, finding its columns by their names in the header.
 
     Lines are kept whole until they are checked, so that a rejected one can be shown as it was written.
+    A header that lacks a required column is an error. Further columns are text.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line")).where(F.trim("line") != "")
     header = _header(lines)
@@ -58,26 +65,19 @@ def read_city_file(spark: SparkSession, path: str) -> CityFile:
         return F.col(f"fields.field_{header.index(name)}") if name in header else F.lit(None).cast("string")
 
     names = F.array(*[F.lower(F.trim(field(name))) for name in REQUIRED_COLUMNS])
-    places = (
-        lines.withColumn("fields", fields)
-        .where(names != F.lit(list(REQUIRED_COLUMNS)))
-        .select(
-            "line",
-            field("city").alias("city"),
-            _number(field("lat")).alias("lat"),
-            _number(field("lng")).alias("lng"),
-            field("timezone").alias("timezone"),
-        )
-    )
-    rejected = places.select("line", _rejection().alias("reason")).where(F.col("reason").isNotNull())
-    return CityFile(normalize_cities(places), rejected)
+    further = [field(name).alias(name) for name in dict.fromkeys(header) if name and _is_further(name)]
+    required = [field("city").alias("city"), *[_number(field(name)).alias(name) for name in ("lat", "lng")]]
+    entries = lines.withColumn("fields", fields).where(names != F.lit(list(REQUIRED_COLUMNS)))
+    places = entries.select(*required, field("timezone").alias("timezone"), *further)
+    rejected = entries.select("line", *required).select("line", _rejection().alias("reason"))
+    return CityFile(normalize_cities(places, further_columns), rejected.dropna(subset="reason"))
 
 
-def read_cities(spark: SparkSession, path: str) -> DataFrame:
+def read_cities(spark: SparkSession, path: str, further_columns: bool = False) -> DataFrame:
     """Usable cities from either kind of dictionary; Parquet is recognised by its name or its files'."""
     if any(name.endswith(".parquet") for name in [path, *files.list_names(spark, path)]):
-        return normalize_cities(read_places(spark, path))
-    return read_city_file(spark, path).cities
+        return normalize_cities(read_places(spark, path, further_columns), further_columns)
+    return read_city_file(spark, path, further_columns).cities
 
 
 def restore_city_file(lines: DataFrame, folder: str) -> None:
@@ -86,13 +86,20 @@ def restore_city_file(lines: DataFrame, folder: str) -> None:
 
 
 def _header(lines: DataFrame) -> list[str]:
+    """The names in the first line. Only if it holds none of the usual ones is the file read by position."""
     for first in lines.take(1):
         names = [name.strip().lower() for name in next(csv.reader([first.line], delimiter=";"))]
-        if set(REQUIRED_COLUMNS) <= set(names):
+        if set(re.findall(r"\w+", first.line.lower())) >= set(REQUIRED_COLUMNS) or set(names) & set(DEFAULT_HEADER):
+            if missing := [name for name in REQUIRED_COLUMNS if name not in names]:
+                raise ValueError(f"the city file's header {first.line!r} lacks the column {', '.join(missing)}")
             return names
     return DEFAULT_HEADER
 
 
+def _is_further(name: str) -> bool:
+    return name.lower() not in DEFAULT_HEADER
+
+
 def _number(text: Column) -> Column:
     text = F.trim(text)
     return F.when(text.rlike(DECIMAL_NUMBER), F.translate(text, ",", ".").try_cast("double"))

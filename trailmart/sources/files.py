@@ -37,7 +37,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new, unused name, creating the target's folder if needed."""
+    """Give a file or folder a new, unused name, creating the target's folder if needed."""
     file_system, source_path = locate(spark, source)
     _, target_path = locate(spark, target)
     file_system.mkdirs(target_path.getParent())
@@ -45,6 +45,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this process named and wrote itself. Never pass any other path."""
+    file_system, hadoop_path = locate(spark, own_folder)
+    file_system.delete(hadoop_path, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, hadoop_path = locate(spark, path)

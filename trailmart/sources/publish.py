@@ -1,26 +1,40 @@
 """Replacing published Parquet folders."""
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.sources import files, scratch
+from trailmart.sources import files
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet folder and return its rows as read back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a Parquet folder and return its rows as read back.
 
-
-def write_mart(mart: DataFrame, path: str) -> DataFrame:
-    """Like `write_table`, but the mart is built in full first: a failed build leaves the previous one in place."""
-    return write_table(scratch.materialize(mart), path)
+    The rows are written once, to a hidden folder beside it, which is then renamed. Whatever fails, the previous
+    version stays or is put back. It is never deleted either: it moves into `.<name>.replaced`, for its owner to prune.
+    """
+    spark = rows.sparkSession
+    parent, _, name = (path := files.qualified(spark, path)).rpartition("/")
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    staged, previous = f"{parent}/.{name}.new-{version}", f"{parent}/.{name}.replaced/{version}"
+    try:
+        rows.write.parquet(staged, partitionBy=partition_by)
+        if files.exists(spark, path):
+            files.move(spark, path, previous)
+        files.move(spark, staged, path)
+    except BaseException:
+        if files.exists(spark, previous) and not files.exists(spark, path):
+            files.move(spark, previous, path)
+        files.remove(spark, staged)
+        raise
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def require_separate(spark: SparkSession, inputs: Sequence[str | None], outputs: Sequence[str | None]) -> None:
-    """Refuse outputs that overlap each other or an input, since replacing one would destroy the other."""
+    """Refuse outputs that overlap each other or an input, since replacing one would take the other away."""
 
     def as_folders(paths: Sequence[str | None]) -> list[str]:
         return [files.qualified(spark, path).rstrip("/") + "/" for path in paths if path]

@@ -12,6 +12,8 @@ PLACES = "id bigint, city string, lat double, lng double, timezone string"
 
 CITY_FILE_LINES = "line_no bigint, line string"
 
+ERASURES = "request_id bigint, user_id string, date date"
+
 USER_MART = """
     user_id string, act_city string, home_city string,
     travel_count bigint, travel_array array<string>, local_time timestamp_ntz

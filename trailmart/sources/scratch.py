@@ -65,18 +65,18 @@ def scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            _remove(spark, folder)
+            files.remove(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and return them as a stored table. A stored table is returned as it is."""
-    if rows in _stored:
+    if is_stored(rows):
         return rows
     spark = rows.sparkSession
     table = _Stored(new_folder(spark, "table"), Observation())
     row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
     measures = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
-    rows.observe(table.size, *measures).write.parquet(table.folder)
+    rows.observe(table.size, *measures).write.parquet(table.folder, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(table.folder)
     _stored[stored] = table
     return stored
@@ -87,6 +87,11 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, *[functools.partial(materialize, rows) for rows in tables])
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether this is a table that `materialize` returned."""
+    return rows in _stored
+
+
 def stored_rows(stored: DataFrame) -> int:
     """Number of rows of a table that `materialize` returned, as counted while it was written."""
     return _stored[stored].size.get["rows"]
@@ -99,7 +104,7 @@ def stored_bytes(stored: DataFrame) -> int:
 
 def discard(stored: DataFrame) -> None:
     """Remove a table that `materialize` returned, once nothing will read it again."""
-    _remove(stored.sparkSession, _stored.pop(stored).folder)
+    files.remove(stored.sparkSession, _stored.pop(stored).folder)
 
 
 @functools.cache
@@ -125,8 +130,3 @@ def _bytes_of(value: str, data_type: DataType) -> str:
         case _:
             return "8L"
     return f"8L + coalesce({contents}, 0)"
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, path = files.locate(spark, own_folder)
-    file_system.delete(path, True)

@@ -1,104 +1,112 @@
 """Stored tables that change in numbered batches, on plain Parquet.
 
-Each batch is a folder `batch=<number>` that counts only once its marker file exists. Writing a
-committed batch again does nothing, and a half-written one is replaced, so a job may stop anywhere and
-repeat its last step. A batch holds only what changed: its cost does not grow with the table.
+A batch writes only what changed, into a folder of its own, and counts once the manifest names it. Writing
+a committed batch again does nothing, so a job may stop anywhere and repeat its last step. The newest
+folders are merged from time to time. A table with a `cluster` can be read a few clusters at a time.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmart.operators.joins import join_null_safe
 from trailmart.operators.ranking import first_per_key
 from trailmart.sources import files
+from trailmart.sources.clustering import CLUSTER, Clusters, within, write_clustered
+from trailmart.sources.manifest import Manifest
 
-COMMIT_MARKER = "_COMMITTED"
-# Change batches that a reader has to merge before they are folded into a new snapshot.
-BATCHES_PER_SNAPSHOT = 16
+# The most folders that a reader has to open.
+MAX_PARTS = 16
 DELETED = "is_deleted"
 
 
-class _Batches:
-    """The committed batch folders below one path."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
-        self._known_committed: set[int] = set()
-
-    def numbers(self, through: int | None = None) -> list[int]:
-        names = files.list_names(self._spark, self._path)
-        found = sorted(int(name.removeprefix("batch=")) for name in names)
-        return [number for number in found if (through is None or number <= through) and self.has(number)]
-
-    def has(self, number: int) -> bool:
-        if number not in self._known_committed and files.exists(self._spark, self._marker(number)):
-            self._known_committed.add(number)
-        return number in self._known_committed
-
-    def write(self, number: int, rows: DataFrame) -> None:
-        if self.has(number):
-            return
-        if any(later > number for later in self.numbers()):
-            raise ValueError(f"batch {number} is older than the newest batch of {self._path}")
-        rows.write.mode("overwrite").parquet(self.folder(number))
-        files.write_text(self._spark, self._marker(number), "")
-
-    def read(self, numbers: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, batch bigint")
-        if not numbers:
-            return reader.parquet()
-        return reader.option("basePath", self._path).parquet(*map(self.folder, numbers))
-
-    def folder(self, number: int) -> str:
-        return f"{self._path}/batch={number}"
-
-    def _marker(self, number: int) -> str:
-        return f"{self.folder(number)}/{COMMIT_MARKER}"
-
-
-class AppendTable:
-    """A table that only gains rows. Its folder is an ordinary Parquet table partitioned by batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+class _Table:
+    def __init__(self, spark: SparkSession, path: str, schema: str, cluster: Column | None = None):
+        self._spark, self._path, self._cluster = spark, path, cluster
         self._columns = StructType.fromDDL(schema).names
-        self._batches = _Batches(spark, path, schema)
+        self._schema = f"{schema}, {DELETED} boolean, batch bigint, {CLUSTER} bigint"
+        self._manifest = Manifest(spark, path, parts=[], runs_of_batches=[])
 
     def has(self, batch: int) -> bool:
         """Whether this batch is committed."""
-        return self._batches.has(batch)
+        return any(first <= batch <= last for first, last in self._manifest["runs_of_batches"])
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, in order."""
-        return self._batches.numbers()
+        return [batch for first, last in self._manifest["runs_of_batches"] for batch in range(first, last + 1)]
+
+    def _add(self, batch: int, rows: DataFrame) -> None:
+        parts, runs = self._manifest["parts"], self._manifest["runs_of_batches"]
+        if self.has(batch):
+            return
+        if runs and batch < runs[-1][1]:
+            raise ValueError(f"batch {batch} is older than the newest batch of {self._path}")
+        if len(parts) >= MAX_PARTS:
+            parts = self._merge_newest(parts)
+        part = self._write(rows.withColumn("batch", F.lit(batch).cast("long")), batch, batch)
+        runs = [*runs[:-1], [runs[-1][0], batch]] if self.has(batch - 1) else [*runs, [batch, batch]]
+        self._manifest.commit(parts=[*parts, part], runs_of_batches=runs)
+
+    def _merge_newest(self, parts: list[dict]) -> list[dict]:
+        """A part is rewritten once those after it outweigh it. What one merge replaces stays until the next."""
+        self._manifest.remove_unused([part["name"] for part in parts])
+        sizes = [part["bytes"] for part in parts]
+        start = next((n for n in range(len(parts) - 1) if sizes[n] <= sum(sizes[n + 1 :])), len(parts) - 2)
+        rows = self._merged(self._read(parts[start:]), is_whole=start == 0)
+        rows = rows if self._cluster is None else rows.hint("rebalance", CLUSTER)
+        return [*parts[:start], self._write(rows, parts[start]["first"], parts[-1]["last"])]
+
+    def _merged(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> dict:
+        folder = f"{self._path}/{(name := self._manifest.new_name())}"
+        if self._cluster is None:
+            rows.write.parquet(folder)
+        else:
+            write_clustered(rows, self._cluster, folder)
+        return {"name": name, "first": first, "last": last, "bytes": files.size_in_bytes(self._spark, folder)}
+
+    def _parts(self, through: int | None) -> list[dict]:
+        parts = [part for part in self._manifest["parts"] if through is None or part["first"] <= through]
+        if parts and through is not None and parts[-1]["last"] > through:
+            raise ValueError(f"batch {through} of {self._path} has been merged with later ones")
+        return parts
+
+    def _read(self, parts: Sequence[dict], clusters: Clusters = None) -> DataFrame:
+        folders = [f"{self._path}/{part['name']}" for part in parts]
+        return within(self._spark.read.schema(self._schema).parquet(*folders), clusters)
+
+    def _read_batch(self, batch: int) -> DataFrame:
+        parts = [part for part in self._manifest["parts"] if part["first"] <= batch <= part["last"]]
+        return self._read(parts).where(F.col("batch") == batch)
+
+
+class AppendTable(_Table):
+    """A table that only gains rows."""
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add rows as this batch, unless it is already there, and return the batch as stored."""
-        self._batches.write(batch, rows.select(*self._columns))
+        self._add(batch, rows.select(*self._columns))
         return self.read_batch(batch)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one committed batch."""
-        return self._batches.read([batch]).drop("batch")
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """All rows, or those up to and including a batch."""
-        return self._batches.read(self._batches.numbers(through)).drop("batch")
+        return self._read_batch(batch).select(*self._columns)
 
+    def read(self, through: int | None = None, clusters: Clusters = None) -> DataFrame:
+        """All rows, or those up to a recent batch, of at least the given clusters."""
+        return self._read(self._parts(through), clusters).select(*self._columns)
 
-class KeyedTable:
-    """A table with one row per key, null included: a snapshot plus the batches of changes made since."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._columns, self._keys = StructType.fromDDL(schema).names, list(keys)
-        self._snapshots = _Batches(spark, f"{path}/snapshots", schema)
-        self._changes = _Batches(spark, f"{path}/changes", f"{schema}, {DELETED} boolean")
+class KeyedTable(_Table):
+    """A table with one row per key, null included: a snapshot plus the changes made since."""
 
-    def has(self, batch: int) -> bool:
-        """Whether this batch is committed."""
-        return self._changes.has(batch) or self._snapshots.has(batch)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], cluster: Column | None = None):
+        super().__init__(spark, path, schema, cluster)
+        self._keys = list(keys)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace rows by key as this batch, unless it is already there."""
@@ -116,38 +124,22 @@ class KeyedTable:
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Apply one change per key as this batch: a delete where is_deleted is true, otherwise an upsert."""
-        if self.has(batch):
-            return
-        snapshots = self._snapshots.numbers()
-        if not snapshots:
-            self._snapshots.write(batch, changes.where(~F.col(DELETED)).select(*self._columns))
-            return
-        if batch < snapshots[-1]:
-            raise ValueError(f"batch {batch} is older than the table's snapshot")
-        self._changes.write(batch, changes.select(*self._columns, DELETED))
-        if sum(number > snapshots[-1] for number in self._changes.numbers()) >= BATCHES_PER_SNAPSHOT:
-            self.compact()
+        self._add(batch, changes.select(*self._columns, DELETED))
 
     def upserted_in(self, batch: int) -> DataFrame:
-        """The rows that one committed batch inserted or replaced."""
-        if self._changes.has(batch):
-            return self._changes.read([batch]).where(~F.col(DELETED)).select(*self._columns)
-        return self._snapshots.read([batch]).select(*self._columns)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after a batch."""
-        newest = self._snapshots.numbers(through)[-1:]
-        snapshot = self._snapshots.read(newest).select(*self._columns)
-        pending = [number for number in self._changes.numbers(through) if newest and number > newest[0]]
-        if not pending:
-            return snapshot
-        changes = self._changes.read(pending)
-        latest = first_per_key(changes, self._keys, [F.desc("batch")]) if len(pending) > 1 else changes
-        untouched = join_null_safe(snapshot, changes.select(*self._keys), self._keys, "anti")
-        return untouched.unionByName(latest.where(~F.col(DELETED)).select(*self._columns))
-
-    def compact(self) -> str:
-        """Fold all changes into a snapshot and return its folder, which any Parquet reader can open."""
-        newest = max(self._snapshots.numbers() + self._changes.numbers())
-        self._snapshots.write(newest, self.read())
-        return self._snapshots.folder(newest)
+        """The rows that a recent batch inserted or replaced."""
+        return self._read_batch(batch).where(~F.col(DELETED)).select(*self._columns)
+
+    def read(self, through: int | None = None, clusters: Clusters = None) -> DataFrame:
+        """The rows now or after a recent batch. If a key can change its cluster, ask for all that it can move to."""
+        parts = self._parts(through)
+        rows = self._read(parts[:1], clusters)
+        if len(parts) > 1:
+            changes = self._read(parts[1:], clusters)
+            latest = self._merged(changes, is_whole=False) if len(parts) > 2 else changes
+            rows = join_null_safe(rows, changes.select(*self._keys), self._keys, "anti").unionByName(latest)
+        return rows.where(~F.col(DELETED)).select(*self._columns)
+
+    def _merged(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        latest = first_per_key(rows, self._keys, [F.desc("batch")])
+        return latest.where(~F.col(DELETED)) if is_whole else latest

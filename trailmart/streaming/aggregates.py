@@ -9,7 +9,6 @@ from trailmart.operators.gazetteer import Gazetteer
 from trailmart.plans.places.positions import POSITION_SCHEMA, last_message_position
 from trailmart.plans.zones.activity import counts_by_type
 from trailmart.sources.events import dated
-from trailmart.sources.tables import KeyedTable
 from trailmart.streaming.runner import StreamingAggregate
 
 WINDOW_COUNTS = "window_start timestamp, zone_id string, messages bigint, reactions bigint, subscriptions bigint"
@@ -19,7 +18,7 @@ class LiveZoneCounts(StreamingAggregate):
     """Each city's messages, reactions and subscriptions in one-hour windows that start every half hour."""
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        super().__init__(KeyedTable(spark, path, WINDOW_COUNTS, ["window_start", "zone_id"]))
+        super().__init__(spark, path, WINDOW_COUNTS, ["window_start", "zone_id"])
         self._gazetteer = gazetteer
 
     def aggregate(self, events: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ class LiveCurrentCity(StreamingAggregate):
     """Each user's last known point and city. An older message that arrives later never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        super().__init__(KeyedTable(spark, path, f"{POSITION_SCHEMA}, act_city string", ["user_id"]))
+        super().__init__(spark, path, f"{POSITION_SCHEMA}, act_city string", ["user_id"])
         self._gazetteer = gazetteer
 
     def aggregate(self, events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Live encounters: two users writing from nearly the same place at nearly the same time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.columns import ordered_pair
@@ -12,7 +12,9 @@ from trailmart.operators.proximity import CELL, Grid, as_side, bounding_box, box
 from trailmart.plans.mobility.trails import point_sightings
 from trailmart.plans.social.edges import PAIR
 from trailmart.plans.social.nearby import RADIUS_KM
+from trailmart.sources.clustering import bucket_of, clusters_of
 from trailmart.sources.events import events_of_type
+from trailmart.sources.scratch import materialize
 from trailmart.sources.tables import AppendTable, KeyedTable
 
 WITHIN_SECONDS = 10 * 60
@@ -30,22 +32,24 @@ class LiveEncounters:
     """Pairs of users who wrote within a kilometre and ten minutes: when first, when last and how close."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._messages = AppendTable(spark, f"{path}/messages", LOCATED_MESSAGE)
-        self._pairs = KeyedTable(spark, f"{path}/pairs", ENCOUNTER, PAIR)
+        self.path = path
+        self._messages = AppendTable(spark, f"{path}/messages", LOCATED_MESSAGE, time_bucket(PERIOD_SECONDS))
+        self._pairs = KeyedTable(spark, f"{path}/pairs", ENCOUNTER, PAIR, bucket_of(*PAIR))
 
     def apply(self, batch: int, events: DataFrame) -> None:
-        """Match the batch's messages with each other and with all stored ones."""
+        """Match the batch's messages with each other and with the stored ones of the periods around them."""
         if self._pairs.has(batch):
             return
         messages = point_sightings(events_of_type(events, MESSAGE)).select("user_id", "datetime", "lat", "lon")
         new = self._messages.append(batch, messages.distinct())
-        stored = self._pairs.read().toDF(*PAIR, "stored_first", "stored_last", "stored_km")
+        found = materialize(encounters(new, self._messages.read(clusters=clusters_of(new, _periods_in_reach()))))
+        stored = self._pairs.read(clusters=clusters_of(found, bucket_of(*PAIR)))
+        stored = stored.toDF(*PAIR, "stored_first", "stored_last", "stored_km")
         combined = {
             "first_met": F.least("first_met", "stored_first"),
             "last_met": F.greatest("last_met", "stored_last"),
             "closest_km": F.least("closest_km", "stored_km"),
         }
-        found = encounters(new, self._messages.read())
         self._pairs.upsert(batch, found.join(stored, PAIR, "left").withColumns(combined))
 
     def read(self) -> DataFrame:
@@ -60,8 +64,7 @@ def encounters(new: DataFrame, known: DataFrame) -> DataFrame:
     user's messages. A busy account's messages are thus never paired with each other.
     """
     grid = Grid(RADIUS_KM, CELL_SIZE)
-    reach = [F.floor((F.unix_seconds("datetime") + side * WITHIN_SECONDS) / PERIOD_SECONDS) for side in (-1, 1)]
-    probes = grid.cover(new.withColumn("period", F.explode(F.sequence(*reach))))
+    probes = grid.cover(new.withColumn("period", _periods_in_reach()))
     # Most stored messages are far from every new one in time or latitude, and drop out at the scan.
     vicinity = F.xxhash64("period", F.floor(F.col("cell_row") / ROWS_PER_VICINITY)).alias("vicinity")
     placed = grid.place(known.withColumn("period", time_bucket(PERIOD_SECONDS))).select("*", vicinity)
@@ -84,3 +87,9 @@ def encounters(new: DataFrame, known: DataFrame) -> DataFrame:
     return met.groupBy(*ordered_pair("a_user_id", "b_user_id")).agg(
         F.min(met_at).alias("first_met"), F.max(met_at).alias("last_met"), F.min("distance_km").alias("closest_km")
     )
+
+
+def _periods_in_reach() -> Column:
+    """A row for each period in which a message can meet another."""
+    ends = [F.floor((F.unix_seconds("datetime") + side * WITHIN_SECONDS) / PERIOD_SECONDS) for side in (-1, 1)]
+    return F.explode(F.sequence(*ends))

@@ -22,7 +22,7 @@ class EnrichedEvents:
     """
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        self._gazetteer = gazetteer
+        self.path, self._gazetteer = path, gazetteer
         self._table = AppendTable(spark, path, ENRICHED_EVENT)
 
     def apply(self, batch: int, events: DataFrame) -> None:

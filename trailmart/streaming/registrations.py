@@ -7,6 +7,7 @@ from trailmart.functions.events import has_user, in_event_order
 from trailmart.functions.times import day_of
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.joins import join_null_safe
+from trailmart.sources.clustering import bucket_of, clusters_of
 from trailmart.sources.events import dated
 from trailmart.sources.tables import DELETED, KeyedTable
 
@@ -22,8 +23,8 @@ class LiveRegistrations:
     """New users by the day and the own zone of their earliest event. An earlier event that comes late moves them."""
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        self._gazetteer = gazetteer
-        self._firsts = KeyedTable(spark, f"{path}/first-events", FIRST_EVENT, ["user_id"])
+        self.path, self._gazetteer = path, gazetteer
+        self._firsts = KeyedTable(spark, f"{path}/first-events", FIRST_EVENT, ["user_id"], bucket_of("user_id"))
         self._counts = KeyedTable(spark, f"{path}/counts", DAILY_COUNT, COUNT_KEY)
 
     def apply(self, batch: int, events: DataFrame) -> None:
@@ -49,7 +50,8 @@ class LiveRegistrations:
         """Store and return the users whose earliest event is in this batch."""
         first = F.min(in_event_order("lat", "lon")).alias("first")
         earliest = dated(events.where(has_user())).groupBy("user_id").agg(first)
-        stored = self._firsts.read(through=batch - 1).select("user_id", in_event_order("zone_id").alias("replaces"))
+        stored = self._firsts.read(batch - 1, clusters_of(events, bucket_of("user_id")))
+        stored = stored.select("user_id", in_event_order("zone_id").alias("replaces"))
         is_earlier = F.col("replaces").isNull() | (in_event_order() < F.col("replaces").dropFields("zone_id"))
         earlier = earliest.select("user_id", "first.*").join(stored, "user_id", "left").where(is_earlier)
         self._firsts.upsert(batch, self._gazetteer.zone(earlier))

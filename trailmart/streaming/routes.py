@@ -1,37 +1,26 @@
 """Live travel routes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailmart.operators.gazetteer import Gazetteer
-from trailmart.plans.incremental.users import PLACED_EVENT, reopened_trail
-from trailmart.plans.mobility.routes import travel_routes, with_last_arrival
+from trailmart.plans.incremental.users import PLACED_EVENT, UserSummaries
+from trailmart.plans.mobility.routes import continued_routes
 from trailmart.plans.mobility.trails import city_sightings
-from trailmart.sources.tables import AppendTable, KeyedTable
 
-ROUTE = """
-    user_id string, travel_count bigint, travel_array array<string>,
-    arrivals array<struct<datetime: timestamp, event_id: bigint>>
-"""
+ROUTE = "user_id string, travel_count bigint, travel_array array<string>, last_arrival timestamp, last_seen timestamp"
 
 
 class LiveRoutes:
-    """Each user's route, rebuilt from their earliest new sighting on, so that a late one can land between others."""
+    """Each user's route: continued by new sightings, and rebuilt when a late one may land between others."""
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        self._gazetteer = gazetteer
-        self._sightings = AppendTable(spark, f"{path}/sightings", PLACED_EVENT)
-        self._routes = KeyedTable(spark, f"{path}/routes", ROUTE, ["user_id"])
+        self.path, self._gazetteer = path, gazetteer
+        self._routes = UserSummaries(spark, path, PLACED_EVENT, ROUTE, continued_routes)
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Replace the routes of the users with a new sighting."""
-        if self._routes.has(batch):
-            return
-        new = self._sightings.append(batch, city_sightings(events, self._gazetteer))
-        stops = self._routes.read().select("user_id", F.inline(F.arrays_zip("arrivals", "travel_array")))
-        arrivals = stops.select("user_id", "arrivals.*", F.col("travel_array").alias("city_name"))
-        self._routes.upsert(batch, travel_routes(reopened_trail(new, self._sightings.read(), arrivals)))
+        self._routes.apply(batch, city_sightings(events, self._gazetteer))
 
     def read(self) -> DataFrame:
         """The current routes."""
-        return with_last_arrival(self._routes.read())
+        return self._routes.read().drop("last_seen")

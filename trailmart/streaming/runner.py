@@ -1,10 +1,13 @@
 """Connecting a folder of arriving event files to a live table."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trailmart.plans.incremental.log import MaintainedTable
-from trailmart.sources import scratch
+from trailmart.plans.incremental.log import MaintainedTable, claim
+from trailmart.sources import files, scratch
 from trailmart.sources.events import flatten_events
 from trailmart.sources.schemas import RAW_EVENTS
 from trailmart.sources.tables import KeyedTable
@@ -13,8 +16,8 @@ from trailmart.sources.tables import KeyedTable
 class StreamingAggregate:
     """A live table that is one aggregation. Spark's state store keeps it, and changed rows are upserted."""
 
-    def __init__(self, table: KeyedTable):
-        self._table = table
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.path, self._table = path, KeyedTable(spark, path, schema, keys)
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         """The aggregation over a stream of flat events."""
@@ -48,11 +51,15 @@ def start(
     """Feed a table from a stream, every `interval` or else until the files now present are used up.
 
     After a stop Spark repeats the unfinished batch under the same number, and tables ignore a batch that
-    they have committed, so nothing is lost or doubled.
+    they have committed, so nothing is lost or doubled. A table and a checkpoint belong together: with any
+    other checkpoint than the one that first fed the table, the stream fails before it changes anything.
     """
 
     def apply(batch_rows: DataFrame, batch: int) -> None:
-        with scratch.scope(batch_rows.sparkSession):
+        spark = batch_rows.sparkSession
+        stream_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        claim(spark, table.path, f"the stream {stream_id}", batch)
+        with scratch.scope(spark):
             table.apply(batch, batch_rows)
 
     rows = table.aggregate(events) if isinstance(table, StreamingAggregate) else events

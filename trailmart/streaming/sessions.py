@@ -7,11 +7,15 @@ from trailmart.functions.events import has_user, in_event_order
 from trailmart.functions.geo import is_located
 from trailmart.functions.times import seconds_between, time_bucket
 from trailmart.operators.gazetteer import Gazetteer
+from trailmart.sources.clustering import clusters_of
 from trailmart.sources.events import dated
 from trailmart.sources.scratch import materialize
 from trailmart.sources.tables import DELETED, KeyedTable
 
 GAP_SECONDS = 30 * 60
+# Sessions are clustered by the period in which they start. The few that outlast the next period share one cluster.
+PERIOD_SECONDS = 6 * 3600
+LONG_SESSIONS = -(2**31)
 SESSION = """
     user_id string, session_start timestamp, session_end timestamp, event_count bigint,
     first_located struct<datetime: timestamp, event_id: bigint, city_name: string>
@@ -22,12 +26,14 @@ class LiveSessions:
     """Each user's runs of events with no gap over half an hour, and the city in which each began.
 
     Spark's session windows cannot emit updates, and without a watermark would rewrite every session in
-    every batch. Here a batch is merged into only those stored sessions that it can reach.
+    every batch. Here a batch reads and changes only those stored sessions that it can reach.
     """
 
     def __init__(self, spark: SparkSession, path: str, gazetteer: Gazetteer):
-        self._gazetteer = gazetteer
-        self._sessions = KeyedTable(spark, path, SESSION, ["user_id", "session_start"])
+        self.path, self._gazetteer = path, gazetteer
+        first, last = (time_bucket(PERIOD_SECONDS, time) for time in ("session_start", "session_end"))
+        cluster = F.when(last - first > 1, LONG_SESSIONS).otherwise(first)
+        self._sessions = KeyedTable(spark, path, SESSION, ["user_id", "session_start"], cluster)
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Open and extend sessions, and replace those that a late event joins."""
@@ -42,7 +48,9 @@ class LiveSessions:
             seconds_between("session_end", "active_from") <= GAP_SECONDS,
             seconds_between("active_to", "session_start") <= GAP_SECONDS,
         ]
-        old = self._sessions.read().join(spans, in_reach, "semi")
+        period = time_bucket(PERIOD_SECONDS, "session_start")
+        periods = clusters_of(new, F.explode(F.array_append(F.sequence(period - 2, period + 1), LONG_SESSIONS)))
+        old = self._sessions.read(clusters=periods).join(spans, in_reach, "semi")
         self._sessions.merge(batch, session_changes(old, new))
 
     def read(self) -> DataFrame:
