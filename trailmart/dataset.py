@@ -8,7 +8,7 @@ from trailmart.operators.gazetteer import Gazetteer
 from trailmart.sources import scratch
 from trailmart.sources.cities import normalize_cities, read_places, restore_city_file
 from trailmart.sources.events import flatten_events, read_events
-from trailmart.sources.schemas import CITY_FILE_LINES
+from trailmart.sources.schemas import CITY_FILE_LINES, ERASURES
 
 
 class Dataset:
@@ -35,6 +35,11 @@ class Dataset:
         """Daily loads of nested events that are not yet in the log."""
         return read_events(self.spark, self._path("geo_deliveries"))
 
+    @cached_property
+    def erasures(self) -> DataFrame:
+        """Requests to be forgotten."""
+        return self.spark.read.schema(ERASURES).parquet(self._path("geo_erasures"))
+
     @cached_property
     def cities(self) -> DataFrame:
         """The city dictionary in use, as it is kept."""

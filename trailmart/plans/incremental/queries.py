@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.dataset import Dataset
 from trailmart.operators.gazetteer import Gazetteer
+from trailmart.plans.incremental.compaction import FILE_BYTES, CompactedLog, inventory
+from trailmart.plans.incremental.erasure import ErasableMarts, compare_totals
 from trailmart.plans.incremental.friends import StoredRecommendations
 from trailmart.plans.incremental.log import HISTORY_BATCH, EventLog, apply_deliveries, unseen_events
 from trailmart.plans.incremental.rezone import ZonedEvents
 from trailmart.plans.incremental.users import StoredCityHistory, StoredUserMart
 from trailmart.plans.incremental.zones import StoredZoneMart
+from trailmart.plans.marts.queries import RUN_TIME
 from trailmart.sources import scratch
 from trailmart.sources.cities import read_city_file
 from trailmart.sources.events import flatten_events
@@ -54,6 +57,24 @@ def rezone_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoned.rezone(1, Gazetteer(read_city_file(spark, data.city_file_path).cities))
 
 
+def compact_event_log(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Compact the log's daily loads into a layout by event month and type, and list what it then holds."""
+    log = CompactedLog(spark, scratch.new_folder(spark, "compacted-log"))
+    log.load(Dataset(spark, data_dir).raw_events)
+    log.compact(file_bytes)
+    return inventory(flatten_events(log.read()))
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who asked to be forgotten from the stored log and marts, and report totals before and after."""
+    data = Dataset(spark, data_dir)
+    stored = ErasableMarts(spark, scratch.new_folder(spark, "erasable-marts"), data.gazetteer, RUN_TIME)
+    stored.store(data.raw_events)
+    before = scratch.materialize(stored.totals())
+    stored.erase(data.erasures)
+    return compare_totals(before, stored.totals())
+
+
 def _maintain(data: Dataset, table_type: type) -> DataFrame:
     folder = scratch.new_folder(data.spark, "deliveries")
     table = table_type(data.spark, f"{folder}/table", data.gazetteer)
