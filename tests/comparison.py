@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from trailmart import plain_sql
 
-TABLES = ("geo_events", "geo_deliveries", "geo_cities", "geo_city_lines", "geo_localities")
+TABLES = ("geo_events", "geo_deliveries", "geo_cities", "geo_city_lines", "geo_localities", "geo_erasures")
 # Without a spill folder, a brute-force statement that gets out of hand fails instead of filling the disk.
 DUCKDB_SETTINGS = {"memory_limit": "4GB", "temp_directory": ""}
 

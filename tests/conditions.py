@@ -1,10 +1,12 @@
 """Conditions under which tests run the library, as context managers."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.comparison import plan_of
 from trailmart.operators import joins, timeline
@@ -47,3 +49,26 @@ def recording_plans() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", recording)
         yield plans
+
+
+@contextmanager
+def counting_rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """A function that tells how many rows this thread's jobs in the block read from files, by their stages' metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def rows_read() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows_read
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def counting_passes(rows: DataFrame, passed: Accumulator) -> DataFrame:
+    """The same rows, which add themselves to an accumulator whenever they are computed, also just for a sample."""
+    return rows.mapInArrow(lambda batches: (passed.add(len(batch)) or batch for batch in batches), rows.schema)

@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.worlds import A, B, message, subscription
 from trailmart import cli
 from trailmart.catalog import named_queries
-from trailmart.plans.marts import builders, queries
+from trailmart.plans.marts import builders, jobs, queries
 from trailmart.plans.marts.refresh import MART_SCHEMAS, Refresh, RefreshPaths
 from trailmart.session import SQL_DEFAULTS
 
@@ -39,7 +40,15 @@ def paths(data_dir, tmp_path) -> RefreshPaths:
 
 
 @pytest.fixture
-def new_refresh(spark, paths, tmp_path):
+def waits(monkeypatch) -> list[float]:
+    """The pauses that the refresh asks for, which are noted instead of made."""
+    asked = []
+    monkeypatch.setattr("trailmart.plans.marts.refresh.time", SimpleNamespace(sleep=asked.append))
+    return asked
+
+
+@pytest.fixture
+def new_refresh(spark, paths, tmp_path, waits):
     return lambda run_time=RUN_TIME: Refresh(spark, paths, run_time, record_path=str(tmp_path / "records"))
 
 
@@ -69,10 +78,11 @@ def test_published_marts_have_their_declared_schemas(spark, paths, new_refresh):
         assert spark.read.parquet(path).schema == StructType.fromDDL(MART_SCHEMAS[mart])
 
 
-def test_a_mart_that_fails_once_is_retried(new_refresh, monkeypatch):
+def test_a_mart_that_fails_once_is_retried_after_a_wait(new_refresh, monkeypatch, waits):
     break_builder(monkeypatch, "zone_mart", times=1)
     refresh = new_refresh()
     refresh.run()
+    assert waits == [300]
     assert_same_rows(refresh.report(), [("user", 2, 1), ("zone", 3, 1), ("friend", 1, 1)])
 
 
@@ -117,6 +127,14 @@ def test_a_sampled_refresh_counts_about_a_tenth_of_the_events(spark, data_root):
     assert sum(total for mart, _, _, total in totals if mart == "zone") == pytest.approx(events / 10, rel=0.1)
 
 
+def test_each_trial_run_draws_its_own_sample_unless_given_a_seed(spark, awkward_dir):
+    def sample(seed: int | None) -> list:
+        inputs = f"{awkward_dir}/geo_events.parquet", f"{awkward_dir}/geo_cities.parquet"
+        return rows_of(jobs.load_inputs(spark, *inputs, 0.5, seed)[0].select("event_id"))
+
+    assert sample(None) != sample(None) and sample(7) == sample(7)
+
+
 @pytest.mark.parametrize(
     ("command", "statement"),
     [

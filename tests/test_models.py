@@ -11,8 +11,11 @@ import pytest
 
 from tests import worlds
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.conditions import counting_rows_read
 from tests.worlds import message
-from trailmart.plans.models import queries
+from trailmart.plans.models import queries, spoofing
+from trailmart.plans.models.channels import suggest_channels
+from trailmart.plans.models.forecast import forecast_daily_users
 
 CUTOFF, MONTH = pd.Timestamp(queries.CUTOFF), pd.Timedelta(days=30)
 
@@ -65,6 +68,20 @@ def test_friend_contact(spark, data_dir, is_large):
     assert not is_large or area_under_roc(scored.score, scored.contacted) >= 0.57
 
 
+def test_friend_contact_on_hundreds_of_independent_pairs(spark, tmp_path):
+    """Each pair lives alone in its own village. More common channels make it likelier, not certain, to talk."""
+    rng, events = random.Random(6), []
+    for village in range(3000):
+        pair, channels, point = (2 * village, 2 * village + 1), rng.randint(1, 3), (village // 60 / 5, village % 60 / 5)
+        events += [message(user, "2025-02-10", (point[0] + rng.uniform(0, 0.005), point[1])) for user in pair]
+        events += [worlds.subscription(user, 3 * village + n, "2025-02-10") for user in pair for n in range(channels)]
+        talks = [day for day in ("2025-03-15", "2025-04-15") if rng.random() < 0.1 * channels]
+        events += [message(pair[0], day, worlds.NOWHERE, to=pair[1]) for day in talks]
+    scored = queries.friend_contact_model(spark, worlds.write_world(tmp_path, events)).toArrow().to_pandas()
+    assert scored.contacted.value_counts().min() >= 300
+    assert area_under_roc(scored.score, scored.contacted) >= 0.57
+
+
 def test_next_city(spark, data_dir, is_large):
     predicted = queries.next_city_model(spark, data_dir).toArrow().to_pandas()
     moves = from_sql("city_arrivals", data_dir).dropna(subset="from_city")
@@ -95,6 +112,31 @@ def test_channel_suggestions(spark, data_dir, is_large):
     assert not is_large or lead > 0
 
 
+def test_a_user_with_thousands_of_channels_causes_linear_work_and_all_of_them_count(spark):
+    collector = spark.range(5000).selectExpr("'collector' AS user_id", "id AS channel_id")
+    fan = spark.range(4990).selectExpr("'fan' AS user_id", "id AS channel_id")
+    with counting_rows_read(spark) as rows_read:
+        suggested = rows_of(suggest_channels(collector.union(fan)).select("user_id", "channel_id"))
+    assert sorted(suggested) == [("fan", channel) for channel in range(4990, 5000)]
+    assert rows_read() < 50 * 10_000
+
+
+def test_the_forecast_follows_steep_growth_and_heeds_old_days(spark):
+    def forecast(users_on: str) -> list[float]:
+        columns = "'A' AS zone_id", "date_add(DATE'2025-04-17', int(id)) AS event_date", f"bigint({users_on}) AS users"
+        daily = spark.range(-120, 0).selectExpr(*columns)
+        return [row[2] for row in sorted(rows_of(forecast_daily_users(daily, queries.FORECAST_CUTOFF)))]
+
+    doubling_every_fortnight = forecast("1e6 * pow(2, id / 14)")
+    assert doubling_every_fortnight[-1] / doubling_every_fortnight[0] > 1.7
+    assert forecast("100") == pytest.approx([100] * 14) != forecast("if(id < -60, 10, 100)")
+
+
+def test_each_user_has_one_vote_on_the_ordinary_rates(spark):
+    users = spark.sql("VALUES (1000000, 1000000), (1000, 0), (10, 0), (10, 0) AS users(points, frozen_points)")
+    assert spoofing._rates(users, ["frozen_points"]) == {"frozen_points": pytest.approx(0.25, abs=1e-3)}
+
+
 def test_activity_forecast(spark, data_dir, is_large):
     forecast = rows_of(queries.zone_activity_forecast(spark, data_dir))
     cutoff = queries.FORECAST_CUTOFF

@@ -106,4 +106,5 @@ def test_runs_on_a_few_extreme_rows(extreme, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_an_empty_log(empty, name):
     without_events = {"read_cities": 2, "refit_zone_centres": 2, "city_dictionary_audit": 2, "refresh_marts_restart": 3}
+    without_events |= {"erase_users": 1}
     assert len(empty.rows(name)) == without_events.get(name, 0)

@@ -2,11 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import plan_of
-from tests.conditions import recording_plans
+from tests.conditions import counting_passes
 from trailmart.catalog import named_queries
+from trailmart.plans.marts import jobs
+from trailmart.plans.social import affinity
 
 
 @pytest.fixture
@@ -40,8 +43,19 @@ def test_times_are_not_read_where_they_play_no_role(plan):
     assert "datetime" not in plan("activity_heatmap")
 
 
-@pytest.mark.parametrize(("name", "scans"), [("zone_mart", 1), ("user_mart", 2), ("friend_recommendations", 3)])
-def test_passes_over_the_log(plan, name, scans):
-    with recording_plans() as written_plans:
-        plan(name)
-    assert sum(text.count("geo_events.parquet") for text in written_plans) == scans
+@pytest.mark.parametrize(
+    ("name", "passes"), [("zone_mart", 1), ("user_mart", 3), ("friend_recommendations", 3), ("refresh_marts", 1)]
+)
+def test_passes_over_the_log_with_those_for_samples(spark, data_root, plan, monkeypatch, name, passes):
+    read, read_events = spark.sparkContext.accumulator(0), jobs.read_events
+    monkeypatch.setattr(jobs, "read_events", lambda *arguments: counting_passes(read_events(*arguments), read))
+    plan(name)
+    assert read.value == passes * pq.read_metadata(data_root / "sf0.001" / "geo_events.parquet").num_rows
+
+
+def test_the_pair_join_of_the_audience_overlap_runs_once_without_broadcasts(spark, as_if_huge, monkeypatch):
+    paired, pair_up = spark.sparkContext.accumulator(0), affinity.pair_up
+    monkeypatch.setattr(affinity, "pair_up", lambda *arguments: counting_passes(pair_up(*arguments), paired))
+    subscriptions = spark.range(30).selectExpr("string(id % 10) AS user_id", "id % 3 AS channel_id")
+    assert len(affinity.audience_overlap(subscriptions).collect()) == 3
+    assert paired.value == 10 * 3 * 3

@@ -14,6 +14,7 @@ from trailmart.cli import DELIVERY_TABLES, LIVE_TABLES
 from trailmart.dataset import Dataset
 from trailmart.plans.incremental.friends import StoredRecommendations
 from trailmart.plans.incremental.log import EventLog, apply_deliveries
+from trailmart.plans.incremental.rezone import ZonedEvents
 from trailmart.sources import files
 from trailmart.streaming import runner
 
@@ -40,13 +41,13 @@ DELIVERED = [row | {"date": dt.date(2025, 5, 1)} for row in SECOND]
 
 @pytest.fixture
 def until_it_survives(monkeypatch):
-    """Run a job again and again while every commit fails twice: just before its marker is written, and just after."""
+    """Run a job again and again while every commit fails twice: just before it is written, and just after."""
     write_text, lock, calls = files.write_text, threading.Lock(), []
 
     def dying(spark, path, text):
         with lock:
             calls.append(path)
-            repeated = calls.count(path) > 1
+            repeated = calls.count(path) % 2 == 0
         if repeated:
             write_text(spark, path, text)
         raise OSError("made-up outage")
@@ -134,6 +135,32 @@ def test_a_file_written_long_ago_is_still_read_when_it_arrives(spark, tmp_path,
     assert table.read().count() == 2
 
 
+def test_a_table_and_a_checkpoint_refuse_any_other_partner(spark, tmp_path, two_cities):
+    def stream(table_name: str, checkpoint: str):
+        table = LIVE_TABLES["events"](spark, str(tmp_path / table_name), two_cities)
+        events = runner.read_event_stream(spark, str(tmp_path / "inbox"))
+        runner.start(events, table, str(tmp_path / checkpoint)).awaitTermination()
+        return table
+
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(worlds.event_table(FIRST), tmp_path / "inbox" / "0.parquet")
+    stream("table", "checkpoint")
+    pq.write_table(worlds.event_table(SECOND[1:]), tmp_path / "inbox" / "1.parquet")
+    for strangers in (("table", "new-checkpoint"), ("new-table", "checkpoint")):
+        with pytest.raises(Exception, match="was filled by"):
+            stream(*strangers)
+    assert stream("table", "checkpoint").read().count() == len(FIRST + SECOND[1:])
+
+
+def test_rezoning_changes_the_stored_city_of_exactly_the_returned_events(spark, tmp_path, two_cities):
+    zoned = ZonedEvents(spark, str(tmp_path))
+    zoned.store(worlds.flat(spark, [message(1, point=point) for point in (A, NEAR_BORDER, B, NOWHERE)]), two_cities)
+    changed = zoned.rezone(1, worlds.gazetteer(spark, [("A", *A, None), ("B", 0.0, 0.8, "UTC")]))
+    assert_same_rows(changed, [(2, "1", "A", "B")])
+    stored = ZonedEvents(spark, str(tmp_path)).read().select("event_id", "city_name")
+    assert_same_rows(stored, [(1, "A"), (2, "B"), (3, "B"), (4, None)])
+
+
 def test_the_change_list_turns_the_old_pairs_into_the_new(spark, tmp_path, two_cities):
     stored = StoredRecommendations(spark, str(tmp_path), two_cities)
     stored.apply(0, worlds.flat(spark, FIRST))

@@ -15,7 +15,7 @@ ONE_DEGREE_KM = 111.19492664455873
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda name, events: named_queries()[name](spark, write_world(tmp_path, events, CITIES))
+    return lambda name, events, cities=CITIES: named_queries()[name](spark, write_world(tmp_path, events, cities))
 
 
 def visits(user: int, cities: str, first_day: int = 1) -> list[dict]:
@@ -89,3 +89,44 @@ def test_an_encounter_may_span_exactly_ten_minutes_and_midnight(run):
         run("stream_encounters", [message(user, time) for user, time in enumerate(times)]),
         [("0", "1", at("00:05", 2), at("00:05", 2), 0.0)],
     )
+
+
+def test_the_audit_lists_every_issue_of_every_dictionary_row(run):
+    cities = [("A", *A, "UTC"), ("A", *A, "UTC"), (None, *B, "UTC"), ("C", *C, "UTC"), ("c", *C, "Mars/Olympus")]
+    cities += [("C", 50.0, 50.0, "UTC"), ("Lost", None, 1.0, "UTC"), ("Fine", 0.0, 9.0, "UTC")]
+    audit = run("city_dictionary_audit", [*visits(1, "ABBCCC"), message(2, point=(0.0, 9.0))], cities)
+    expected = [(1, "repeated", 1), (2, "repeated", 1), (3, "no_name", 2), (7, "no_point", 0)]
+    expected += [(4, "shared_point", 3), (4, "several_points", 3), (5, "shared_point", 3), (5, "no_clock", 3)]
+    assert_same_rows(audit.select("id", "issue", "events"), [*expected, (6, "several_points", 0), (6, "no_events", 0)])
+
+
+def test_a_settlement_across_grid_lines_is_one_proposal_and_the_placeholder_point_is_none(run):
+    settlement, suburb, pair = [(0.0, 29.95), (0.0, 30.05), (-0.05, 30.0), (0.05, 30.0)], (0.0, 2.4), (40.0, 40.0)
+    points = settlement + [(0.0, 0.0)] * 5 + [suburb] * 5 + [pair] * 2
+    proposals = run("missing_city_candidates", [message(n, point=point) for n, point in enumerate(points)], CITIES[2:])
+    assert_same_rows(proposals.select("lat", "lon", "users"), [(0.0, 30.0, 4)])
+
+
+def test_only_short_hops_over_a_border_are_crossings(run):
+    walks = [message(1, str(day(n)), (0.0, lon)) for n, lon in enumerate([0.49, 0.51, 0.52, 0.48], 1)]
+    assert_same_rows(run("border_crossings", walks + visits(2, "ABAC")), [("A", "B", 2, 1, 0.5)])
+
+
+def test_contacts_are_counted_by_the_distance_between_their_positions(run):
+    talks = [message(1, to=2), message(2, to=1), message(1, to=2), message(3, point=B, to=1), message(1, to=4)]
+    assert_same_rows(run("contact_distances", talks), [(0, 1, 1, 3), (100, 1, 0, 1), (None, 1, 0, 1)])
+
+
+def test_companions_are_contacts_who_made_the_same_move_on_the_same_day(run):
+    together, stranger = visits(1, "ABCA") + visits(2, "ABCC"), visits(3, "ABCA")
+    a_day_later, from_elsewhere = visits(4, "AAB"), visits(5, "CB")
+    talks = [message(1, None, NOWHERE, to=other) for other in (2, 4, 5)]
+    companions = run("travel_companions", together + stranger + a_day_later + from_elsewhere + talks)
+    assert_same_rows(companions, [("1", "2", 2, day(2), day(3))])
+
+
+def test_a_run_is_measured_from_its_anchor_and_a_short_one_still_separates_stops(run):
+    steps = [("10:00", 0.0), ("10:30", 0.008), ("10:40", 0.016), ("11:09", 0.016), ("12:00", 0.0), ("23:00", -0.008)]
+    stops = run("dwell_stops", [message(1, f"2024-01-01 {clock}:00", (0.0, lon)) for clock, lon in steps])
+    spans = [(1, at("10:00"), at("10:30")), (2, at("12:00"), at("23:00"))]
+    assert_same_rows(stops, [("1", number, 0.0, 0.0, "A", first, last, 2) for number, first, last in spans])

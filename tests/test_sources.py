@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.conditions import recording_plans
 from trailmart.dataset import Dataset
+from trailmart.operators.gazetteer import Gazetteer
 from trailmart.plans.ingest import quality, queries
-from trailmart.sources import scratch
+from trailmart.sources import files, scratch
 from trailmart.sources.cities import read_cities, read_city_file
-from trailmart.sources.publish import require_separate, write_mart
+from trailmart.sources.publish import require_separate, write_table
 
 
 def city_file(folder: Path, text: str) -> str:
@@ -63,11 +65,47 @@ def test_a_sample_is_a_repeatable_tenth_of_the_rows(spark, data_root):
 
 def test_a_failed_build_leaves_the_published_mart_in_place(spark, tmp_path):
     path = str(tmp_path / "mart")
-    write_mart(spark.range(3), path)
+    write_table(spark.range(3), path)
     with pytest.raises(Exception, match="broken build"):
-        write_mart(spark.range(5).where(F.raise_error("broken build").isNull()), path)
+        write_table(spark.range(5).where(F.raise_error("broken build").isNull()), path)
     assert spark.read.parquet(path).count() == 3
-    assert write_mart(spark.range(2), path).count() == 2
+    assert write_table(spark.range(2), path).count() == 2
+
+
+@pytest.mark.parametrize("failing_move", [1, 2])
+def test_a_failed_swap_leaves_the_published_mart_in_place(spark, tmp_path, monkeypatch, failing_move):
+    path, move, moves = str(tmp_path / "mart"), files.move, []
+
+    def flaky(*arguments):
+        moves.append(arguments)
+        if len(moves) == failing_move:
+            raise OSError("made-up outage")
+        move(*arguments)
+
+    write_table(spark.range(3), path)
+    monkeypatch.setattr(files, "move", flaky)
+    with pytest.raises(OSError, match="made-up outage"):
+        write_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3 and not list(tmp_path.glob(".mart.new-*"))
+    with recording_plans() as writes:
+        assert write_table(spark.range(2), path).count() == 2
+    assert len(writes) == 1 and len(list(tmp_path.glob(".mart.replaced/*/_SUCCESS"))) == 1
+
+
+@pytest.mark.parametrize(("header", "missing"), [("id;city;lon;lat;timezone", "lng"), ("city,lat,lng", "city, .*")])
+def test_a_header_without_a_required_column_is_an_error(spark, tmp_path, header, missing):
+    with pytest.raises(ValueError, match=f"lacks the column {missing}$"):
+        read_city_file(spark, city_file(tmp_path, f"{header}\n1;A;10,5;50,5;UTC\n"))
+
+
+def test_further_dictionary_columns_reach_the_points_on_request(spark, tmp_path):
+    path = city_file(tmp_path, "id;city;lat;lng;x;a.b\n1;A;0;0;;late\n2;A;0;0;north;\n3;A;0;9;south;far\n")
+    points = spark.sql("SELECT 0D AS lat, explode(array(1D, 8D, NULL)) AS lon")
+    described = Gazetteer(read_cities(spark, path, further_columns=True)).describe(points)
+    assert described.columns == ["lat", "lon", "city_name", "city_timezone", "x", "a.b"]
+    expected = [(1.0, "A", None, "north", None), (8.0, "A", None, "south", "far"), (None,) * 5]
+    assert_same_rows(described.drop("lat"), expected)
+    assert len(read_cities(spark, path).columns) == 4
 
 
 @pytest.mark.parametrize("outputs", [["/data/a", "file:/data/a/"], ["/data"], ["/data/events/mart"]])

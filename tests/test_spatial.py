@@ -44,10 +44,13 @@ def scatter(count: int, spread: float, seed: int) -> list[tuple]:
     return points
 
 
-@pytest.fixture(params=["cells", "tree", "tiles"])
+@pytest.fixture(params=["cells", "tree", "tiles", "oversized tiles"])
 def each_method(request, monkeypatch):
     monkeypatch.setattr(nearest, "MAX_SHORTLIST_LENGTH", 1000 if request.param == "cells" else 0)
-    if request.param == "tiles":
+    if request.param == "oversized tiles":
+        monkeypatch.setattr(shortlists, "MAX_TILES", 2)
+        monkeypatch.setattr(shortlists, "TILES_PER_SHARD", 1)
+    if request.param.endswith("tiles"):
         monkeypatch.setattr(nearest, "MAX_TREE_SITES", 0)
         monkeypatch.setattr(shortlists, "SITES_PER_TILE", 30)
         monkeypatch.setattr(shortlists, "SAMPLE_PER_TILE", 4)

@@ -1,9 +1,11 @@
-"""Stored tables under repeated, interrupted and misordered batches."""
+"""Stored tables under repeated, interrupted, misordered and very many batches."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from trailmart.sources import tables
+from tests.comparison import assert_same_rows, rows_of
+from tests.conditions import counting_rows_read
+from trailmart.sources import manifest, tables
 from trailmart.sources.tables import AppendTable, KeyedTable
 
 SCHEMA = "key string, value bigint"
@@ -11,7 +13,9 @@ SCHEMA = "key string, value bigint"
 
 @pytest.fixture
 def frame(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), SCHEMA)
+    return lambda *rows: spark.sql(f"VALUES {', '.join(map(repr, rows))}".replace("None", "NULL")).selectExpr(
+        "string(col1) AS key", "bigint(col2) AS value"
+    )
 
 
 def test_appending_a_batch_again_changes_nothing(spark, frame, tmp_path):
@@ -26,24 +30,59 @@ def test_appending_a_batch_again_changes_nothing(spark, frame, tmp_path):
         table.append(3, frame(("d", 4)))
 
 
-def test_a_half_written_batch_is_invisible_and_gets_replaced(spark, frame, tmp_path):
+def test_a_batch_with_a_half_written_commit_is_invisible_and_gets_replaced(spark, frame, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
-    frame(("partial", 0)).write.parquet(str(tmp_path / "batch=1"))
-    assert_same_rows(table.read(), [])
+    table.append(0, frame(("kept", 0)))
+    table.append(1, frame(("partial", 0)))
+    manifest.files.write_text(spark, str(tmp_path / "_manifest-0.json"), '{"parts": [')
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert_same_rows(table.read(), [("kept", 0)])
     table.append(1, frame(("whole", 1)))
-    assert_same_rows(table.read(), [("whole", 1)])
+    assert_same_rows(table.read(), [("kept", 0), ("whole", 1)])
 
 
-@pytest.mark.parametrize("batches_per_snapshot", [2, 100])
-def test_keyed_changes_apply_in_order(spark, frame, tmp_path, monkeypatch, batches_per_snapshot):
-    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
+@pytest.mark.parametrize("max_parts", [2, 100])
+def test_keyed_changes_apply_in_order(spark, frame, tmp_path, monkeypatch, max_parts):
+    monkeypatch.setattr(tables, "MAX_PARTS", max_parts)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(0, frame(("a", 1), ("b", 1), (None, 1)))
     table.upsert(1, frame(("a", 2), (None, 2), ("c", 2)))
     table.replace(2, old=table.read(), new=frame(("a", 2), ("c", 3)))
-    table.upsert(3, frame(("b", 4)))
-    table.upsert(1, frame(("a", 99)))
     assert_same_rows(table.upserted_in(2), [("c", 3)])
     assert_same_rows(table.read(through=1), [("a", 2), ("b", 1), ("c", 2), (None, 2)])
+    table.upsert(3, frame(("b", 4)))
+    table.upsert(1, frame(("a", 99)))
     assert_same_rows(table.read(), [("a", 2), ("b", 4), ("c", 3)])
-    assert_same_rows(spark.read.parquet(table.compact()), table.read())
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_one_or_reviving_rows(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.length("key"))
+    table.upsert(0, spark.range(20_000, numPartitions=1).selectExpr("string(id) AS key", "id AS value"))
+    snapshot = set(table.read().inputFiles())
+    for batch in range(1, 8):
+        table.merge(batch, frame((batch, 0)).withColumn(tables.DELETED, F.lit(batch % 2 == 1)))
+    assert_same_rows(table.read().where("value < 9"), [("0", 0), ("2", 0), ("4", 0), ("6", 0), ("8", 8)])
+    assert snapshot < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 3
+    assert sum(path.is_dir() for path in tmp_path.iterdir()) == 5
+
+
+def test_merging_keeps_each_batch_and_never_removes_an_earlier_runs_folders(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    first = table.append(0, frame(("a", 0)))
+    monkeypatch.setattr(manifest, "_made_by_this_process", set())
+    for batch in (1, 2, 7):
+        table.append(batch, frame(("a", batch)))
+    assert table.batches() == [0, 1, 2, 7] and table.read().count() == 4
+    assert rows_of(table.read_batch(1)) == [("a", 1)] and rows_of(first) == [("a", 0)]
+
+
+def test_reading_some_clusters_skips_the_pages_of_the_others(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", F.col("id") % 10_000)
+    table.append(0, spark.range(200_000, numPartitions=2))
+    with counting_rows_read(spark) as rows_read:
+        assert table.read(clusters=[3, 5000, 9999]).count() == 60
+    assert rows_read() <= 10_000
+    many = list(range(0, 10_000, 7))
+    assert table.read(clusters=many).where((F.col("id") % 10_000 % 7) == 0).count() == 20 * len(many)

@@ -87,6 +87,7 @@ def write_world(
     deliveries: Sequence[dict] = (),
     city_lines: Sequence[str] = ("id;city;lat;lng;timezone", "1;A;0;0;UTC", "2;B;0;0,8;UTC"),
     localities: Sequence[tuple] = TWO_CITIES,
+    erasures: Sequence[str | None] = ("0", "10", "10", " 9", "7", "Zoë", str(2**53 + 1), "nobody", None),
 ) -> str:
     """Write a complete folder of input tables."""
     tables = {
@@ -94,6 +95,7 @@ def write_world(
         "geo_deliveries": event_table(deliveries),
         "geo_cities": place_table(cities),
         "geo_localities": place_table(localities),
+        "geo_erasures": pa.table({"request_id": range(len(erasures)), "user_id": erasures}),
         "geo_city_lines": pa.table({"line_no": range(len(city_lines)), "line": city_lines})[::-1],
     }
     folder.mkdir(exist_ok=True)
