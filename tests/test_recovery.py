@@ -16,7 +16,7 @@ from trailmart.plans.incremental.friends import StoredRecommendations
 from trailmart.plans.incremental.log import EventLog, apply_deliveries
 from trailmart.plans.incremental.rezone import ZonedEvents
 from trailmart.sources import files
-from trailmart.streaming import runner
+from trailmart.streaming import replay, runner
 
 NEAR_BORDER, OVER_BORDER = (0.0, 0.499), (0.0, 0.501)
 FIRST = [
@@ -135,6 +135,15 @@ def test_a_file_written_long_ago_is_still_read_when_it_arrives(spark, tmp_path,
     assert table.read().count() == 2
 
 
+def test_a_log_of_several_files_is_replayed_without_a_copy(spark, tmp_path, two_cities, monkeypatch):
+    (tmp_path / "log").mkdir()
+    for number in range(3):
+        pq.write_table(worlds.event_table(FIRST[number::3]), tmp_path / "log" / f"{number}.parquet")
+    monkeypatch.delattr(replay, "_split_into_files")
+    table = LIVE_TABLES["events"](spark, str(tmp_path / "table"), two_cities)
+    assert replay.replay(spark, str(tmp_path / "log"), table).count() == len(FIRST)
+
+
 def test_a_table_and_a_checkpoint_refuse_any_other_partner(spark, tmp_path, two_cities):
     def stream(table_name: str, checkpoint: str):
         table = LIVE_TABLES["events"](spark, str(tmp_path / table_name), two_cities)

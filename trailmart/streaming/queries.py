@@ -51,8 +51,10 @@ def stream_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect users who write from within a kilometre of each other at about the same time."""
-    return replay(Dataset(spark, data_dir).raw_events, LiveEncounters(spark, scratch.new_folder(spark, "live-table")))
+    table = LiveEncounters(spark, scratch.new_folder(spark, "live-table"))
+    return replay(spark, Dataset(spark, data_dir).events_path, table)
 
 
 def _replay(data: Dataset, table_type: type) -> DataFrame:
-    return replay(data.raw_events, table_type(data.spark, scratch.new_folder(data.spark, "live-table"), data.gazetteer))
+    table = table_type(data.spark, scratch.new_folder(data.spark, "live-table"), data.gazetteer)
+    return replay(data.spark, data.events_path, table)

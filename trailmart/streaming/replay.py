@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.plans.incremental.log import MaintainedTable
 from trailmart.sources import files, scratch
+from trailmart.sources.events import read_events
 from trailmart.streaming import runner
 
 FILES_PER_BATCH = 4
@@ -13,21 +14,31 @@ FILES_PER_BATCH = 4
 QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
 
 
-def replay(raw: DataFrame, table: MaintainedTable | runner.StreamingAggregate, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, log_path: str, table: MaintainedTable | runner.StreamingAggregate, batches: int = 3
+) -> DataFrame:
     """Stream every row of the nested log into a new table, in about this many batches, and return the table.
 
-    The stream ends after the first batch and then resumes from its checkpoint, as a scheduled job would.
+    A log with enough files is streamed where it lies. Any other is first copied into several, which arrive in
+    two lots: the stream ends after the first and then resumes from its checkpoint, as a scheduled job would.
     """
-    spark = raw.sparkSession
+
+    def catch_up(inbox: str, files_in_all: int) -> None:
+        events = runner.read_event_stream(spark, inbox, math.ceil(files_in_all / batches))
+        runner.start(events, table, f"{folder}/checkpoint").awaitTermination()
+
+    raw = read_events(spark, log_path)
     with scratch.scope(spark):
         folder = scratch.new_folder(spark, "replay")
-        names = _split_into_files(raw, f"{folder}/waiting", batches * FILES_PER_BATCH)
-        per_batch = math.ceil(len(names) / batches)
-        for arriving in (names[:per_batch], names[per_batch:]):
-            for name in arriving:
-                files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
-            events = runner.read_event_stream(spark, f"{folder}/inbox", per_batch)
-            runner.start(events, table, f"{folder}/checkpoint").awaitTermination()
+        if (log_files := len(raw.inputFiles())) >= batches:
+            catch_up(log_path, log_files)
+        else:
+            names = _split_into_files(raw, f"{folder}/waiting", batches * FILES_PER_BATCH)
+            first_lot = math.ceil(len(names) / batches)
+            for arriving in (names[:first_lot], names[first_lot:]):
+                for name in arriving:
+                    files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
+                catch_up(f"{folder}/inbox", len(names))
     return table.read()
 
 
