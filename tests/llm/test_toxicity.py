@@ -12,6 +12,7 @@ from tests.comparison import rows_of
 from tests.llm.samples import ODD_TEXTS, columns_of, documents, prose, text_table, with_clutter, write_tables
 from trailmart.llm import queries, toxicity
 from trailmart.llm.toxicity import train_toxicity
+from trailmart.sources.scratch import materialize
 
 
 def examples(spark, texts, labels):
@@ -47,7 +48,7 @@ def test_an_insult_is_found_in_any_case_or_form_and_at_the_end_of_a_book(spark):
 
 def test_ratios_count_texts_not_occurrences(spark):
     counted = examples(spark, ["a a a", "a", "a", "b", "b"], [1, 1, 0, 0, 0]).selectExpr("text", "toxic = 1 AS toxic")
-    ratios = dict(zip(*toxicity._log_count_ratios(counted, toxic=2, clean=3, min_evidence=0)[:2]))
+    ratios = dict(zip(*toxicity._log_count_ratios(materialize(counted), 2, 3, min_evidence=0, min_ratio=0)[:2]))
     [a], [b] = toxicity._hashed_ngrams("a"), toxicity._hashed_ngrams("b")
     assert ratios[a] == pytest.approx(math.log((2 / 2 + 1 / 5) / (1 / 3 + 1 / 5)))
     assert ratios[b] == pytest.approx(math.log((1 / 5) / (2 / 3 + 1 / 5)))

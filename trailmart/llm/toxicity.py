@@ -25,6 +25,8 @@ from trailmart.sources import scratch
 # N-grams have three characters or more. Short ones catch variants of a word, and long ones tell it from its kin.
 LONGEST_NGRAM = 10
 HASH_BITS = 22
+# Bytes of labelled text whose n-grams one task counts.
+TASK_BYTES = 512 * 2**20
 # The odd number nearest to 2**32 over the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B9)
 # Line ends and all other characters below the space count as spaces.
@@ -69,13 +71,15 @@ def train_toxicity(
     text: str = "text",
     label: str = "toxic",
     min_evidence: float = 10.83,
+    min_ratio: float = 1.0,
     penalty: float = 10.0,
     max_steps: int = 40,
 ) -> ToxicityModel:
     """Fit a model to all labelled texts. Counting and fitting are both distributed.
 
-    An n-gram becomes a feature if its G statistic against the label reaches `min_evidence`; the default
-    is significance at 0.1%. `penalty` is the strength of the L2 penalty against the summed log loss.
+    An n-gram becomes a feature if its G statistic against the label reaches `min_evidence`, by default significance
+    at 0.1%, and its log-count ratio is at least `min_ratio` either way. In a large corpus the first alone would admit
+    every common n-gram for some slight leaning. `penalty` weighs the L2 penalty against the summed log loss.
 
     Any label but 0 is toxic, and rows with a null label are left out. A null text is empty. A text counts once
     under each label that it has, so that copies are not taken for evidence. With no examples, one label only
@@ -87,7 +91,7 @@ def train_toxicity(
     toxic, clean_chars = examples.selectExpr("count_if(toxic)", "sum(if(toxic, 0, length(text) + 1))").first()
     model = ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), math.log((toxic + 1) / (total - toxic + 1)))
     if 0 < toxic < total:
-        ngrams, ratios, in_clean = _log_count_ratios(examples, toxic, total - toxic, min_evidence)
+        ngrams, ratios, in_clean = _log_count_ratios(examples, toxic, total - toxic, min_evidence, min_ratio)
         if len(ngrams):
             clean_rates = in_clean / clean_chars
             # Standardization would undo the scaling by the ratios.
@@ -136,13 +140,17 @@ def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.record_batch({"ngram": seen, "toxic": toxic[seen], "clean": clean[seen]})
 
 
-def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, min_evidence: float) -> list[np.ndarray]:
+def _log_count_ratios(
+    examples: DataFrame, toxic: int, clean: int, min_evidence: float, min_ratio: float
+) -> list[np.ndarray]:
     """The telling n-grams, the log of their share of toxic texts over that of clean ones, and the latter's count."""
 
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / sum(counts))).otherwise(0.0) for count in counts)
 
-    partial = examples.mapInArrow(_count_within_task, "ngram long, toxic int, clean int")
+    # A task's counts take the same room however much it reads, so tasks are few and long.
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, scratch.stored_bytes(examples) // TASK_BYTES)
+    partial = examples.coalesce(tasks).mapInArrow(_count_within_task, "ngram long, toxic int, clean int")
     counts = partial.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     explained = log_likelihood(in_toxic, in_clean) + log_likelihood(toxic - in_toxic, clean - in_clean)
@@ -150,7 +158,8 @@ def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, min_evidence:
     # One imaginary text is shared between the labels in their proportion, which leaves a neutral n-gram at 0.
     smoothing = 1 / (toxic + clean)
     ratio = F.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
-    telling = counts.where(evidence >= min_evidence).select("ngram", ratio.alias("ratio"), "clean")
+    telling = counts.where((F.abs(ratio) >= min_ratio) & (evidence >= min_evidence))
+    telling = telling.select("ngram", ratio.alias("ratio"), "clean")
     return [values.to_numpy() for values in telling.toArrow().sort_by("ngram").columns]
 
 
