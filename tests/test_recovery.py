@@ -1,6 +1,7 @@
 """Stored and live tables when the job dies around a commit."""
 
 import datetime as dt
+import functools
 import os
 import threading
 
@@ -11,6 +12,7 @@ from tests import worlds
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.worlds import NOWHERE, A, B, message, reaction, subscription
 from trailmart.cli import DELIVERY_TABLES, LIVE_TABLES
+from trailmart.concurrency import run_together
 from trailmart.dataset import Dataset
 from trailmart.plans.incremental.friends import StoredRecommendations
 from trailmart.plans.incremental.log import EventLog, apply_deliveries
@@ -37,6 +39,22 @@ SECOND = [
     subscription(5, 7, None, event_id=36),
 ]
 DELIVERED = [row | {"date": dt.date(2025, 5, 1)} for row in SECOND]
+# What each table must hold in the end. One table keeps few cores busy, so all are checked side by side.
+DELIVERY_STATEMENTS = {
+    "user-mart": "user_mart_upsert",
+    "zone-mart": "zone_mart_upsert",
+    "city-history": "current_city_history",
+}
+STREAM_STATEMENTS = {
+    "events": "stream_enrich_events",
+    "zone-counts": "stream_zone_counts",
+    "current-city": "stream_current_city",
+    "routes": "stream_travel_routes",
+    "registrations": "stream_registrations",
+    "sessions": "stream_user_sessions",
+    "encounters": "stream_encounters",
+    "recommendations": "stream_friend_recommendations",
+}
 
 
 @pytest.fixture
@@ -54,36 +72,37 @@ def until_it_survives(monkeypatch):
 
     def run(job) -> None:
         monkeypatch.setattr(files, "write_text", dying)
-        for _ in range(40):
+        for stops in range(40):
             try:
                 job()
             except Exception as error:
                 assert "made-up outage" in str(error)
             else:
-                assert calls
+                assert stops
                 return
         pytest.fail("the job made no progress")
 
     return run
 
 
-@pytest.mark.parametrize(
-    ("table_name", "statement"),
-    [("user-mart", "user_mart_upsert"), ("zone-mart", "zone_mart_upsert"), ("city-history", "current_city_history")],
-)
-def test_deliveries_survive_stops(spark, tmp_path, until_it_survives, table_name, statement):
+def test_deliveries_survive_stops(spark, tmp_path, until_it_survives):
     data_dir = worlds.write_world(tmp_path / "data", FIRST, deliveries=DELIVERED)
     data = Dataset(spark, data_dir)
-    table = DELIVERY_TABLES[table_name](spark, str(tmp_path / "store/table"), data.gazetteer)
 
-    def job() -> None:
-        apply_deliveries(EventLog(data.raw_events, str(tmp_path / "store/log")), data.deliveries, table)
+    def check(table_name: str, statement: str) -> None:
+        store = tmp_path / table_name
+        table = DELIVERY_TABLES[table_name](spark, str(store / "table"), data.gazetteer)
 
-    until_it_survives(job)
-    assert_matches_sql(table.read(), statement, data_dir)
-    stored = set((tmp_path / "store").rglob("*"))
-    job()
-    assert set((tmp_path / "store").rglob("*")) == stored
+        def job() -> None:
+            apply_deliveries(EventLog(data.raw_events, str(store / "log")), data.deliveries, table)
+
+        until_it_survives(job)
+        assert_matches_sql(table.read(), statement, data_dir)
+        stored = set(store.rglob("*"))
+        job()
+        assert set(store.rglob("*")) == stored
+
+    run_together(spark, *[functools.partial(check, *case) for case in DELIVERY_STATEMENTS.items()])
 
 
 def test_a_table_added_later_catches_up_from_the_stored_log(spark, tmp_path):
@@ -96,31 +115,24 @@ def test_a_table_added_later_catches_up_from_the_stored_log(spark, tmp_path):
     assert_matches_sql(table.read(), "user_mart_upsert", data_dir)
 
 
-@pytest.mark.parametrize(
-    ("table_name", "statement"),
-    [
-        ("events", "stream_enrich_events"),
-        ("zone-counts", "stream_zone_counts"),
-        ("current-city", "stream_current_city"),
-        ("routes", "stream_travel_routes"),
-        ("registrations", "stream_registrations"),
-        ("sessions", "stream_user_sessions"),
-        ("encounters", "stream_encounters"),
-        ("recommendations", "stream_friend_recommendations"),
-    ],
-)
-def test_streams_survive_stops(spark, tmp_path, two_cities, until_it_survives, table_name, statement):
-    table = LIVE_TABLES[table_name](spark, str(tmp_path / "table"), two_cities)
-    (tmp_path / "inbox").mkdir()
+def test_streams_survive_stops(spark, tmp_path, two_cities, until_it_survives):
+    data_dir = worlds.write_world(tmp_path / "data", FIRST + SECOND)
 
-    def job() -> None:
-        events = runner.read_event_stream(spark, str(tmp_path / "inbox"))
-        runner.start(events, table, str(tmp_path / "checkpoint")).awaitTermination()
+    def check(table_name: str, statement: str) -> None:
+        folder = tmp_path / table_name
+        table = LIVE_TABLES[table_name](spark, str(folder / "table"), two_cities)
+        (folder / "inbox").mkdir(parents=True)
 
-    for number, rows in enumerate([FIRST, SECOND]):
-        pq.write_table(worlds.event_table(rows), tmp_path / "inbox" / f"{number}.parquet")
-        until_it_survives(job)
-    assert_matches_sql(table.read(), statement, worlds.write_world(tmp_path / "data", FIRST + SECOND))
+        def job() -> None:
+            events = runner.read_event_stream(spark, str(folder / "inbox"))
+            runner.start(events, table, str(folder / "checkpoint")).awaitTermination()
+
+        for number, rows in enumerate([FIRST, SECOND]):
+            pq.write_table(worlds.event_table(rows), folder / "inbox" / f"{number}.parquet")
+            until_it_survives(job)
+        assert_matches_sql(table.read(), statement, data_dir)
+
+    run_together(spark, *[functools.partial(check, *case) for case in STREAM_STATEMENTS.items()])
 
 
 def test_a_file_written_long_ago_is_still_read_when_it_arrives(spark, tmp_path, two_cities):
