@@ -9,7 +9,7 @@ import pytest
 from tests import worlds
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.worlds import NOWHERE, A, B, message, subscription
-from trailmart.operators.graph import connected_components
+from trailmart.operators import graph
 from trailmart.plans.network import queries
 
 _rng = random.Random(3)
@@ -59,7 +59,15 @@ def test_structure_matches_sql(spark, graph_dir, name):
 
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
-    assert_same_rows(connected_components(chain), [(node, "0", 2001) for node in range(2001)])
+    assert_same_rows(graph.connected_components(chain), [(node, "0", 2001) for node in range(2001)])
+
+
+def test_hubs_gather_their_leaves_in_one_pass(spark, monkeypatch):
+    passes, find = [], graph._nearby_leaders
+    monkeypatch.setattr(graph, "_nearby_leaders", lambda links, seed: passes.append(seed) or find(links, seed))
+    stars = spark.range(2, 2000).selectExpr("id % 2 AS src", "id AS dst")
+    assert_same_rows(graph.connected_components(stars), [(node, str(node % 2), 1000) for node in range(2000)])
+    assert len(passes) == 1
 
 
 def test_influence_is_twenty_steps_of_page_rank(spark, graph_dir):

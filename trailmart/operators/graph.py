@@ -6,7 +6,7 @@ their hubs salted once. Iterative state is written to shared storage every few s
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.operators.joins import Salted, lookup
@@ -16,6 +16,8 @@ from trailmart.sources.scratch import materialize
 STEPS_PER_WRITE = 5
 # A search that is still running by then is following thin chains, and drops the links it has passed.
 FIRST_PRUNING_STEP = 8
+# Picks that a node follows beyond its own. Each is a join of nodes, and saves passes over the far larger links.
+PICKS_FOLLOWED = 3
 _POOL = -1
 
 
@@ -41,17 +43,15 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int
 def component_leaders(edges: DataFrame) -> DataFrame:
     """One row per node: node, and leader, an arbitrary node that stands for its connected component.
 
-    Each pass merges the nodes that pick the same leader, the neighbour with the smallest hash, until no
-    link is left. The graph shrinks by a constant factor whatever its diameter (Bögeholz, Brand and Todor,
-    "In-database Connected Component Analysis", ICDE 2020).
+    Each pass merges the nodes that find the same leader nearby, until no link is left. The graph shrinks by
+    a constant factor whatever its diameter (after Bögeholz, Brand and Todor, "In-database Connected Component
+    Analysis", ICDE 2020).
     """
     src, dst = F.col("src"), F.col("dst")
     links = materialize(both_directions(edges))
     merges = []
     while not merges or scratch.stored_rows(links):
-        own, other = (F.xxhash64(end, F.lit(len(merges))) for end in (src, dst))
-        leader = F.min_by(F.when(own < other, src).otherwise(dst), F.least(own, other))
-        merges.append(materialize(links.groupBy("src").agg(leader.alias("leader"))))
+        merges.append(_nearby_leaders(links, seed=len(merges)))
         # Links run both ways, so renaming the source and turning the link around, twice, renames both ends.
         renamed = links
         for _ in range(2):
@@ -172,6 +172,26 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     return degrees.join(triangles, "src", "left").fillna(0, "triangles").withColumnRenamed("src", "node")
 
 
+def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """A stored table of each src and a `leader` from its component.
+
+    Every node picks its neighbour with the smallest hash. Following the picks leads to two nodes that pick each
+    other, and the one with the smaller hash leads. As no node picks itself, a hub gathers all its leaves at once.
+    """
+
+    def hashed(end: str) -> Column:
+        return F.xxhash64(end, F.lit(seed))
+
+    picks = materialize(links.groupBy("src").agg(F.min_by("dst", hashed("dst")).alias("dst")))
+    walks = picks.toDF("node", "dst")
+    for _ in range(PICKS_FOLLOWED):
+        walks = lookup(walks.select("node", "dst").toDF("node", "src"), picks, ["src"])
+    leader = F.when(hashed("src") < hashed("dst"), F.col("src")).otherwise(F.col("dst"))
+    leaders = materialize(walks.select("node", leader).toDF("src", "leader"))
+    scratch.discard(picks)
+    return leaders
+
+
 def _vote(ballots: DataFrame) -> DataFrame:
     """The winning label at each dst, as src, label and votes. Both aggregations reduce a hub before they shuffle."""
     tally = ballots.groupBy("dst", "label").agg((-F.count("*")).alias("deficit"))
