@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.conditions import recording_plans
+from tests.conditions import counting_passes, recording_plans
 from trailmart.dataset import Dataset
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.plans.ingest import quality, queries
@@ -46,6 +46,16 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward_dir
     assert rejected.select("reason").distinct().count() == 5
 
 
+@pytest.mark.parametrize("kept", ["true", "event IS NULL", "false"])
+def test_the_quarantine_reads_the_log_once_and_leaves_two_complete_tables(spark, awkward_dir, tmp_path, kept):
+    raw, read = Dataset(spark, awkward_dir).raw_events.where(kept), spark.sparkContext.accumulator(0)
+    rejected = quality.quarantine(counting_passes(raw, read), str(tmp_path / "good"), str(tmp_path / "bad"))
+    accepted = spark.read.parquet(str(tmp_path / "good"))
+    assert accepted.dtypes == raw.dtypes
+    assert accepted.count() + rejected.count() == read.value == raw.count()
+    assert set(tmp_path.iterdir()) == {marker.parent for marker in tmp_path.glob("[!.]*/_SUCCESS")}
+
+
 def test_surrogate_ids_tell_copies_apart(spark, awkward_dir):
     numbered = queries.assign_event_id(spark, awkward_dir)
     events = Dataset(spark, awkward_dir).events

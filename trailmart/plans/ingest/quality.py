@@ -7,7 +7,9 @@ from trailmart.functions.events import EVENT_TYPES, has_user, unify_user_id
 from trailmart.functions.geo import is_unlocated
 from trailmart.functions.times import day_of, parse_event_time
 from trailmart.sources.cities import read_city_file
-from trailmart.sources.publish import write_table
+from trailmart.sources.publish import staging_folder, swap_in, write_table
+
+_ACCEPTED = "accepted"
 
 
 def rejection_reason() -> Column:
@@ -22,10 +24,22 @@ def rejection_reason() -> Column:
 
 
 def quarantine(raw: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Split the nested log between two folders, rows unchanged, and return the quarantined rows with their reason."""
-    checked = raw.withColumn("reason", rejection_reason())
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), accepted_path)
-    return write_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
+    """Split the nested log between two folders, rows unchanged, and return the quarantined rows with their reason.
+
+    The log is read once and written by reason. The accepted part is then renamed into place. Only the rejected
+    rows are copied, since the quarantine may be on another store.
+    """
+    spark = raw.sparkSession
+    checked = raw.withColumn("reason", rejection_reason().otherwise(_ACCEPTED))
+    with staging_folder(spark, accepted_path) as staged:
+        checked.write.parquet(staged, partitionBy="reason")
+        accepted = f"{staged}/reason={_ACCEPTED}"
+        # Appending nothing marks this part as complete, and makes it a table even if no row was accepted.
+        raw.limit(0).write.parquet(accepted, mode="append")
+        rejected = spark.read.schema(checked.schema).parquet(staged).where(F.col("reason") != _ACCEPTED)
+        quarantined = write_table(rejected, quarantine_path)
+        swap_in(spark, accepted, accepted_path)
+    return quarantined
 
 
 def checked_cities(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:

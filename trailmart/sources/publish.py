@@ -1,8 +1,9 @@
 """Replacing published Parquet folders."""
 
+import contextlib
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +18,35 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     version stays or is put back. It is never deleted either: it moves into `.<name>.replaced`, for its owner to prune.
     """
     spark = rows.sparkSession
+    with staging_folder(spark, path) as staged:
+        rows.write.parquet(staged, partitionBy=partition_by)
+        swap_in(spark, staged, path)
+    return spark.read.schema(rows.schema).parquet(files.qualified(spark, path))
+
+
+@contextlib.contextmanager
+def staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused hidden path beside a folder, to write its next version to. What the block leaves there is removed."""
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    staged = f"{parent}/.{name}.new-{uuid.uuid4().hex}"
+    try:
+        yield staged
+    finally:
+        files.remove(spark, staged)
+
+
+def swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    """Rename a finished folder to `path`. The previous version is set aside, and put back if the rename fails."""
     parent, _, name = (path := files.qualified(spark, path)).rpartition("/")
-    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    staged, previous = f"{parent}/.{name}.new-{version}", f"{parent}/.{name}.replaced/{version}"
+    previous = f"{parent}/.{name}.replaced/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     try:
-        rows.write.parquet(staged, partitionBy=partition_by)
         if files.exists(spark, path):
             files.move(spark, path, previous)
         files.move(spark, staged, path)
     except BaseException:
         if files.exists(spark, previous) and not files.exists(spark, path):
             files.move(spark, previous, path)
-        files.remove(spark, staged)
         raise
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def require_separate(spark: SparkSession, inputs: Sequence[str | None], outputs: Sequence[str | None]) -> None:
