@@ -9,7 +9,6 @@ Shingles are counted by a shortened hash, their cell. A collision makes a shingl
 is, but in every text alike, and prefix filtering needs no more than one order for all texts.
 """
 
-import contextlib
 import math
 from collections.abc import Iterator
 from fractions import Fraction
@@ -17,10 +16,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.llm.batches import Words, as_objects, list_array, runs, sorted_set
+from trailmart.llm.settings import freeing_shuffle_files
 from trailmart.operators.joins import task_count
 from trailmart.sources import scratch
 
@@ -28,7 +28,6 @@ from trailmart.sources import scratch
 CHUNK_BYTES = 4 * 2**20
 BUCKET_BYTES = 8 * 2**20
 TASK_BYTES = 256 * 2**20
-_CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKED = "chunk long, bucket long, cells binary, counts binary"
 
 
@@ -72,7 +71,7 @@ def ordered_sets(texts: DataFrame, total_bytes: int, width: int, threshold: Frac
     answers = counted.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_add_up, _PACKED)
     together = dealt.groupBy("chunk").cogroup(answers.repartition(tasks, "chunk").groupBy("chunk"))
     sets = together.applyInArrow(order, "key binary, size long, tokens array<long>")
-    with _freeing_shuffle_files(spark):
+    with freeing_shuffle_files(spark):
         return scratch.materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -117,14 +116,3 @@ def _unpack(rows: pa.Table) -> list[np.ndarray]:
     entries = pc.binary_length(rows["cells"]).to_numpy() // 4
     addresses = [np.repeat(rows[name].to_numpy().astype(np.uint32), entries) for name in ("chunk", "bucket")]
     return addresses + [np.frombuffer(b"".join(as_objects(rows[name])), np.uint32) for name in ("cells", "counts")]
-
-
-@contextlib.contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a query's shuffle files when it ends. They are twice the corpus, and would await a collection."""
-    before = spark.conf.get(_CLEAN_UP_SHUFFLES)
-    spark.conf.set(_CLEAN_UP_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEAN_UP_SHUFFLES, before)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from trailmart.llm.batches import BatchFunction, as_objects, list_array, map_values, with_values
 from trailmart.llm.columns import text_of, unused_name
+from trailmart.llm.settings import small_batches
 from trailmart.sources import scratch
 
 # N-grams have three characters or more. Short ones catch variants of a word, and long ones tell it from its kin.
@@ -160,7 +161,8 @@ def _log_count_ratios(
     ratio = F.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
     telling = counts.where((F.abs(ratio) >= min_ratio) & (evidence >= min_evidence))
     telling = telling.select("ngram", ratio.alias("ratio"), "clean")
-    return [values.to_numpy() for values in telling.toArrow().sort_by("ngram").columns]
+    with small_batches(examples.sparkSession):
+        return [values.to_numpy() for values in telling.toArrow().sort_by("ngram").columns]
 
 
 def _scaled_features(examples: DataFrame, ngrams: np.ndarray, clean_rates: np.ndarray, ratios: np.ndarray) -> DataFrame:
@@ -182,6 +184,7 @@ def _scaled_features(examples: DataFrame, ngrams: np.ndarray, clean_rates: np.nd
     # Written in the layout of Spark's sparse vectors, the rows can be read as such without Python making each one.
     layout = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(len(ngrams)).alias("size"), "entries.*")
     folder = scratch.new_folder(examples.sparkSession, "features")
-    rows.select("label", layout.alias("features")).write.parquet(folder)
+    with small_batches(examples.sparkSession):
+        rows.select("label", layout.alias("features")).write.parquet(folder)
     schema = StructType().add("label", "double").add("features", VectorUDT())
     return examples.sparkSession.read.schema(schema).parquet(folder)
