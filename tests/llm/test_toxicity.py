@@ -1,11 +1,15 @@
 """The toxicity model on held-out texts. The insults in the small cases are made-up words."""
 
 import math
+import tracemalloc
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
@@ -49,11 +53,39 @@ def test_an_insult_is_found_in_any_case_or_form_and_at_the_end_of_a_book(spark):
 def test_ratios_count_texts_not_occurrences(spark):
     counted = examples(spark, ["a a a", "a", "a", "b", "b"], [1, 1, 0, 0, 0]).selectExpr("text", "toxic = 1 AS toxic")
     ratios = dict(zip(*toxicity._log_count_ratios(materialize(counted), 2, 3, min_evidence=0, min_ratio=0)[:2]))
-    [a], [b] = toxicity._hashed_ngrams("a"), toxicity._hashed_ngrams("b")
+    [[a]], [[b]] = toxicity._hashed_ngrams("a"), toxicity._hashed_ngrams("b")
     assert ratios[a] == pytest.approx(math.log((2 / 2 + 1 / 5) / (1 / 3 + 1 / 5)))
     assert ratios[b] == pytest.approx(math.log((1 / 5) / (2 / 3 + 1 / 5)))
 
 
+@settings(deadline=None, max_examples=30)
+@given(st.text("aabΣİ😀 \n", max_size=80), st.integers(1, 12))
+def test_cutting_a_text_into_blocks_changes_neither_features_nor_counts(text, block_chars):
+    texts = pa.array([text, "unbrokenlongword" * 3 + text])
+    ngrams = np.unique(np.concatenate([next(toxicity._hashed_ngrams(one)) for one in texts.to_pylist()]))
+
+    def outcome() -> tuple:
+        features = toxicity._feature_finder(ngrams, np.full(len(ngrams), 0.001))(texts)
+        [counts] = toxicity._count_within_task([pa.record_batch({"text": texts, "toxic": [True, False]})])
+        return [(places.tolist(), amounts.tolist()) for places, amounts in features], counts.to_pydict()
+
+    whole = outcome()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "BLOCK_CHARS", block_chars)
+        assert outcome() == whole
+
+
+def test_a_very_long_text_takes_little_more_memory_than_itself():
+    texts = pa.array([prose(5, 1000) * 1500])
+    features = toxicity._feature_finder(np.arange(100_000), np.zeros(100_000))
+    tracemalloc.start()
+    try:
+        [(places, _)] = features(texts)
+        assert len(places) and tracemalloc.get_traced_memory()[1] < 6 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(
     ("texts", "labels", "share"),
     [([], [], 1 / 2), (["a", "a", "b"], [1, 1, 1], 3 / 4), (["a", "a", None, "c"], [0, 1, 0, None], 2 / 5)],

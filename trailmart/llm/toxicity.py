@@ -6,6 +6,7 @@ it is in a toxic text, and logistic regression is fitted to them (Wang and Manni
 is not toxic for holding every harmless syllable of an insult, but one real insult weighs as much as in a remark.
 """
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailmart.llm.batches import BatchFunction, as_objects, list_array, map_values, with_values
+from trailmart.llm.batches import BatchFunction, as_objects, list_array, map_values, sorted_set, with_values
 from trailmart.llm.columns import text_of, unused_name
 from trailmart.llm.settings import small_batches
 from trailmart.sources import scratch
@@ -26,6 +27,8 @@ from trailmart.sources import scratch
 # N-grams have three characters or more. Short ones catch variants of a word, and long ones tell it from its kin.
 LONGEST_NGRAM = 10
 HASH_BITS = 22
+# Characters of a text whose n-grams are held at once.
+BLOCK_CHARS = 2**18
 # Bytes of labelled text whose n-grams one task counts.
 TASK_BYTES = 512 * 2**20
 # The odd number nearest to 2**32 over the golden ratio.
@@ -103,10 +106,17 @@ def train_toxicity(
     return model
 
 
-def _hashed_ngrams(text: str) -> np.ndarray:
-    """Every n-gram of each lower-cased word with a space at both ends, repeats included."""
-    characters = np.maximum(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32), _SPACE)
-    ends = np.flatnonzero(characters != _SPACE)
+def _hashed_ngrams(text: str) -> Iterator[np.ndarray]:
+    """Every n-gram of each lower-cased word with a space at both ends, repeats included, in one block or more."""
+    padded = f" {text.lower()} "
+    for start in range(0, len(padded), BLOCK_CHARS):
+        yield _hash_block(padded[start : start + BLOCK_CHARS + LONGEST_NGRAM])
+
+
+def _hash_block(block: str) -> np.ndarray:
+    """The n-grams that start within the first BLOCK_CHARS characters. Those after them only complete an n-gram."""
+    characters = np.maximum(np.frombuffer(block.encode("utf-32-le"), np.uint32), _SPACE)
+    ends = np.flatnonzero(characters[1 : BLOCK_CHARS + 1] != _SPACE) + 1
     hashes, by_length = (characters[ends - 1] * _MULTIPLIER ^ characters[ends]) * _MULTIPLIER, []
     for _ in range(3, LONGEST_NGRAM + 1):
         ends += 1
@@ -124,23 +134,35 @@ def _feature_finder(ngrams: np.ndarray, clean_rates: np.ndarray) -> Callable[[pa
 
     def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for text in as_objects(texts):
-            found = place_of.take(_hashed_ngrams(text))
-            places, repeats = np.unique(found[found >= 0], return_counts=True)
+            blocks = map(place_of.take, _hashed_ngrams(text))
+            tallies = (np.unique(found[found >= 0], return_counts=True) for found in blocks)
+            places, repeats = functools.reduce(_add_tallies, tallies)
             yield places, np.maximum(np.log2((1 + repeats) / (1 + clean_rates[places] * len(text))), 0)
 
     return features
 
 
+def _add_tallies(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of two tallies, each of distinct values and their counts."""
+    values, counts = map(np.concatenate, zip(left, right))
+    distinct, places = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(places, counts)
+
+
 def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     clean, toxic = counts = np.zeros((2, 2**HASH_BITS), np.int32)
     for batch in batches:
         for text, is_toxic in zip(as_objects(batch["text"]), batch["toxic"].to_pylist()):
             # NumPy adds once for an index that is repeated, so this counts texts.
-            counts[int(is_toxic)][_hashed_ngrams(text)] += 1
+            counts[int(is_toxic)][functools.reduce(_union, _hashed_ngrams(text))] += 1
     seen = np.flatnonzero(clean | toxic)
     yield pa.record_batch({"ngram": seen, "toxic": toxic[seen], "clean": clean[seen]})
 
 
+def _union(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return sorted_set(np.concatenate([left, right]))
+
+
 def _log_count_ratios(
     examples: DataFrame, toxic: int, clean: int, min_evidence: float, min_ratio: float
 ) -> list[np.ndarray]:
