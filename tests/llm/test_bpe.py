@@ -1,5 +1,8 @@
 """Token ids against the tiktoken library, and exact round trips. All texts are made up."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -48,6 +51,27 @@ def test_ties_go_left_for_any_ranks_singly_and_in_bulk(merges, pieces, many):
     assert ids == list(map(library_encoder(vocabulary), pieces))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aabs'1é😀  \n", max_size=30), max_size=5), st.integers(1, 12))
+def test_long_texts_among_short_ones_get_the_same_ids_in_blocks(texts, block_chars):
+    vocabulary = bpe.Vocabulary([*BYTES, b"aa", b"ab", b" a", b"'s", b"  ", b" \n", b"aab"])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bpe, "BLOCK_CHARS", block_chars)
+        patch.setattr(bpe, "CACHE_BYTES", 300)
+        ids = bpe._encoder(vocabulary)(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == list(map(library_encoder(vocabulary), texts))
+
+
+def test_a_very_long_text_takes_little_more_memory_than_itself(monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 10_000)
+    texts, to_ids = pa.array([" ab" * 300_000]), bpe._encoder(bpe.Vocabulary([*BYTES, b"ab", b" ab"]))
+    tracemalloc.start()
+    try:
+        assert len(to_ids(texts).values) == 300_000 and tracemalloc.get_traced_memory()[1] < 6 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_clashing_names_null_ids_and_an_empty_table(spark):
     vocabulary = bpe.Vocabulary([*BYTES, b"ab"])
     docs = documents(spark, ["abc", "abc", None], [None, None, 1]).withColumn("token_ids", F.lit("theirs"))

@@ -9,6 +9,7 @@ import base64
 import os
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHE_BYTES, CACHE_ENTRY_BYTES = 64 * 2**20, 120
 # From this many pieces of about one length, it pays to advance their trees together as arrays.
 MANY_PIECES = 32
+# Characters of a text whose pieces are held at once. No piece is cut.
+BLOCK_CHARS = 2**20
 
 
 class Vocabulary:
@@ -147,18 +150,27 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
 
 
 def _encoder(vocabulary: Vocabulary) -> BatchFunction:
-    split, known, held = regex.compile(vocabulary.pattern).findall, {}, 0
+    pattern, known, held = regex.compile(vocabulary.pattern), {}, 0
 
-    def to_ids(texts: pa.Array) -> pa.Array:
+    def pack(blocks: list[list[str]]) -> list[bytes]:
         nonlocal held
         if held > CACHE_BYTES:
             known.clear()
             held = 0
-        pieces = [split(text, concurrent=False) for text in as_objects(texts)]
-        new = vocabulary.encode_pieces(set().union(*pieces).difference(known))
+        new = vocabulary.encode_pieces(set().union(*blocks).difference(known))
         known.update(new)
         held += CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
-        return list_array([np.frombuffer(b"".join(map(known.get, own)), np.int32) for own in pieces], np.int32)
+        return [b"".join(map(known.get, pieces)) for pieces in blocks]
+
+    def pack_in_blocks(text: str) -> bytes:
+        blocks = groupby(pattern.finditer(text, concurrent=False), lambda match: match.start() // BLOCK_CHARS)
+        return b"".join(pack([[match[0] for match in matches]])[0] for _, matches in blocks)
+
+    def to_ids(batch: pa.Array) -> pa.Array:
+        texts = as_objects(batch)
+        short = iter(pack([pattern.findall(text, concurrent=False) for text in texts if len(text) <= BLOCK_CHARS]))
+        packed = (next(short) if len(text) <= BLOCK_CHARS else pack_in_blocks(text) for text in texts)
+        return list_array([np.frombuffer(ids, np.int32) for ids in packed], np.int32)
 
     return to_ids
 
