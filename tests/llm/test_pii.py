@@ -44,6 +44,10 @@ def searched(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def sanitized_texts(spark, texts: list[str]) -> list[str]:
+    return [text for _, text in sorted(columns_of(Sanitizer(documents(spark, texts)).sanitized(), "doc_id", "text"))]
+
+
 def test_entities_equal_those_of_plain_searches_without_python(spark, data_root, tmp_path):
     rng = random.Random(1)
     texts = ["".join(rng.choices(FRAGMENTS, k=20)) for _ in range(2000)] + generated_texts(data_root) + ODD_TEXTS
@@ -68,11 +72,11 @@ def test_entities_equal_those_of_plain_searches_without_python(spark, data_root,
 def test_disclosing_terms_are_generalised_or_removed(spark, as_if_huge):
     far = "and " * 60
     sanitized = {
-        # Zorblat and Quux occur only beside one address. Write is everywhere, and Once has a single text as evidence.
-        "Write Zorblat of Quux: z@mail.test once": "Write [REDACTED] of Town: [EMAIL] once",
+        # Zorblat, Quux and Once occur only beside one address. Write is everywhere.
+        "Write Zorblat of Quux: z@mail.test once": "Write [REDACTED] of Town: [EMAIL] [REDACTED]",
         f"write Z@mail.test, of quux, ZORBLAT {far}Zorblat": f"write [EMAIL], of Town, [REDACTED] {far}[REDACTED]",
-        # Copies are no second text, and Remote is too far from the address.
-        "Twin 10.0.0.1": "Twin [IP]",
+        # Twin occurs only in copies of one text, and Remote is too far from the address.
+        "Twin 10.0.0.1": "[REDACTED] [IP]",
         f"Remote {far}10.0.0.2": f"Remote {far}[IP]",
         f"Remote {far}10.0.0.2!": f"Remote {far}[IP]!",
         "😀 +1 555 0100 1.2.3.4@mail.test.": "😀 [PHONE].",
@@ -85,7 +89,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark, as_if_huge):
     sanitizer = Sanitizer(documents(spark, texts), taxonomy=taxonomy)
     assert dict(columns_of(sanitizer.sanitized(), "doc_id", "text")) == dict(enumerate(map(sanitized.get, texts)))
     spans = dict(columns_of(sanitizer.report(), "doc_id", "pii"))[0]
-    assert [tuple(span.values()) for span in spans] == [("term", 6, 13), ("term", 17, 21), ("email", 23, 34)]
+    expected = [("term", 6, 13), ("term", 17, 21), ("email", 23, 34), ("term", 35, 39)]
+    assert [tuple(span.values()) for span in spans] == expected
 
 
 def test_the_limit_is_a_share_of_the_entitys_information(spark):
@@ -96,5 +101,11 @@ def test_the_limit_is_a_share_of_the_entitys_information(spark):
     assert_same_rows(columns_of(cleaned, "text"), [(text,) for text in expected])
 
 
+def test_a_name_is_masked_in_a_single_text_and_in_a_group_of_copies(spark):
+    texts = ["ask Zorblat z@mail.test"] + ["ask Quux q@mail.test"] * 5 + ["ask"] * 30
+    expected = ["ask [REDACTED] [EMAIL]"] * 6 + texts[6:]
+    assert sanitized_texts(spark, texts) == expected
+
+
 def test_an_empty_table(spark):
     assert columns_of(Sanitizer(documents(spark, [])).report(), "pii") == []

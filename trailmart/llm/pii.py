@@ -62,14 +62,14 @@ class Sanitizer:
 
     Matches of one kind are leftmost and do not overlap, and one that fails its test is dropped. A term, a word
     in lower case, co-occurs with the mention just before and just after it, if that is within `context_chars`.
-    It is masked throughout such a text if it discloses at least `max_disclosure` of the entity and the two
-    co-occur in `min_support` different texts. A text that mentions no entity is never changed.
+    It is masked throughout such a text if it discloses at least `max_disclosure` of the entity, even if the
+    two co-occur nowhere else. A text that mentions no entity is never changed.
 
     `taxonomy` (term, broader) offers replacements, like a region for a village. Of those common enough to disclose
     less than the limit, the most specific is used, the smaller on a tie. Any other term is removed.
 
     A null text has no spans. Documents are told apart by their text alone, so ids may be null or repeated;
-    copies add to probabilities but not to support. Taxonomy rows with a null are ignored. No rows give no rows.
+    every copy counts in the probabilities. Taxonomy rows with a null are ignored. No rows give no rows.
     """
 
     def __init__(
@@ -78,7 +78,6 @@ class Sanitizer:
         entities: Sequence[Entity] = ENTITIES,
         taxonomy: DataFrame | None = None,
         max_disclosure: float = 0.9,
-        min_support: int = 2,
         context_chars: int = 200,
         text: str = "text",
     ):
@@ -88,7 +87,7 @@ class Sanitizer:
         pieces = materialize(_in_context(_mentions_and_terms(corpus, entities), context_chars))
         if taxonomy is None:
             taxonomy = corpus.select(F.col("text").alias("term"), F.col("text").alias("broader")).where(F.lit(False))
-        disclosing = _disclosing_terms(corpus, pieces, taxonomy, max_disclosure, min_support)
+        disclosing = _disclosing_terms(corpus, pieces, taxonomy, max_disclosure)
         self._name = unused_name(docs)
         self._docs = with_match(docs, text_key(self._text), _spans_by_text(pieces, disclosing), self._name)
 
@@ -161,14 +160,11 @@ def _in_context(pieces: DataFrame, context_chars: int) -> DataFrame:
     return placed.select(*pieces.columns, F.array_compact(near).alias("near"))
 
 
-def _disclosing_terms(
-    corpus: DataFrame, pieces: DataFrame, taxonomy: DataFrame, max_disclosure: float, min_support: int
-) -> DataFrame:
+def _disclosing_terms(corpus: DataFrame, pieces: DataFrame, taxonomy: DataFrame, max_disclosure: float) -> DataFrame:
     """The terms to mask in each text: key, value and replacement."""
     contexts = pieces.select("key", "copies", F.col("value").alias("term"), F.explode("near").alias("entity"))
     contexts = materialize(contexts.distinct())
-    pairs = contexts.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
-    pairs = materialize(pairs.where(F.col("support") >= min_support))
+    pairs = materialize(contexts.groupBy("entity", "term").agg(F.sum("copies").alias("with_both")))
     mentions = pieces.where(F.col("kind") != TERM).select("key", "copies", _entity()).distinct()
     taxonomy = taxonomy.select(F.lower("term").alias("term"), "broader").dropna().distinct()
     wanted = pairs.select("term").union(taxonomy.select(F.lower("broader")))
