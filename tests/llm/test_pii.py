@@ -75,10 +75,10 @@ def test_disclosing_terms_are_generalised_or_removed(spark, as_if_huge):
         # Zorblat, Quux and Once occur only beside one address. Write is everywhere.
         "Write Zorblat of Quux: z@mail.test once": "Write [REDACTED] of Town: [EMAIL] [REDACTED]",
         f"write Z@mail.test, of quux, ZORBLAT {far}Zorblat": f"write [EMAIL], of Town, [REDACTED] {far}[REDACTED]",
-        # Twin occurs only in copies of one text, and Remote is too far from the address.
+        # Twin occurs only in copies of one text, and Remote only with one address, however far from it.
         "Twin 10.0.0.1": "[REDACTED] [IP]",
-        f"Remote {far}10.0.0.2": f"Remote {far}[IP]",
-        f"Remote {far}10.0.0.2!": f"Remote {far}[IP]!",
+        f"Remote {far}10.0.0.2": f"[REDACTED] {far}[IP]",
+        f"Remote {far}10.0.0.2!": f"[REDACTED] {far}[IP]!",
         "😀 +1 555 0100 1.2.3.4@mail.test.": "😀 [PHONE].",
         None: None,
     } | {f"write of town and land {n}": f"write of town and land {n}" for n in range(30)}
@@ -107,5 +107,11 @@ def test_a_name_is_masked_in_a_single_text_and_in_a_group_of_copies(spark):
     assert sanitized_texts(spark, texts) == expected
 
 
+def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark):
+    bodies = ["and " * 20_000, "or " * 100]
+    texts = [f"Zorblat {body}z@mail.test" for body in bodies] + ["and or"] * 30
+    assert sanitized_texts(spark, texts) == [f"[REDACTED] {body}[EMAIL]" for body in bodies] + texts[2:]
+
+
 def test_an_empty_table(spark):
     assert columns_of(Sanitizer(documents(spark, [])).report(), "pii") == []

@@ -61,7 +61,7 @@ class Sanitizer:
     """The personal data in a corpus, and the terms that disclose it.
 
     Matches of one kind are leftmost and do not overlap, and one that fails its test is dropped. A term, a word
-    in lower case, co-occurs with the mention just before and just after it, if that is within `context_chars`.
+    in lower case, co-occurs with the mention just before and just after it, however far away that is.
     It is masked throughout such a text if it discloses at least `max_disclosure` of the entity, even if the
     two co-occur nowhere else. A text that mentions no entity is never changed.
 
@@ -78,13 +78,12 @@ class Sanitizer:
         entities: Sequence[Entity] = ENTITIES,
         taxonomy: DataFrame | None = None,
         max_disclosure: float = 0.9,
-        context_chars: int = 200,
         text: str = "text",
     ):
         self._text_name, self._text = text, text_of(text)
         docs = rereadable(docs)
         corpus = docs.select(self._text.alias("text"))
-        pieces = materialize(_in_context(_mentions_and_terms(corpus, entities), context_chars))
+        pieces = materialize(_in_context(_mentions_and_terms(corpus, entities)))
         if taxonomy is None:
             taxonomy = corpus.select(F.col("text").alias("term"), F.col("text").alias("broader")).where(F.lit(False))
         disclosing = _disclosing_terms(corpus, pieces, taxonomy, max_disclosure)
@@ -148,14 +147,14 @@ def _entity() -> Column:
     return F.xxhash64("value").alias("entity")
 
 
-def _in_context(pieces: DataFrame, context_chars: int) -> DataFrame:
+def _in_context(pieces: DataFrame) -> DataFrame:
     """Drop the words that overlap a mention, and add to the others the entities that they are `near`."""
     is_term = F.col("kind") == TERM
     by_text = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, 0)
     before = F.max(F.when(~is_term, F.struct("end", _entity()))).over(by_text.orderBy("start", "rank"))
     after = F.min(F.when(~is_term, F.struct("start", _entity()))).over(by_text.orderBy(F.desc("start"), "rank"))
     gaps = {"before": F.col("start") - F.col("before.end"), "after": F.col("after.start") - F.col("end")}
-    near = F.array(*[F.when(is_term & (gap <= context_chars), F.col(side)["entity"]) for side, gap in gaps.items()])
+    near = F.array(*[F.when(is_term, F.col(side)["entity"]) for side in gaps])
     placed = pieces.withColumns({"before": before, "after": after}).where(~is_term | (F.least(*gaps.values()) >= 0))
     return placed.select(*pieces.columns, F.array_compact(near).alias("near"))
 
