@@ -1,8 +1,11 @@
 """Personal data against plain searches, and disclosure on hand-worked corpora. All people and numbers are made up."""
 
+import math
 import random
 import re
 
+import pytest
+
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.conditions import recording_plans
 from tests.llm.samples import (
@@ -15,7 +18,7 @@ from tests.llm.samples import (
     write_tables,
     written,
 )
-from trailmart.llm import queries
+from trailmart.llm import pii, queries
 from trailmart.llm.pii import Sanitizer
 
 
@@ -44,6 +47,26 @@ def searched(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def disclosing_spans(texts: list[str], max_disclosure: float) -> list[tuple[int, int, int]]:
+    """Text number, start and end of each word to mask, by counting every pair of a word and an entity."""
+    words = [{word.lower() for word in re.findall(r"\w+", text)} for text in texts]
+    entities = [{text[start:end].lower() for _, start, end in searched(text)} for text in texts]
+
+    def discloses(word: str, entity: str) -> bool:
+        with_word, with_entity = sum(word in some for some in words), sum(entity in some for some in entities)
+        with_both = sum(word in these and entity in those for these, those in zip(words, entities))
+        revealed = math.log(with_both * len(texts) / (with_word * with_entity))
+        return revealed > 0 and revealed >= max_disclosure * math.log(len(texts) / with_entity)
+
+    return [
+        (n, *word.span())
+        for n, text in enumerate(texts)
+        for word in re.finditer(r"\w+", text)
+        if not any(start < word.end() and word.start() < end for _, start, end in searched(text))
+        and any(discloses(word[0].lower(), entity) for entity in entities[n])
+    ]
+
+
 def sanitized_texts(spark, texts: list[str]) -> list[str]:
     return [text for _, text in sorted(columns_of(Sanitizer(documents(spark, texts)).sanitized(), "doc_id", "text"))]
 
@@ -113,5 +136,35 @@ def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark):
     assert sanitized_texts(spark, texts) == [f"[REDACTED] {body}[EMAIL]" for body in bodies] + texts[2:]
 
 
+def test_a_name_counts_with_the_entities_beyond_the_nearest(spark):
+    # Zorblat is always next to one of two busy servers, and discloses only the address behind them.
+    texts = ["Zorblat 10.0.0.1 z@mail.test", "Zorblat 10.0.0.2 z@mail.test"] + ["10.0.0.1", "10.0.0.2"] * 15
+    assert sanitized_texts(spark, texts) == ["[REDACTED] [IP] [EMAIL]"] * 2 + ["[IP]"] * 30
+
+
+@pytest.mark.parametrize("max_disclosure", [0.45, 0.9])
+def test_disclosing_terms_equal_those_of_counting_every_pair(spark, as_if_huge, max_disclosure):
+    rng = random.Random(2)
+    people = [(f"Name{n}", f"name{n}@mail.test", f"10.0.0.{n % 7}", f"+1 555 010 01{n:02}") for n in range(40)]
+    texts = ["ΟΔΟΣ.Α a@b.test", "ΟΔΟΣ.Β", "ΟΔΟΣ.Γ"]
+    for _ in range(80):
+        parts = [part for person in rng.sample(people, rng.randint(0, 4)) for part in person if rng.random() < 0.7]
+        parts += [f"word{int(rng.expovariate(0.1))}" for _ in range(6)] + ["and " * 60]
+        texts += [", ".join(rng.sample(parts, len(parts)))] * rng.choice([1, 1, 1, 3])
+    report = Sanitizer(documents(spark, texts), max_disclosure=max_disclosure).report()
+    spans = [(n, *span.values()) for n, found in columns_of(report, "doc_id", "pii") for span in found]
+    expected = disclosing_spans(texts, max_disclosure)
+    assert len(expected) > 50
+    assert_same_rows([(n, start, end) for n, kind, start, end in spans if kind == "term"], expected)
+
+
+def test_a_long_contact_list_takes_linear_work(spark, monkeypatch):
+    joined, pair_up = [], pii.pair_up
+    monkeypatch.setattr(pii, "pair_up", lambda *sides: joined.append(pair_up(*sides)) or joined[-1])
+    contacts = " ".join(f"Name{n} box{n}@mail.test" for n in range(3000))
+    assert sanitized_texts(spark, [contacts, "other"]) == [" ".join(["[REDACTED] [EMAIL]"] * 3000), "other"]
+    assert joined[0].count() < 3 * 3000
+
+
 def test_an_empty_table(spark):
     assert columns_of(Sanitizer(documents(spark, [])).report(), "pii") == []

@@ -1,6 +1,6 @@
 """Masking personal data, and the words that would give it away again, with built-in functions only.
 
-Patterns find the protected entities. Masking one is not enough if a nearby term, such as a rare name, occurs
+Patterns find the protected entities. Masking one is not enough if a term in its text, such as a rare name, occurs
 hardly anywhere else. A term discloses the share PMI(entity; term) / IC(entity) of an entity's information,
 and is generalised or removed when that share is too high (Sánchez and Batet, "C-sanitized: A privacy model
 for document redaction and sanitization", 2016). All probabilities are shares of the corpus's documents.
@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.llm.columns import let, text_key, text_of, unused_name, with_match
-from trailmart.operators.joins import fits_broadcast, lookup, rereadable, task_count
+from trailmart.operators.joins import lookup, pair_up, rereadable, task_count
 from trailmart.sources.scratch import materialize
 
 TERM, TERM_PATTERN = "term", r"[\p{L}\p{M}\p{N}]++"
 REMOVED = "[REDACTED]"
+# Terms in more than this share of the documents are looked up first. That saves shuffling and changes no result.
+COMMON_SHARE = 1 / 5000
 
 
 class Entity(NamedTuple):
@@ -61,9 +63,10 @@ class Sanitizer:
     """The personal data in a corpus, and the terms that disclose it.
 
     Matches of one kind are leftmost and do not overlap, and one that fails its test is dropped. A term, a word
-    in lower case, co-occurs with the mention just before and just after it, however far away that is.
-    It is masked throughout such a text if it discloses at least `max_disclosure` of the entity, even if the
-    two co-occur nowhere else. A text that mentions no entity is never changed.
+    in lower case, co-occurs with every entity of its text, however far away. It is masked throughout a text if it
+    discloses at least `max_disclosure` of any of them. Shares are not smoothed, so a word that only one text has
+    discloses all of that text's entities. A word within a mention counts like any other but gets no span of its own.
+    A text that mentions no entity is never changed.
 
     `taxonomy` (term, broader) offers replacements, like a region for a village. Of those common enough to disclose
     less than the limit, the most specific is used, the smaller on a tie. Any other term is removed.
@@ -83,10 +86,10 @@ class Sanitizer:
         self._text_name, self._text = text, text_of(text)
         docs = rereadable(docs)
         corpus = docs.select(self._text.alias("text"))
-        pieces = materialize(_in_context(_mentions_and_terms(corpus, entities)))
+        pieces = materialize(_flag_overlaps(_mentions_and_terms(corpus, entities)))
         if taxonomy is None:
             taxonomy = corpus.select(F.col("text").alias("term"), F.col("text").alias("broader")).where(F.lit(False))
-        disclosing = _disclosing_terms(corpus, pieces, taxonomy, max_disclosure)
+        disclosing = _disclosing_words(corpus, pieces, taxonomy, max_disclosure)
         self._name = unused_name(docs)
         self._docs = with_match(docs, text_key(self._text), _spans_by_text(pieces, disclosing), self._name)
 
@@ -142,57 +145,71 @@ def _mentions_and_terms(corpus: DataFrame, entities: Sequence[Entity]) -> DataFr
     )
 
 
-def _entity() -> Column:
-    """What a mention refers to, as a hash. The match itself may be long, and is copied to every word around it."""
-    return F.xxhash64("value").alias("entity")
+def _flag_overlaps(pieces: DataFrame) -> DataFrame:
+    """Add `in_mention`, which is true for the mentions and for the words that overlap one."""
+    is_mention = F.col("kind") != TERM
+    by_text = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    last_end = F.max(F.when(is_mention, F.col("end"))).over(by_text.orderBy("start", "rank"))
+    next_start = F.min(F.when(is_mention, F.col("start"))).over(by_text.orderBy(F.desc("start"), "rank"))
+    return pieces.withColumn("in_mention", F.least(F.col("start") - last_end, next_start - F.col("end")) < 0)
 
 
-def _in_context(pieces: DataFrame) -> DataFrame:
-    """Drop the words that overlap a mention, and add to the others the entities that they are `near`."""
-    is_term = F.col("kind") == TERM
-    by_text = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.max(F.when(~is_term, F.struct("end", _entity()))).over(by_text.orderBy("start", "rank"))
-    after = F.min(F.when(~is_term, F.struct("start", _entity()))).over(by_text.orderBy(F.desc("start"), "rank"))
-    gaps = {"before": F.col("start") - F.col("before.end"), "after": F.col("after.start") - F.col("end")}
-    near = F.array(*[F.when(is_term, F.col(side)["entity"]) for side in gaps])
-    placed = pieces.withColumns({"before": before, "after": after}).where(~is_term | (F.least(*gaps.values()) >= 0))
-    return placed.select(*pieces.columns, F.array_compact(near).alias("near"))
-
-
-def _disclosing_terms(corpus: DataFrame, pieces: DataFrame, taxonomy: DataFrame, max_disclosure: float) -> DataFrame:
-    """The terms to mask in each text: key, value and replacement."""
-    contexts = pieces.select("key", "copies", F.col("value").alias("term"), F.explode("near").alias("entity"))
-    contexts = materialize(contexts.distinct())
-    pairs = materialize(contexts.groupBy("entity", "term").agg(F.sum("copies").alias("with_both")))
-    mentions = pieces.where(F.col("kind") != TERM).select("key", "copies", _entity()).distinct()
+def _entities_by_text(pieces: DataFrame) -> DataFrame:
+    """A stored table of key, copies, entity and `with_entity`, the number of all documents that mention it.
+
+    Entities that occur in exactly the same texts are disclosed by the same terms. So `entity` is a 64-bit hash of
+    that set of texts, and a list of thousands of addresses that occur nowhere else takes a single row.
+    """
+    mentions = materialize(pieces.where(F.col("kind") != TERM).select("key", "copies", "value").distinct())
+    counts = F.bit_xor(F.xxhash64("key")).alias("entity"), F.sum("copies").alias("with_entity")
+    return materialize(lookup(mentions, mentions.groupBy("value").agg(*counts), ["value"]).drop("value").distinct())
+
+
+def _disclosing_words(corpus: DataFrame, pieces: DataFrame, taxonomy: DataFrame, max_disclosure: float) -> DataFrame:
+    """The pieces that are words to mask, each with its `replacement`."""
+    words = pieces.where(F.col("kind") == TERM).withColumnRenamed("value", "term")
     taxonomy = taxonomy.select(F.lower("term").alias("term"), "broader").dropna().distinct()
-    wanted = pairs.select("term").union(taxonomy.select(F.lower("broader")))
+    wanted = words.select("term").union(taxonomy.select(F.lower("broader")))
     frequencies = _document_frequencies(corpus, materialize(wanted.distinct()))
-
-    total = F.lit(corpus.count())
-    pairs = lookup(pairs, mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity")), ["entity"])
-    pairs = lookup(pairs, frequencies, ["term"], "left")
-    pairs = pairs.withColumn("limit", max_disclosure * F.log(total / F.col("with_entity")))
-    entity_given_term = F.col("with_both") / F.greatest("with_term", "with_both")
-    revealed = F.log(entity_given_term * total / F.col("with_entity"))
-    risky = pairs.where((revealed > 0) & (revealed >= F.col("limit"))).select("entity", "term", "limit")
+    total = F.lit(float(corpus.count()))
+    mentions = _entities_by_text(pieces).withColumn("limit", max_disclosure * F.log(total / F.col("with_entity")))
+
+    def discloses(with_both: Column) -> Column:
+        revealed = F.log(with_both * total / (F.col("with_term").cast("double") * F.col("with_entity")))
+        return (revealed > 0) & (revealed >= F.col("limit"))
+
+    # Only pairs that cannot reach the limit go uncounted: a term reveals at most its own information content,
+    # and a pair is in no more documents than its rarer half. A pair that can reach it is kept in all of its texts.
+    words = _informative_words(words, mentions, frequencies, total)
+    terms = words.select("key", "term", "with_term").distinct()
+    contexts = materialize(pair_up(mentions, terms, ["key"]).where(discloses(F.least("with_term", "with_entity"))))
+    pairs = contexts.groupBy("entity", "term", "with_entity", "with_term", "limit")
+    risky = pairs.agg(F.sum("copies").alias("with_both")).where(discloses(F.col("with_both"))).select("entity", "term")
     masked = lookup(contexts, risky, ["entity", "term"]).groupBy("key", "term").agg(F.min("limit").alias("limit"))
 
     # A term cannot reveal more than its own information content, so a broader term below the limit is safe.
     offers = lookup(taxonomy.toDF("value", "broader").withColumn("term", F.lower("broader")), frequencies, ["term"])
     offered = lookup(masked.withColumnRenamed("term", "value"), offers.drop("term"), ["value"], "left")
     safe = F.when(F.log(total / F.col("with_term")) < F.col("limit"), F.struct("with_term", "broader"))
-    return offered.groupBy("key", "value").agg(F.coalesce(F.min(safe)["broader"], F.lit(REMOVED)).alias("replacement"))
+    replacement = F.coalesce(F.min(safe)["broader"], F.lit(REMOVED)).alias("replacement")
+    visible = words.where(~F.col("in_mention")).withColumnRenamed("term", "value").drop("with_term")
+    return lookup(visible, offered.groupBy("key", "value").agg(replacement), ["key", "value"])
+
+
+def _informative_words(words: DataFrame, mentions: DataFrame, frequencies: DataFrame, total: Column) -> DataFrame:
+    """A stored table of the words whose information content reaches their text's lowest limit, with `with_term`."""
+    reaches_limit = F.log(total / F.col("with_term")) >= F.col("limit")
+    words = lookup(words, frequencies.where(F.col("with_term") > COMMON_SHARE * total), ["term"], "left")
+    words = lookup(words, mentions.groupBy("key").agg(F.min("limit").alias("limit")), ["key"])
+    words = words.where(F.col("with_term").isNull() | reaches_limit).drop("with_term")
+    return materialize(lookup(words, frequencies, ["term"]).where(reaches_limit).drop("limit"))
 
 
 def _document_frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     """A stored table of each wanted `term` that occurs, and `with_term`, the number of all documents that have it."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)
+    words = F.transform(F.regexp_extract_all("text", F.lit(TERM_PATTERN), 0), lambda word: F.lower(word))
     terms = corpus.select(F.explode(F.array_distinct(words)).alias("term"))
-    if fits_broadcast(wanted):
-        counts = terms.join(F.broadcast(wanted), "term", "semi").groupBy("term").count()
-    else:
-        counts = terms.groupBy("term").count().join(wanted, "term")
+    counts = terms.groupBy("term").count().join(wanted, "term")
     return materialize(counts.toDF("term", "with_term"))
 
 
@@ -200,7 +217,7 @@ def _spans_by_text(pieces: DataFrame, disclosing: DataFrame) -> DataFrame:
     """Per text `key`, its spans in order as `value`. `covered` is how far the spans before one reach."""
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     mentions = pieces.where(F.col("kind") != TERM).withColumn("replacement", label)
-    spans = mentions.unionByName(lookup(pieces.where(F.col("kind") == TERM), disclosing, ["key", "value"]))
+    spans = mentions.unionByName(disclosing)
     earlier = Window.partitionBy("key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     span = F.struct("start", "rank", "end", "kind", "replacement", "covered")
