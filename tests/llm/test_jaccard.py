@@ -12,7 +12,16 @@ from hypothesis import strategies as st
 
 from tests import conditions
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.samples import ASCII_LOWER, ODD_TEXTS, assert_matches_sql, columns_of, documents, prose
+from tests.llm.samples import (
+    ASCII_LOWER,
+    ODD_TEXTS,
+    assert_matches_sql,
+    columns_of,
+    documents,
+    prose,
+    text_table,
+    write_tables,
+)
 from trailmart.llm import jaccard, queries
 from trailmart.llm.jaccard import JaccardJoin
 from trailmart.sources.scratch import stored_rows
@@ -107,3 +116,11 @@ def test_the_suffix_filter_never_overstates_a_difference(x, y, depth):
 def test_generated_documents_match_sql(spark, data_root):
     folder = data_root / "sf0.01"
     assert_matches_sql(queries.near_duplicate_groups(spark, folder), "near_duplicate_groups", folder)
+
+
+def test_the_query_counts_every_link_in_a_group_of_near_copies(spark, tmp_path):
+    crowd = [f"{prose(4, 100)} edit{n}" for n in range(20)]
+    table = text_table([*crowd, crowd[0], "alone", None], [*range(20), None, 3, 30])
+    groups = queries.near_duplicate_groups(spark, write_tables(tmp_path, documents=table))
+    expected = [(n, 0, 20) for n in [*range(20), None]] + [(3, 3, 0), (30, 30, 0)]
+    assert_same_rows(groups.select("doc_id", "component_id", "n_links"), expected)

@@ -58,14 +58,12 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per document: doc_id, n_shingles, component_id (the smallest id that links lead to) and component_size."""
-        rows = lookup(self._members, self._grouped_texts, ["key"])
-        has_words = F.col("size") > 0
-        return rows.select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.when(has_words, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-            F.when(has_words, F.col("documents")).otherwise(1).alias("component_size"),
-        )
+        return self._per_document(self._grouped_texts)
+
+    def report(self) -> DataFrame:
+        """The columns of `components` and n_links. Finding every link is quadratic in a group of near copies."""
+        texts = self._grouped_by(component_leaders(self._all_links))
+        return self._per_document(texts.join(self._links_by_text(), "key"), "n_links")
 
     def deduplicated(self) -> DataFrame:
         """The input with one row left of each component, one with the smallest id."""
@@ -89,12 +87,26 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """Per document: doc_id, text_id (the id that stands for its text in `links`) and n_links, copies included."""
+        return lookup(self._members, self._links_by_text(), ["key"]).select("doc_id", "text_id", "n_links")
+
+    def _per_document(self, grouped_texts: DataFrame, *further: str) -> DataFrame:
+        rows = lookup(self._members, grouped_texts, ["key"])
+        has_words = F.col("size") > 0
+        return rows.select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.when(has_words, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            F.when(has_words, F.col("documents")).otherwise(1).alias("component_size"),
+            *further,
+        )
+
+    def _links_by_text(self) -> DataFrame:
+        """Per distinct text: key, text_id and n_links."""
         copies = self._texts.select("node", "copies").toDF("dst", "n")
         partners = lookup(both_directions(self._all_links), copies, ["dst"]).groupBy("src").agg(F.sum("n"))
         texts = self._texts.join(partners.toDF("node", "n"), "node", "left")
         n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("n", F.lit(0))).otherwise(0)
-        texts = texts.select("key", F.col("doc_id").alias("text_id"), n_links.alias("n_links"))
-        return lookup(self._members, texts, ["key"]).select("doc_id", "text_id", "n_links")
+        return texts.select("key", F.col("doc_id").alias("text_id"), n_links.alias("n_links"))
 
     @functools.cached_property
     def _texts(self) -> DataFrame:
@@ -105,7 +117,10 @@ class JaccardJoin:
     @functools.cached_property
     def _grouped_texts(self) -> DataFrame:
         """Per distinct text: key, size, and its component's `first` document and number of `documents`."""
-        texts = lookup(self._texts, self._leaders(), ["node"], "left")
+        return self._grouped_by(self._leaders())
+
+    def _grouped_by(self, leaders: DataFrame) -> DataFrame:
+        texts = lookup(self._texts, leaders, ["node"], "left")
         own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
         groups = texts.dropna(subset="leader").groupBy("leader").agg(F.min(own), F.sum("copies"))
         texts = lookup(texts, groups.toDF("leader", "first", "documents"), ["leader"], "left")

@@ -76,8 +76,8 @@ def chat_digests(events: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group under links of at least 85% similarity on shingles of four words."""
-    return JaccardJoin(_texts(spark, folder), shingle_words=4, threshold=0.85).components()
+    """Each document's group and number of links, which need at least 85% similarity on shingles of four words."""
+    return JaccardJoin(_texts(spark, folder), shingle_words=4, threshold=0.85).report()
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

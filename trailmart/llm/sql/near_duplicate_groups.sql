@@ -14,7 +14,8 @@ links AS (
           FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
     JOIN sizes x ON x.doc_id = one JOIN sizes y ON y.doc_id = other
     WHERE 100 * shared >= 85 * (x.size + y.size - shared)),
+partners AS (SELECT one AS doc_id, count(*) AS n FROM links WHERE one <> other GROUP BY one),
 reached(doc_id, goal) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reached JOIN links ON one = goal)
-SELECT doc_id, size AS n_shingles, min(goal) AS component_id, count(*) AS component_size
-FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, size AS n_shingles, min(goal) AS component_id, count(*) AS component_size, coalesce(n, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN partners USING (doc_id) GROUP BY ALL
