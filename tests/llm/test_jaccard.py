@@ -22,7 +22,7 @@ from tests.llm.samples import (
     text_table,
     write_tables,
 )
-from trailmart.llm import jaccard, queries
+from trailmart.llm import jaccard, link_counts, queries
 from trailmart.llm.jaccard import JaccardJoin
 from trailmart.sources.scratch import stored_rows
 
@@ -124,3 +124,25 @@ def test_the_query_counts_every_link_in_a_group_of_near_copies(spark, tmp_path):
     groups = queries.near_duplicate_groups(spark, write_tables(tmp_path, documents=table))
     expected = [(n, 0, 20) for n in [*range(20), None]] + [(3, 3, 0), (30, 30, 0)]
     assert_same_rows(groups.select("doc_id", "component_id", "n_links"), expected)
+
+
+def test_the_links_of_a_crowd_are_counted_without_a_row_for_each_pair(spark, monkeypatch):
+    verified, verify = [], JaccardJoin._verify
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda self, pairs: verified.append(pairs) or verify(self, pairs))
+    crowd = [f"{prose(4, 100)} edit{n}" for n in range(200)]
+    report = JaccardJoin(documents(spark, crowd)).report()
+    assert_same_rows(report.select("doc_id", "component_id", "n_links"), [(n, 0, 199) for n in range(200)])
+    assert sum(map(stored_rows, verified)) < 5 * len(crowd)
+
+
+def test_link_counts_of_components_that_need_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(link_counts, "BLOCK_SETS", 3)
+    monkeypatch.setattr(link_counts, "STRIPE_SHINGLES", 7)
+    words = [f"word{n}" for n in range(150)]
+    chain = [" ".join(words[start : start + 30]) for start in range(0, 120, 2)]
+    crowd = [f"{chain[0]} edit{n}" for n in range(50)]
+    texts = [*drifting_texts(), *chain, *crowd, *chain[:9], *crowd[:4]]
+    sets = [shingles(text) for text in texts]
+    expected = [(n, sum(len(x & y) >= THRESHOLD * len(x | y) for y in sets) - 1) for n, x in enumerate(sets)]
+    counts = JaccardJoin(documents(spark, texts), WIDTH, float(THRESHOLD)).link_counts()
+    assert_same_rows(counts.select("doc_id", "n_links"), expected)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.llm.columns import text_key, text_of, unused_name, with_match
+from trailmart.llm.link_counts import count_in_blocks, with_blocks
 from trailmart.llm.shingles import ordered_sets
 from trailmart.operators.graph import both_directions, component_leaders
 from trailmart.operators.joins import lookup, pair_up, rereadable, task_count
@@ -61,9 +62,8 @@ class JaccardJoin:
         return self._per_document(self._grouped_texts)
 
     def report(self) -> DataFrame:
-        """The columns of `components` and n_links. Finding every link is quadratic in a group of near copies."""
-        texts = self._grouped_by(component_leaders(self._all_links))
-        return self._per_document(texts.join(self._links_by_text(), "key"), "n_links")
+        """The columns of `components` and n_links, the number of other documents that each one links to."""
+        return self._per_document(self._grouped_texts.join(self._links_by_text(), "key"), "n_links")
 
     def deduplicated(self) -> DataFrame:
         """The input with one row left of each component, one with the smallest id."""
@@ -102,9 +102,7 @@ class JaccardJoin:
 
     def _links_by_text(self) -> DataFrame:
         """Per distinct text: key, text_id and n_links."""
-        copies = self._texts.select("node", "copies").toDF("dst", "n")
-        partners = lookup(both_directions(self._all_links), copies, ["dst"]).groupBy("src").agg(F.sum("n"))
-        texts = self._texts.join(partners.toDF("node", "n"), "node", "left")
+        texts = self._texts.join(self._partners, "node", "left")
         n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("n", F.lit(0))).otherwise(0)
         return texts.select("key", F.col("doc_id").alias("text_id"), n_links.alias("n_links"))
 
@@ -117,10 +115,7 @@ class JaccardJoin:
     @functools.cached_property
     def _grouped_texts(self) -> DataFrame:
         """Per distinct text: key, size, and its component's `first` document and number of `documents`."""
-        return self._grouped_by(self._leaders())
-
-    def _grouped_by(self, leaders: DataFrame) -> DataFrame:
-        texts = lookup(self._texts, leaders, ["node"], "left")
+        texts = lookup(self._texts, self._leaders, ["node"], "left")
         own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
         groups = texts.dropna(subset="leader").groupBy("leader").agg(F.min(own), F.sum("copies"))
         texts = lookup(texts, groups.toDF("leader", "first", "documents"), ["leader"], "left")
@@ -143,6 +138,35 @@ class JaccardJoin:
         met = pair_up(self._prefixes, self._prefixes.toDF("token", "other"), ["token"])
         return self._verify(materialize(self._candidates(met.where("entry.node < other.node"))))
 
+    @functools.cached_property
+    def _partners(self) -> DataFrame:
+        """Per linked text: node and n, the number of documents with another text that it links to.
+
+        Counting in blocks sends a set to every block of its component. Where a component is large but loosely
+        knit, the sets that meet only a few others therefore have their links listed instead.
+        """
+        members = with_blocks(lookup(self._texts.select("node", "size", "copies"), self._leaders, ["node"]))
+        large, counts = members.where("blocks > 1"), []
+        if not large.isEmpty():
+            loose, links = self._loosely_knit(large)
+            copies = large.select("node", "copies").toDF("dst", "n")
+            counts.append(lookup(both_directions(links), copies, ["dst"]).select("src", "n").toDF("node", "n"))
+            members = with_blocks(lookup(members.drop("blocks"), loose, ["node"], "anti"))
+        sets = self._sets.where(F.size("tokens") > 0).select("node", "tokens")
+        counts.append(count_in_blocks(members, sets, self._threshold))
+        return materialize(functools.reduce(DataFrame.union, counts).groupBy("node").agg(F.sum("n").alias("n")))
+
+    def _loosely_knit(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The nodes that meet no more sets at any prefix token than their component has blocks, and all their links."""
+        place = ["token", "leader"]
+        placed = materialize(lookup(self._prefixes.withColumn("node", F.col("entry.node")), members, ["node"]))
+        crowded = placed.groupBy(*place, "blocks").count().where("count > blocks").select(*place)
+        in_crowds = lookup(placed, crowded, place, "semi").select("node").distinct()
+        loose = materialize(lookup(placed, in_crowds, ["node"], "anti").select(*place, F.col("entry").alias("other")))
+        met = pair_up(placed.select(*place, "entry"), loose, place).where("entry.node != other.node")
+        return loose.select("other.node").distinct(), self._verify(materialize(self._candidates(met)))
+
+    @functools.cached_property
     def _leaders(self) -> DataFrame:
         """node and leader of every linked text, found without comparing texts that are known to be connected.
 
