@@ -11,13 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import worlds
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.conditions import recording_plans
 from trailmart.operators import kdtree, nearest, shortlists
 from trailmart.operators.kdtree import KdTree, unit_vectors
 from trailmart.operators.nearest import NearestSites, NoSitesError
 from trailmart.operators.proximity import join_within
 from trailmart.plans.places import queries
 from trailmart.plans.places.centres import refit_zone_centres
+from trailmart.plans.places.tagging import nearest_locality
 from trailmart.plans.social.nearby import nearest_users, pairs_within_radius
 
 POINTS = "user_id string, lat double, lon double"
@@ -95,6 +97,21 @@ def test_nearest_sites_are_exact_near_and_far(spark, each_method, as_if_huge):
     assert_same_rows(closest, [(point, name) for point, nth, name, _ in expected if nth == 1] + [("lost", None)])
 
 
+@pytest.mark.parametrize(("each_method", "shuffles"), [("tiles", 2), ("oversized tiles", 3)], indirect=["each_method"])
+def test_tiles_drop_copies_without_storing_the_events_or_shuffling_them_again(spark, each_method, as_if_huge, shuffles):
+    sites = [(number, *site) for number, site in enumerate(scatter(250, 2, seed=1))]
+    points = [(number, *point[1:]) for number, point in enumerate(scatter(400, 3, seed=2) + scatter(50, 80, seed=3))]
+    localities = spark.createDataFrame(sites, "id long, city string, lat double, lng double")
+    repeated = [*points, *points, *points[:1] * 300, (-1, None, 0.0)]
+    events = spark.createDataFrame(repeated, "event_id long, lat double, lon double")
+    with recording_plans() as stored:
+        matched = nearest_locality(events, localities)
+    assert plan_of(matched).count("Exchange hashpartitioning") == shuffles
+    best = [min((km(point, site), site[1], site[0]) for site in sites) for point in points]
+    assert_same_rows(matched, [(number, *reversed(site)) for number, site in enumerate(best)])
+    assert not [line for plan in stored for line in plan.splitlines() if "event_id" in line and "Scan" not in line]
+
+
 def test_cities_are_exact_all_over_the_globe_and_on_cell_edges(spark, data_root, tmp_path):
     rng = random.Random(7)
     cities = pq.read_table(data_root / "sf0.001" / "geo_cities.parquet", columns=worlds.PLACE_SCHEMA.names[1:])

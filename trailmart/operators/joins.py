@@ -14,6 +14,8 @@ HASH_ENTRY_BYTES = 48
 # Rows of one key that a task takes on: when each has one match, and when each has very many.
 LOOKUP_ROWS_PER_TASK = 250_000
 PAIRING_ROWS_PER_TASK = 250
+# Rows of all keys that a task is given to sort.
+SORTED_ROWS_PER_TASK = 500_000
 # Keys are sampled so thinly that a task's share of rows leaves this many.
 SAMPLED_ROWS_PER_TASK = 25
 # Only the heaviest keys are split. Any other holds under 1/10,000 of the rows, which hashing balances.
@@ -23,9 +25,13 @@ PART = "_part"
 _COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|Sort|Re(partition|balance)|\w*(Arrow|Python|Pandas))", re.M)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose work is much larger than its input, which Spark would size too small."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """Partitions for a stage whose work is much larger than its input, which Spark would size too small.
+
+    Given the stage's number of rows, they are also enough for each task to sort its share in memory.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism, rows // SORTED_ROWS_PER_TASK)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -37,9 +37,9 @@ class NearestSites:
         self._count, self._group_by = count, group_by
         self._shortlists = self._choose_method(sites.select("*", *unit_vector()))
 
-    def closest(self, points: DataFrame, name: str) -> DataFrame:
-        """Add the nearest site as a struct; null for an unlocated point."""
-        decided = _with_clear_winner(self._shortlists.attach(points))
+    def closest(self, points: DataFrame, name: str, distinct: bool = False) -> DataFrame:
+        """Add the nearest site as a struct; null for an unlocated point. `distinct` keeps one of equal, flat rows."""
+        decided = _with_clear_winner(self._shortlists.attach(points, distinct))
         site = F.coalesce(F.get(SHORTLIST, "_winner"), F.array_min(_measured_shortlist())["site"])
         return decided.select(*points.columns, site.alias(name))
 

@@ -1,12 +1,14 @@
 """Three ways to attach to each point a short list of sites that is sure to hold its nearest ones.
 
 Points have the columns lat and lon, and sites also their unit vector x, y and z. All three add an array
-of whole site rows, which is null or empty for an unlocated point, and keep exactly the input's rows.
+of whole site rows, which is null or empty for an unlocated point, and keep exactly the input's rows,
+or with `distinct` one of each.
 """
 
 import functools
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from trailmart.functions.columns import reusable
 from trailmart.functions.geo import is_located, unit_vector
-from trailmart.operators import kdtree
-from trailmart.operators.joins import PART, Salted, lookup
+from trailmart.operators import joins, kdtree
+from trailmart.operators.joins import PART, Salted, lookup, rereadable, task_count
 from trailmart.operators.kdtree import TIE_TOLERANCE, KdTree, SiteTree, as_lists, unit_vectors
 from trailmart.sources.scratch import materialize
 
@@ -37,6 +39,8 @@ SAMPLE_PER_TILE = 48
 MAX_TILES = 8192
 # A tile that holds or borrows the sites of more than so many ordinary tiles is searched in shards.
 TILES_PER_SHARD = 10
+# Each part of a busy tile needs its own copy of the sites, so it takes so many times the rows of a lookup's part.
+LOOKUPS_PER_PART = 4
 
 
 class CellShortlists:
@@ -64,8 +68,9 @@ class CellShortlists:
             self._lists.append(lists)
         self.lengths = np.array([len(shortlist) for lists in self._lists for shortlist in lists])
 
-    def attach(self, points: DataFrame) -> DataFrame:
+    def attach(self, points: DataFrame, distinct: bool = False) -> DataFrame:
         """Add the shortlist."""
+        points = points.distinct() if distinct else points
         region, shortlist = _cell_lookup()
         return points.join(self._regions, region == F.col("_region"), "left").select(*points.columns, shortlist)
 
@@ -131,8 +136,9 @@ class TreeShortlists:
 
         self._search = search
 
-    def attach(self, points: DataFrame) -> DataFrame:
+    def attach(self, points: DataFrame, distinct: bool = False) -> DataFrame:
         """Add the shortlist."""
+        points = points.distinct() if distinct else points
         return points.withColumn(SHORTLIST, self._search(*_located_point()))
 
 
@@ -142,6 +148,8 @@ class TileShortlists:
     The tiles come from a bounded sample. Sampled sites are real ones, so they also bound how far a
     point has to look. Each tile borrows from the others the sites that its points can reach, so every
     point is answered in its own tile. The sites of an oversized tile are dealt into shards, whose lists are joined up.
+
+    The points are scanned to learn what each tile must borrow, and then shuffled once, with nothing but their tile.
     """
 
     def __init__(self, sites: DataFrame, total: int, count: int):
@@ -157,38 +165,55 @@ class TileShortlists:
         boxes = np.array(self._sites.groupBy("_tile").agg(*extents).collect())
         self._tiles.widen(boxes[:, 0].astype(int), boxes[:, 1:4], boxes[:, 4:])
 
-    def attach(self, points: DataFrame) -> DataFrame:
-        """Add the shortlist."""
-        count, point_columns, site_columns = self._count, [*points.columns, "_row"], self._site_type.names
+    def attach(self, points: DataFrame, distinct: bool = False) -> DataFrame:
+        """Add the shortlist. Copies of a row meet in its tile, so dropping them takes no shuffle of its own."""
+        points = rereadable(points)
+        held = self._sites.unionByName(materialize(self._borrowed_sites(points))).drop(*"xyz")
+        shards = Salted(held, ["_tile"], rows_per_task=TILES_PER_SHARD * SITES_PER_TILE)
+        is_sharded = PART in shards.keys
+        count, site_columns = self._count, self._site_type.names
+        point_columns = [*points.columns, "_row"] if is_sharded and not distinct else points.columns
+
+        def without_copies(rows: pa.Table) -> pa.Table:
+            return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from without_copies(pa.table(batch)).to_batches()
 
         def search(visitors: pa.Table, sites: pa.Table) -> pa.Table:
-            sites = sites.select(site_columns)
+            visitors, sites = visitors.select(point_columns), sites.select(site_columns)
+            visitors = without_copies(visitors) if distinct else visitors
             if len(visitors) and len(sites):
                 tree, batches = SiteTree(sites, count), visitors.to_batches(max_chunksize=10_000)
                 lists = pa.chunked_array([tree.shortlist(batch["lat"], batch["lon"]) for batch in batches])
             else:
                 lists = pa.nulls(len(visitors), pa.list_(pa.struct(list(sites.schema))))
-            return visitors.select(point_columns).append_column(SHORTLIST, lists)
-
-        # The row number lets salting separate identical rows, so that no group outgrows a task's memory.
-        routed = points.withColumn("_route", self._route()).withColumn("_row", F.monotonically_increasing_id())
-        routed = materialize(routed.select(*point_columns, "_route.*"))
-        held = self._sites.unionByName(materialize(self._borrowed_sites(routed)))
-        shards = Salted(held, ["_tile"], rows_per_task=TILES_PER_SHARD * SITES_PER_TILE)
-        is_sharded = PART in shards.keys
-        asking = shards.replicate(routed.drop("_reach", "_other_tiles")).withColumnRenamed(PART, "_shard")
-        visitors = Salted(asking, ["_tile", "_shard"] if is_sharded else ["_tile"], salt="_row")
-        hosts = visitors.replicate(shards.rows.withColumnRenamed(PART, "_shard"))
-        together = visitors.rows.groupBy(*visitors.keys).cogroup(hosts.groupBy(*visitors.keys))
-        schema = StructType([*routed.select(*point_columns).schema, StructField(SHORTLIST, ArrayType(self._site_type))])
+            return visitors.append_column(SHORTLIST, lists)
+
+        # Identical rows must not outgrow a task's memory. Most are dropped early, or numbered so that salt parts them.
+        if distinct:
+            asking, salt = points.mapInArrow(thin_out, points.schema), None
+        else:
+            asking, salt = points.withColumn("_row", F.monotonically_increasing_id()), "_row"
+        asking = shards.replicate(asking.withColumn("_tile", self._home_tile())).withColumnRenamed(PART, "_shard")
+        part_rows = LOOKUPS_PER_PART * joins.LOOKUP_ROWS_PER_TASK
+        visitors = Salted(asking, ["_tile", "_shard"] if is_sharded else ["_tile"], part_rows, salt)
+        keys, tasks = visitors.keys, task_count(points.sparkSession, points.count())
+        asking = visitors.rows.select(*point_columns, *keys).repartition(tasks, *keys)
+        hosts = visitors.replicate(shards.rows.withColumnRenamed(PART, "_shard")).repartition(tasks, *keys)
+        together = asking.groupBy(*keys).cogroup(hosts.select("*", *unit_vector()).groupBy(*keys))
+        schema = StructType([*asking.select(*point_columns).schema, StructField(SHORTLIST, ArrayType(self._site_type))])
         found = together.applyInArrow(search, schema)
         if is_sharded:
-            own = [F.first(name).alias(name) for name in points.columns]
-            found = found.groupBy("_row").agg(*own, F.flatten(F.collect_list(SHORTLIST)).alias(SHORTLIST))
+            identity = points.columns if distinct else ["_row"]
+            own = [F.first(name).alias(name) for name in points.columns if name not in identity]
+            found = found.groupBy(*identity).agg(*own, F.flatten(F.collect_list(SHORTLIST)).alias(SHORTLIST))
         return found.drop("_row")
 
-    def _borrowed_sites(self, routed: DataFrame) -> DataFrame:
+    def _borrowed_sites(self, points: DataFrame) -> DataFrame:
         """For each tile, the other tiles' sites that lie in the box around its points' search ranges."""
+        routed = points.select("lat", "lon", self._route().alias("_route")).select("lat", "lon", "_route.*")
         reach = F.col("_reach")
         ranges = [F.array(F.min(F.col(axis) - reach), F.max(F.col(axis) + reach)).alias(f"_{axis}") for axis in "xyz"]
         needs = routed.select(F.col("_tile").alias("_borrower"), reach, *unit_vector(), "_other_tiles")
@@ -203,9 +228,10 @@ class TileShortlists:
 
         @F.arrow_udf("long")
         def home_tile(lat: pa.Array, lon: pa.Array) -> pa.Array:
-            return pa.array(tiles.leaf_of(unit_vectors(lat, lon)))
+            leaves = tiles.leaf_of(unit_vectors(lat.fill_null(0), lon.fill_null(0)))
+            return pa.array(leaves, mask=np.asarray(lat.is_null()))
 
-        return home_tile("lat", "lon")
+        return home_tile(*_located_point())
 
     def _route(self) -> Column:
         """A located point's own tile, its search range as a chord, and the other tiles within that range."""
@@ -220,7 +246,8 @@ class TileShortlists:
             fields = [pa.array(home), pa.array(reach), as_lists(owners[away], pa.array(leaves[away]), len(lat))]
             return pa.StructArray.from_arrays(fields, ["_tile", "_reach", "_other_tiles"], mask=lat.is_null())
 
-        return route(*_located_point())
+        # The flag stops the optimizer from repeating the search for each use of its result.
+        return route.asNondeterministic()(*_located_point())
 
 
 def _located_point() -> list[Column]:

@@ -18,13 +18,13 @@ def nearest_city(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
 def city_distances(events: DataFrame, gazetteer: Gazetteer, count: int = 3) -> DataFrame:
     """Each located event's nearest cities in order, with their distances."""
-    return gazetteer.rank(_distinct_points(events), count).drop("lat", "lon")
+    return gazetteer.rank(_located_points(events).distinct(), count).drop("lat", "lon")
 
 
 def nearest_locality(events: DataFrame, localities: DataFrame) -> DataFrame:
     """Each located event's nearest place in a dictionary of any size. Ties go to the smaller name, then id."""
     sites = usable_places(localities).select("city", "id", "lat", F.col("lng").alias("lon"))
-    matched = NearestSites(sites).closest(_distinct_points(events), "site")
+    matched = NearestSites(sites).closest(_located_points(events), "site", distinct=True)
     return matched.select(
         "event_id",
         F.col("site.id").alias("locality_id"),
@@ -33,5 +33,5 @@ def nearest_locality(events: DataFrame, localities: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_points(events: DataFrame) -> DataFrame:
-    return events.where(is_located()).select("event_id", "lat", "lon").distinct()
+def _located_points(events: DataFrame) -> DataFrame:
+    return events.where(is_located()).select("event_id", "lat", "lon")
