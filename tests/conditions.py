@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark import Accumulator
@@ -51,20 +51,29 @@ def recording_plans() -> Iterator[list[str]]:
         yield plans
 
 
-@contextmanager
-def counting_rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def counting_rows_read(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """A function that tells how many rows this thread's jobs in the block read from files, by their stages' metrics."""
+    return _adding_up(spark, lambda stage: stage.inputRecords())
+
+
+def counting_rows_shuffled(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """Like `counting_rows_read`, for the rows that the jobs shuffle."""
+    return _adding_up(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+@contextmanager
+def _adding_up(spark: SparkSession, metric: Callable) -> Iterator[Callable[[], int]]:
     context, group = spark.sparkContext, uuid.uuid4().hex
 
-    def rows_read() -> int:
+    def total() -> int:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+        return sum(metric(store.lastStageAttempt(stage)) for stage in stages if tracker.getStageInfo(stage))
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield rows_read
+        yield total
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
 

@@ -1,26 +1,17 @@
 """Session settings that an operator changes while it runs its own jobs. None of them affects a result."""
 
 import contextlib
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from trailmart.session import changed_settings
+
 
 def small_batches(spark: SparkSession) -> contextlib.AbstractContextManager:
     """Hand texts to Python 4 MB at a time. A long task fills Spark's own batches, and both sides hold copies."""
-    return _changed(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
 
 
 def freeing_shuffle_files(spark: SparkSession) -> contextlib.AbstractContextManager:
     """Let Spark drop a query's shuffle files when it ends. They would otherwise await a garbage collection."""
-    return _changed(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-
-
-@contextlib.contextmanager
-def _changed(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

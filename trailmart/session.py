@@ -1,4 +1,7 @@
-"""The Spark session of the command-line jobs."""
+"""The Spark session of the command-line jobs, and settings that operators change for a while."""
+
+import contextlib
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +24,16 @@ def get_session(app_name: str) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextlib.contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings for the jobs run within the block. Other threads see them too, so none may affect a result."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

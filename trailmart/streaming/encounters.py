@@ -7,11 +7,13 @@ from trailmart.functions.columns import ordered_pair
 from trailmart.functions.events import MESSAGE
 from trailmart.functions.geo import unit_vector
 from trailmart.functions.times import seconds_between, time_bucket
-from trailmart.operators.joins import lookup, pair_up
+from trailmart.operators import joins
+from trailmart.operators.joins import lookup, rereadable, task_count
 from trailmart.operators.proximity import CELL, Grid, as_side, bounding_box, boxes_within, keep_within
 from trailmart.plans.mobility.trails import point_sightings
 from trailmart.plans.social.edges import PAIR
 from trailmart.plans.social.nearby import RADIUS_KM
+from trailmart.session import changed_settings
 from trailmart.sources.clustering import bucket_of, clusters_of
 from trailmart.sources.events import events_of_type
 from trailmart.sources.scratch import materialize
@@ -21,9 +23,20 @@ WITHIN_SECONDS = 10 * 60
 # Blocks of space and time are a few times the search range, so that a message looks into only about four.
 PERIOD_SECONDS = 2 * WITHIN_SECONDS
 CELL_SIZE = 4
-ROWS_PER_VICINITY = 16
-BLOCK = ["period", *CELL]
+# Regions are many times the search range, so that most messages reach into no other. They are hashed to so few
+# numbers that any list of them can be broadcast.
+REGION_SECONDS = 12 * PERIOD_SECONDS
+REGION_SIZE = 64
+REGION_NUMBERS = 2**18
+SHARE = ["region", "part"]
+BLOCK = [*SHARE, "period", *CELL]
 VISIT = [*BLOCK, "b_user_id"]
+# Rows that were shuffled by region are joined by block where they are. Without inferred filters, which would differ,
+# both joins read the same shuffle.
+JOINING_IN_PLACE = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
 LOCATED_MESSAGE = "user_id string, datetime timestamp, lat double, lon double"
 ENCOUNTER = "user_left string, user_right string, first_met timestamp, last_met timestamp, closest_km double"
 
@@ -42,7 +55,7 @@ class LiveEncounters:
             return
         messages = point_sightings(events_of_type(events, MESSAGE)).select("user_id", "datetime", "lat", "lon")
         new = self._messages.append(batch, messages.distinct())
-        found = materialize(encounters(new, self._messages.read(clusters=clusters_of(new, _periods_in_reach()))))
+        found = encounters(new, self._messages.read(clusters=clusters_of(new, _periods_in_reach())))
         stored = self._pairs.read(clusters=clusters_of(found, bucket_of(*PAIR)))
         stored = stored.toDF(*PAIR, "stored_first", "stored_last", "stored_km")
         combined = {
@@ -58,38 +71,73 @@ class LiveEncounters:
 
 
 def encounters(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Per pair of users, the encounters between a new message and a known one.
+    """A stored table with, per pair of users, the encounters between a new message and a known one.
 
-    A new message is first compared with one summary per other user in a block, and only then with that
-    user's messages. A busy account's messages are thus never paired with each other.
+    Each side is shuffled once, by region, and is only then spread over blocks. A new message is first compared
+    with one summary per other user in a block, and only then with that user's messages. A busy account's
+    messages are thus never paired with each other.
     """
-    grid = Grid(RADIUS_KM, CELL_SIZE)
-    probes = grid.cover(new.withColumn("period", _periods_in_reach()))
-    # Most stored messages are far from every new one in time or latitude, and drop out at the scan.
-    vicinity = F.xxhash64("period", F.floor(F.col("cell_row") / ROWS_PER_VICINITY)).alias("vicinity")
-    placed = grid.place(known.withColumn("period", time_bucket(PERIOD_SECONDS))).select("*", vicinity)
-    placed = lookup(placed, probes.select(vicinity).distinct(), ["vicinity"], "semi")
+    new, known = _shuffled_by_region(rereadable(new), rereadable(known))
+    probes, placed = Grid(RADIUS_KM, CELL_SIZE).cover(new.withColumn("period", _periods_in_reach())), _in_blocks(known)
     visits = (
         placed.select("*", *unit_vector())
         .groupBy(*BLOCK, F.col("user_id").alias("b_user_id"))
         .agg(F.min("datetime").alias("came"), F.max("datetime").alias("left"), *bounding_box())
     )
     plausible = (
-        pair_up(probes, visits, BLOCK)
+        probes.join(visits.hint("merge"), BLOCK)
         .where(F.greatest(seconds_between("datetime", "came"), seconds_between("left", "datetime")) <= WITHIN_SECONDS)
         .withColumn("at", F.struct(*unit_vector()))
         .where((F.col("user_id") != F.col("b_user_id")) & boxes_within("at", "at", "low", "high", RADIUS_KM))
-        .select(*new.columns, *VISIT)
+        .select("user_id", "datetime", "lat", "lon", *VISIT)
     )
-    compared = lookup(as_side(placed, "b", BLOCK), as_side(plausible, "a", VISIT), VISIT)
+    compared = as_side(placed, "b", BLOCK).join(as_side(plausible, "a", VISIT).hint("merge"), VISIT)
     met = keep_within(compared.where(F.abs(seconds_between("a_datetime", "b_datetime")) <= WITHIN_SECONDS), RADIUS_KM)
     met_at = F.greatest("a_datetime", "b_datetime")
-    return met.groupBy(*ordered_pair("a_user_id", "b_user_id")).agg(
+    pairs = met.groupBy(*ordered_pair("a_user_id", "b_user_id")).agg(
         F.min(met_at).alias("first_met"), F.max(met_at).alias("last_met"), F.min("distance_km").alias("closest_km")
     )
+    with changed_settings(pairs.sparkSession, JOINING_IN_PLACE):
+        return materialize(pairs)
 
 
-def _periods_in_reach() -> Column:
-    """A row for each period in which a message can meet another."""
-    ends = [F.floor((F.unix_seconds("datetime") + side * WITHIN_SECONDS) / PERIOD_SECONDS) for side in (-1, 1)]
+def _shuffled_by_region(new: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New messages in every region that they reach into, and known ones in their own, partitioned alike.
+
+    The new messages of a crowded region are dealt into parts, each of which gets all its known ones.
+    """
+    grid, tasks = Grid(RADIUS_KM, REGION_SIZE), task_count(new.sparkSession, new.count() + known.count())
+    region = F.pmod(F.xxhash64("period", *CELL), F.lit(REGION_NUMBERS)).alias("region")
+    new = grid.cover(new.withColumn("period", _periods_in_reach(REGION_SECONDS))).select(*new.columns, region)
+    known = grid.place(known.withColumn("period", time_bucket(REGION_SECONDS))).select(*known.columns, region)
+    # Stored messages that are far from every new one drop out at the scan.
+    known = lookup(known, new.select("region").distinct(), ["region"], "semi")
+    crowded = materialize(_crowded_regions(new))
+
+    def shuffled(rows: DataFrame, part: Column) -> DataFrame:
+        counted = rows.join(F.broadcast(crowded), "region", "left").fillna(1, "parts")
+        return counted.withColumn("part", part).drop("parts").repartition(tasks, *SHARE)
+
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return shuffled(new, F.pmod(F.xxhash64(*new.columns), "parts")), shuffled(known, every_part)
+
+
+def _crowded_regions(messages: DataFrame) -> DataFrame:
+    """region and parts, where a sample shows more users in one block, or more messages, than one task should take."""
+    fraction = min(joins.SAMPLED_ROWS_PER_TASK / joins.PAIRING_ROWS_PER_TASK, 1.0)
+    sample = _in_blocks(messages.sample(fraction=fraction, seed=0)).repartition("region")
+    blocks = sample.groupBy("region", "period", *CELL).agg(
+        F.count_distinct("user_id").alias("users"), F.count("*").alias("messages")
+    )
+    load = F.greatest(F.max("users") / joins.PAIRING_ROWS_PER_TASK, F.sum("messages") / joins.LOOKUP_ROWS_PER_TASK)
+    return blocks.groupBy("region").agg(F.ceil(load / fraction).alias("parts")).where("parts > 1")
+
+
+def _in_blocks(messages: DataFrame) -> DataFrame:
+    return Grid(RADIUS_KM, CELL_SIZE).place(messages.withColumn("period", time_bucket(PERIOD_SECONDS)))
+
+
+def _periods_in_reach(seconds: int = PERIOD_SECONDS) -> Column:
+    """A row for each period of this length in which a message can meet another."""
+    ends = [F.floor((F.unix_seconds("datetime") + side * WITHIN_SECONDS) / seconds) for side in (-1, 1)]
     return F.explode(F.sequence(*ends))
