@@ -61,6 +61,11 @@ def counting_rows_shuffled(spark: SparkSession) -> AbstractContextManager[Callab
     return _adding_up(spark, lambda stage: stage.shuffleWriteRecords())
 
 
+def counting_task_memory(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """Like `counting_rows_read`, for the bytes that the jobs' tasks hold to sort, join or aggregate."""
+    return _adding_up(spark, lambda stage: stage.peakExecutionMemory())
+
+
 @contextmanager
 def _adding_up(spark: SparkSession, metric: Callable) -> Iterator[Callable[[], int]]:
     context, group = spark.sparkContext, uuid.uuid4().hex

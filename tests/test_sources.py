@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.conditions import counting_passes, recording_plans
+from tests.conditions import counting_passes, counting_task_memory, recording_plans
 from trailmart.dataset import Dataset
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.plans.ingest import quality, queries
@@ -56,6 +56,15 @@ def test_the_quarantine_reads_the_log_once_and_leaves_two_complete_tables(spark,
     assert set(tmp_path.iterdir()) == {marker.parent for marker in tmp_path.glob("[!.]*/_SUCCESS")}
 
 
+def test_the_quarantine_holds_no_rows_for_sorting_and_leaves_the_settings_alone(spark, awkward_dir, tmp_path):
+    raw, setting = Dataset(spark, awkward_dir).raw_events, "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with counting_task_memory(spark) as bytes_held:
+        quality.quarantine(raw, str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert bytes_held() == 0
+    assert spark.conf.get(setting) == before
+
+
 def test_surrogate_ids_tell_copies_apart(spark, awkward_dir):
     numbered = queries.assign_event_id(spark, awkward_dir)
     events = Dataset(spark, awkward_dir).events

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from trailmart.functions.events import EVENT_TYPES, has_user, unify_user_id
 from trailmart.functions.geo import is_unlocated
 from trailmart.functions.times import day_of, parse_event_time
+from trailmart.session import changed_settings
 from trailmart.sources.cities import read_city_file
 from trailmart.sources.publish import staging_folder, swap_in, write_table
 
 _ACCEPTED = "accepted"
+# Unless a task may keep more files open than there are reasons, Spark first sorts all its rows by reason.
+_FILE_PER_REASON = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def rejection_reason() -> Column:
@@ -26,13 +29,14 @@ def rejection_reason() -> Column:
 def quarantine(raw: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Split the nested log between two folders, rows unchanged, and return the quarantined rows with their reason.
 
-    The log is read once and written by reason. The accepted part is then renamed into place. Only the rejected
-    rows are copied, since the quarantine may be on another store.
+    The log is read once and written by reason, without a sort. The accepted part is then renamed into place.
+    Only the rejected rows are copied, since the quarantine may be on another store.
     """
     spark = raw.sparkSession
     checked = raw.withColumn("reason", rejection_reason().otherwise(_ACCEPTED))
     with staging_folder(spark, accepted_path) as staged:
-        checked.write.parquet(staged, partitionBy="reason")
+        with changed_settings(spark, _FILE_PER_REASON):
+            checked.write.parquet(staged, partitionBy="reason")
         accepted = f"{staged}/reason={_ACCEPTED}"
         # Appending nothing marks this part as complete, and makes it a table even if no row was accepted.
         raw.limit(0).write.parquet(accepted, mode="append")
