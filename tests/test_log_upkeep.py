@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import worlds
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.conditions import counting_rows_read
+from tests.conditions import counting_rows_read, counting_rows_shuffled
 from tests.worlds import A, B, message, reaction, subscription
 from trailmart.plans.incremental.compaction import CompactedLog
 from trailmart.plans.incremental.erasure import ErasableMarts
+from trailmart.plans.marts import builders
 from trailmart.plans.marts.queries import RUN_TIME
 from trailmart.sources import files, manifest
 
@@ -79,3 +81,51 @@ def test_erasure_equals_a_rebuild_and_leaves_the_id_nowhere(spark, two_cities, t
     (tmp_path / "store" / "from-an-earlier-run").mkdir()
     assert stored.erase(requests) == [str(tmp_path / "store" / "from-an-earlier-run")]
     assert data_files(tmp_path / "store") == left
+
+
+def requests_of(spark, *users):
+    return spark.range(1).select(F.explode(F.lit([str(user) for user in users])).alias("user_id"))
+
+
+def test_erasure_neither_rereads_nor_shuffles_the_log_for_the_marts(spark, two_cities, tmp_path):
+    rows = [message(n % 500, point=(n % 500 / 10, 0.0), to=n % 499) for n in range(20_000)]
+    stored = ErasableMarts(spark, str(tmp_path), two_cities, RUN_TIME)
+    stored.store(worlds.raw(spark, rows))
+    with counting_rows_read(spark) as rows_read:
+        stored.erase(requests_of(spark, 7))
+    assert rows_read() < 3 * len(rows)
+    with counting_rows_shuffled(spark) as rows_shuffled:
+        stored.erase(requests_of(spark, 8))
+    assert rows_shuffled() < len(rows) / 20
+
+
+def test_corrected_marts_equal_a_rebuild_on_odd_rows(spark, two_cities, tmp_path):
+    def relayed(by: str | None, sender: int, recipient: int) -> dict:
+        return worlds.event("message", None, worlds.NOWHERE, user=by, message_from=sender, message_to=recipient)
+
+    kept = [row for user in (1, 2, 3, 4) for row in (message(user), subscription(user, 5))]
+    kept += [message(3, to=1), relayed("4", 2, 3), message(None, "2024-02-05", B), message(5, "junk", B)]
+    # An event of no known type counts nowhere, but keeps its week in the mart.
+    kept += [worlds.event("repost", "2024-03-04", A, user="1"), worlds.event(None, None, A) | {"event": None}]
+    theirs = [message(9, "2024-03-04"), message(9, "2024-02-05", B), reaction(9, "2023-12-04"), subscription(9, 5)]
+    theirs += [relayed("9", 1, 2), relayed("9", 1, 3), relayed("9", 3, 2), *[reaction(8, event_id=99)] * 2]
+    stored = ErasableMarts(spark, str(tmp_path / "store"), two_cities, RUN_TIME)
+    stored.store(worlds.raw(spark, [*kept, *theirs]))
+
+    stored.erase(requests_of(spark, 8, 9))
+    rebuilt = worlds.write_world(tmp_path / "data", kept)
+    for mart, statement in {"user": "user_mart", "zone": "zone_mart", "friend": "friend_recommendations"}.items():
+        assert_matches_sql(stored.read(mart), statement, rebuilt)
+
+
+@pytest.mark.parametrize("has_counts", [True, False])
+def test_zones_are_counted_anew_if_a_share_cannot_be_taken_back(spark, two_cities, tmp_path, monkeypatch, has_counts):
+    kept = [message(1, event_id=1), message(2, point=B, event_id=2)]
+    theirs = [message(9, event_id=3), message(9, point=B, event_id=3 if has_counts else 4), reaction(9, event_id=5)]
+    stored = ErasableMarts(spark, str(tmp_path), two_cities, RUN_TIME)
+    stored.store(worlds.raw(spark, [*kept, *theirs]))
+    if not has_counts:
+        monkeypatch.setattr(files, "exists", lambda spark, path: not path.endswith("zone_counts"))
+    monkeypatch.setattr("trailmart.plans.incremental.erasure.resolve_zones", lambda _: pytest.fail("taken back"))
+    stored.erase(requests_of(spark, 9))
+    assert_same_rows(stored.read("zone"), builders.zone_mart(worlds.flat(spark, kept), two_cities))

@@ -2,24 +2,32 @@
 
 import datetime as dt
 import functools
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.concurrency import run_together
 from trailmart.functions.events import unify_user_id
+from trailmart.functions.times import day_of
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.joins import lookup
 from trailmart.plans.marts import builders
 from trailmart.plans.marts.refresh import MART_SCHEMAS, control_totals
-from trailmart.sources import scratch
+from trailmart.plans.social.edges import PAIR, contacts
+from trailmart.plans.zones.ledger import MEASURES, activity_ledger, resolve_zones, zone_weekly
+from trailmart.sources import files, scratch
 from trailmart.sources.events import flatten_events
 from trailmart.sources.manifest import Manifest
-from trailmart.sources.schemas import RAW_EVENTS
+from trailmart.sources.schemas import RAW_EVENTS, ZONE_MART
 
 # The fields of an event that can name someone besides its user.
 MENTIONS = ("reaction_from", "subscription_user", "message_from", "message_to")
-SCHEMAS = {"log": RAW_EVENTS, **MART_SCHEMAS}
+# The zone mart with each week's events of any type, which tell whether an erasure leaves the week empty.
+ZONE_COUNTS = "zone_counts"
+SCHEMAS = {"log": RAW_EVENTS, **MART_SCHEMAS, ZONE_COUNTS: f"{ZONE_MART}, events bigint"}
+
+FromLog = Callable[[DataFrame], DataFrame]
 
 
 class ErasableMarts:
@@ -32,7 +40,8 @@ class ErasableMarts:
     def store(self, raw: DataFrame) -> None:
         """Store a copy of the log, and the marts built from it."""
         with scratch.scope(self._spark):
-            self._publish(raw, builders.user_mart(flatten_events(raw), self._gazetteer))
+            user_mart = builders.user_mart(flatten_events(raw), self._gazetteer)
+            self._publish(raw, user_mart, self._zone_counts, self._friend_mart)
 
     def erase(self, requests: DataFrame) -> list[str]:
         """Erase every user_id of the requests, leaving what a rebuild without those users would give.
@@ -43,18 +52,22 @@ class ErasableMarts:
         """
         with scratch.scope(self._spark):
             erased = scratch.materialize(requests.select("user_id").dropna().distinct())
-            named = F.array(*[F.col(f"event.{field}").cast("string") for field in ("user", *MENTIONS)])
-            known = self.read("log").select(F.explode(named).alias("user_id")).distinct()
-            if not known.join(erased, "user_id").isEmpty():
-                # A user's row rests on their own events alone. The other marts mix users, and are built again.
-                user_mart = self.read("user").join(erased, "user_id", "anti")
-                self._publish(without_users(self.read("log"), erased), user_mart)
+            named = [F.col(f"event.{field}") for field in ("user", *MENTIONS)]
+            if _naming(self.read("log"), erased, *named).select("event_id").take(1):
+                removed = scratch.materialize(flatten_events(_naming(self.read("log"), erased, unify_user_id())))
+                self._publish(
+                    without_users(self.read("log"), erased),
+                    # A user's row rests on their own events alone.
+                    self.read("user").join(erased, "user_id", "anti"),
+                    lambda log: self._corrected_zone_counts(log, removed),
+                    lambda log: self._corrected_friend_mart(log, removed, erased),
+                )
         self._manifest.remove_unused([self._manifest["current"]])
         return self._manifest.unused([self._manifest["current"]])
 
     def read(self, table: str) -> DataFrame:
         """The current rows of one of the four tables."""
-        return self._spark.read.schema(SCHEMAS[table]).parquet(f"{self._path}/{self._manifest['current']}/{table}")
+        return self._read(self._manifest["current"], table)
 
     def totals(self) -> DataFrame:
         """dataset, zone_id, row_count and total: the marts' control totals, and the log's rows and the ids in them."""
@@ -63,17 +76,60 @@ class ErasableMarts:
         of_marts = control_totals({mart: self.read(mart) for mart in MART_SCHEMAS})
         return of_marts.withColumnRenamed("mart", "dataset").union(of_log)
 
-    def _publish(self, raw: DataFrame, user_mart: DataFrame) -> None:
-        folder = f"{self._path}/{(name := self._manifest.new_name())}"
-        raw.write.parquet(f"{folder}/log")
-        events = flatten_events(self._spark.read.schema(RAW_EVENTS).parquet(f"{folder}/log"))
+    def _folder(self, version: str, table: str) -> str:
+        return f"{self._path}/{version}/{table}"
+
+    def _read(self, version: str, table: str) -> DataFrame:
+        return self._spark.read.schema(SCHEMAS[table]).parquet(self._folder(version, table))
+
+    def _publish(self, raw: DataFrame, user_mart: DataFrame, zone_counts: FromLog, friend_mart: FromLog) -> None:
+        version = self._manifest.new_name()
+
+        def write(table: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(self._folder(version, table))
+            return self._read(version, table)
+
+        log = write("log", raw)
         run_together(
             self._spark,
-            lambda: user_mart.write.parquet(f"{folder}/user"),
-            lambda: builders.zone_mart(events, self._gazetteer).write.parquet(f"{folder}/zone"),
-            lambda: builders.friend_mart(events, self._gazetteer, self._run_time).write.parquet(f"{folder}/friend"),
+            lambda: write("user", user_mart),
+            lambda: write("zone", write(ZONE_COUNTS, zone_counts(log)).drop("events")),
+            lambda: write("friend", friend_mart(log)),
         )
-        self._manifest.commit(current=name)
+        self._manifest.commit(current=version)
+
+    def _zone_counts(self, log: DataFrame) -> DataFrame:
+        return builders.zone_mart(flatten_events(log), self._gazetteer, "events")
+
+    def _friend_mart(self, log: DataFrame) -> DataFrame:
+        return builders.friend_mart(flatten_events(log), self._gazetteer, self._run_time)
+
+    def _corrected_zone_counts(self, remaining: DataFrame, removed: DataFrame) -> DataFrame:
+        """Every count is a sum over users, so the erased users' share is taken back.
+
+        The remaining log is counted anew only if the store lacks the counts, or if that share is in doubt.
+        """
+        if not files.exists(self._spark, self._folder(self._manifest["current"], ZONE_COUNTS)) or _has_ties(removed):
+            return self._zone_counts(remaining)
+        theirs = resolve_zones(activity_ledger(removed, self._gazetteer))
+        taken_back = [(-F.col(name)).alias(name) for name in ("events", *MEASURES)]
+        counts = ["events", *[f"week_{name}" for name in MEASURES]]
+        weeks = self.read(ZONE_COUNTS).select(day_of("month"), "zone_id", day_of("week"), *counts)
+        weekly = zone_weekly(theirs.select("month", "zone_id", "week", *taken_back).union(weeks))
+        return builders.attach_month_totals(weekly.where(F.col("events") > 0), "events")
+
+    def _corrected_friend_mart(self, remaining: DataFrame, removed: DataFrame, erased: DataFrame) -> DataFrame:
+        """Everyone else keeps their position and channels, and so their pairs.
+
+        But a removed event may be the only message between two other users. Just those pairs are judged again.
+        """
+        kept = _pairs_without(self.read("friend"), erased)
+        reopened = scratch.materialize(_pairs_without(contacts(removed), erased))
+        if not scratch.stored_rows(reopened):
+            return kept
+        users = reopened.select(F.explode(F.array(*PAIR)).alias("user_id")).distinct()
+        theirs = scratch.materialize(_naming(remaining, users, unify_user_id(), F.col("event.message_from")))
+        return kept.unionByName(self._friend_mart(theirs).join(reopened, PAIR, "semi"))
 
 
 def without_users(raw: DataFrame, erased: DataFrame) -> DataFrame:
@@ -95,3 +151,21 @@ def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     both = before.select("dataset", "zone_id", F.col("row_count").alias("rows_before"))
     both = both.unionByName(after, allowMissingColumns=True).fillna(0)
     return both.groupBy("dataset", "zone_id").agg(*[F.sum(name).alias(name) for name in both.columns[2:]])
+
+
+def _naming(raw: DataFrame, users: DataFrame, *ids: Column) -> DataFrame:
+    """The nested events in which one of these ids is among the users, once for each such id."""
+    named = raw.withColumn("user_id", F.explode(F.array(*[value.cast("string") for value in ids])))
+    return lookup(named, users, ["user_id"], "semi", salt="event_id").select(*raw.columns)
+
+
+def _pairs_without(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    for side in PAIR:
+        pairs = pairs.join(users, F.col(side) == F.col("user_id"), "anti")
+    return pairs
+
+
+def _has_ties(events: DataFrame) -> bool:
+    """Whether a user has different events under one id. Their order, and so the zones they count in, can vary."""
+    different = events.select("user_id", "event_id", "event_type", "datetime", "lat", "lon").distinct()
+    return not different.groupBy("user_id", "event_id").count().where(F.col("count") > 1).isEmpty()

@@ -70,10 +70,13 @@ def last_local_time() -> Column:
     return to_local_time("last_event.datetime", "last_event.city_clock").alias("local_time")
 
 
-def zone_mart(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Messages, reactions, subscriptions and registrations per zone, by week and by month."""
+def zone_mart(events: DataFrame, gazetteer: Gazetteer, *further_columns: str) -> DataFrame:
+    """Messages, reactions, subscriptions and registrations per zone, by week and by month.
+
+    Further columns of `zone_weekly` are kept if they are named.
+    """
     ledger = ledger_of_placed(events) if _is_prepared(events) else activity_ledger(events, gazetteer)
-    return attach_month_totals(zone_weekly(resolve_zones(ledger)))
+    return attach_month_totals(zone_weekly(resolve_zones(ledger)), *further_columns)
 
 
 def attach_month_totals(weekly: DataFrame, *further_columns: str) -> DataFrame:
