@@ -9,11 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import worlds
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.conditions import counting_rows_read
 from tests.worlds import A, B, message, reaction
 from trailmart.cli import DELIVERY_TABLES, LIVE_TABLES
 from trailmart.concurrency import run_together
+from trailmart.dataset import Dataset
+from trailmart.operators import timeline
+from trailmart.plans.incremental.log import HISTORY_BATCH, EventLog, apply_deliveries
+from trailmart.plans.marts.builders import assemble_profile
+from trailmart.plans.mobility import trails
+from trailmart.sources import tables
 from trailmart.sources.scratch import materialize
 
 TABLES = DELIVERY_TABLES | {name: LIVE_TABLES[name] for name in ("routes", "sessions", "encounters", "registrations")}
@@ -74,3 +80,45 @@ def test_continued_rows_equal_a_rebuild_wherever_batches_cut_a_stay(spark, two_c
         assert_matches_sql(table.read(), statement, data_dir)
 
     run_together(spark, lambda: check("user-mart", "user_mart"), lambda: check("routes", "travel_routes"))
+
+
+def test_several_late_days_read_the_stored_events_once(spark, two_cities, tmp_path, monkeypatch):
+    start, days = dt.datetime(2024, 1, 1), [dt.date(2025, 5, day) for day in (1, 2, 3)]
+    history = [message(n % 50, str(start + dt.timedelta(minutes=3 * n)), event_id=n) for n in range(40_000)]
+    history += [history[1], message(None, event_id=-1), message(60, None, B, event_id=-2)]
+    times = ["2024-03-10 12:00:00", "2024-01-20", "2024-02-15 08:00:00"]
+    late = [(user, time, day) for day, time in zip(days, times) for user in (*range(0, 50, 10), 60, 70, None)]
+    late += [(1, None, days[0]), (2, "2024-06-01", days[0]), (2, "2024-05-01", days[2])]
+    delivered = [message(user, time, B, event_id=10**6 + n, date=day) for n, (user, time, day) in enumerate(late)]
+    data_dir = worlds.write_world(tmp_path / "data", history, deliveries=[*delivered, delivered[0]])
+    data, table = Dataset(spark, data_dir), TABLES["user-mart"](spark, str(tmp_path / "table"), two_cities)
+    # As with thousands of late users, no page can be skipped. Parts are also merged between the days.
+    monkeypatch.setattr("trailmart.sources.clustering.ROWS_PER_PAGE", len(history))
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table.apply(HISTORY_BATCH, data.events)
+
+    with counting_rows_read(spark) as rows_read:
+        apply_deliveries(EventLog(data.raw_events, str(tmp_path / "log")), data.deliveries, table)
+    # One pass over the log's ids and one over the stored events.
+    assert rows_read() < 3 * len(history)
+    assert_matches_sql(table.read(), "user_mart_upsert", data_dir)
+
+
+def test_an_outline_gives_the_same_mart_whichever_expected_events_have_come(spark):
+    rng, start, rows = random.Random(3), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), []
+    for user in range(300):
+        city, moves, writes = "A", rng.choice([0.01, 0.03, 0.3]), rng.choice([0.02, 0.5])
+        for step in sorted(rng.choices(range(300), k=150)):
+            city = rng.choice("ABC") if rng.random() < moves else city
+            time = None if rng.random() < 0.03 or user < 5 else start + dt.timedelta(hours=12 * step)
+            batch = rng.choices([0, 1, 2], [200, 1, 1])[0]
+            row = str(user), time, len(rows), rng.choice("ABC") if batch else city, "UTC", rng.random() < writes
+            rows += [(*row, step // 100 if time and user % 3 == 0 else 0, batch)] * rng.choice([1, 1, 1, 2])
+    schema = "user_id string, datetime timestamp, event_id bigint, city_name string, city_clock string"
+    placed = materialize(spark.createDataFrame(rows, f"{schema}, is_message boolean, {timeline.SLICE} int, batch int"))
+    expected = placed.withColumns({name: F.when(F.col("batch") == 0, F.col(name)) for name in placed.columns[3:6]})
+    past = materialize(trails.outline(expected).where("batch = 0"))
+    assert past.count() < len(rows) / 2
+    for batch in (0, 1, 2):
+        came = placed.where(F.col("batch").between(1, batch))
+        assert_same_rows(assemble_profile(past.union(came)), assemble_profile(placed.where(F.col("batch") <= batch)))

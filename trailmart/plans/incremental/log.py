user_mart_upsert: read late users' past once for all due days

Symptom: Every delivery day with late events scanned all stored events, then sampled and sorted its late users' whole past again.
Evidence: On 3.5M events and seven days the query read 53,525,035 rows, 21M of them in seven scans of the stored events, in 200 stages with 409 MB shuffled.
Fix: When several days are due, fetch their late users' past in one scan and keep only the events that shape a route or a stay. Days are still applied and committed one at a time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1753 -> 1549 s, shuffle 3.34 -> 2.87 GB, spill 0.01 -> 0.01 GB, read 9.93 -> 5.97 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6524 -> 5689 s, shuffle 26.45 -> 27.56 GB, spill 2.01 -> 0.43 GB, read 56.70 -> 33.70 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 672 -> 738 MB; with hot keys, at 1 GB of input CPU 1910 -> 1643 s, shuffle 3.34 -> 2.87 GB, spill 0.01 -> 0.01 GB, read 9.93 -> 5.97 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,8 +1,9 @@
 """The stored event log, and the loop that feeds each day's new events to the tables derived from it."""
 
 import itertools
-from collections.abc import Iterator
-from typing import Protocol
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ class MaintainedTable(Protocol):
         """The result over all batches so far."""
 
 
+@runtime_checkable
+class ReadsAhead(Protocol):
+    """A maintained table that saves work if it is told about several delivery days at once."""
+
+    def expecting(self, events: DataFrame) -> AbstractContextManager[None]:
+        """A block in which these flat events and no others are applied, one `date` to a batch, oldest first."""
+
+
 def claim(spark: SparkSession, path: str, feed: str, batch: int) -> None:
     """Tie a table to the one feed that numbers its batches, and refuse any other.
 
@@ -63,17 +72,21 @@ class EventLog:
         """Every row of the log."""
         return self._stored.read() if self._stored.has(HISTORY_BATCH) else self.history.unionByName(self._stored.read())
 
-    def deliver(self, deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    def deliver(
+        self, deliveries: DataFrame, announce: Callable[[DataFrame], None] | None = None
+    ) -> Iterator[tuple[int, DataFrame]]:
         """Yield the batch number and the new rows of every delivery day, oldest first, storing days as they come up.
 
         A day is delivered whole, so one that is already stored is yielded as it was stored. The log's ids
-        are scanned once for all new days.
+        are scanned once for all new days. If there are several, `announce` gets their new rows just before the first.
         """
         stored = set(self._stored.batches()) - {HISTORY_BATCH}
         days = {int(f"{row.date:%Y%m%d}"): row.date for row in deliveries.select("date").distinct().collect()}
         pending = {batch: day for batch, day in days.items() if batch not in stored}
         unseen = unseen_events(deliveries.where(F.col("date").isin(list(pending.values()))), self.read())
         for batch in sorted(stored | pending.keys()):
+            if announce and len(pending) > 1 and batch == min(pending):
+                announce(unseen)
             if batch in pending:
                 self._stored.append(batch, unseen.where(F.col("date") == pending[batch]))
             yield batch, self._stored.read_batch(batch)
@@ -83,7 +96,13 @@ def apply_deliveries(log: EventLog, deliveries: DataFrame, *tables: MaintainedTa
     """Merge deliveries into the log and the tables, letting any table that is new or behind catch up."""
     for table in tables:
         claim(deliveries.sparkSession, table.path, "daily deliveries", HISTORY_BATCH)
-    with scratch.scope(deliveries.sparkSession):
-        for batch, added in itertools.chain([(HISTORY_BATCH, log.history)], log.deliver(deliveries)):
+    with scratch.scope(deliveries.sparkSession), ExitStack() as expected:
+
+        def announce(coming: DataFrame) -> None:
+            for table in tables:
+                if isinstance(table, ReadsAhead):
+                    expected.enter_context(table.expecting(flatten_events(coming)))
+
+        for batch, added in itertools.chain([(HISTORY_BATCH, log.history)], log.deliver(deliveries, announce)):
             for table in tables:
                 table.apply(batch, flatten_events(added))

@@ -4,21 +4,22 @@ Each keeps the few columns it needs of every event, already parsed and placed, a
 user's past is read again only when one of their events comes late.
 """
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailmart.functions.events import MESSAGE
+from trailmart.functions.events import EVENT_ORDER, MESSAGE
 from trailmart.operators import timeline
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.operators.joins import lookup
 from trailmart.plans.marts.builders import last_local_time, latest_events, located_events
 from trailmart.plans.mobility.routes import continued_routes
 from trailmart.plans.mobility.stays import home_so_far
-from trailmart.plans.mobility.trails import city_sightings
-from trailmart.sources.clustering import bucket_of, clusters_of
+from trailmart.plans.mobility.trails import city_sightings, outline
+from trailmart.sources.clustering import Clusters, bucket_of, clusters_of
 from trailmart.sources.events import events_of_type
 from trailmart.sources.schemas import USER_MART
 from trailmart.sources.scratch import materialize
@@ -50,6 +51,27 @@ class UserSummaries:
         self._events = AppendTable(spark, f"{path}/events", event_schema, bucket_of("user_id"))
         self._summaries = KeyedTable(spark, f"{path}/users", summary_schema, ["user_id"], bucket_of("user_id"))
         self._summarize = summarize
+        self._read_ahead: tuple[int, DataFrame] | None = None
+
+    @contextlib.contextmanager
+    def expecting(self, coming: DataFrame, shorten: Callable[[DataFrame], DataFrame]) -> Iterator[None]:
+        """Search the stored events once for all the batches of a block, which applies `coming` a `date` at a time.
+
+        `shorten` gets the sliced past of the users who will be late, with a row without a city for each of their
+        coming events. It returns the rows that `summarize` needs.
+        """
+        coming = materialize(coming.select("user_id", *EVENT_ORDER, "date"))
+        late, through = materialize(self._late_on_any_day(coming)), self._summaries.batches()[-1]
+        if (reopened := clusters_of(late, bucket_of("user_id"))) != []:
+            stored = self._events.read(through, reopened)
+            both = stored.unionByName(coming.drop("date"), allowMissingColumns=True)
+            trail = materialize(lookup(both, late, ["user_id"], "semi", salt="event_id"))
+            past = shorten(timeline.sliced(trail)).dropna(subset="city_name")
+            self._read_ahead = through, materialize(past.select(*stored.columns))
+        try:
+            yield
+        finally:
+            self._read_ahead = None
 
     def apply(self, batch: int, placed: DataFrame) -> None:
         """Continue the rows of the users whose events came in order, and rebuild those of the others."""
@@ -63,7 +85,7 @@ class UserSummaries:
             is_late = F.coalesce(F.col("since") <= F.col("last_seen"), F.lit(False))
             late, continued = touched.where(is_late).select("user_id"), touched.where(~is_late)
             if (reopened := clusters_of(late, bucket_of("user_id"))) != []:
-                past = lookup(self._events.read(batch - 1, reopened), late, ["user_id"], "semi", salt="event_id")
+                past = lookup(self._events_before(batch, reopened), late, ["user_id"], "semi", salt="event_id")
                 trail = materialize(new.union(past))
         self._summaries.upsert(batch, self._summarize(timeline.sliced(trail), continued))
 
@@ -71,6 +93,20 @@ class UserSummaries:
         """The current rows."""
         return self._summaries.read()
 
+    def _late_on_any_day(self, coming: DataFrame) -> DataFrame:
+        """The known users for whom some date brings an event that does not follow all their earlier ones."""
+        days = coming.groupBy("user_id", "date").agg(F.min("datetime").alias("since"), F.max("datetime").alias("until"))
+        days_before = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+        stored = self._summaries.read(clusters=clusters_of(coming, bucket_of("user_id")))
+        is_late = F.col("since") <= F.greatest("last_seen", F.max("until").over(days_before))
+        return timeline.keep(days.join(stored, "user_id"), is_late).select("user_id").distinct()
+
+    def _events_before(self, batch: int, clusters: Clusters) -> DataFrame:
+        if self._read_ahead is None:
+            return self._events.read(batch - 1, clusters)
+        through, past = self._read_ahead
+        return past.union(self._events.read_between(through, batch, clusters))
+
 
 class StoredUserMart:
     """The user mart, equal after every batch to a full rebuild."""
@@ -80,6 +116,10 @@ class StoredUserMart:
         event_schema = f"{PLACED_EVENT}, city_clock string, is_message boolean"
         self._profiles = UserSummaries(spark, path, event_schema, PROFILE, _continued_profiles)
 
+    def expecting(self, events: DataFrame) -> contextlib.AbstractContextManager[None]:
+        """A block that applies these events a date at a time, and reads the past of their late users only once."""
+        return self._profiles.expecting(located_events(events), outline)
+
     def apply(self, batch: int, events: DataFrame) -> None:
         """Replace the rows of the users with a new located event."""
         self._profiles.apply(batch, self._gazetteer.tag(located_events(events)))

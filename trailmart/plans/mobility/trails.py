@@ -3,7 +3,7 @@
 A user's sightings in event order, each event once, are their trail.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.events import EVENT_ORDER, has_user, in_event_order
@@ -13,6 +13,9 @@ from trailmart.operators import timeline
 from trailmart.operators.gazetteer import Gazetteer
 from trailmart.sources.events import dated
 
+# Rows that an outline keeps at each end of a run: the arrival, the last message and the ends of two days.
+RUN_EDGE_ROWS = 4
+
 
 def point_sightings(events: DataFrame) -> DataFrame:
     """Dated, located events of any type that have a user. Repeated rows stay."""
@@ -34,6 +37,26 @@ def city_trail(events: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return gazetteer.tag(point_trail(events))
 
 
+def outline(placed: DataFrame) -> DataFrame:
+    """A few of the sliced, placed events that give each user the same route, stays, last event and last message.
+
+    In a run of sightings in one city, only the arrival and the last event of each day matter, and the days in the
+    middle change nothing. A row without a city ends a run, so any event can later take its place.
+    """
+    in_order = timeline.within_slice()
+    so_far, whole = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    city, message = F.when(F.col("datetime").isNotNull(), F.col("city_name")), F.col("is_message")
+    city_day = F.struct(city.alias("city"), day_of().alias("day"))
+    marks = {
+        "_arrives": timeline.changes_in_slice(city),
+        "_ends_day": ~F.lead(city_day).over(in_order).eqNullSafe(city_day),
+        "_last_message": message & (F.count_if(message).over(so_far) == F.count_if(message).over(whole)),
+    }
+    days = placed.withColumns(marks).where(" OR ".join(marks)).withColumn("_run", F.count_if("_arrives").over(so_far))
+    is_inside = F.lag("_run", RUN_EDGE_ROWS).over(in_order) == F.lead("_run", RUN_EDGE_ROWS).over(in_order)
+    return timeline.keep(days, F.col("_last_message") | ~is_inside.eqNullSafe(True)).select(*placed.columns)
+
+
 def daily_presence(sightings: DataFrame) -> DataFrame:
     """One row per user, UTC day and city: the number of events and the first and last time."""
     return sightings.groupBy("user_id", day_of().alias("event_date"), "city_name").agg(

@@ -96,6 +96,11 @@ class AppendTable(_Table):
         """The rows of one committed batch."""
         return self._read_batch(batch).select(*self._columns)
 
+    def read_between(self, after: int, before: int, clusters: Clusters = None) -> DataFrame:
+        """The rows of the batches that lie between two others, merged or not, of at least the given clusters."""
+        parts = [part for part in self._manifest["parts"] if part["last"] > after and part["first"] < before]
+        return self._read(parts, clusters).where(F.col("batch").between(after + 1, before - 1)).select(*self._columns)
+
     def read(self, through: int | None = None, clusters: Clusters = None) -> DataFrame:
         """All rows, or those up to a recent batch, of at least the given clusters."""
         return self._read(self._parts(through), clusters).select(*self._columns)
