@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from tests import worlds
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.conditions import counting_passes
 from tests.worlds import A, B, message, subscription
 from trailmart import cli
 from trailmart.catalog import named_queries
 from trailmart.plans.marts import builders, jobs, queries
 from trailmart.plans.marts.refresh import MART_SCHEMAS, Refresh, RefreshPaths
 from trailmart.session import SQL_DEFAULTS
+from trailmart.sources import scratch
 
 RUN_TIME = dt.datetime(2025, 5, 1)
 EVENTS = [message(1, "2024-01-01", B), message(1, "2024-02-01", A), message(2), subscription(1, 5), subscription(2, 5)]
@@ -113,6 +115,36 @@ def test_half_written_folders_are_not_taken_for_finished(spark, paths, new_refre
     assert_same_rows(resumed.report(), [("user", 2, 2), ("zone", 3, 2), ("friend", 1, 2)])
 
 
+def prepared_tables(spark) -> set[Path]:
+    return set(Path(scratch.shared_folder(spark)).rglob("event_type=message"))
+
+
+def test_resuming_reuses_the_prepared_events_and_then_removes_them(spark, data_dir, paths, new_refresh, monkeypatch):
+    odd = [message(None), *[message(3, "junk", event_id=70)] * 2, worlds.event(None, None, A) | {"event": None}]
+    pq.write_table(worlds.event_table(EVENTS + odd), paths.events)
+    read, read_events, others = spark.sparkContext.accumulator(0), jobs.read_events, prepared_tables(spark)
+    monkeypatch.setattr(jobs, "read_events", lambda *arguments: counting_passes(read_events(*arguments), read))
+    new_refresh().run(skip=("zone", "friend"))
+    new_refresh().run()
+    assert read.value == len(EVENTS + odd) and prepared_tables(spark) == others
+    assert_matches_sql(spark.read.parquet(paths.zone_mart), "zone_mart", data_dir)
+    assert_matches_sql(spark.read.parquet(paths.friend_mart), "friend_recommendations", data_dir)
+
+
+def test_events_are_prepared_anew_if_they_are_gone_or_the_log_has_changed(spark, paths, new_refresh):
+    others = prepared_tables(spark)
+    with scratch.scope(spark):
+        new_refresh().run(skip=("zone", "friend"))
+        assert prepared_tables(spark) > others
+    assert prepared_tables(spark) == others
+    new_refresh().run(skip=("friend",))
+    pq.write_table(worlds.event_table([]), paths.events)
+    resumed = new_refresh()
+    resumed.run()
+    assert_same_rows(resumed.report(), [("user", 2, 1), ("zone", 3, 2), ("friend", 0, 3)])
+    assert prepared_tables(spark) == others
+
+
 def test_the_next_run_leaves_no_rows_of_the_last(paths, new_refresh):
     new_refresh().run()
     pq.write_table(worlds.event_table([message(7)]), paths.events)

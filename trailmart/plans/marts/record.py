@@ -2,10 +2,13 @@
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trailmart.sources import files
 
+_PREPARED = "prepared-events"
+
 
 class RunRecord:
     """The attempts of one run and the marts that they published, as small files in the run's own folder."""
@@ -26,16 +29,35 @@ class RunRecord:
 
     def published_by(self, mart: str, path: str) -> int | None:
         """The attempt that published a mart, or None unless its folder is still exactly as that attempt left it."""
-        if not files.exists(self._spark, self._entry_path(mart)) or not files.exists(self._spark, path):
+        if (entry := self._entry(mart)) is None or not files.exists(self._spark, path):
+            return None
+        return entry["attempt"] if entry["contents"] == self._contents(path) else None
+
+    def mark_prepared(self, folder: str, schema: StructType, inputs: list[str]) -> None:
+        """Note where the prepared events lie, completely written, and the fingerprints of their inputs."""
+        contents = files.fingerprint(self._spark, folder)
+        entry = {"folder": folder, "schema": schema.jsonValue(), "inputs": inputs, "contents": contents}
+        files.write_text(self._spark, self._entry_path(_PREPARED), json.dumps(entry))
+
+    def prepared_from(self, inputs: list[str]) -> DataFrame | None:
+        """The events that an attempt prepared from these very inputs, or None unless they are as it left them."""
+        entry = self._entry(_PREPARED)
+        if entry is None or entry["inputs"] != inputs or not files.exists(self._spark, entry["folder"]):
+            return None
+        if entry["contents"] != files.fingerprint(self._spark, entry["folder"]):
+            return None
+        return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(entry["folder"])
+
+    def _entry(self, name: str) -> dict | None:
+        if not files.exists(self._spark, self._entry_path(name)):
             return None
         try:
-            entry = json.loads(files.read_text(self._spark, self._entry_path(mart)))
+            return json.loads(files.read_text(self._spark, self._entry_path(name)))
         except json.JSONDecodeError:
             return None
-        return entry["attempt"] if entry["contents"] == self._contents(path) else None
 
     def _contents(self, path: str) -> dict:
         return {"files": files.list_names(self._spark, path), "bytes": files.size_in_bytes(self._spark, path)}
 
-    def _entry_path(self, mart: str) -> str:
-        return f"{self._folder}/{mart}.json"
+    def _entry_path(self, name: str) -> str:
+        return f"{self._folder}/{name}.json"

@@ -18,7 +18,7 @@ from trailmart.operators.gazetteer import Gazetteer
 from trailmart.plans.marts import builders
 from trailmart.plans.marts.jobs import load_inputs
 from trailmart.plans.marts.record import RunRecord
-from trailmart.sources import schemas, scratch
+from trailmart.sources import files, schemas, scratch
 from trailmart.sources.publish import require_separate, write_table
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,9 @@ TRIES_PER_MART = 2
 # Long enough for a short outage to pass, so that it does not use up both tries.
 RETRY_WAIT_SECONDS = 300.0
 
+# The prepared events that this process stored for unfinished runs, by the folder of the run's record.
+_prepared_by_this_process: dict[str, DataFrame] = {}
+
 
 @dataclass(frozen=True)
 class RefreshPaths:
@@ -51,6 +54,8 @@ class Refresh:
     Running it again with the same `record_path` resumes it: marts that the record shows as published are
     left untouched. Without a `record_path` the record is private to this object. Without a `seed`, the run time
     decides the sample, so that each run has its own and a resumed one keeps it.
+
+    The prepared events stay for later attempts until the run is finished or the caller's `scratch.scope` ends.
     """
 
     def __init__(
@@ -74,20 +79,23 @@ class Refresh:
         }
         settings = hashlib.sha256(repr((paths, self._sample, self._seed)).encode()).hexdigest()[:12]
         records = record_path or scratch.new_folder(spark, "runs")
-        self._record = RunRecord(spark, f"{records}/{as_utc(run_time):%Y%m%dT%H%M%S.%f}-{settings}")
+        self._record_folder = f"{records}/{as_utc(run_time):%Y%m%dT%H%M%S.%f}-{settings}"
+        self._record = RunRecord(spark, self._record_folder)
 
     def run(self, skip: Collection[str] = ()) -> None:
         """Make one attempt: the user mart first, then the other two side by side, except those to `skip` for now."""
         attempt, prepare, preparing = self._record.begin_attempt(), functools.cache(self._prepare), threading.Lock()
+        with scratch.scope(self._spark) as keep:
 
-        def inputs() -> tuple[DataFrame, Gazetteer]:
-            with preparing:
-                return prepare()
+            def inputs() -> tuple[DataFrame, Gazetteer]:
+                with preparing:
+                    return prepare(keep)
 
-        steps = {mart: functools.partial(self._publish, mart, inputs, attempt) for mart in MART_SCHEMAS}
-        with scratch.scope(self._spark):
+            steps = {mart: functools.partial(self._publish, mart, inputs, attempt) for mart in MART_SCHEMAS}
             steps.pop("user")()
             run_together(self._spark, *[step for mart, step in steps.items() if mart not in skip])
+        if all(self._record.published_by(mart, path) for mart, path in self._paths.marts.items()):
+            self._discard_prepared()
 
     def control_totals(self) -> DataFrame:
         """The control totals of the published folders."""
@@ -105,10 +113,19 @@ class Refresh:
         ]
         return functools.reduce(DataFrame.union, counts)
 
-    def _prepare(self) -> tuple[DataFrame, Gazetteer]:
-        """The attempt's only pass over the log."""
+    def _prepare(self, keep: Callable[[DataFrame], str]) -> tuple[DataFrame, Gazetteer]:
+        """The run's only pass over the log, unless an input changes or the result is lost between attempts."""
+        inputs = [files.fingerprint(self._spark, path) for path in (self._paths.events, self._paths.cities)]
         events, gazetteer = load_inputs(self._spark, self._paths.events, self._paths.cities, self._sample, self._seed)
-        return builders.prepare_events(events, gazetteer), gazetteer
+        if (prepared := self._record.prepared_from(inputs)) is None:
+            self._discard_prepared()
+            prepared = _prepared_by_this_process[self._record_folder] = builders.prepare_events(events, gazetteer)
+            self._record.mark_prepared(keep(prepared), prepared.schema, inputs)
+        return prepared, gazetteer
+
+    def _discard_prepared(self) -> None:
+        if self._record_folder in _prepared_by_this_process:
+            scratch.discard(_prepared_by_this_process.pop(self._record_folder))
 
     def _publish(self, mart: str, inputs: Callable[[], tuple[DataFrame, Gazetteer]], attempt: int) -> None:
         path = self._paths.marts[mart]

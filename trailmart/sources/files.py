@@ -1,5 +1,7 @@
 """File operations through Hadoop's API, so that they work on every store that Spark can read."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files under a path or pattern."""
+    file_system, hadoop_path = locate(spark, path)
+    pending, found = list(file_system.globStatus(hadoop_path) or []), []
+    while pending:
+        if (status := pending.pop()).isDirectory():
+            pending.extend(file_system.listStatus(status.getPath()))
+        else:
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new, unused name, creating the target's folder if needed."""
     file_system, source_path = locate(spark, source)

@@ -12,7 +12,7 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,12 +56,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextlib.contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made within the block when it ends. Write or collect results before then."""
+def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], str]]:
+    """Remove the scratch folders made within the block when it ends. Write or collect results before then.
+
+    The block gets a function that leaves one of its stored tables to the enclosing scope, and returns its folder.
+    """
     made: list[str] = []
+    enclosing = _made_in_scope.get()
+
+    def keep(stored: DataFrame) -> str:
+        made.remove(folder := _stored[stored].folder)
+        if enclosing is not None:
+            enclosing.append(folder)
+        return folder
+
     outer = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
