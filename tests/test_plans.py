@@ -9,6 +9,7 @@ from tests.comparison import plan_of
 from tests.conditions import counting_passes
 from trailmart.catalog import named_queries
 from trailmart.plans.marts import jobs
+from trailmart.plans.mobility.stays import home_so_far
 from trailmart.plans.social import affinity
 
 
@@ -39,6 +40,11 @@ def test_times_are_parsed_once_per_row(plan):
     assert plan("city_stays").count("RLIKE") == 1
 
 
+def test_homes_so_far_sort_the_days_once(spark):
+    columns = "string(id % 3) AS user_id", "timestamp_seconds(id) AS datetime", "string(id % 2) AS city_name"
+    assert plan_of(home_so_far(spark.range(9).selectExpr(*columns))).count("- Sort ") == 1
+
+
 def test_times_are_not_read_where_they_play_no_role(plan):
     assert "datetime" not in plan("activity_heatmap")
 

user_mart_upsert: find a stay's start without a second sort

Symptom: With shorter trails, the stage that writes the profiles held more memory than before.
Evidence: Peak task memory on 3.5M events rose from 120 to 138 MB, in a stage that sorted each user's days twice.
Fix: Take the start of each stay from the order that the days already have.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1753 -> 1549 s, shuffle 3.34 -> 2.87 GB, spill 0.01 -> 0.01 GB, read 9.93 -> 5.97 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6524 -> 5689 s, shuffle 26.45 -> 27.56 GB, spill 2.01 -> 0.43 GB, read 56.70 -> 33.70 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 672 -> 738 MB; with hot keys, at 1 GB of input CPU 1910 -> 1643 s, shuffle 3.34 -> 2.87 GB, spill 0.01 -> 0.01 GB, read 9.93 -> 5.97 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -66,9 +66,13 @@ def home_so_far(sightings: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFram
     without the last day, is final, and a few sightings, open_stays, can stand in for all the others.
     """
     days = sightings.groupBy("user_id", day_of().alias("event_date"), "city_name")
-    days = number_stays(flag_city_changes(days.agg(F.max("datetime").alias("last_seen")))).withColumns(
+    in_order = Window.partitionBy("user_id").orderBy("event_date", "last_seen", "city_name")
+    # Every row of a day with a change opens a stay, and only the last of them goes on into later days.
+    opens_stay = F.col("is_change") | ~F.lag("stay_no").over(in_order).eqNullSafe(F.col("stay_no"))
+    days = number_stays(flag_city_changes(days.agg(F.max("datetime").alias("last_seen"))))
+    days = days.withColumn("opened", F.when(opens_stay, F.col("last_seen"))).withColumns(
         {
-            "came": F.min("last_seen").over(Window.partitionBy("user_id", "city_name", "stay_no")),
+            "came": F.max("opened").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
             "is_past": F.col("event_date") < F.max("event_date").over(Window.partitionBy("user_id")),
         }
     )
